@@ -27,9 +27,10 @@ def clean_phone(text: Column) -> Column:
 
     Text with too few digits to be a phone number gives null.
     """
-    is_number = F.regexp_count(text, F.lit("[0-9]")) >= MIN_PHONE_DIGITS
-    dialled = F.regexp_replace(F.trim(text), "^00", "+")
-    return F.when(is_number, F.regexp_replace(dialled, r"(?!^\+)[^0-9]", ""))
+    digits, opening = F.regexp_replace(text, "[^0-9]+", ""), F.ltrim(text)
+    exit_code_length = F.when(opening.startswith("00"), 2).when(opening.startswith("+"), 0)
+    sign = F.nvl2(exit_code_length, F.lit("+"), F.lit(""))
+    return F.when(F.length(digits) >= MIN_PHONE_DIGITS, F.overlay(digits, sign, 1, F.zeroifnull(exit_code_length)))
 
 
 def fold_accents(text: Column) -> Column:

@@ -12,7 +12,7 @@ from tillhouse.frames import union_all
 from tillhouse.plans.catalog import DASHBOARD_TABLES, TABLES
 from tillhouse.session import map_concurrently
 from tillhouse.storage.location import Location
-from tillhouse.warehouse import Warehouse
+from tillhouse.warehouse import Reader, Warehouse
 
 SNAPSHOT_PREFIX = "snapshot-"
 MANIFEST_SCHEMA = schema_of(table_name=TEXT, column_name=TEXT, row_count=COUNT, null_count=COUNT)
@@ -40,9 +40,9 @@ def current_snapshot(warehouse: Warehouse) -> Snapshot | None:
 
 def export_gold(warehouse: Warehouse) -> Snapshot:
     """Export the dashboard's tables. The snapshot appears, and supersedes the last, only when all are written."""
-    exports = _exports(warehouse)
+    exports, read = _exports(warehouse), Reader(warehouse)
     name = exports.next_name(SNAPSHOT_PREFIX)
-    tables = {table: warehouse.read(table) for table in DASHBOARD_TABLES}
+    tables = {table: read(table) for table in DASHBOARD_TABLES}
 
     with exports.publishing(name) as staging:
         map_concurrently(warehouse.spark, lambda table: tables[table].write.parquet((staging / table).path), tables)

@@ -16,7 +16,7 @@ from tillhouse.plans.silver import RULES, latest_records
 from tillhouse.reports.quality import with_missing_parents
 from tillhouse.session import map_concurrently
 from tillhouse.storage.tables import AppendTable, Table
-from tillhouse.warehouse import Warehouse
+from tillhouse.warehouse import Reader, Warehouse
 
 RULE_COUNTS_SCHEMA = schema_of(entity=TEXT, rule_name=TEXT, on_violation=TEXT, passed=COUNT, failed=COUNT)
 
@@ -28,9 +28,10 @@ def rule_log(warehouse: Warehouse) -> AppendTable:
 
 def check_rules(warehouse: Warehouse) -> DataFrame:
     """Count every row rule over what Bronze holds now, without writing Silver. Log the counts and return them."""
+    read = Reader(warehouse)
 
     def report(entity: Entity) -> DataFrame:
-        before_drops = TABLES[entity.silver_table].build(warehouse)
+        before_drops = TABLES[entity.silver_table].build(read)
         return rule_report(before_drops, RULES[entity]).select(F.lit(entity.name).alias("entity"), "*")
 
     return _log_run(warehouse, union_all(map(report, BUSINESS_ENTITIES)))
@@ -58,7 +59,7 @@ def quarantine_orphans(warehouse: Warehouse) -> DataFrame:
     def quarantine(entity: Entity) -> DataFrame:
         records = latest_records(warehouse.read(entity.bronze_table), entity)
         table = orphans(warehouse, entity)
-        table.replace(with_missing_parents(records, entity, warehouse.read).where(F.size("missing_parents") > 0))
+        table.replace(with_missing_parents(records, entity, Reader(warehouse)).where(F.size("missing_parents") > 0))
         return table.read().select(
             F.lit(entity.name).alias("entity"), F.col(entity.id).alias("record_id"), F.inline("missing_parents")
         )

@@ -8,11 +8,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.latest import latest
-from tillhouse.operators.running import max_before, min_after, with_running
+from tillhouse.operators.running import count_before, max_before, min_after, min_before, with_running
 from tillhouse.operators.skew import HeavyKeys, find_heavy_keys
 
 START_AT = "start_at"
@@ -39,6 +39,11 @@ def open_versions(history: DataFrame) -> DataFrame:
     return history.where(F.col(END_AT).isNull())
 
 
+def versions_at(history: DataFrame, moment: Column) -> DataFrame:
+    """The version of each key that was valid at ``moment``."""
+    return history.where((F.col(START_AT) <= moment) & (F.col(END_AT).isNull() | (F.col(END_AT) > moment)))
+
+
 def attribute_changes(
     versions: DataFrame,
     key: str,
@@ -61,7 +66,7 @@ def attribute_changes(
 
 
 def collapse_spells(
-    history: DataFrame,
+    versions: DataFrame,
     key: str,
     tracked: Sequence[str],
     untracked: Sequence[str] = (),
@@ -70,22 +75,25 @@ def collapse_spells(
     """Merge consecutive versions that agree in all ``tracked`` columns, null being equal to null.
 
     A spell takes its ``untracked`` columns from its last version and counts its versions in
-    ``version_count``.
+    ``version_count``. Only these last versions go on to the second pass, which tells where spells began.
     """
     if heavy is None:
-        heavy = find_heavy_keys(history, key)
+        heavy = find_heavy_keys(versions, key)
     state = F.struct(*tracked)
-    previous = max_before(F.struct(START_AT, state.alias("state")))
-    paired = with_running(history, [key], [START_AT], {"_previous": previous}, heavy)
-
-    opens_spell = ~state.eqNullSafe(F.col("_previous.state"))
-    marked = paired.withColumn("_opens_at", F.when(opens_spell, F.col(START_AT))).drop("_previous")
-    labelled = with_running(marked, [key], [START_AT], {"_opened_at": max_before("_opens_at")}, heavy)
-
-    spells = latest(
-        labelled.withColumn("_spell", F.coalesce("_opens_at", "_opened_at")),
-        [key, "_spell"],
-        [START_AT, END_AT, *tracked, *untracked],
-        version_count=F.count("*"),
+    around = {
+        "_next": min_after(F.struct(START_AT, state.alias("state"))),
+        "_first_start": min_before(START_AT),
+        "_position": count_before(),
+    }
+    placed = with_running(versions.select(key, START_AT, *tracked, *untracked), [key], [START_AT], around, heavy)
+    last_versions = placed.where(~state.eqNullSafe(F.col("_next.state"))).withColumn(END_AT, F.col("_next")[START_AT])
+
+    spell_before = {"_before": max_before(F.struct("_position", END_AT))}
+    return with_running(last_versions.drop("_next"), [key], [START_AT], spell_before, heavy).select(
+        key,
+        F.coalesce(F.col("_before")[END_AT], "_first_start", START_AT).alias(START_AT),
+        END_AT,
+        *tracked,
+        *untracked,
+        (F.col("_position") - F.coalesce("_before._position", F.lit(-1))).alias("version_count"),
     )
-    return spells.select(key, F.col("_spell").alias(START_AT), END_AT, *tracked, *untracked, "version_count")

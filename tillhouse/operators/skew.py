@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Collection, Hashable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 HeavyKeys = Collection[Hashable]
@@ -14,6 +14,7 @@ DEFAULT_HEAVY_KEY_ROWS = 200_000
 MAX_HEAVY_KEYS = 10_000
 
 _SAMPLED_ROWS_PER_HEAVY_KEY = 100
+_STORED_BYTES_PER_ROW = 16
 _ANY_NUMBER_OF_PARTITIONS = 2**31 - 1
 
 
@@ -24,13 +25,18 @@ def find_heavy_keys(rows: DataFrame, key: str) -> frozenset[Hashable]:
     thin sample of this one column, and may be taken from any cheap table with the same skew. At most
     ``MAX_HEAVY_KEYS`` values come back; any other holds less than that fraction of the rows.
     """
-    heavy_rows = int(rows.sparkSession.conf.get(HEAVY_KEY_ROWS_SETTING, str(DEFAULT_HEAVY_KEY_ROWS)))
+    heavy_rows = _heavy_key_rows(rows.sparkSession)
     fraction = min(1.0, _SAMPLED_ROWS_PER_HEAVY_KEY / heavy_rows)
     counts = rows.select(key).sample(fraction, seed=0).groupBy(key).agg(F.count("*").alias("_rows"))
     heaviest = counts.where(F.col("_rows") >= heavy_rows * fraction).orderBy(F.desc("_rows"))
     return frozenset(row[key] for row in heaviest.limit(MAX_HEAVY_KEYS).collect())
 
 
+def has_room_for_heavy_key(spark: SparkSession, size_in_bytes: int) -> bool:
+    """Whether a Parquet table of this size is large enough to be worth searching for heavy keys."""
+    return size_in_bytes >= _heavy_key_rows(spark) * _STORED_BYTES_PER_ROW
+
+
 def is_heavy(key: str, heavy: HeavyKeys) -> Column:
     """Whether a row's ``key`` is one of ``heavy``; never null."""
     listed = F.col(key).isNotNull() & F.col(key).isin([value for value in heavy if value is not None])
@@ -46,3 +52,7 @@ def lookup_join(rows: DataFrame, lookup: DataFrame, on: str | Sequence[str], how
     ``coalesce`` that merges nothing drops that knowledge, and so keeps the split possible.
     """
     return rows.join(lookup.coalesce(_ANY_NUMBER_OF_PARTITIONS), on if isinstance(on, str) else list(on), how)
+
+
+def _heavy_key_rows(spark: SparkSession) -> int:
+    return int(spark.conf.get(HEAVY_KEY_ROWS_SETTING, str(DEFAULT_HEAVY_KEY_ROWS)))

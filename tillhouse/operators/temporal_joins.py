@@ -20,7 +20,7 @@ from tillhouse.operators.skew import HeavyKeys
 
 def as_of_join(
     facts: DataFrame,
-    history: DataFrame,
+    versions: DataFrame,
     *,
     key: str,
     fact_time: str,
@@ -31,12 +31,12 @@ def as_of_join(
 ) -> DataFrame:
     """Give each fact the ``attributes`` and ``version_start_at`` of the version valid at its time.
 
-    ``history`` must be free of gaps. A fact at the very moment of a change gets the new version. The
+    A version lasts until the key's next one starts, so a fact at that very moment gets the new one. The
     added columns are null for a fact without a time or a version, and for one that precedes its key's
     first version, unless ``backdate_first_version`` lets that version stand for all earlier time too.
     """
-    versions = history.select(key, F.struct(F.col(START_AT).alias("_time"), *attributes).alias("_mark"))
-    placed = _between_marks(facts, versions, [key], fact_time, fact_id, heavy)
+    marks = versions.select(key, F.struct(F.col(START_AT).alias("_time"), *attributes).alias("_mark"))
+    placed = _between_marks(facts, marks, [key], fact_time, fact_id, heavy)
     version = F.coalesce("_earlier", "_later") if backdate_first_version else F.col("_earlier")
     return placed.select(
         *facts.columns,

@@ -38,7 +38,7 @@ from tillhouse.plans import dimensions, facts, funnels, silver
 from tillhouse.plans.current_state import EVENT_STATE, ORDER_STATE, PAYMENT_STATE, PRODUCT_STATE, CurrentState
 
 if TYPE_CHECKING:
-    from tillhouse.warehouse import Warehouse
+    from tillhouse.warehouse import Reader
 
 Layer = Literal["silver", "gold"]
 
@@ -55,7 +55,7 @@ class TableSpec:
     description: str
     schema: T.StructType
     key: Sequence[str]
-    build: Callable[[Warehouse], DataFrame]
+    build: Callable[[Reader], DataFrame]
     rules: Sequence[Rule] = ()
     stamped: bool = False
 
@@ -64,20 +64,36 @@ class TableSpec:
         return extended(self.schema, **{PROCESSED_AT: TIME}) if self.stamped else self.schema
 
 
-def lines_to_join_with_orders(warehouse: Warehouse) -> DataFrame:
-    """Clean order lines, for a reader that joins them with the clean orders itself.
+@dataclass(frozen=True, eq=False)
+class Shortcut:
+    """An early step of a ``table``'s derivation, for readers that need no more than that.
 
-    When they aren't stored, their own check against the orders is left out: the reader's join repeats it.
+    Once the table is stored, reading it is cheaper still, and it stands in for the shortcut.
     """
-    if warehouse.is_stored("silver_order_items"):
-        return warehouse.read("silver_order_items")
-    return silver.sellable_lines(warehouse.read("raw_order_items"), warehouse.read("silver_products"))
 
+    table: str
+    build: Callable[[Reader], DataFrame]
 
-def _current_customers(warehouse: Warehouse) -> DataFrame:
-    if warehouse.is_stored("dim_customer"):
-        return open_versions(warehouse.read("dim_customer"))
-    return dimensions.newest_customer_versions(warehouse.read("silver_customers"))
+
+SHORTCUTS: Mapping[str, Shortcut] = {
+    # Without the check against the orders, for a reader whose own join with them repeats it.
+    "lines_to_join": Shortcut(
+        "silver_order_items", lambda read: silver.sellable_lines(read("raw_order_items"), read("silver_products"))
+    ),
+    "payments_to_join": Shortcut("silver_payments", lambda read: silver.cleaned_payments(read("raw_payments"))),
+    # Without the attempt numbers.
+    "checked_payments": Shortcut(
+        "silver_payments", lambda read: silver.checked_payments(read("raw_payments"), read("silver_orders"))
+    ),
+    # Without the end of each version.
+    "customer_versions": Shortcut("dim_customer", lambda read: dimensions.customer_versions(read("silver_customers"))),
+}
+
+
+def _current_customers(read: Reader) -> DataFrame:
+    if read.is_stored("dim_customer"):
+        return open_versions(read("dim_customer"))
+    return dimensions.newest_customer_versions(read("silver_customers"))
 
 
 def _state_table(state: CurrentState, layer: Layer, description: str) -> TableSpec:
@@ -87,7 +103,7 @@ def _state_table(state: CurrentState, layer: Layer, description: str) -> TableSp
         description=description,
         schema=state.schema,
         key=[state.entity.id],
-        build=lambda w: state.winners(w.read(state.entity.bronze_table)),
+        build=lambda read: state.winners(read(state.entity.bronze_table)),
     )
 
 
@@ -98,7 +114,7 @@ _SILVER = [
         description="Every delivered version of every customer, cleaned.",
         schema=extended(CUSTOMERS.schema, ingested_at=TIME),
         key=[],
-        build=lambda w: silver.customers(w.read("raw_customers")),
+        build=lambda read: silver.customers(read("raw_customers")),
         rules=silver.RULES[CUSTOMERS],
         stamped=True,
     ),
@@ -120,7 +136,7 @@ _SILVER = [
             ingested_at=TIME,
         ),
         key=["product_id"],
-        build=lambda w: silver.products(w.read("raw_products")),
+        build=lambda read: silver.products(read("raw_products")),
         rules=silver.RULES[PRODUCTS],
         stamped=True,
     ),
@@ -130,7 +146,7 @@ _SILVER = [
         description="The latest version of each order of a known customer, cleaned.",
         schema=extended(ORDERS.schema, ingested_at=TIME),
         key=["order_id"],
-        build=lambda w: silver.orders(w.read("raw_orders"), w.read("silver_customers")),
+        build=lambda read: silver.orders(read("raw_orders"), read("silver_customers")),
         rules=silver.RULES[ORDERS],
         stamped=True,
     ),
@@ -140,9 +156,7 @@ _SILVER = [
         description="The latest version of each line with a clean order, a known product and a positive quantity.",
         schema=extended(ORDER_ITEMS.schema, ingested_at=TIME),
         key=["order_item_id"],
-        build=lambda w: silver.order_items(
-            w.read("raw_order_items"), w.read("silver_orders"), w.read("silver_products")
-        ),
+        build=lambda read: silver.order_items(read("raw_order_items"), read("silver_orders"), read("silver_products")),
         rules=silver.RULES[ORDER_ITEMS],
         stamped=True,
     ),
@@ -152,8 +166,8 @@ _SILVER = [
         description="The latest version of each payment of a clean order, numbered and checked against its total.",
         schema=extended(PAYMENTS.schema, payment_attempt_number=INT, amount_mismatch_flag=FLAG, ingested_at=TIME),
         key=["payment_id"],
-        build=lambda w: silver.payments(
-            w.read("raw_payments"), w.read("silver_orders"), w.heavy_keys("order_id", PAYMENTS)
+        build=lambda read: silver.payments(
+            read("raw_payments"), read("silver_orders"), read.heavy_keys("order_id", PAYMENTS)
         ),
         rules=silver.RULES[PAYMENTS],
         stamped=True,
@@ -164,7 +178,7 @@ _SILVER = [
         description="The latest version of each support ticket of a known customer, cleaned.",
         schema=extended(SUPPORT_TICKETS.schema, ingested_at=TIME),
         key=["ticket_id"],
-        build=lambda w: silver.support_tickets(w.read("raw_support_tickets"), w.read("silver_customers")),
+        build=lambda read: silver.support_tickets(read("raw_support_tickets"), read("silver_customers")),
         rules=silver.RULES[SUPPORT_TICKETS],
         stamped=True,
     ),
@@ -193,7 +207,9 @@ _DIMENSIONS = [
         description="Every version of each customer, valid from start_at until end_at (null while open).",
         schema=extended(CUSTOMERS.schema, start_at=TIME, end_at=TIME),
         key=["customer_id", "start_at"],
-        build=lambda w: dimensions.customer_history(w.read("silver_customers"), w.heavy_keys("customer_id", CUSTOMERS)),
+        build=lambda read: dimensions.customer_history(
+            read("silver_customers"), read.heavy_keys("customer_id", CUSTOMERS)
+        ),
     ),
     TableSpec(
         name="dim_customer_current",
@@ -229,8 +245,8 @@ _DIMENSIONS = [
             version_count=COUNT,
         ),
         key=["customer_id", "start_at"],
-        build=lambda w: dimensions.tracked_customer_history(
-            w.read("dim_customer"), w.heavy_keys("customer_id", CUSTOMERS)
+        build=lambda read: dimensions.tracked_customer_history(
+            read("customer_versions"), read.heavy_keys("customer_id", CUSTOMERS)
         ),
     ),
     TableSpec(
@@ -247,7 +263,9 @@ _DIMENSIONS = [
             change_date=TIME,
         ),
         key=["customer_id", "start_date"],
-        build=lambda w: dimensions.segment_changes(w.read("dim_customer"), w.heavy_keys("customer_id", CUSTOMERS)),
+        build=lambda read: dimensions.segment_changes(
+            read("customer_versions"), read.heavy_keys("customer_id", CUSTOMERS)
+        ),
     ),
     TableSpec(
         name="dim_product",
@@ -265,7 +283,7 @@ _DIMENSIONS = [
             updated_at=TIME,
         ),
         key=["product_id"],
-        build=lambda w: dimensions.products(w.read("silver_products")),
+        build=lambda read: dimensions.products(read("silver_products")),
     ),
     _state_table(PRODUCT_STATE, "gold", "The product dimension, kept current by upserts between refreshes."),
     TableSpec(
@@ -274,7 +292,7 @@ _DIMENSIONS = [
         description="One row per day of the years 2020 to 2030.",
         schema=_CALENDAR_SCHEMA,
         key=["date_sk"],
-        build=lambda w: dimensions.calendar(w.spark),
+        build=lambda read: dimensions.calendar(read.spark),
     ),
     TableSpec(
         name="dim_date_from_data",
@@ -282,8 +300,8 @@ _DIMENSIONS = [
         description="One row per day from the first to the last business date.",
         schema=_CALENDAR_SCHEMA,
         key=["date_sk"],
-        build=lambda w: dimensions.business_calendar(
-            w.read("silver_orders"), w.read("silver_payments"), w.read("silver_support_tickets")
+        build=lambda read: dimensions.business_calendar(
+            read("silver_orders"), read("checked_payments"), read("silver_support_tickets")
         ),
     ),
 ]
@@ -309,7 +327,7 @@ _FACTS = [
             created_at=TIME,
         ),
         key=["order_item_id"],
-        build=lambda w: facts.sales(lines_to_join_with_orders(w), w.read("silver_orders")),
+        build=lambda read: facts.sales(read("lines_to_join"), read("silver_orders")),
     ),
     TableSpec(
         name="fact_order_headers",
@@ -329,8 +347,8 @@ _FACTS = [
             country=TEXT,
         ),
         key=["order_id"],
-        build=lambda w: facts.order_headers(
-            w.read("silver_orders"), w.read("dim_customer"), w.heavy_keys("customer_id", CUSTOMERS, ORDERS)
+        build=lambda read: facts.order_headers(
+            read("silver_orders"), read("customer_versions"), read.heavy_keys("customer_id", CUSTOMERS, ORDERS)
         ),
     ),
     TableSpec(
@@ -348,7 +366,7 @@ _FACTS = [
             created_at=TIME,
         ),
         key=["payment_id"],
-        build=lambda w: facts.payments(w.read("silver_payments")),
+        build=lambda read: facts.payments(read("checked_payments")),
     ),
     TableSpec(
         name="fact_support_tickets",
@@ -366,7 +384,7 @@ _FACTS = [
             resolution_time_days=DOUBLE,
         ),
         key=["ticket_id"],
-        build=lambda w: facts.support_tickets(w.read("silver_support_tickets")),
+        build=lambda read: facts.support_tickets(read("silver_support_tickets")),
     ),
     TableSpec(
         name="app_sessions",
@@ -382,7 +400,7 @@ _FACTS = [
             steps_reached=INT,
         ),
         key=["session_id"],
-        build=lambda w: funnels.sessions(w.read("silver_app_events"), w.heavy_keys("session_id", APP_EVENTS)),
+        build=lambda read: funnels.sessions(read("silver_app_events"), read.heavy_keys("session_id", APP_EVENTS)),
     ),
 ]
 
@@ -399,3 +417,10 @@ DASHBOARD_TABLES = (
     "fact_support_tickets",
     "customer_segment_changes",
 )
+
+# The relations of that star: for each fact, its dimensions and the column that refers to each.
+STAR: Mapping[str, Mapping[str, str]] = {
+    "fact_orders": {"dim_date": "order_date_sk", "dim_product": "product_id", "dim_customer_current": "customer_id"},
+    "fact_payments": {"dim_date": "payment_date_sk"},
+    "fact_support_tickets": {"dim_date": "created_date_sk", "dim_customer_current": "customer_id"},
+}

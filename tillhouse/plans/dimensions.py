@@ -11,14 +11,7 @@ from tillhouse.entities import CUSTOMERS
 from tillhouse.frames import union_all
 from tillhouse.functions.dates import date_key
 from tillhouse.operators.calendar import days_spanned
-from tillhouse.operators.history import (
-    END_AT,
-    START_AT,
-    attribute_changes,
-    close_intervals,
-    collapse_spells,
-    distinct_versions,
-)
+from tillhouse.operators.history import START_AT, attribute_changes, close_intervals, collapse_spells, distinct_versions
 from tillhouse.operators.latest import latest
 from tillhouse.operators.skew import HeavyKeys
 
@@ -46,29 +39,32 @@ def newest_customer_versions(silver_customers: DataFrame) -> DataFrame:
     return latest(silver_customers.where(F.col("updated_at").isNotNull()), ["customer_id"], precedence)
 
 
-def tracked_customer_history(history: DataFrame, heavy_customers: HeavyKeys | None = None) -> DataFrame:
+def tracked_customer_history(versions: DataFrame, heavy_customers: HeavyKeys | None = None) -> DataFrame:
     """A compact history with a new row only where segment, city or country changes."""
     return collapse_spells(
-        history, "customer_id", ["segment", "city", "country"], ["full_name", "email", "phone"], heavy_customers
+        versions, "customer_id", ["segment", "city", "country"], ["full_name", "email", "phone"], heavy_customers
     )
 
 
 def segment_changes(
-    history: DataFrame, heavy_customers: HeavyKeys | None = None, *, skip_unknown: bool = False
+    versions: DataFrame, heavy_customers: HeavyKeys | None = None, *, skip_unknown: bool = False
 ) -> DataFrame:
     """Each move of a customer between two known segments, described by the version that it ended.
 
-    With ``skip_unknown``, a move also counts when versions without a segment lie in between.
+    With ``skip_unknown``, a segment is taken to last through later versions that don't name one, so a
+    move across such versions counts too.
     """
-    moves = attribute_changes(history, "customer_id", "segment", skip_unknown=skip_unknown, heavy=heavy_customers)
+    described = versions.select("customer_id", START_AT, "full_name", "segment")
+    moves = attribute_changes(described, "customer_id", "segment", skip_unknown=skip_unknown, heavy=heavy_customers)
+    moved_at = F.col("successor")[START_AT]
     return moves.select(
         "customer_id",
         "full_name",
         F.col("segment").alias("last_segment"),
         F.col("successor.segment").alias("new_segment"),
         F.col(START_AT).alias("start_date"),
-        F.col(END_AT).alias("end_date"),
-        F.col("successor")[START_AT].alias("change_date"),
+        moved_at.alias("end_date"),
+        moved_at.alias("change_date"),
     )
 
 

@@ -30,16 +30,24 @@ def sales(lines: DataFrame, silver_orders: DataFrame) -> DataFrame:
 
 
 def order_headers(
-    silver_orders: DataFrame, customer_history: DataFrame, heavy_customers: HeavyKeys | None = None
+    silver_orders: DataFrame,
+    customer_versions: DataFrame,
+    heavy_customers: HeavyKeys | None = None,
+    *,
+    backdate_first_version: bool = False,
 ) -> DataFrame:
-    """One row per clean order, with the segment, city and country its customer had when ordering."""
+    """One row per clean order, with the segment, city and country its customer had when ordering.
+
+    An order that precedes the customer's history has none, unless ``backdate_first_version`` is set.
+    """
     return as_of_join(
         _keyed_orders(silver_orders).drop("created_at"),
-        customer_history,
+        customer_versions,
         key="customer_id",
         fact_time="order_date",
         fact_id="order_id",
         attributes=["segment", "city", "country"],
+        backdate_first_version=backdate_first_version,
         heavy=heavy_customers,
     )
 

@@ -123,24 +123,24 @@ def order_items(bronze: DataFrame, silver_orders: DataFrame, silver_products: Da
     return require_parent(sellable_lines(bronze, silver_products), silver_orders, "order_id")
 
 
-def payments(bronze: DataFrame, silver_orders: DataFrame, heavy_orders: HeavyKeys | None = None) -> DataFrame:
-    """The latest version of each payment of a clean order.
+def cleaned_payments(bronze: DataFrame) -> DataFrame:
+    """The latest version of each payment, whether or not its order is clean."""
+    return clean(latest_records(bronze, PAYMENTS), PAYMENTS)
 
-    An order's attempts are numbered in the order they were made, and each is flagged if its amount
-    differs from the order's total.
-    """
-    attempts = lookup_join(
-        clean(latest_records(bronze, PAYMENTS), PAYMENTS), silver_orders.select("order_id", "total_amount"), "order_id"
-    )
-    numbered = with_running(
-        attempts, ["order_id"], ["created_at", "payment_id"], {"earlier_attempts": count_before()}, heavy_orders
-    )
-    return numbered.select(
-        *PAYMENTS.columns,
-        (F.col("earlier_attempts") + 1).cast("int").alias("payment_attempt_number"),
-        beyond_tolerance(F.col("amount") - F.col("total_amount")).alias("amount_mismatch_flag"),
-        INGESTED_AT,
-    )
+
+def checked_payments(bronze: DataFrame, silver_orders: DataFrame) -> DataFrame:
+    """The payments of clean orders, each flagged if its amount differs from the order's total."""
+    attempts = lookup_join(cleaned_payments(bronze), silver_orders.select("order_id", "total_amount"), "order_id")
+    is_off = beyond_tolerance(F.col("amount") - F.col("total_amount"))
+    return attempts.select(*PAYMENTS.columns, is_off.alias("amount_mismatch_flag"), INGESTED_AT)
+
+
+def payments(bronze: DataFrame, silver_orders: DataFrame, heavy_orders: HeavyKeys | None = None) -> DataFrame:
+    """The checked payments, with each order's attempts numbered in the order they were made."""
+    number = "payment_attempt_number"
+    attempts = checked_payments(bronze, silver_orders)
+    counted = with_running(attempts, ["order_id"], ["created_at", "payment_id"], {number: count_before()}, heavy_orders)
+    return counted.withColumn(number, (F.col(number) + 1).cast("int"))
 
 
 def support_tickets(bronze: DataFrame, silver_customers: DataFrame) -> DataFrame:

@@ -6,6 +6,7 @@ live broker, pass ``sources.topic.kafka_messages`` to the same jobs.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,12 +15,12 @@ from pyspark.sql import functions as F
 from tillhouse.entities import APP_EVENTS, CUSTOMERS, INGESTED_AT, ORDERS
 from tillhouse.jobs.app_funnel import run_app_funnel
 from tillhouse.plans.current_state import EVENT_STATE
-from tillhouse.reports import app, estimates, ingestion
+from tillhouse.reports import app, delays, estimates, ingestion
 from tillhouse.sources.topic import archive_topic, ingest_topic, stored_messages
 from tillhouse.streaming.deduplication import deduplicate_backlog
 from tillhouse.streaming.totals import track_hourly_events
 from tillhouse.streaming.upserts import upsert_new_rows
-from tillhouse.warehouse import Warehouse
+from tillhouse.warehouse import Reader, Warehouse
 
 
 def app_funnel_job(spark: SparkSession, location: str) -> DataFrame:
@@ -50,9 +51,16 @@ def silver_app_events(spark: SparkSession, location: str) -> DataFrame:
     return upsert_new_rows(Warehouse.open(spark, location), EVENT_STATE)
 
 
-def app_events_bounded_dedup(spark: SparkSession, location: str, delay_hours: float = 24) -> DataFrame:
+def app_events_bounded_dedup(spark: SparkSession, location: str, delay_hours: float = 24.0) -> DataFrame:
     """Bronze events without their repeats, as a stream that remembers each for ``delay_hours`` leaves them."""
-    return deduplicate_backlog(Warehouse.open(spark, location).read("raw_app_events"), timedelta(hours=delay_hours))
+    read = Reader.open(spark, location)
+    return deduplicate_backlog(read("raw_app_events"), timedelta(hours=delay_hours))
+
+
+def app_event_delays(spark: SparkSession, location: str, delay_hours: Sequence[int] = (1, 6, 24, 72, 168)) -> DataFrame:
+    """How many events come late or come again after each of ``delay_hours``, for choosing the allowed delay."""
+    read = Reader.open(spark, location)
+    return delays.event_delays(read("raw_app_events"), delay_hours)
 
 
 def hourly_event_counts(spark: SparkSession, location: str) -> DataFrame:
@@ -62,41 +70,39 @@ def hourly_event_counts(spark: SparkSession, location: str) -> DataFrame:
 
 def session_funnel(spark: SparkSession, location: str) -> DataFrame:
     """When each session viewed a product, then added one to the cart, then bought."""
-    return Warehouse.open(spark, location).read("app_sessions")
+    read = Reader.open(spark, location)
+    return read("app_sessions")
 
 
 def product_funnel(spark: SparkSession, location: str) -> DataFrame:
     """Views, carts, purchases and abandoned carts of each product."""
-    warehouse = Warehouse.open(spark, location)
-    return app.product_funnel(
-        warehouse.read("silver_app_events"), warehouse.read("dim_product"), warehouse.heavy_keys("session_id", APP_EVENTS)
-    )
+    read = Reader.open(spark, location)
+    return app.product_funnel(read("silver_app_events"), read("dim_product"), read.heavy_keys("session_id", APP_EVENTS))
 
 
 def funnel_by_segment(spark: SparkSession, location: str) -> DataFrame:
     """The funnel of each customer segment, going by the segment at the time of the session."""
-    warehouse = Warehouse.open(spark, location)
+    read = Reader.open(spark, location)
     return app.funnel_by_segment(
-        warehouse.read("app_sessions"),
-        warehouse.read("dim_customer"),
-        warehouse.heavy_keys("customer_id", CUSTOMERS, APP_EVENTS),
+        read("app_sessions"), read("customer_versions"), read.heavy_keys("customer_id", CUSTOMERS, APP_EVENTS)
     )
 
 
-def purchase_order_matching(spark: SparkSession, location: str, tolerance_minutes: float = 10) -> DataFrame:
+def purchase_order_matching(spark: SparkSession, location: str, tolerance_minutes: float = 10.0) -> DataFrame:
     """The order behind each purchase event, where there is one within the tolerance."""
-    warehouse = Warehouse.open(spark, location)
+    read = Reader.open(spark, location)
     return app.match_purchases(
-        warehouse.read("silver_app_events"),
-        warehouse.read("fact_orders"),
+        read("silver_app_events"),
+        read("fact_orders"),
         timedelta(minutes=tolerance_minutes),
-        warehouse.heavy_keys("customer_id", ORDERS, APP_EVENTS),
+        read.heavy_keys("customer_id", ORDERS, APP_EVENTS),
     )
 
 
 def approx_top_viewed_products(spark: SparkSession, location: str, share: float = 0.002) -> DataFrame:
     """The products that draw at least ``share`` of all views, with an estimate of their views."""
-    return estimates.most_viewed_products(Warehouse.open(spark, location).read("silver_app_events"), share)
+    read = Reader.open(spark, location)
+    return estimates.most_viewed_products(read("silver_app_events"), share)
 
 
 def _topic(spark: SparkSession, location: str) -> DataFrame:

@@ -2,41 +2,69 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillhouse.entities import CUSTOMERS
+from tillhouse.functions.dates import timestamp_literal
+from tillhouse.operators.history import versions_at
+from tillhouse.plans import dimensions
 from tillhouse.reports import customers
-from tillhouse.warehouse import Warehouse
+from tillhouse.warehouse import Reader
 
 
 def customer_history_lookup(spark: SparkSession, location: str, customer_id: int = 1) -> DataFrame:
-    """Every version of one customer."""
-    return customers.versions_of(Warehouse.open(spark, location).read("dim_customer"), customer_id)
+    """Every version of one customer, from the stored history or else from that customer's own changes alone."""
+    read = Reader.open(spark, location)
+    is_wanted = F.col("customer_id") == customer_id
+    if read.is_stored("dim_customer"):
+        history = read("dim_customer").where(is_wanted)
+    else:
+        heavy = read.heavy_keys("customer_id", CUSTOMERS) & {customer_id}
+        history = dimensions.customer_history(read("silver_customers").where(is_wanted), heavy)
+    return history.select(customers.VERSION_COLUMNS)
+
+
+def customers_as_of(spark: SparkSession, location: str, moment: datetime = datetime(2026, 1, 1)) -> DataFrame:
+    """Every customer as they were at ``moment``, for reproducing a past report."""
+    read = Reader.open(spark, location)
+    return versions_at(read("dim_customer"), timestamp_literal(moment)).select(customers.VERSION_COLUMNS)
+
+
+def segment_changes_across_gaps(spark: SparkSession, location: str) -> DataFrame:
+    """Every move between segments, including those that a version without a segment would hide."""
+    read = Reader.open(spark, location)
+    heavy = read.heavy_keys("customer_id", CUSTOMERS)
+    return dimensions.segment_changes(read("customer_versions"), heavy, skip_unknown=True)
 
 
 def customer_change_audit(spark: SparkSession, location: str) -> DataFrame:
     """How many of each customer's changes came late, came twice or have no change time."""
-    warehouse = Warehouse.open(spark, location)
-    return customers.change_audit(warehouse.read("raw_customers"), warehouse.heavy_keys("customer_id", CUSTOMERS))
+    read = Reader.open(spark, location)
+    return customers.change_audit(read("raw_customers"), read.heavy_keys("customer_id", CUSTOMERS))
 
 
 def segment_migration_matrix(spark: SparkSession, location: str) -> DataFrame:
     """The yearly moves from each segment to each other one."""
-    return customers.migration_matrix(Warehouse.open(spark, location).read("customer_segment_changes"))
+    read = Reader.open(spark, location)
+    return customers.migration_matrix(read("customer_segment_changes"))
 
 
 def segment_month_end_counts(spark: SparkSession, location: str) -> DataFrame:
     """The size of each segment in each country at the end of every month."""
-    return customers.month_end_counts(Warehouse.open(spark, location).read("dim_customer"))
+    read = Reader.open(spark, location)
+    return customers.month_end_counts(read("dim_customer"))
 
 
 def customer_overview(spark: SparkSession, location: str) -> DataFrame:
     """Each customer's orders, payments, tickets and segment moves in one row."""
-    read = Warehouse.open(spark, location).read
+    read = Reader.open(spark, location)
     return customers.overview(
         read("dim_customer_current"),
         read("silver_orders"),
-        read("fact_payments"),
+        read("payments_to_join"),
         read("fact_support_tickets"),
         read("customer_segment_changes"),
     )

@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tillhouse.functions import vocabularies
 from tillhouse.jobs.dashboard import refresh_category_summaries, refresh_measures
 from tillhouse.reports import dashboard, estimates, sales, support
-from tillhouse.warehouse import Warehouse
+from tillhouse.warehouse import Reader, Warehouse
 
 
 def dashboard_refresh(spark: SparkSession, location: str) -> DataFrame:
@@ -16,56 +20,68 @@ def dashboard_refresh(spark: SparkSession, location: str) -> DataFrame:
 
 def kpi_revenue_cards(spark: SparkSession, location: str) -> DataFrame:
     """Total revenue, the number of orders and the average order value."""
-    return dashboard.revenue_cards(Warehouse.open(spark, location).read("fact_orders"))
+    read = Reader.open(spark, location)
+    return dashboard.revenue_cards(read("fact_orders"))
 
 
 def kpi_support_cards(spark: SparkSession, location: str) -> DataFrame:
     """The mean days to resolve a ticket, and the numbers of resolved and of open tickets."""
-    return support.support_cards(Warehouse.open(spark, location).read("fact_support_tickets"))
+    read = Reader.open(spark, location)
+    return support.support_cards(read("fact_support_tickets"))
 
 
 def revenue_by_channel(spark: SparkSession, location: str) -> DataFrame:
     """Revenue and orders of each sales channel."""
-    return dashboard.revenue_by_channel(Warehouse.open(spark, location).read("fact_orders"))
+    read = Reader.open(spark, location)
+    return dashboard.revenue_by_channel(read("fact_orders"))
 
 
 def revenue_by_month(spark: SparkSession, location: str) -> DataFrame:
     """Revenue and orders of each month of the year, over all years, to show the seasons."""
-    read = Warehouse.open(spark, location).read
+    read = Reader.open(spark, location)
     return dashboard.revenue_by_period(read("fact_orders"), read("dim_date"), ["month", "month_name"])
 
 
 def revenue_by_year(spark: SparkSession, location: str) -> DataFrame:
     """Revenue and orders of each year."""
-    read = Warehouse.open(spark, location).read
+    read = Reader.open(spark, location)
     return dashboard.revenue_by_period(read("fact_orders"), read("dim_date"), ["year"])
 
 
 def customers_by_country(spark: SparkSession, location: str) -> DataFrame:
     """How many customers live in each country now."""
-    return dashboard.customers_by(Warehouse.open(spark, location).read("dim_customer_current"), "country")
+    read = Reader.open(spark, location)
+    return dashboard.customers_by(read("dim_customer_current"), "country")
+
+
+def customers_by_country_folded(spark: SparkSession, location: str) -> DataFrame:
+    """How many customers live in each country now, with spellings such as Perú and Peru counted together."""
+    read = Reader.open(spark, location)
+    country = replace(vocabularies.COUNTRY, ignore_accents=True)(F.col("country"))
+    return dashboard.customers_by(read("dim_customer_current").withColumn("country", country), "country")
 
 
 def customers_by_segment(spark: SparkSession, location: str) -> DataFrame:
     """How many customers each segment has now."""
-    return dashboard.customers_by(Warehouse.open(spark, location).read("dim_customer_current"), "segment")
+    read = Reader.open(spark, location)
+    return dashboard.customers_by(read("dim_customer_current"), "segment")
 
 
 def top_products(spark: SparkSession, location: str, places: int = 10) -> DataFrame:
     """The product names that sold the most units."""
-    read = Warehouse.open(spark, location).read
+    read = Reader.open(spark, location)
     return dashboard.top_products(read("fact_orders"), read("dim_product"), places)
 
 
 def orders_by_category(spark: SparkSession, location: str) -> DataFrame:
     """How many orders contain each product category."""
-    read = Warehouse.open(spark, location).read
+    read = Reader.open(spark, location)
     return dashboard.orders_by_category(read("fact_orders"), read("dim_product"))
 
 
 def dashboard_slice_totals(spark: SparkSession, location: str) -> DataFrame:
     """Exact totals and distinct counts under every combination of the year, channel and category filters."""
-    read = Warehouse.open(spark, location).read
+    read = Reader.open(spark, location)
     return sales.slice_totals(read("fact_orders"), read("dim_date"), read("dim_product"))
 
 

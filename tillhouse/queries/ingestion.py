@@ -1,7 +1,7 @@
 """Entry points that examine the inputs.
 
-Two of them read ``landing_lines.parquet`` in the given location: an archive of the landing folder with
-one row per line of each file.
+Those about landed files read ``landing_lines.parquet`` in the given location: an archive of the landing
+folder with one row per line of each file.
 """
 
 from __future__ import annotations
@@ -11,11 +11,13 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.entities import BUSINESS_ENTITIES, ORDERS
+from tillhouse.frames import union_all
 from tillhouse.jobs.watermark_backtest import backtest_watermarks
+from tillhouse.reports import delays, ingestion
 from tillhouse.sources.csv_records import LINE_SCHEMA
 from tillhouse.sources.inference import infer_types
 from tillhouse.sources.landing import write_declared_columns
-from tillhouse.warehouse import Warehouse
+from tillhouse.warehouse import Reader, Warehouse
 
 
 def landing_type_inference(spark: SparkSession, location: str) -> DataFrame:
@@ -30,6 +32,17 @@ def orders_schema_enforcement(spark: SparkSession, location: str) -> DataFrame:
     return write_declared_columns(_landing_lines(spark, location), ORDERS, target)
 
 
+def resent_landing_files(spark: SparkSession, location: str) -> DataFrame:
+    """The files that were sent again under a new name, and so were ingested twice."""
+    return ingestion.resent_files(_landing_lines(spark, location))
+
+
+def delivery_delays(spark: SparkSession, location: str) -> DataFrame:
+    """For each entity, how many days its changes take to reach Bronze."""
+    read = Reader.open(spark, location)
+    return union_all(delays.delivery_delays(read(entity.bronze_table), entity) for entity in BUSINESS_ENTITIES)
+
+
 def watermark_extract(spark: SparkSession, location: str, first_run: datetime = datetime(2026, 1, 1)) -> DataFrame:
     """Extract each entity by its high-water mark at ``first_run``, now, and once more; report each run."""
     return backtest_watermarks(Warehouse.open(spark, location), [first_run, None, None])

@@ -7,10 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from tillhouse.entities import BUSINESS_ENTITIES, CHILD_ENTITIES
 from tillhouse.frames import union_all
 from tillhouse.jobs.quality import check_rules, quarantine_orphans
-from tillhouse.plans.catalog import lines_to_join_with_orders
 from tillhouse.reports import duplicates, quality
 from tillhouse.streaming.customers import track_customer_loads
-from tillhouse.warehouse import Warehouse
+from tillhouse.warehouse import Reader, Warehouse
 
 
 def quality_rule_report(spark: SparkSession, location: str) -> DataFrame:
@@ -30,45 +29,53 @@ def orphan_quarantine(spark: SparkSession, location: str) -> DataFrame:
 
 def layer_row_accounting(spark: SparkSession, location: str) -> DataFrame:
     """For each entity, where its Bronze rows went."""
-    read = Warehouse.open(spark, location).read
+    read = Reader.open(spark, location)
     return union_all(quality.row_accounting(entity, read) for entity in BUSINESS_ENTITIES)
 
 
 def late_parent_report(spark: SparkSession, location: str) -> DataFrame:
     """For each foreign key, how many parents came in time, came late or never came."""
-    read = Warehouse.open(spark, location).read
+    read = Reader.open(spark, location)
     return union_all(quality.parent_arrivals(entity, read) for entity in CHILD_ENTITIES)
 
 
+def star_key_coverage(spark: SparkSession, location: str) -> DataFrame:
+    """For each fact and dimension, the rows that a filter on that dimension would hide."""
+    return quality.key_coverage(Reader.open(spark, location))
+
+
 def order_total_reconciliation(spark: SparkSession, location: str) -> DataFrame:
     """Whether each order's stored total agrees with its clean lines."""
-    warehouse = Warehouse.open(spark, location)
-    return quality.order_total_reconciliation(warehouse.read("silver_orders"), lines_to_join_with_orders(warehouse))
+    read = Reader.open(spark, location)
+    return quality.order_total_reconciliation(read("silver_orders"), read("lines_to_join"))
 
 
 def unmapped_vocabulary_values(spark: SparkSession, location: str) -> DataFrame:
     """The spellings in Bronze that no vocabulary knows, with how often each occurs."""
-    read = Warehouse.open(spark, location).read
+    read = Reader.open(spark, location)
     entities = filter(quality.vocabularies_of, BUSINESS_ENTITIES)
     return union_all(quality.unmapped_values(read(entity.bronze_table), entity) for entity in entities)
 
 
 def bronze_column_profile(spark: SparkSession, location: str) -> DataFrame:
     """The nulls, blanks and estimated distinct values of every source column."""
-    read = Warehouse.open(spark, location).read
+    read = Reader.open(spark, location)
     return union_all(quality.column_profile(read(entity.bronze_table), entity) for entity in BUSINESS_ENTITIES)
 
 
 def duplicate_emails(spark: SparkSession, location: str) -> DataFrame:
     """The e-mail addresses that belong to more than one customer."""
-    return duplicates.duplicate_emails(Warehouse.open(spark, location).read("dim_customer_current"))
+    read = Reader.open(spark, location)
+    return duplicates.duplicate_emails(read("dim_customer_current"))
 
 
 def duplicate_skus(spark: SparkSession, location: str) -> DataFrame:
     """The SKUs that belong to more than one product."""
-    return duplicates.duplicate_skus(Warehouse.open(spark, location).read("silver_products"))
+    read = Reader.open(spark, location)
+    return duplicates.duplicate_skus(read("silver_products"))
 
 
 def shared_contact_groups(spark: SparkSession, location: str) -> DataFrame:
     """The groups of customers that shared e-mails and phones connect, directly or through others."""
-    return duplicates.shared_contact_groups(Warehouse.open(spark, location).read("dim_customer_current"))
+    read = Reader.open(spark, location)
+    return duplicates.shared_contact_groups(read("dim_customer_current"))

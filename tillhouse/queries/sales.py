@@ -4,15 +4,16 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.entities import PAYMENTS
+from tillhouse.entities import CUSTOMERS, ORDERS, PAYMENTS
+from tillhouse.plans import facts
 from tillhouse.reports import payments, sales
 from tillhouse.streaming.totals import track_daily_revenue
-from tillhouse.warehouse import Warehouse
+from tillhouse.warehouse import Reader, Warehouse
 
 
 def category_monthly_revenue(spark: SparkSession, location: str) -> DataFrame:
     """Sales by month, product category and customer country."""
-    read = Warehouse.open(spark, location).read
+    read = Reader.open(spark, location)
     return sales.category_monthly_revenue(
         read("fact_orders"), read("dim_date"), read("dim_product"), read("dim_customer_current")
     )
@@ -20,13 +21,27 @@ def category_monthly_revenue(spark: SparkSession, location: str) -> DataFrame:
 
 def revenue_by_segment_then_and_now(spark: SparkSession, location: str) -> DataFrame:
     """Revenue by the segment that customers had when ordering, against the one they have today."""
-    read = Warehouse.open(spark, location).read
+    read = Reader.open(spark, location)
     return sales.revenue_by_segment_then_and_now(read("fact_order_headers"), read("dim_customer_current"))
 
 
+def orders_before_history(spark: SparkSession, location: str) -> DataFrame:
+    """The orders that precede their customer's first version, attributed to that version as the best guess."""
+    read = Reader.open(spark, location)
+    heavy = read.heavy_keys("customer_id", CUSTOMERS, ORDERS)
+    orders = facts.order_headers(read("silver_orders"), read("customer_versions"), heavy, backdate_first_version=True)
+    return orders.where("order_date < version_start_at")
+
+
+def revenue_definitions(spark: SparkSession, location: str) -> DataFrame:
+    """Revenue per channel by order totals, as on the dashboard, without cancellations, and by lines."""
+    read = Reader.open(spark, location)
+    return sales.revenue_definitions(read("silver_orders"), read("lines_to_join"))
+
+
 def price_drift(spark: SparkSession, location: str) -> DataFrame:
     """The prices at which each product sold, against its catalogue price today."""
-    read = Warehouse.open(spark, location).read
+    read = Reader.open(spark, location)
     return sales.price_drift(read("fact_orders"), read("dim_product"))
 
 
@@ -37,22 +52,23 @@ def daily_revenue_stream(spark: SparkSession, location: str) -> DataFrame:
 
 def orders_without_payment(spark: SparkSession, location: str) -> DataFrame:
     """The clean orders that nobody has tried to pay yet."""
-    read = Warehouse.open(spark, location).read
-    return payments.orders_without_payment(read("silver_orders"), read("silver_payments"))
+    read = Reader.open(spark, location)
+    return payments.orders_without_payment(read("silver_orders"), read("payments_to_join"))
 
 
 def order_settlement(spark: SparkSession, location: str) -> DataFrame:
     """What has been paid on each order, and what is still owed."""
-    read = Warehouse.open(spark, location).read
-    return payments.order_settlement(read("silver_orders"), read("silver_payments"))
+    read = Reader.open(spark, location)
+    return payments.order_settlement(read("silver_orders"), read("checked_payments"))
 
 
 def payment_retry_outcomes(spark: SparkSession, location: str) -> DataFrame:
     """Failed first attempts and successful retries per payment method."""
-    return payments.retry_outcomes(Warehouse.open(spark, location).read("silver_payments"))
+    read = Reader.open(spark, location)
+    return payments.retry_outcomes(read("silver_payments"))
 
 
 def payment_status_transitions(spark: SparkSession, location: str) -> DataFrame:
     """The moves of payments between statuses, with their number, amount and mean duration."""
-    warehouse = Warehouse.open(spark, location)
-    return payments.status_transitions(warehouse.read("raw_payments"), warehouse.heavy_keys("payment_id", PAYMENTS))
+    read = Reader.open(spark, location)
+    return payments.status_transitions(read("raw_payments"), read.heavy_keys("payment_id", PAYMENTS))

@@ -9,27 +9,29 @@ from pyspark.sql import DataFrame, SparkSession
 from tillhouse.entities import CUSTOMERS, SUPPORT_TICKETS
 from tillhouse.jobs.ticket_priority import TRAIN_BEFORE, suggest_priorities
 from tillhouse.reports import support
-from tillhouse.warehouse import Warehouse
+from tillhouse.warehouse import Reader, Warehouse
 
 
 def support_resolution_by_segment(spark: SparkSession, location: str) -> DataFrame:
     """Tickets and resolution times by priority and by the customer's segment at the time."""
-    warehouse = Warehouse.open(spark, location)
+    read = Reader.open(spark, location)
     return support.resolution_by_segment(
-        warehouse.read("fact_support_tickets"),
-        warehouse.read("dim_customer"),
-        warehouse.heavy_keys("customer_id", CUSTOMERS, SUPPORT_TICKETS),
+        read("fact_support_tickets"),
+        read("customer_versions"),
+        read.heavy_keys("customer_id", CUSTOMERS, SUPPORT_TICKETS),
     )
 
 
 def ticket_backlog_daily(spark: SparkSession, location: str) -> DataFrame:
     """The tickets opened, closed and unresolved on each day."""
-    return support.daily_backlog(Warehouse.open(spark, location).read("fact_support_tickets"))
+    read = Reader.open(spark, location)
+    return support.daily_backlog(read("fact_support_tickets"))
 
 
 def approx_resolution_quantiles(spark: SparkSession, location: str) -> DataFrame:
     """Estimates of the median, 90th and 99th percentile of resolution time for each priority."""
-    return support.resolution_quantiles(Warehouse.open(spark, location).read("fact_support_tickets"))
+    read = Reader.open(spark, location)
+    return support.resolution_quantiles(read("fact_support_tickets"))
 
 
 def ticket_priority_model(spark: SparkSession, location: str, train_before: datetime = TRAIN_BEFORE) -> DataFrame:

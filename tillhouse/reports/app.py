@@ -30,12 +30,12 @@ def product_funnel(silver_events: DataFrame, dim_product: DataFrame, heavy_sessi
 
 
 def funnel_by_segment(
-    sessions: DataFrame, customer_history: DataFrame, heavy_customers: HeavyKeys | None = None
+    sessions: DataFrame, customer_versions: DataFrame, heavy_customers: HeavyKeys | None = None
 ) -> DataFrame:
     """The funnel per audience: the customer's segment at the session's first view, anonymous, or unknown."""
     segmented = as_of_join(
         sessions.where(F.col("viewed_at").isNotNull()),
-        customer_history,
+        customer_versions,
         key="customer_id",
         fact_time="viewed_at",
         fact_id="session_id",

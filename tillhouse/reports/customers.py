@@ -26,11 +26,6 @@ VERSION_COLUMNS = [
 ]
 
 
-def versions_of(history: DataFrame, customer_id: int) -> DataFrame:
-    """All versions of one customer. The filter reaches the Parquet scan."""
-    return history.where(F.col("customer_id") == customer_id).select(VERSION_COLUMNS)
-
-
 def change_audit(bronze_customers: DataFrame, heavy_customers: HeavyKeys | None = None) -> DataFrame:
     """Per customer, the rows that lack a change time or repeat a version, and the versions that came late.
 
@@ -95,7 +90,7 @@ def month_end_counts(history: DataFrame) -> DataFrame:
 def overview(
     current_customers: DataFrame,
     silver_orders: DataFrame,
-    fact_payments: DataFrame,
+    payments: DataFrame,
     fact_tickets: DataFrame,
     segment_changes: DataFrame,
 ) -> DataFrame:
@@ -103,11 +98,7 @@ def overview(
 
     The kinds of activity are stacked and added up together, so none multiplies another.
     """
-    approved = (
-        fact_payments.where(F.col("payment_status") == "Approved")
-        .groupBy("order_id")
-        .agg(F.sum("amount").alias("approved"))
-    )
+    approved = payments.where(F.col("status") == "Approved").groupBy("order_id").agg(F.sum("amount").alias("approved"))
     orders = silver_orders.select("order_id", "customer_id", "order_date", "total_amount")
     activity = union_all(
         [

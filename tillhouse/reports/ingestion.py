@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.entities import INGESTED_AT, RESCUED_DATA, SOURCE_FILE, TEXT, Entity
+from tillhouse.operators.skew import lookup_join
 from tillhouse.sources.landing import HEADER_NAME, extract_name
 
 
@@ -25,6 +26,24 @@ def landed_extracts(bronze: DataFrame, entity: Entity) -> DataFrame:
     )
 
 
+def resent_files(lines: DataFrame) -> DataFrame:
+    """Each landed file that holds the same lines as an earlier one, in any order, with that file's name.
+
+    Files are compared by the sums of two 64-bit hashes of their lines, so none is gathered in one place.
+    """
+    hash_sums = [F.sum(F.xxhash64(F.lit(seed), "line_text").cast("decimal(20,0)")) for seed in range(2)]
+    files = lines.groupBy("file_name").agg(
+        F.max("landed_at").alias("landed_at"), F.count("*").alias("line_count"), F.array(*hash_sums).alias("content")
+    )
+    first_name = F.min_by("file_name", F.struct("landed_at", "file_name"))
+    originals = files.groupBy("content").agg(first_name.alias("first_file_name"))
+    return (
+        lookup_join(files, originals, "content")
+        .where(F.col("file_name") != F.col("first_file_name"))
+        .select("file_name", "landed_at", "line_count", "first_file_name")
+    )
+
+
 def rescued_values(bronze: DataFrame, entity: Entity) -> DataFrame:
     """Each landed value that didn't fit its column's type, with the file and record it came from."""
     return (

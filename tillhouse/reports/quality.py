@@ -7,8 +7,9 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.entities import CUSTOMERS, INGESTED_AT, TEXT, TOTAL, Entity
+from tillhouse.entities import CUSTOMERS, ID, INGESTED_AT, TEXT, TOTAL, Entity
 from tillhouse.frames import union_all
+from tillhouse.functions.dates import UNKNOWN_KEY
 from tillhouse.functions.money import beyond_tolerance, total
 from tillhouse.functions.sketches import distinct_sketch
 from tillhouse.functions.vocabularies import Vocabulary
@@ -16,9 +17,10 @@ from tillhouse.operators.integrity import with_orphan_reason
 from tillhouse.operators.latest import latest
 from tillhouse.operators.rules import meets_dropping_rules
 from tillhouse.operators.skew import lookup_join
+from tillhouse.plans.catalog import STAR, TABLES
 from tillhouse.plans.silver import CLEANERS, RULES, latest_records
 
-# Gives a Bronze or Silver table by name, as ``Warehouse.read`` does.
+# Gives a Bronze or Silver table by name, as a warehouse's ``Reader`` does.
 ReadTable = Callable[[str], DataFrame]
 
 
@@ -104,6 +106,38 @@ def order_total_reconciliation(silver_orders: DataFrame, lines: DataFrame) -> Da
     )
 
 
+def key_coverage(read: ReadTable) -> DataFrame:
+    """For each relation of the star schema, the fact rows that find no dimension row.
+
+    Such rows drop out of a dashboard as soon as it is filtered by that dimension. ``unknown_rows`` had no
+    key to begin with. ``unmatched_rows`` have one, and ``unmatched_keys`` counts the different ones.
+    """
+    relation = ["fact_table", "dimension_table"]
+
+    def references(fact: str) -> DataFrame:
+        keys = read(fact).select(*(F.col(column).cast(ID).alias(name) for name, column in STAR[fact].items()))
+        return keys.unpivot([], keys.columns, "dimension_table", "key").withColumn("fact_table", F.lit(fact))
+
+    def members(dimension: str) -> DataFrame:
+        key = F.col(TABLES[dimension].key[0]).cast(ID)
+        return read(dimension).select(F.lit(dimension).alias("dimension_table"), key.alias("key"))
+
+    used = union_all(map(references, STAR)).groupBy(*relation, "key").agg(F.count("*").alias("rows"))
+    dimensions = dict.fromkeys(name for keys in STAR.values() for name in keys)
+    known = union_all(map(members, dimensions)).withColumn("is_member", F.lit(True))
+    is_missing, is_unknown = F.col("is_member").isNull(), F.col("key") == UNKNOWN_KEY
+    return (
+        used.join(known, ["dimension_table", "key"], "left")
+        .groupBy(*relation)
+        .agg(
+            F.sum("rows").alias("row_count"),
+            F.sum(F.when(is_missing & is_unknown, F.col("rows")).otherwise(0)).alias("unknown_rows"),
+            F.sum(F.when(is_missing & ~is_unknown, F.col("rows")).otherwise(0)).alias("unmatched_rows"),
+            F.count_if(is_missing & ~is_unknown).alias("unmatched_keys"),
+        )
+    )
+
+
 def vocabularies_of(entity: Entity) -> dict[str, Vocabulary]:
     """The entity's columns that are cleaned by a vocabulary."""
     return {name: cleaner for name, cleaner in CLEANERS[entity].items() if isinstance(cleaner, Vocabulary)}

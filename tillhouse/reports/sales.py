@@ -108,6 +108,29 @@ def revenue_by_segment_then_and_now(order_headers: DataFrame, current_customers:
     )
 
 
+def revenue_definitions(silver_orders: DataFrame, lines: DataFrame) -> DataFrame:
+    """Each channel's revenue under every definition in use, to explain why two reports disagree.
+
+    ``order_revenue`` adds the stored totals of all clean orders. ``dashboard_revenue`` leaves out orders
+    without a clean line, and ``uncancelled_revenue`` the cancelled ones as well. ``line_revenue`` adds the
+    lines instead. ``repeated_total_revenue`` is the inflated figure that comes from summing the order
+    total over the rows of the sales fact.
+    """
+    sums = lines.groupBy("order_id").agg(
+        F.count("*").alias("line_count"), F.sum(F.col("quantity") * F.col("unit_price")).alias("lines_amount")
+    )
+    stored, has_lines = F.col("total_amount"), F.col("line_count").isNotNull()
+    amounts = {
+        "order_revenue": stored,
+        "dashboard_revenue": F.when(has_lines, stored),
+        "uncancelled_revenue": F.when(has_lines & ~F.col("status").eqNullSafe("Cancelled"), stored),
+        "line_revenue": F.col("lines_amount"),
+        "repeated_total_revenue": stored * F.col("line_count"),
+    }
+    orders = silver_orders.join(sums, "order_id", "left")
+    return orders.groupBy("channel").agg(*(total(amount).alias(name) for name, amount in amounts.items()))
+
+
 def _category_baskets(fact_orders: DataFrame, dim_product: DataFrame) -> DataFrame:
     return (
         with_category(fact_orders, dim_product)

@@ -18,12 +18,12 @@ def support_cards(fact_tickets: DataFrame) -> DataFrame:
 
 
 def resolution_by_segment(
-    fact_tickets: DataFrame, customer_history: DataFrame, heavy_customers: HeavyKeys | None = None
+    fact_tickets: DataFrame, customer_versions: DataFrame, heavy_customers: HeavyKeys | None = None
 ) -> DataFrame:
     """Tickets and resolution times by priority and by the customer's segment when the ticket was opened."""
     tickets = as_of_join(
-        fact_tickets,
-        customer_history,
+        fact_tickets.drop("subject"),
+        customer_versions,
         key="customer_id",
         fact_time="created_at",
         fact_id="ticket_id",

@@ -28,6 +28,10 @@ class Location:
     def exists(self) -> bool:
         return self._file_system.exists(self._hadoop_path)
 
+    def size_in_bytes(self) -> int:
+        """The size of the file, or of all files under the folder; 0 if there is none."""
+        return self._file_system.getContentSummary(self._hadoop_path).getLength() if self.exists() else 0
+
     def make_folder(self) -> None:
         self._file_system.mkdirs(self._hadoop_path)
 

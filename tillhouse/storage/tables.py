@@ -129,6 +129,9 @@ class AppendTable(Table):
         version = self.version()
         return version.schema if version else self.schema
 
+    def size_in_bytes(self) -> int:
+        return sum(Location(self.spark, path).size_in_bytes() for path in (*self._adopted, self.location.path))
+
     def without_adopted(self) -> AppendTable:
         """The same table, limited to the rows that were appended to it."""
         return AppendTable(self.location, self.schema)

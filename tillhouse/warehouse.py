@@ -10,8 +10,8 @@ from tillhouse.entities import ALL_ENTITIES, APP_EVENTS, PROCESSED_AT, SOURCE_FI
 from tillhouse.frames import scratch_path
 from tillhouse.functions.dates import utc_now
 from tillhouse.operators.rules import CheckedRows, enforce
-from tillhouse.operators.skew import find_heavy_keys
-from tillhouse.plans.catalog import TABLES
+from tillhouse.operators.skew import find_heavy_keys, has_room_for_heavy_key
+from tillhouse.plans.catalog import SHORTCUTS, TABLES
 from tillhouse.session import map_concurrently
 from tillhouse.sources.topic import BRONZE_EVENT_SCHEMA
 from tillhouse.storage.location import Location
@@ -83,18 +83,16 @@ class Warehouse:
         """The storage of a Silver or Gold table."""
         spec = TABLES[name]
         location = self.root / spec.layer / name
-        return KeyedTable(location, spec.stored_schema, spec.key) if spec.key else AppendTable(location, spec.stored_schema)
+        if spec.key:
+            return KeyedTable(location, spec.stored_schema, spec.key)
+        return AppendTable(location, spec.stored_schema)
 
     def is_stored(self, name: str) -> bool:
         return self.table(name).exists()
 
     def read(self, name: str) -> DataFrame:
-        """A Bronze table, or the declared columns of a Silver or Gold table."""
-        if name in BRONZE_TABLES:
-            return self.bronze(BRONZE_TABLES[name]).read()
-        spec = TABLES[name]
-        rows = self.table(name).read() if self.is_stored(name) else enforce(spec.build(self), spec.rules)
-        return rows.to(spec.schema)
+        """A Bronze table, or the declared columns of a Silver or Gold table, as it is now."""
+        return Reader(self)(name)
 
     def refresh(self, name: str) -> DataFrame:
         """Rebuild a Silver or Gold table from its parents as they are, store it and return it.
@@ -102,7 +100,7 @@ class Warehouse:
         Its description and the outcome of its row rules are stored with the new version.
         """
         spec = TABLES[name]
-        checked = CheckedRows(spec.build(self), spec.rules)
+        checked = CheckedRows(spec.build(Reader(self)), spec.rules)
         self.table(name).replace(
             checked.kept.withColumn(PROCESSED_AT, utc_now()) if spec.stamped else checked.kept,
             lambda: {"description": spec.description, "rule_counts": checked.counts()},
@@ -120,9 +118,46 @@ class Warehouse:
         """
         for entity in entities:
             if (entity.name, column) not in self._heavy_keys:
-                self._heavy_keys[entity.name, column] = find_heavy_keys(self.bronze(entity).read(), column)
+                self._heavy_keys[entity.name, column] = _find_heavy_keys(self.bronze(entity), column)
         return frozenset().union(*(self._heavy_keys[entity.name, column] for entity in entities))
 
 
+class Reader:
+    """Gives a warehouse's tables by name and resolves each once, so all parts of a query see one version of it."""
+
+    def __init__(self, warehouse: Warehouse):
+        self.spark = warehouse.spark
+        self.is_stored = warehouse.is_stored
+        self.heavy_keys = warehouse.heavy_keys
+        self._warehouse = warehouse
+        self._resolved: dict[str, DataFrame] = {}
+
+    @classmethod
+    def open(cls, spark: SparkSession, location: str) -> Reader:
+        """A reader of the warehouse, or of the plain folder of Bronze tables, at ``location``."""
+        return cls(Warehouse.open(spark, location))
+
+    def __call__(self, name: str) -> DataFrame:
+        if name not in self._resolved:
+            self._resolved[name] = self._resolve(name)
+        return self._resolved[name]
+
+    def _resolve(self, name: str) -> DataFrame:
+        if name in BRONZE_TABLES:
+            return self._warehouse.bronze(BRONZE_TABLES[name]).read()
+        if name in SHORTCUTS:
+            shortcut = SHORTCUTS[name]
+            return self(shortcut.table) if self.is_stored(shortcut.table) else shortcut.build(self)
+        spec = TABLES[name]
+        rows = self._warehouse.table(name).read() if self.is_stored(name) else enforce(spec.build(self), spec.rules)
+        return rows.to(spec.schema)
+
+
+def _find_heavy_keys(table: AppendTable, column: str) -> frozenset[Hashable]:
+    if has_room_for_heavy_key(table.spark, table.size_in_bytes()):
+        return find_heavy_keys(table.read(), column)
+    return frozenset()
+
+
 def _bronze_paths(folder: str | None) -> dict[str, str]:
     return {name: f"{folder.rstrip('/')}/{name}.parquet" for name in BRONZE_TABLES} if folder else {}
