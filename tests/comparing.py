@@ -3,11 +3,17 @@
 from __future__ import annotations
 
 from collections import Counter
+from collections.abc import Callable, Iterable
+from concurrent.futures import Future, ThreadPoolExecutor
 from pathlib import Path
 
 import duckdb
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
+from tillhouse.operators.skew import HEAVY_KEY_ROWS_SETTING
+from tillhouse.queries.definitions import compose, load_definitions
+
+DEFINITIONS = load_definitions()
 DUCKDB_TYPE_NAMES = {"string": "varchar", "int": "integer", "timestamp_ntz": "timestamp"}
 
 
@@ -38,5 +44,40 @@ def assert_matches_sql(actual: DataFrame, sql: str, folder: str | Path) -> None:
     with duckdb_over(folder) as connection:
         expected = connection.sql(sql)
         columns = [(name, str(kind).lower().replace(" ", "")) for name, kind in zip(expected.columns, expected.types)]
-        assert [(name, DUCKDB_TYPE_NAMES.get(kind, kind)) for name, kind in actual.dtypes] == columns
+        actual_columns = [(name, DUCKDB_TYPE_NAMES.get(kind, kind)) for name, kind in actual.dtypes]
+        assert actual_columns == columns, f"{actual_columns} instead of {columns}"
         assert_same_rows(actual, expected.fetchall())
+
+
+def assert_matches_definition(actual: DataFrame, name: str, folder: str | Path) -> None:
+    """Check ``actual`` against the SQL definition ``name``, run over the tables in ``folder``."""
+    assert_matches_sql(actual, compose(name, DEFINITIONS), folder)
+
+
+def exact_rows(sql: str, folder: str | Path) -> list[tuple]:
+    """The result of a statement that may select from the SQL definitions."""
+    with duckdb_over(folder) as connection:
+        return connection.sql(compose("asked", {**DEFINITIONS, "asked": sql})).fetchall()
+
+
+def physical_plan(rows: DataFrame) -> str:
+    """The plan as text. Once ``rows`` has been collected, it shows what adaptive execution made of it."""
+    return rows._jdf.queryExecution().executedPlan().toString()
+
+
+def run_checks(check: Callable[[str], None], names: Iterable[str]) -> dict[str, Future]:
+    """Run ``check`` for several names at a time, since a tiny query keeps only one core busy."""
+    with ThreadPoolExecutor(max_workers=6) as pool:
+        return {name: pool.submit(check, name) for name in names}
+
+
+def strained_session(spark: SparkSession) -> SparkSession:
+    """A session that treats tiny tables as huge ones: no broadcasts, and ten rows make a key heavy.
+
+    Its time zone skips an hour at midnight in spring, which no result may depend on.
+    """
+    session = spark.newSession()
+    session.conf.set(HEAVY_KEY_ROWS_SETTING, "10")
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.session.timeZone", "America/Santiago")
+    return session

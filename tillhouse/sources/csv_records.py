@@ -57,15 +57,12 @@ class CsvRecords:
 
     def field(self, name: str) -> Column:
         """A record's text under the header ``name``; null if it is empty, cut off or not in the file."""
-        layouts_at: dict[int, list[int]] = {}
+        layouts_at: dict[int, list[str]] = {}
         for number, layout in enumerate(self.layouts):
             if name in layout:
-                layouts_at.setdefault(layout[name], []).append(number)
-        choices = [
-            F.when(F.col("layout").isin(numbers), F.col(f"fields.at_{position}"))
-            for position, numbers in layouts_at.items()
-        ]
-        return F.coalesce(*choices, F.lit(None).cast(TEXT))
+                layouts_at.setdefault(layout[name], []).append(str(number))
+        cases = [f"WHEN layout IN ({', '.join(numbers)}) THEN fields.at_{at}" for at, numbers in layouts_at.items()]
+        return F.expr(f"CASE {' '.join(cases)} END") if cases else F.lit(None).cast(TEXT)
 
     def header_fields(self) -> DataFrame:
         """``files``, with one row for each ``column_name`` and ``position`` of the file's header."""
