@@ -27,14 +27,19 @@ from tillhouse.warehouse import Warehouse
 Record = dict[str, Any]
 
 SCHEMAS = {
-    **{entity.bronze_table: extended(entity.schema, rescued_data=TEXT, ingested_at=TIME) for entity in BUSINESS_ENTITIES},
-    APP_EVENTS.bronze_table: extended(APP_EVENTS.schema, ingested_at=TIME),
+    **{kind.bronze_table: extended(kind.schema, rescued_data=TEXT, ingested_at=TIME) for kind in BUSINESS_ENTITIES},
+    APP_EVENTS.bronze_table: APP_EVENTS.delivered_schema,
     "landing_lines": LINE_SCHEMA,
     "app_topic": MESSAGE_SCHEMA,
 }
 
 # Few values per column, so that rows often tie, and many of them on a boundary.
-LOADS = [datetime(2025, 11, 30, 3), datetime(2025, 12, 31, 23, 59, 59, 999999), datetime(2026, 1, 1), datetime(2026, 4, 2)]
+LOADS = [
+    datetime(2025, 11, 30, 3),
+    datetime(2025, 12, 31, 23, 59, 59, 999999),
+    datetime(2026, 1, 1),
+    datetime(2026, 4, 2),
+]
 NOON = datetime(2025, 3, 10, 12)
 MOMENTS = [
     *(NOON + timedelta(minutes=minutes) for minutes in (-10, -5, 0, 5, 10, 11, 60)),
@@ -148,7 +153,9 @@ def odd_records(entity: Entity, count: int, chance: random.Random) -> list[Recor
             return f"{column[0]}{number}" if entity.schema[column].dataType == TEXT else number
         return chance.choice(STATUSES[entity.name] if column == "status" else VALUES[column])
 
-    records = [{**{name: value(name) for name in entity.columns}, "ingested_at": chance.choice(LOADS)} for _ in range(count)]
+    records = [
+        {**{name: value(name) for name in entity.columns}, "ingested_at": chance.choice(LOADS)} for _ in range(count)
+    ]
     return records + chance.sample(records, count // 10)
 
 
@@ -159,7 +166,11 @@ def csv_line(fields: Iterable[Any]) -> str:
 
 
 def _odd_lines(chance: random.Random) -> list[Record]:
-    files = {"stores_1.csv": ["store_id", "1"], "orders_9.csv.tmp": ["order_id", "1"], "Orders_9.csv": ["order_id", "1"]}
+    files = {
+        "stores_1.csv": ["store_id", "1"],
+        "orders_9.csv.tmp": ["order_id", "1"],
+        "Orders_9.csv": ["order_id", "1"],
+    }
     for entity in BUSINESS_ENTITIES:
         reshaped = chance.sample([*entity.columns[:-1], "Added.Column"], len(entity.columns))
         for number, header in enumerate([entity.columns, reshaped]):
@@ -178,7 +189,8 @@ def _odd_lines(chance: random.Random) -> list[Record]:
 
 
 def _odd_messages(chance: random.Random) -> list[Record]:
-    payloads = [None, "", " ", "null", "7", "[{}]", '{"event_id": "e', "{}", '{"event_id": "e2"} tail', "{'event_id': 1}"]
+    payloads = [None, "", " ", "null", "7", "[{}]", '{"event_id": "e', "{}"]
+    payloads += ['{"event_id": "e2"} tail', "{'event_id': 1}"]
     changes = [
         {"customer_id": "7"},
         {"product_id": 2.5},

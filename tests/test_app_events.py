@@ -55,8 +55,8 @@ def test_a_member_that_does_not_fit_spoils_only_its_own_column(spark):
 
 
 def test_kafka_records_become_messages(spark):
-    record = "1 AS partition, 7L AS offset, TIMESTAMP '2026-03-01T02:00:00Z' AS timestamp, X'6B' AS key, X'C3B1' AS value"
-    messages = topic.from_kafka_records(spark.sql(f"SELECT {record}"))
+    place = "1 AS partition, 7L AS offset, TIMESTAMP '2026-03-01T02:00:00Z' AS timestamp"
+    messages = topic.from_kafka_records(spark.sql(f"SELECT {place}, X'6B' AS key, X'C3B1' AS value"))
     assert messages.schema.simpleString() == topic.MESSAGE_SCHEMA.simpleString()
     assert_same_rows(messages, [(1, 7, at(1, 2), "k", "ñ")])
 

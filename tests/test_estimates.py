@@ -24,6 +24,7 @@ SORTED_RESOLUTION_TIMES = """
     WHERE resolution_time_days IS NOT NULL
     GROUP BY ALL
 """
+EXACT_PROFILE = "[count(*), count(*) - count({0}), count(*) FILTER (trim({0}::TEXT, ' ') = ''), count(DISTINCT {0})]"
 EXACT_VIEWS = """
     SELECT product_id, count(*)
     FROM silver_app_events
@@ -58,10 +59,7 @@ def test_orders_and_customers_per_category(spark, data):
 def test_column_profile(spark, data):
     expected = {}
     for entity in BUSINESS_ENTITIES:
-        counts = ", ".join(
-            f"[count(*), count(*) - count({name}), count(*) FILTER (trim({name}::TEXT, ' ') = ''), count(DISTINCT {name})]"
-            for name in entity.columns
-        )
+        counts = ", ".join(map(EXACT_PROFILE.format, entity.columns))
         (columns,) = exact_rows(f"SELECT {counts} FROM {entity.bronze_table}", data)
         expected |= {(entity.name, name): (*exact[:3], about(exact[3])) for name, exact in zip(entity.columns, columns)}
     assert {row[:2]: row[2:] for row in quality.bronze_column_profile(spark, data).collect()} == expected

@@ -23,7 +23,12 @@ SPELLINGS = {
     "PRODUCT_STATUS": {"ACTIVE": "Active", "DISC": "Discontinued", "discontinued": "Discontinued", "dis": None},
     "CHANNEL": {"_web_": "Web", "APP": "App", "tienda_fisica": "Tienda", "tienda física": None, "web ": None},
     "ORDER_STATUS": {"PENDING": "Pending", "completed": "Completed", "cancelled ": "Cancelled", "shipped": "Shipped"},
-    "PAYMENT_METHOD": {"credit_card": "Credit Card", "debit card": "Debit Card", "PAYPAL": "PayPal", "efectivo": "Cash"},
+    "PAYMENT_METHOD": {
+        "credit_card": "Credit Card",
+        "debit card": "Debit Card",
+        "PAYPAL": "PayPal",
+        "efectivo": "Cash",
+    },
     "PAYMENT_STATUS": {"APPROVED": "Approved", "pending ": "Pending", "failed": "Failed", "refunded": "Refunded"},
     "TICKET_STATUS": {"OPEN": "Open", "in_progress": "In Progress", "closed": "Closed", "resolved": None},
     "TICKET_PRIORITY": {"low": "Low", "MEDIUM": "Medium", "URGENTE": "High", "Alta": "High", "baja": None},

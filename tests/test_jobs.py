@@ -6,7 +6,7 @@ from datetime import date
 
 import pytest
 
-from tests.comparing import assert_matches_definition, assert_same_rows, exact_rows
+from tests.comparing import assert_matches_definition, assert_same_rows, exact_rows, run_checks
 from tests.made_up import LOADS, at, csv_line, deliver, land, odd_tables, write_tables
 from tillhouse.entities import BUSINESS_ENTITIES, CUSTOMERS, ORDERS, PRODUCTS
 from tillhouse.jobs.export import current_snapshot, export_gold
@@ -18,6 +18,18 @@ from tillhouse.plans.catalog import DASHBOARD_TABLES, TABLES
 from tillhouse.queries.registry import entry_points
 from tillhouse.warehouse import Warehouse
 
+# Between them, these take every shortcut that the refresh itself doesn't.
+QUERIES_WITH_SHORTCUTS = [
+    "customer_history_lookup",
+    "customer_overview",
+    "fact_order_headers",
+    "order_settlement",
+    "payment_retry_outcomes",
+    "revenue_by_channel",
+    "revenue_definitions",
+    "top_products",
+]
+
 
 @pytest.fixture(scope="module")
 def rebuilt(spark, odd_data, tmp_path_factory):
@@ -70,11 +82,12 @@ def test_a_rebuild_records_the_rule_counts(rebuilt, odd_data):
     assert_matches_definition(rule_log(rebuilt).read().drop("run_id", "run_at"), "quality_rule_report", odd_data)
 
 
-@pytest.mark.parametrize(
-    "name", ["customer_history_lookup", "customer_overview", "fact_order_headers", "order_settlement", "revenue_definitions"]
-)
-def test_queries_give_the_same_from_stored_tables_as_from_views(spark, rebuilt, odd_data, name):
-    assert_matches_definition(entry_points()[name](spark, rebuilt.root.path), name, odd_data)
+def test_queries_give_the_same_from_stored_tables_as_from_views(spark, rebuilt, odd_data):
+    def check(name):
+        assert_matches_definition(entry_points()[name](spark, rebuilt.root.path), name, odd_data)
+
+    for outcome in run_checks(check, QUERIES_WITH_SHORTCUTS).values():
+        outcome.result()
 
 
 def test_the_customer_streams_start_over_after_their_tables_were_rebuilt(spark, warehouse):
@@ -110,19 +123,34 @@ def test_a_failed_export_leaves_the_previous_snapshot_and_the_next_one_replaces_
         assert spark.catalog.getTable(f"shop_gold.{name}").description == TABLES[name].description
 
 
-def test_updating_the_sales_fact_load_by_load_equals_a_full_refresh(warehouse, odd_data):
+def test_updating_the_sales_fact_load_by_load_equals_a_full_refresh(warehouse, odd_data, tmp_path):
+    def tables_of(loads):
+        tables = {entity.bronze_table: odd_tables(seed=1)[entity.bronze_table] for entity in SOURCES}
+        return {name: [row for row in rows if row["ingested_at"] in loads] for name, rows in tables.items()}
+
     def deliver_loads(loads):
         for entity in SOURCES:
-            rows = odd_tables(seed=1)[entity.bronze_table]
-            deliver(warehouse, entity, [row for row in rows if row["ingested_at"] in loads])
+            deliver(warehouse, entity, tables_of(loads)[entity.bronze_table])
 
-    deliver_loads(LOADS[:3])
-    store_sales_as_of(warehouse, LOADS[1])
-    kinds = update_sales(warehouse, LOADS[1]).select("change_type").distinct()
-    assert_same_rows(kinds, [("insert",), ("update",), ("delete",)])
+    def lines_after(load_count):
+        folder = write_tables(tmp_path / f"after {load_count}", tables_of(LOADS[:load_count]))
+        return {line[0]: line for line in exact_rows("SELECT * FROM fact_orders", folder)}
 
-    deliver_loads(LOADS[3:])
-    update_sales(warehouse, LOADS[3])
+    deliver_loads(LOADS[:1])
+    store_sales_as_of(warehouse, LOADS[1])
+    kinds = set()
+    for start, end in ((1, 3), (3, 4)):
+        old, new = lines_after(start), lines_after(end)
+        expected = [
+            (line, "insert" if line not in old else "update" if line in new else "delete")
+            for line in old | new
+            if old.get(line) != new.get(line)
+        ]
+        deliver_loads(LOADS[start:end])
+        assert_same_rows(update_sales(warehouse, LOADS[start]).select("order_item_id", "change_type"), expected)
+        kinds |= {kind for _, kind in expected}
+
+    assert kinds == {"insert", "update", "delete"}
     assert update_sales(warehouse, LOADS[3]).isEmpty()
     assert_matches_definition(warehouse.read("fact_orders"), "fact_orders", odd_data)
 

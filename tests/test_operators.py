@@ -16,7 +16,7 @@ from tillhouse.operators.changes import changes_between, upsert_changes
 from tillhouse.operators.components import connected_components
 from tillhouse.operators.integrity import require_parent, with_orphan_reason
 from tillhouse.operators.latest import latest
-from tillhouse.operators.rules import CheckedRows, Rule, rule_report
+from tillhouse.operators.rules import CheckedRows, Rule, count_outcomes
 from tillhouse.operators.running import count_before, max_before, min_after, min_before, with_running
 from tillhouse.operators.temporal_joins import as_of_join, nearest_join
 
@@ -118,7 +118,8 @@ def test_nearest_join_equals_brute_force(spark, heavy):
     )
 
     def nearest(key, time):
-        ranked = [(abs(when - time), n, when) for n, other, when in candidates if key and time and when and other == key]
+        offers = [(n, when) for n, other, when in candidates if key and time and when and other == key]
+        ranked = [(abs(when - time), n, when) for n, when in offers]
         return min((rank for rank in ranked if rank[0] <= tolerance), default=(None,) * 3)[1:]
 
     assert_same_rows(actual, [(event, key, time, *nearest(key, time)) for event, key, time in events])
@@ -126,10 +127,11 @@ def test_nearest_join_equals_brute_force(spark, heavy):
 
 def test_each_child_is_either_kept_once_or_given_a_reason(spark):
     children = frame(spark, "id int, parent int", [(1, 10), (2, 20), (3, 30), (4, None)])
-    delivered, kept = (frame(spark, "parent int", rows) for rows in ([(10,), (20,), (None,)], [(10,), (10,)]))
+    delivered = frame(spark, "parent int, is_kept boolean", [(10, True), (20, False), (None, True)])
+    kept = frame(spark, "parent int", [(10,), (10,), (None,)])
     assert_same_rows(require_parent(children, kept, "parent"), [(1, 10)])
     assert_same_rows(
-        with_orphan_reason(children, delivered, kept, "parent", "why").drop("parent"),
+        with_orphan_reason(children, delivered, "parent", "why").drop("parent"),
         [(1, None), (2, "parent_dropped"), (3, "unknown_parent"), (4, "null_key")],
     )
 
@@ -145,7 +147,7 @@ def test_change_sets_hold_both_sides_of_an_update(spark):
 
 def test_rules_count_independently_and_only_dropping_ones_drop(spark):
     rows = frame(spark, "id int, amount int", [(1, 1), (2, -1), (3, None), (None, -1)])
-    assert_same_rows(rule_report(rows, RULES), [("has_id", "drop", 3, 1), ("positive", "warn", 1, 3)])
+    assert count_outcomes(rows, RULES) == {"has_id": {"passed": 3, "failed": 1}, "positive": {"passed": 1, "failed": 3}}
 
     checked = CheckedRows(rows, RULES)
     assert_same_rows(checked.kept, [(1, 1), (2, -1), (3, None)])

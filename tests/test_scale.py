@@ -38,7 +38,9 @@ def skewed(spark):
 
 
 def largest_task_share(rows):
-    sizes = [size for _, size in rows.groupBy(F.spark_partition_id()).agg(F.count(rows.columns[-1])).collect()]
+    # Every column is used, or the optimizer would prune the very step whose spread is measured.
+    tasks = rows.groupBy(F.spark_partition_id()).agg(F.count("*").alias("size"), F.max(F.hash(*rows.columns)))
+    sizes = [task.size for task in tasks.collect()]
     assert sum(sizes) == ROWS
     return max(sizes) / ROWS
 
@@ -58,8 +60,8 @@ def test_a_heavy_key_is_numbered_in_many_tasks(skewed):
 
 
 def test_a_heavy_parent_is_joined_in_many_tasks(skewed):
-    parents = skewed.sparkSession.range(6000).selectExpr("id % 3000 AS key")
-    assert largest_task_share(skewed.join(parents.distinct(), "key", "left_semi")) > 1 / 3
+    parents = skewed.sparkSession.range(6000).selectExpr("id % 3000 AS key").distinct()
+    assert largest_task_share(skewed.join(parents, "key", "left_semi")) > 1 / 3
     assert largest_task_share(require_parent(skewed, parents, "key")) < 0.1
 
 

@@ -45,7 +45,7 @@ def test_silver_customers_take_and_count_each_row_once(warehouse, odd_data, feed
     assert_matches_definition(warehouse.read("silver_customers"), "silver_customers", odd_data)
 
     table = warehouse.table("silver_customers")
-    counts = [(rule, outcome["passed"], outcome["failed"]) for rule, outcome in table.properties()["rule_counts"].items()]
+    counts = [(rule, rows["passed"], rows["failed"]) for rule, rows in table.properties()["rule_counts"].items()]
     expected = "SELECT rule_name, passed, failed FROM quality_rule_report WHERE entity = 'customers'"
     assert_same_rows(counts, exact_rows(expected, odd_data))
     assert table.read().where("processed_at IS NULL").isEmpty()
@@ -94,7 +94,7 @@ def test_close_and_insert_never_rewrites_a_closed_version_and_accounts_for_every
 
     reported = history.drop("signup_date", "created_at", "updated_at")
     assert_matches_definition(reported, "dim_customer_close_and_insert", odd_data)
-    rejected = customers.rejected_changes(warehouse).read()
+    rejected = customers.rejected_changes(warehouse).read().selectExpr("*", "explode(sequence(1, copies))")
     assert_same_rows(
         history.select(CUSTOMERS.columns).union(rejected.select(CUSTOMERS.columns)),
         warehouse.read("silver_customers").select(CUSTOMERS.columns),
@@ -104,8 +104,8 @@ def test_close_and_insert_never_rewrites_a_closed_version_and_accounts_for_every
 
 
 def test_load_metrics_count_each_row_once(warehouse, odd_data, feed_with_crashes):
-    metrics = feed_with_crashes(warehouse, CUSTOMERS, "customer_loads", lambda: customers.track_customer_loads(warehouse))
-    assert_matches_definition(metrics, "customer_rule_metrics_stream", odd_data)
+    loads = feed_with_crashes(warehouse, CUSTOMERS, "customer_loads", lambda: customers.track_customer_loads(warehouse))
+    assert_matches_definition(loads, "customer_rule_metrics_stream", odd_data)
 
 
 @pytest.mark.parametrize(
@@ -122,7 +122,8 @@ def test_upserts_end_with_the_winning_versions(warehouse, odd_data, feed_with_cr
 
 def test_an_old_version_that_is_sent_again_does_not_undo_a_refund_or_write_anything(warehouse):
     for load, (status, changed) in enumerate([("approved", at(1)), ("refunded", at(2)), ("approved", at(1))]):
-        deliver(warehouse, PAYMENTS, [{"payment_id": 1, "status": status, "updated_at": changed, "ingested_at": at(load)}])
+        version = {"payment_id": 1, "status": status, "updated_at": changed, "ingested_at": at(load)}
+        deliver(warehouse, PAYMENTS, [version])
     assert_same_rows(upsert_new_rows(warehouse, PAYMENT_STATE, LOAD_BY_LOAD).select("status"), [("Refunded",)])
     assert last_patch(warehouse.table(PAYMENT_STATE.table)).isEmpty()
 

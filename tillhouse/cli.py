@@ -10,8 +10,8 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.entities import BUSINESS_ENTITIES
-from tillhouse.jobs.app_funnel import run_app_funnel
+from tillhouse.entities import APP_EVENTS, BUSINESS_ENTITIES
+from tillhouse.jobs.app_funnel import update_funnel
 from tillhouse.jobs.export import current_snapshot
 from tillhouse.jobs.refresh import run_daily_refresh
 from tillhouse.jobs.sql_access import create_session_views, publish_in_catalog
@@ -20,8 +20,9 @@ from tillhouse.queries.registry import entry_points
 from tillhouse.session import build_session
 from tillhouse.sources.database import DatabaseTable, extract_table
 from tillhouse.sources.deltas import ingest_deltas
-from tillhouse.sources.topic import kafka_messages
+from tillhouse.sources.topic import archive_topic, ingest_topic, kafka_messages
 from tillhouse.storage.location import Location
+from tillhouse.streaming.feeds import Pace
 from tillhouse.warehouse import BRONZE_TABLES, Warehouse
 
 ENTITIES = {entity.name: entity for entity in BUSINESS_ENTITIES}
@@ -60,8 +61,8 @@ def _daily(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 def _deltas(spark: SparkSession, args: argparse.Namespace) -> None:
     """Ingest the CSV and Parquet deltas that an enterprise system has dropped into a folder."""
-    entity = ENTITIES[args.entity]
-    ingest_deltas(Location(spark, args.folder), entity, Warehouse.create(spark, args.location).bronze(entity))
+    entity, pace = ENTITIES[args.entity], Pace(args.files_per_batch, args.every)
+    ingest_deltas(Location(spark, args.folder), entity, Warehouse.create(spark, args.location).bronze(entity), pace)
 
 
 def _extract(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -71,10 +72,27 @@ def _extract(spark: SparkSession, args: argparse.Namespace) -> None:
     print(extract_table(source, entity, Warehouse.create(spark, args.location).bronze(entity)))
 
 
-def _events(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    """Consume the app's Kafka topic, and bring events, sessions and the daily funnel up to date."""
+def _consume(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Append the messages of the app's Kafka topic to Bronze."""
     messages = kafka_messages(spark, args.servers, args.topic, dict(args.option))
-    return run_app_funnel(Warehouse.create(spark, args.location), messages)
+    ingest_topic(messages, Warehouse.create(spark, args.location).bronze(APP_EVENTS), Pace(interval=args.every))
+
+
+def _archive(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Append the messages of the app's Kafka topic, unchanged, to the permanent archive."""
+    messages = kafka_messages(spark, args.servers, args.topic, dict(args.option))
+    archive_topic(messages, Warehouse.create(spark, args.location).topic_archive, Pace(interval=args.every))
+
+
+def _funnel(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Take the events that are new in Bronze through Silver and the sessions to the daily funnel."""
+    return update_funnel(Warehouse.open(spark, args.location), args.files_per_batch)
+
+
+def _obsolete(spark: SparkSession, args: argparse.Namespace) -> None:
+    """List the folders that no table, export or model uses any more. Nothing is deleted."""
+    for path in Warehouse.open(spark, args.location).obsolete_folders():
+        print(path)
 
 
 def _run(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -95,6 +113,8 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(dest="command", required=True)
     commands.add_parser("list", help="List the named queries and jobs.")
     settings = {"type": _assignment, "action": "append", "default": [], "metavar": "KEY=VALUE"}
+    batch_size = {"type": int, "metavar": "N", "help": "split a backlog into smaller batches"}
+    interval = {"metavar": "INTERVAL", "help": "keep running, with a batch every '10 seconds' for example"}
 
     def command(name: str, run: Command) -> argparse.ArgumentParser:
         added = commands.add_parser(name, help=_summary(run), description=_summary(run))
@@ -108,12 +128,14 @@ def _parser() -> argparse.ArgumentParser:
     command("init", _init).add_argument("--adopt", metavar="FOLDER", help="existing Bronze tables to start from")
 
     daily = command("daily", _daily)
-    daily.add_argument("--files-per-batch", type=int, metavar="N", help="split a backlog into smaller batches")
+    daily.add_argument("--files-per-batch", **batch_size)
     daily.add_argument("--publish", metavar="SCHEMA", help="point this catalog schema at the new export")
 
     deltas = command("deltas", _deltas)
     deltas.add_argument("entity", choices=ENTITIES)
     deltas.add_argument("folder", help="where the deltas arrive; not the warehouse's own landing folder")
+    deltas.add_argument("--files-per-batch", **batch_size)
+    deltas.add_argument("--every", **interval)
 
     extract = command("extract", _extract)
     extract.add_argument("entity", choices=ENTITIES)
@@ -122,16 +144,21 @@ def _parser() -> argparse.ArgumentParser:
     extract.add_argument("--connections", type=int, default=DatabaseTable.connections, metavar="N")
     extract.add_argument("--option", help="an option of the JDBC reader", **settings)
 
-    events = command("events", _events)
-    events.add_argument("servers", help="the bootstrap servers")
-    events.add_argument("topic")
-    events.add_argument("--option", help="an option of the Kafka reader", **settings)
+    for name, run in (("consume", _consume), ("archive", _archive)):
+        subscriber = command(name, run)
+        subscriber.add_argument("servers", help="the bootstrap servers")
+        subscriber.add_argument("topic")
+        subscriber.add_argument("--option", help="an option of the Kafka reader", **settings)
+        subscriber.add_argument("--every", **interval)
+
+    command("funnel", _funnel).add_argument("--files-per-batch", **batch_size)
 
-    run = command("run", _run)
-    run.add_argument("name", choices=entry_points(), metavar="name", help="see the list command")
-    run.add_argument("parameters", nargs="*", type=_assignment, metavar="PARAMETER=VALUE")
+    named = command("run", _run)
+    named.add_argument("name", choices=entry_points(), metavar="name", help="see the list command")
+    named.add_argument("parameters", nargs="*", type=_assignment, metavar="PARAMETER=VALUE")
 
     command("sql", _sql).add_argument("statement")
+    command("obsolete", _obsolete)
     return parser
 
 
@@ -144,10 +171,10 @@ def _assignment(text: str) -> tuple[str, str]:
 
 def _typed_parameters(query: Callable[..., DataFrame], texts: Mapping[str, str]) -> dict[str, Any]:
     """Each text as a value of the type that the parameter's default has."""
-    parameters = inspect.signature(query).parameters.values()
-    defaults = {parameter.name: parameter.default for parameter in parameters if parameter.default is not parameter.empty}
-    if unknown := sorted(texts.keys() - defaults.keys()):
-        raise SystemExit(f"{query.__name__} doesn't take {', '.join(unknown)}; it takes {', '.join(defaults) or 'none'}.")
+    parameters = inspect.signature(query).parameters.items()
+    defaults = {name: parameter.default for name, parameter in parameters if parameter.default is not parameter.empty}
+    if unknown := ", ".join(sorted(texts.keys() - defaults.keys())):
+        raise SystemExit(f"{query.__name__} doesn't take {unknown}; it takes {', '.join(defaults) or 'none'}.")
     return {name: _parse_like(defaults[name], text) for name, text in texts.items()}
 
 

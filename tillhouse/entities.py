@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import types as T
@@ -51,6 +52,15 @@ class Entity:
     def columns(self) -> list[str]:
         return self.schema.fieldNames()
 
+    @property
+    def delivered_schema(self) -> T.StructType:
+        """The source's columns, and the time of the load that brought the row."""
+        return extended(self.schema, **{INGESTED_AT: TIME})
+
+    @property
+    def parent_ids(self) -> list[str]:
+        return [parent.id for parent in self.parents]
+
     @property
     def bronze_table(self) -> str:
         return f"raw_{self.name}"
@@ -74,6 +84,14 @@ class Entity:
         leading = [INGESTED_AT, *(name for name in self.columns if name == "updated_at")]
         return leading + [name for name in self.columns[1:] if name not in leading]
 
+    def precedence_for(self, needed: Iterable[str]) -> list[str]:
+        """As much of ``precedence`` as it takes to settle the winner's ``needed`` columns.
+
+        The rest only ranks versions that already agree in these, so it needn't be read or shuffled.
+        """
+        places = [self.precedence.index(name) for name in needed if name != self.id]
+        return self.precedence[: max(places, default=0) + 1]
+
 
 CUSTOMERS = Entity(
     "customers",

@@ -10,7 +10,7 @@ from contextlib import contextmanager
 from functools import reduce
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -20,10 +20,19 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
 
 
+def quoted(name: str) -> str:
+    """Any column or table name as a SQL identifier."""
+    return "`" + name.replace("`", "``") + "`"
+
+
+def constant(value: Any, data_type: T.DataType | str) -> Column:
+    """A list or a dict as one constant, where ``lit`` would make an expression of each element."""
+    return F.from_json(F.lit(json.dumps(value, default=str)), data_type)
+
+
 def literal_frame(spark: SparkSession, records: Iterable[Mapping[str, Any]], schema: T.StructType) -> DataFrame:
     """A few records as a DataFrame that needs no Python workers to be read."""
-    text = json.dumps(list(records), default=str)
-    return spark.range(1, numPartitions=1).select(F.inline(F.from_json(F.lit(text), T.ArrayType(schema))))
+    return spark.range(1, numPartitions=1).select(F.inline(constant(list(records), T.ArrayType(schema))))
 
 
 def empty_frame(spark: SparkSession, schema: T.StructType) -> DataFrame:
@@ -46,10 +55,10 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     return f"{shared.rstrip('/')}/tillhouse-{label}-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame, label: str) -> DataFrame:
+def materialize(rows: DataFrame, label: str, partition_by: str | None = None) -> DataFrame:
     """Compute ``rows`` once into shared storage. This cuts their lineage and survives lost executors."""
     path = scratch_path(rows.sparkSession, label)
-    rows.write.parquet(path)
+    rows.write.parquet(path, partitionBy=partition_by)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

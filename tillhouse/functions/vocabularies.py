@@ -8,6 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tillhouse.frames import constant
 from tillhouse.functions.text import fold_accents, title_case
 
 
@@ -27,8 +28,7 @@ class Vocabulary:
 
     def __call__(self, text: Column) -> Column:
         term_of = {spelling.upper(): term for term, spellings in self.terms.items() for spelling in spellings}
-        lookup = F.map_from_arrays(F.lit(list(term_of)), F.lit(list(term_of.values())))
-        term = F.try_element_at(lookup, self._spelling(text))
+        term = F.try_element_at(constant(term_of, "map<string,string>"), self._spelling(text))
         return F.coalesce(term, title_case(text)) if self.keep_unknown else term
 
     def recognises(self, text: Column) -> Column:

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from tillhouse.entities import APP_EVENTS, COUNT, DATE, schema_of
 from tillhouse.frames import cached
 from tillhouse.operators.changes import changes_between
-from tillhouse.operators.skew import lookup_join
 from tillhouse.plans import funnels
 from tillhouse.plans.catalog import TABLES
 from tillhouse.plans.current_state import EVENT_STATE
@@ -24,11 +23,16 @@ DAILY_FUNNEL_SCHEMA = schema_of(view_date=DATE, row_count=COUNT, carted=COUNT, p
 
 
 def run_app_funnel(warehouse: Warehouse, messages: DataFrame, files_per_batch: int | None = None) -> DataFrame:
-    """Consume the waiting ``messages`` and return the funnel by the day of each session's first view.
+    """Consume the waiting ``messages`` into Bronze, then bring the funnel up to date and return it."""
+    ingest_topic(messages, warehouse.bronze(APP_EVENTS))
+    return update_funnel(warehouse, files_per_batch)
+
+
+def update_funnel(warehouse: Warehouse, files_per_batch: int | None = None) -> DataFrame:
+    """Take up the events that are new in Bronze, and return the funnel by the day of each session's first view.
 
     Each step takes up only what the step before has changed, and no event is too late to count.
     """
-    ingest_topic(messages, warehouse.bronze(APP_EVENTS))
     upsert_new_rows(warehouse, EVENT_STATE, Pace(files_per_batch))
     update_sessions(warehouse)
 
@@ -58,6 +62,5 @@ def update_sessions(warehouse: Warehouse) -> None:
         sessions.replace(funnels.sessions(events.read(version), heavy), properties)
         return
     with cached(changes.select("session_id").distinct()) as touched:
-        recomputed = funnels.sessions(lookup_join(events.read(version), touched, "session_id", "left_semi"), heavy)
-        stored = sessions.read().join(touched, "session_id", "left_semi")
-        sessions.patch(changes_between(stored, recomputed, sessions.key), properties)
+        recomputed = funnels.sessions(events.rows_with(touched, version), heavy)
+        sessions.patch(changes_between(sessions.rows_with(touched), recomputed, sessions.key), properties)

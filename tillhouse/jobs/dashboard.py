@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from tillhouse.plans import shortcuts
 from tillhouse.reports.dashboard import MEASURE_INPUTS, all_measures
 from tillhouse.reports.estimates import monthly_category_summaries
 from tillhouse.storage.tables import Table
-from tillhouse.warehouse import Warehouse
+from tillhouse.warehouse import Reader, Warehouse
 
 
 def refresh_measures(warehouse: Warehouse) -> DataFrame:
@@ -20,6 +21,6 @@ def refresh_measures(warehouse: Warehouse) -> DataFrame:
 
 def refresh_category_summaries(warehouse: Warehouse) -> DataFrame:
     """Replace the monthly summaries from which distinct orders and customers are estimated for any period."""
-    summaries = Table(warehouse.root / "gold" / "category_month_summaries")
-    summaries.replace(monthly_category_summaries(warehouse.read("fact_orders"), warehouse.read("dim_product")))
+    read, summaries = Reader(warehouse), Table(warehouse.root / "gold" / "category_month_summaries")
+    summaries.replace(monthly_category_summaries(read("fact_orders"), shortcuts.product_labels(read)))
     return summaries.read()

@@ -5,7 +5,6 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tillhouse.entities import COUNT, TEXT, schema_of
 from tillhouse.frames import union_all
@@ -56,10 +55,6 @@ def _exports(warehouse: Warehouse) -> Location:
 
 
 def _null_counts(table: str, rows: DataFrame) -> DataFrame:
-    counts = rows.agg(F.count("*").alias("row_count"), *(F.count(name).alias(name) for name in rows.columns))
-    return counts.unpivot("row_count", rows.columns, "column_name", "filled").select(
-        F.lit(table).alias("table_name"),
-        "column_name",
-        "row_count",
-        (F.col("row_count") - F.col("filled")).alias("null_count"),
-    )
+    nulls = ", ".join(f"'{name}', count(*) - count({name})" for name in rows.columns)
+    counts = rows.selectExpr(f"'{table}' AS table_name", "count(*) AS row_count", f"map({nulls}) AS nulls")
+    return counts.selectExpr("*", "explode(nulls) AS (column_name, null_count)").to(MANIFEST_SCHEMA)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,10 +11,10 @@ from pyspark.sql import functions as F
 from tillhouse.entities import BUSINESS_ENTITIES, CHILD_ENTITIES, COUNT, TEXT, TIME, Entity, extended, schema_of
 from tillhouse.frames import literal_frame, union_all
 from tillhouse.functions.dates import utc_now
-from tillhouse.operators.rules import rule_report
+from tillhouse.operators.rules import NO_OUTCOMES, RuleCounts, count_outcomes
 from tillhouse.plans.catalog import TABLES
 from tillhouse.plans.silver import RULES, latest_records
-from tillhouse.reports.quality import with_missing_parents
+from tillhouse.reports.quality import has_all_parents, with_missing_parents
 from tillhouse.session import map_concurrently
 from tillhouse.storage.tables import AppendTable, Table
 from tillhouse.warehouse import Reader, Warehouse
@@ -23,29 +24,24 @@ RULE_COUNTS_SCHEMA = schema_of(entity=TEXT, rule_name=TEXT, on_violation=TEXT, p
 
 def rule_log(warehouse: Warehouse) -> AppendTable:
     """The passed and failed rows of every row rule, for each run that counted them."""
-    return AppendTable(warehouse.root / "metrics" / "rule_counts", extended(RULE_COUNTS_SCHEMA, run_id=TEXT, run_at=TIME))
+    schema = extended(RULE_COUNTS_SCHEMA, run_id=TEXT, run_at=TIME)
+    return AppendTable(warehouse.root / "metrics" / "rule_counts", schema)
 
 
 def check_rules(warehouse: Warehouse) -> DataFrame:
     """Count every row rule over what Bronze holds now, without writing Silver. Log the counts and return them."""
-    read = Reader(warehouse)
 
-    def report(entity: Entity) -> DataFrame:
-        before_drops = TABLES[entity.silver_table].build(read)
-        return rule_report(before_drops, RULES[entity]).select(F.lit(entity.name).alias("entity"), "*")
+    def count(entity: Entity) -> RuleCounts:
+        before_drops = TABLES[entity.silver_table].build(Reader(warehouse))
+        return count_outcomes(before_drops, RULES[entity])
 
-    return _log_run(warehouse, union_all(map(report, BUSINESS_ENTITIES)))
+    return _log_run(warehouse, map_concurrently(warehouse.spark, count, BUSINESS_ENTITIES))
 
 
 def log_stored_rule_counts(warehouse: Warehouse) -> DataFrame:
     """Log the counts that were taken while the current Silver tables were written, and return them."""
-    records = []
-    for entity in BUSINESS_ENTITIES:
-        counts = warehouse.table(entity.silver_table).properties().get("rule_counts", {})
-        for rule in RULES[entity]:
-            outcome = counts.get(rule.name, {"passed": 0, "failed": 0})
-            records.append({"entity": entity.name, "rule_name": rule.name, "on_violation": rule.on_violation, **outcome})
-    return _log_run(warehouse, literal_frame(warehouse.spark, records, RULE_COUNTS_SCHEMA))
+    tables = (warehouse.table(entity.silver_table) for entity in BUSINESS_ENTITIES)
+    return _log_run(warehouse, [table.properties().get("rule_counts", {}) for table in tables])
 
 
 def orphans(warehouse: Warehouse, entity: Entity) -> Table:
@@ -55,11 +51,12 @@ def orphans(warehouse: Warehouse, entity: Entity) -> Table:
 
 def quarantine_orphans(warehouse: Warehouse) -> DataFrame:
     """Replace each entity's quarantine, and return one row per quarantined record and missing parent."""
+    read = Reader(warehouse)
 
     def quarantine(entity: Entity) -> DataFrame:
-        records = latest_records(warehouse.read(entity.bronze_table), entity)
+        records = latest_records(read(entity.bronze_table), entity).to(entity.delivered_schema)
         table = orphans(warehouse, entity)
-        table.replace(with_missing_parents(records, entity, Reader(warehouse)).where(F.size("missing_parents") > 0))
+        table.replace(with_missing_parents(records, entity, read).where(~has_all_parents()))
         return table.read().select(
             F.lit(entity.name).alias("entity"), F.col(entity.id).alias("record_id"), F.inline("missing_parents")
         )
@@ -67,7 +64,13 @@ def quarantine_orphans(warehouse: Warehouse) -> DataFrame:
     return union_all(map_concurrently(warehouse.spark, quarantine, CHILD_ENTITIES))
 
 
-def _log_run(warehouse: Warehouse, counts: DataFrame) -> DataFrame:
-    log, run_id = rule_log(warehouse), uuid.uuid4().hex
-    log.append(counts.withColumns({"run_id": F.lit(run_id), "run_at": utc_now()}))
-    return log.read().where(F.col("run_id") == run_id).to(RULE_COUNTS_SCHEMA)
+def _log_run(warehouse: Warehouse, counts_per_entity: Sequence[RuleCounts]) -> DataFrame:
+    records = [
+        {"entity": entity.name, "rule_name": rule.name, "on_violation": rule.on_violation}
+        | counts.get(rule.name, NO_OUTCOMES)
+        for entity, counts in zip(BUSINESS_ENTITIES, counts_per_entity, strict=True)
+        for rule in RULES[entity]
+    ]
+    report = literal_frame(warehouse.spark, records, RULE_COUNTS_SCHEMA)
+    rule_log(warehouse).append(report.withColumns({"run_id": F.lit(uuid.uuid4().hex), "run_at": utc_now()}))
+    return report

@@ -7,7 +7,7 @@ from collections.abc import Callable, Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.entities import BUSINESS_ENTITIES, ID, TEXT, TOTAL, schema_of
+from tillhouse.entities import BUSINESS_ENTITIES, TEXT, schema_of
 from tillhouse.frames import literal_frame, union_all
 from tillhouse.functions.money import total
 from tillhouse.jobs.export import export_gold
@@ -23,8 +23,8 @@ from tillhouse.warehouse import BRONZE_TABLES, Warehouse
 STAGES = (
     ("silver_customers", "silver_products", "dim_date"),
     ("silver_orders", "silver_support_tickets", "dim_customer", "dim_product"),
-    ("silver_order_items", "silver_payments", "fact_support_tickets", "dim_customer_current", "customer_segment_changes"),
-    ("fact_orders", "fact_payments"),
+    ("silver_order_items", "silver_payments", "dim_customer_current", "customer_segment_changes"),
+    ("fact_orders", "fact_payments", "fact_support_tickets"),
 )
 REFRESHED_TABLES = [name for stage in STAGES for name in stage]
 
@@ -77,19 +77,21 @@ def control_totals(warehouse: Warehouse, tables: list[str]) -> DataFrame:
     """One row per table, empty ones too: its layer, rows, distinct ids and the sum of its control amount."""
     listing, contents = [], []
     for name in tables:
-        if name in BRONZE_TABLES:
-            layer, own_id = "bronze", BRONZE_TABLES[name].id
-        else:
-            layer, own_id = TABLES[name].layer, TABLES[name].schema[0].name
-        amount = F.col(CONTROL_AMOUNTS[name]) if name in CONTROL_AMOUNTS else F.lit(None)
-        listing.append({"table_name": name, "layer": layer})
-        contents.append(
-            warehouse.read(name).select(
-                F.lit(name).alias("table_name"), F.col(own_id).cast(ID).alias("id"), amount.cast(TOTAL).alias("amount")
-            )
-        )
-    totals = union_all(contents).groupBy("table_name").agg(
-        F.count("*").alias("row_count"), F.count_distinct("id").alias("id_count"), total("amount").alias("amount_total")
+        rows = warehouse.read(name)
+        own_id, amount = rows.columns[0], CONTROL_AMOUNTS.get(name, "NULL")
+        listing.append({"table_name": name, "layer": "bronze" if name in BRONZE_TABLES else TABLES[name].layer})
+        contents.append(rows.selectExpr(f"'{name}' AS table_name", f"{own_id} AS id", f"{amount} AS amount"))
+
+    # Ids are counted as bits of 64-bit words. That is exact, and neighbouring ids share one shuffled row.
+    words = union_all(contents).groupBy("table_name", F.shiftright("id", 6)).agg(
+        F.count("*").alias("rows"),
+        F.expr("bit_or(shiftleft(1L, int(id & 63)))").alias("ids"),
+        F.sum("amount").alias("amount"),
+    )
+    totals = words.groupBy("table_name").agg(
+        F.sum("rows").alias("row_count"),
+        F.sum(F.bit_count("ids")).alias("id_count"),
+        total("amount").alias("amount_total"),
     )
     listed = literal_frame(warehouse.spark, listing, schema_of(table_name=TEXT, layer=TEXT))
     return listed.join(totals, "table_name", "left").fillna(0, ["row_count", "id_count"])

@@ -42,8 +42,7 @@ def update_sales(warehouse: Warehouse, since: datetime) -> DataFrame:
         with cached(lines.select(ORDERS.id).distinct()) as order_ids:
             orders = lookup_join(bronze[ORDERS], order_ids, ORDERS.id, "left_semi")
             recomputed = _sales({**bronze, ORDER_ITEMS: lines, ORDERS: orders})
-            stored = table.read().join(line_ids, ORDER_ITEMS.id, "left_semi")
-            table.patch(changes_between(stored, recomputed, table.key))
+            table.patch(changes_between(table.rows_with(line_ids), recomputed, table.key))
     version = table.version()
     changes = table.changes_after(version.number - 1, version).where(F.col(CHANGE_TYPE) != SUPERSEDED)
     return changes.select(*FACT.schema.fieldNames(), CHANGE_TYPE)
@@ -64,7 +63,7 @@ def _affected_lines(bronze: Bronze, is_new: Column) -> DataFrame:
     def children(entity: Entity, parent: Entity, parents: DataFrame) -> DataFrame:
         return require_parent(bronze[entity], parents, parent.id).select(entity.id)
 
-    orders = with_new_version(ORDERS).union(children(ORDERS, CUSTOMERS, newly_known(CUSTOMERS)))
+    orders = with_new_version(ORDERS).union(children(ORDERS, CUSTOMERS, newly_known(CUSTOMERS))).distinct()
     lines = [
         with_new_version(ORDER_ITEMS),
         children(ORDER_ITEMS, ORDERS, orders),
@@ -74,9 +73,9 @@ def _affected_lines(bronze: Bronze, is_new: Column) -> DataFrame:
 
 
 def _sales(bronze: Bronze) -> DataFrame:
-    # Of customers and products only the ids matter, and cleaning drops none of those.
-    lines = silver.sellable_lines(bronze[ORDER_ITEMS], bronze[PRODUCTS])
-    return facts.sales(lines, silver.orders(bronze[ORDERS], bronze[CUSTOMERS])).to(FACT.schema)
+    product_ids, customer_ids = (silver.known_ids(bronze[entity], entity) for entity in (PRODUCTS, CUSTOMERS))
+    lines = silver.sellable_lines(bronze[ORDER_ITEMS], product_ids, ["order_id", "unit_price"])
+    return facts.sales(lines, silver.orders(bronze[ORDERS], customer_ids)).to(FACT.schema)
 
 
 def _bronze(warehouse: Warehouse) -> Bronze:

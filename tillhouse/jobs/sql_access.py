@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
+from tillhouse.frames import quoted
 from tillhouse.jobs.export import Snapshot
 from tillhouse.plans.catalog import DASHBOARD_TABLES, TABLES
 from tillhouse.warehouse import Reader, Warehouse
@@ -22,13 +23,9 @@ def publish_in_catalog(snapshot: Snapshot, schema: str = "gold") -> None:
     They are views rather than tables, so replacing or dropping one never touches any file.
     """
     spark = snapshot.location.spark
-    namespace = ".".join(map(_quoted, schema.split(".")))
+    namespace = ".".join(map(quoted, schema.split(".")))
     spark.sql(f"CREATE SCHEMA IF NOT EXISTS {namespace}")
     for name in DASHBOARD_TABLES:
         description = TABLES[name].description.replace("'", r"\'")
-        files = f"parquet.{_quoted((snapshot.location / name).path)}"
+        files = f"parquet.{quoted((snapshot.location / name).path)}"
         spark.sql(f"CREATE OR REPLACE VIEW {namespace}.{name} COMMENT '{description}' AS SELECT * FROM {files}")
-
-
-def _quoted(identifier: str) -> str:
-    return "`" + identifier.replace("`", "``") + "`"

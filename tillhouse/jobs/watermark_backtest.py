@@ -8,7 +8,7 @@ from typing import Any
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.entities import BUSINESS_ENTITIES, COUNT, INGESTED_AT, INT, TEXT, TIME, Entity, extended, schema_of
+from tillhouse.entities import BUSINESS_ENTITIES, COUNT, INGESTED_AT, INT, TEXT, TIME, Entity, schema_of
 from tillhouse.frames import literal_frame, scratch_path
 from tillhouse.functions.dates import timestamp_literal
 from tillhouse.session import map_concurrently
@@ -30,7 +30,7 @@ def backtest_watermarks(warehouse: Warehouse, run_times: list[datetime | None])
 
     def replay(entity: Entity) -> list[dict[str, Any]]:
         bronze = warehouse.read(entity.bronze_table)
-        output = AppendTable(outputs / entity.name, extended(entity.schema, ingested_at=TIME))
+        output = AppendTable(outputs / entity.name, entity.delivered_schema)
         runs, taken_so_far = [], 0
         for run_no, run_time in enumerate(run_times, start=1):
             visible = bronze.where(F.col(INGESTED_AT) < timestamp_literal(run_time)) if run_time else bronze

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.frames import union_all
 from tillhouse.operators.skew import lookup_join
 
 NULL_KEY = "null_key"
@@ -14,25 +13,23 @@ PARENT_DROPPED = "parent_dropped"
 
 
 def require_parent(children: DataFrame, parents: DataFrame, key: str) -> DataFrame:
-    """The children whose ``key`` occurs in ``parents``, each once however many rows its parent has."""
-    return lookup_join(children, parents.select(key).distinct(), key, "left_semi").select(children.columns)
+    """The children whose ``key`` occurs in ``parents``.
+
+    A repeated parent never repeats a child, but all its rows meet in one task, so pass distinct keys.
+    """
+    return lookup_join(children, parents.select(key), key, "left_semi").to(children.schema)
 
 
-def with_orphan_reason(
-    children: DataFrame, delivered: DataFrame, kept: DataFrame, key: str, reason: str
-) -> DataFrame:
-    """Add the column ``reason``: why a child's ``key`` isn't among the ``kept`` parents, or null if it is.
+def with_orphan_reason(children: DataFrame, parents: DataFrame, key: str, reason: str) -> DataFrame:
+    """Add the column ``reason``: why a child has no usable parent, or null if it has one.
 
-    ``delivered`` holds every parent that ever arrived, which tells a parent that was itself dropped from
-    one that the source never sent.
+    ``parents`` has one row for every ``key`` that ever arrived, with ``is_kept``. That tells a parent
+    that was itself dropped from one that the source never sent.
     """
-    sightings = union_all(
-        [delivered.select(key, F.lit(False).alias("_kept")), kept.select(key, F.lit(True).alias("_kept"))]
-    )
-    parents = sightings.groupBy(key).agg(F.bool_or("_kept").alias("_kept"))
     why = (
         F.when(F.col(key).isNull(), NULL_KEY)
-        .when(F.col("_kept").isNull(), UNKNOWN_PARENT)
-        .when(~F.col("_kept"), PARENT_DROPPED)
+        .when(F.col("is_kept").isNull(), UNKNOWN_PARENT)
+        .when(~F.col("is_kept"), PARENT_DROPPED)
     )
-    return lookup_join(children, parents, key, "left").select(*children.columns, why.alias(reason))
+    found = lookup_join(children, parents.select(key, "is_kept"), key, "left")
+    return found.select(*children.columns, why.alias(reason))

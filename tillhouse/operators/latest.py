@@ -7,8 +7,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.frames import quoted
 
-def latest(rows: DataFrame, key: Sequence[str], precedence: Sequence[str], **aggregates: Column) -> DataFrame:
+
+def latest(rows: DataFrame, key: Sequence[str], precedence: Sequence[str], /, **aggregates: Column) -> DataFrame:
     """The greatest row of each ``key`` by the ``precedence`` columns (nulls lowest, text by code point).
 
     The result has the key, the precedence columns, and any ``aggregates`` over all rows of the key. As
@@ -17,6 +19,6 @@ def latest(rows: DataFrame, key: Sequence[str], precedence: Sequence[str], **agg
     Each task reduces its own rows before the shuffle, so a record delivered a billion times costs one
     row per task. A reader that needs only the keys gets a plain ``distinct`` from the optimizer.
     """
-    winner = F.max(F.struct(*precedence)).alias("_winner")
+    winner = F.expr(f"max(struct({', '.join(map(quoted, precedence))})) AS _winner")
     grouped = rows.groupBy(*key).agg(winner, *(value.alias(name) for name, value in aggregates.items()))
     return grouped.select(*key, "_winner.*", *aggregates)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
 from operator import and_
@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 RuleCounts = dict[str, dict[str, int]]
+NO_OUTCOMES = {"passed": 0, "failed": 0}
 
 
 @dataclass(frozen=True)
@@ -31,6 +32,11 @@ def meets_dropping_rules(rules: Sequence[Rule]) -> Column:
     return reduce(and_, (rule.is_met() for rule in rules if rule.on_violation == "drop"), F.lit(True))
 
 
+def columns_that_drop(rules: Sequence[Rule], columns: Sequence[str]) -> list[str]:
+    """Those of the ``columns`` whose name occurs in a rule that drops rows."""
+    return [name for name in columns if any(name in rule.condition for rule in rules if rule.on_violation == "drop")]
+
+
 def enforce(rows: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     """The rows that no rule drops. Each condition is a filter of its own, so that it can be pushed down."""
     for rule in rules:
@@ -39,18 +45,9 @@ def enforce(rows: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     return rows
 
 
-def rule_report(rows: DataFrame, rules: Sequence[Rule]) -> DataFrame:
+def count_outcomes(rows: DataFrame, rules: Sequence[Rule]) -> RuleCounts:
     """The rows that passed and failed each rule, counted independently and in one pass."""
-    outcomes = [
-        F.struct(
-            F.lit(rule.name).alias("rule_name"),
-            F.lit(rule.on_violation).alias("on_violation"),
-            F.count_if(rule.is_met()).alias("passed"),
-            F.count_if(~rule.is_met()).alias("failed"),
-        )
-        for rule in rules
-    ]
-    return rows.agg(F.array(*outcomes).alias("outcomes")).select(F.inline("outcomes"))
+    return _as_counts(rows.agg(*_tallies(rules)).first().asDict(), rules, {})
 
 
 class CheckedRows:
@@ -59,19 +56,23 @@ class CheckedRows:
     def __init__(self, rows: DataFrame, rules: Sequence[Rule]):
         self._rules = rules
         self._observation = Observation()
-        if rules:
-            passed = [F.count_if(rule.is_met()).alias(rule.name) for rule in rules]
-            rows = rows.observe(self._observation, F.count("*").alias("_rows"), *passed)
-        self.kept = enforce(rows, rules)
+        self.kept = enforce(rows.observe(self._observation, *_tallies(rules)), rules) if rules else rows
 
     def counts(self, earlier: RuleCounts | None = None) -> RuleCounts:
         """Passed and failed rows per rule, on top of ``earlier`` counts. Call it after writing ``kept``."""
-        observed = self._observation.get if self._rules else {}
-        counts = {}
-        for rule in self._rules:
-            before = (earlier or {}).get(rule.name, {"passed": 0, "failed": 0})
-            counts[rule.name] = {
-                "passed": before["passed"] + observed[rule.name],
-                "failed": before["failed"] + observed["_rows"] - observed[rule.name],
-            }
-        return counts
+        return _as_counts(self._observation.get, self._rules, earlier or {}) if self._rules else {}
+
+
+def _tallies(rules: Sequence[Rule]) -> list[Column]:
+    return [F.count("*").alias("_rows"), *(F.count_if(F.expr(rule.condition)).alias(rule.name) for rule in rules)]
+
+
+def _as_counts(tallies: Mapping[str, int], rules: Sequence[Rule], earlier: RuleCounts) -> RuleCounts:
+    counts = {}
+    for rule in rules:
+        before, passed = earlier.get(rule.name, NO_OUTCOMES), tallies[rule.name]
+        counts[rule.name] = {
+            "passed": before["passed"] + passed,
+            "failed": before["failed"] + tallies["_rows"] - passed,
+        }
+    return counts

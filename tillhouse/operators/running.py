@@ -65,16 +65,16 @@ def with_running(
     """Add ``columns``, each computed along the rows that share ``keys``, in ascending ``order`` (nulls first).
 
     ``order`` should tell a key's rows apart. ``heavy`` holds the heavy values of the first key; when it
-    isn't given, finding them costs one more pass over ``rows``.
+    isn't given, finding them costs one more pass over ``rows``. If there are any, ``rows`` is computed
+    once into shared storage, with all its columns, so pass only those that are needed.
     """
     if heavy is None:
         heavy = find_heavy_keys(rows, keys[0])
     if not heavy:
         return _in_windows(rows, keys, order, columns)
-    sliced = is_heavy(keys[0], heavy)
-    return _in_windows(rows.where(~sliced), keys, order, columns).unionByName(
-        _in_slices(rows.where(sliced), keys, order, columns)
-    )
+    sorted_out = materialize(rows.withColumn("is_heavy", is_heavy(keys[0], heavy)), "keys", partition_by="is_heavy")
+    ordinary_rows, heavy_rows = (sorted_out.where(part).drop("is_heavy") for part in ("NOT is_heavy", "is_heavy"))
+    return _in_windows(ordinary_rows, keys, order, columns).unionByName(_in_slices(heavy_rows, keys, order, columns))
 
 
 def _in_windows(

@@ -21,15 +21,22 @@ _ANY_NUMBER_OF_PARTITIONS = 2**31 - 1
 def find_heavy_keys(rows: DataFrame, key: str) -> frozenset[Hashable]:
     """The values of ``key``, null included, that have more rows than one task should sort.
 
+    A key is heavy if it reaches the row count in ``spark.tillhouse.heavyKeyRows`` and would by itself
+    overfill an average shuffle partition.
+
     The answer only decides how work is spread, never what it returns. It is therefore estimated from a
     thin sample of this one column, and may be taken from any cheap table with the same skew. At most
     ``MAX_HEAVY_KEYS`` values come back; any other holds less than that fraction of the rows.
     """
     heavy_rows = _heavy_key_rows(rows.sparkSession)
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     fraction = min(1.0, _SAMPLED_ROWS_PER_HEAVY_KEY / heavy_rows)
-    counts = rows.select(key).sample(fraction, seed=0).groupBy(key).agg(F.count("*").alias("_rows"))
-    heaviest = counts.where(F.col("_rows") >= heavy_rows * fraction).orderBy(F.desc("_rows"))
-    return frozenset(row[key] for row in heaviest.limit(MAX_HEAVY_KEYS).collect())
+    sample = rows.select(key).sample(fraction, seed=0)
+    counts = sample.rollup(key).agg(F.count("*").alias("_rows"), F.grouping(key).alias("_is_total"))
+    frequent = counts.where(F.col("_rows") >= heavy_rows * fraction).orderBy(F.desc("_is_total"), F.desc("_rows"))
+    total_then_keys = frequent.limit(1 + MAX_HEAVY_KEYS).collect()
+    fair_share = total_then_keys[0]["_rows"] / partitions if total_then_keys else 0
+    return frozenset(row[key] for row in total_then_keys[1:] if row["_rows"] > fair_share)
 
 
 def has_room_for_heavy_key(spark: SparkSession, size_in_bytes: int) -> bool:
@@ -47,11 +54,18 @@ def lookup_join(rows: DataFrame, lookup: DataFrame, on: str | Sequence[str], how
     """Join ``rows``, whose keys may be skewed, to a ``lookup`` with one row per key.
 
     Spark broadcasts the lookup while it is small. Beyond that, adaptive execution splits oversized
-    partitions of ``rows``, but only if both sides of the join come straight from a shuffle. A lookup that
-    was just deduplicated by the key doesn't, since it is already partitioned as the join needs it. A
-    ``coalesce`` that merges nothing drops that knowledge, and so keeps the split possible.
+    partitions of ``rows``, even if the lookup was just deduplicated by the key.
+    """
+    return rows.join(forget_partitioning(lookup), on if isinstance(on, str) else list(on), how)
+
+
+def forget_partitioning(rows: DataFrame) -> DataFrame:
+    """The same rows in the same partitions, of which the planner no longer knows how they are keyed.
+
+    Adaptive execution splits a skewed join only if both sides come straight from a shuffle, and by default
+    only if no later step counts on the join's partitioning. A ``coalesce`` that merges nothing sees to both.
     """
-    return rows.join(lookup.coalesce(_ANY_NUMBER_OF_PARTITIONS), on if isinstance(on, str) else list(on), how)
+    return rows.coalesce(_ANY_NUMBER_OF_PARTITIONS)
 
 
 def _heavy_key_rows(spark: SparkSession) -> int:

@@ -8,6 +8,8 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import timedelta
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -36,8 +38,10 @@ def as_of_join(
     first version, unless ``backdate_first_version`` lets that version stand for all earlier time too.
     """
     marks = versions.select(key, F.struct(F.col(START_AT).alias("_time"), *attributes).alias("_mark"))
-    placed = _between_marks(facts, marks, [key], fact_time, fact_id, heavy)
-    version = F.coalesce("_earlier", "_later") if backdate_first_version else F.col("_earlier")
+    placed = _between_marks(facts, marks, [key], fact_time, fact_id, heavy, look_ahead=backdate_first_version)
+    version = F.col("_earlier")
+    if backdate_first_version:
+        version = F.when(F.col(fact_time).isNotNull(), F.coalesce(version, "_later"))
     return placed.select(
         *facts.columns,
         version["_time"].alias("version_start_at"),
@@ -62,16 +66,16 @@ def nearest_join(
     Candidates further away than ``tolerance`` don't count, ties go to the smallest id, and nulls match
     nothing. Both added columns are null without a match.
     """
-    first_per_moment = candidates.groupBy(*keys, F.col(candidate_time).alias("_time")).agg(
-        F.min(candidate_id).alias("_id")
-    )
+    reach = F.make_dt_interval(secs=F.lit(tolerance.total_seconds()))
+    moments = candidates.groupBy(*keys, F.col(candidate_time).alias("_time"))
+    first_per_moment = moments.agg(F.min(candidate_id).alias("_id"))
     marks = first_per_moment.select(*keys, F.struct("_time", "_id").alias("_mark"))
-    placed = _between_marks(events, marks, keys, event_time, event_id, heavy)
+    placed = _between_marks(events, marks, keys, event_time, event_id, heavy, look_ahead=True)
 
     def ranked(mark: Column) -> Column:
         distance = F.abs(mark["_time"] - F.col(event_time))
         rank = F.struct(distance.alias("distance"), mark["_id"].alias("id"), mark["_time"].alias("time"))
-        return F.when(distance <= F.make_dt_interval(secs=F.lit(tolerance.total_seconds())), rank)
+        return F.when(distance <= reach, rank)
 
     matched = placed.withColumn("_nearest", F.least(ranked(F.col("_earlier")), ranked(F.col("_later"))))
     return matched.select(
@@ -82,20 +86,26 @@ def nearest_join(
 
 
 def _between_marks(
-    rows: DataFrame, marks: DataFrame, keys: Sequence[str], time: str, row_id: str, heavy: HeavyKeys | None
+    rows: DataFrame,
+    marks: DataFrame,
+    keys: Sequence[str],
+    time: str,
+    row_id: str,
+    heavy: HeavyKeys | None,
+    look_ahead: bool,
 ) -> DataFrame:
-    """Add to each row its key's last ``_mark`` at or before it (``_earlier``) and the first after it (``_later``).
+    """Add to each row its key's last ``_mark`` up to it (``_earlier``) and, if asked, the next one (``_later``).
 
-    A mark is a struct that starts with ``_time``. The row id only makes the order total, so that a heavy
-    key's rows can be sliced even when they share one time.
+    A mark is a struct that starts with ``_time``. The row id makes the order total, so that a heavy key's
+    rows can be sliced even when they share one time. It also scatters the rows that lack a key, which
+    can match nothing.
     """
     usable_marks = marks.withColumn("_time", F.col("_mark._time")).dropna(subset=[*keys, "_time"])
-    timeline = union_all(
-        [
-            rows.withColumns({"_time": F.col(time), "_is_row": F.lit(True)}),
-            usable_marks.withColumn("_is_row", F.lit(False)),
-        ]
-    )
-    neighbours = {"_earlier": max_before("_mark"), "_later": min_after("_mark")}
-    placed = with_running(timeline, keys, ["_time", "_is_row", row_id], neighbours, heavy).where("_is_row")
-    return placed.withColumn("_later", F.when(F.col("_time").isNotNull(), F.col("_later")))
+    lacks_key = reduce(or_, (F.col(key).isNull() for key in keys))
+    placing = {"_time": F.col(time), "_is_row": F.lit(True), "_scatter": F.when(lacks_key, F.hash(row_id))}
+    timeline = union_all([rows.withColumns(placing), usable_marks.withColumn("_is_row", F.lit(False))])
+
+    neighbours = {"_earlier": max_before("_mark")}
+    if look_ahead:
+        neighbours["_later"] = min_after("_mark")
+    return with_running(timeline, [*keys, "_scatter"], ["_time", "_is_row", row_id], neighbours, heavy).where("_is_row")

@@ -32,9 +32,8 @@ from tillhouse.entities import (
     extended,
     schema_of,
 )
-from tillhouse.operators.history import open_versions
 from tillhouse.operators.rules import Rule
-from tillhouse.plans import dimensions, facts, funnels, silver
+from tillhouse.plans import dimensions, facts, funnels, shortcuts, silver
 from tillhouse.plans.current_state import EVENT_STATE, ORDER_STATE, PAYMENT_STATE, PRODUCT_STATE, CurrentState
 
 if TYPE_CHECKING:
@@ -64,38 +63,6 @@ class TableSpec:
         return extended(self.schema, **{PROCESSED_AT: TIME}) if self.stamped else self.schema
 
 
-@dataclass(frozen=True, eq=False)
-class Shortcut:
-    """An early step of a ``table``'s derivation, for readers that need no more than that.
-
-    Once the table is stored, reading it is cheaper still, and it stands in for the shortcut.
-    """
-
-    table: str
-    build: Callable[[Reader], DataFrame]
-
-
-SHORTCUTS: Mapping[str, Shortcut] = {
-    # Without the check against the orders, for a reader whose own join with them repeats it.
-    "lines_to_join": Shortcut(
-        "silver_order_items", lambda read: silver.sellable_lines(read("raw_order_items"), read("silver_products"))
-    ),
-    "payments_to_join": Shortcut("silver_payments", lambda read: silver.cleaned_payments(read("raw_payments"))),
-    # Without the attempt numbers.
-    "checked_payments": Shortcut(
-        "silver_payments", lambda read: silver.checked_payments(read("raw_payments"), read("silver_orders"))
-    ),
-    # Without the end of each version.
-    "customer_versions": Shortcut("dim_customer", lambda read: dimensions.customer_versions(read("silver_customers"))),
-}
-
-
-def _current_customers(read: Reader) -> DataFrame:
-    if read.is_stored("dim_customer"):
-        return open_versions(read("dim_customer"))
-    return dimensions.newest_customer_versions(read("silver_customers"))
-
-
 def _state_table(state: CurrentState, layer: Layer, description: str) -> TableSpec:
     return TableSpec(
         name=state.table,
@@ -112,7 +79,7 @@ _SILVER = [
         name="silver_customers",
         layer="silver",
         description="Every delivered version of every customer, cleaned.",
-        schema=extended(CUSTOMERS.schema, ingested_at=TIME),
+        schema=CUSTOMERS.delivered_schema,
         key=[],
         build=lambda read: silver.customers(read("raw_customers")),
         rules=silver.RULES[CUSTOMERS],
@@ -144,9 +111,9 @@ _SILVER = [
         name="silver_orders",
         layer="silver",
         description="The latest version of each order of a known customer, cleaned.",
-        schema=extended(ORDERS.schema, ingested_at=TIME),
+        schema=ORDERS.delivered_schema,
         key=["order_id"],
-        build=lambda read: silver.orders(read("raw_orders"), read("silver_customers")),
+        build=lambda read: silver.orders(read("raw_orders"), shortcuts.customer_ids(read)),
         rules=silver.RULES[ORDERS],
         stamped=True,
     ),
@@ -154,9 +121,11 @@ _SILVER = [
         name="silver_order_items",
         layer="silver",
         description="The latest version of each line with a clean order, a known product and a positive quantity.",
-        schema=extended(ORDER_ITEMS.schema, ingested_at=TIME),
+        schema=ORDER_ITEMS.delivered_schema,
         key=["order_item_id"],
-        build=lambda read: silver.order_items(read("raw_order_items"), read("silver_orders"), read("silver_products")),
+        build=lambda read: silver.order_items(
+            read("raw_order_items"), shortcuts.order_ids(read), shortcuts.product_ids(read)
+        ),
         rules=silver.RULES[ORDER_ITEMS],
         stamped=True,
     ),
@@ -176,9 +145,9 @@ _SILVER = [
         name="silver_support_tickets",
         layer="silver",
         description="The latest version of each support ticket of a known customer, cleaned.",
-        schema=extended(SUPPORT_TICKETS.schema, ingested_at=TIME),
+        schema=SUPPORT_TICKETS.delivered_schema,
         key=["ticket_id"],
-        build=lambda read: silver.support_tickets(read("raw_support_tickets"), read("silver_customers")),
+        build=lambda read: silver.support_tickets(read("raw_support_tickets"), shortcuts.customer_ids(read)),
         rules=silver.RULES[SUPPORT_TICKETS],
         stamped=True,
     ),
@@ -226,7 +195,7 @@ _DIMENSIONS = [
             signup_date=DATE,
         ),
         key=["customer_id"],
-        build=_current_customers,
+        build=shortcuts.open_customer_versions,
     ),
     TableSpec(
         name="dim_customer_tracked",
@@ -246,7 +215,7 @@ _DIMENSIONS = [
         ),
         key=["customer_id", "start_at"],
         build=lambda read: dimensions.tracked_customer_history(
-            read("customer_versions"), read.heavy_keys("customer_id", CUSTOMERS)
+            shortcuts.customer_versions(read), read.heavy_keys("customer_id", CUSTOMERS)
         ),
     ),
     TableSpec(
@@ -264,7 +233,7 @@ _DIMENSIONS = [
         ),
         key=["customer_id", "start_date"],
         build=lambda read: dimensions.segment_changes(
-            read("customer_versions"), read.heavy_keys("customer_id", CUSTOMERS)
+            shortcuts.customer_versions(read), read.heavy_keys("customer_id", CUSTOMERS)
         ),
     ),
     TableSpec(
@@ -301,7 +270,7 @@ _DIMENSIONS = [
         schema=_CALENDAR_SCHEMA,
         key=["date_sk"],
         build=lambda read: dimensions.business_calendar(
-            read("silver_orders"), read("checked_payments"), read("silver_support_tickets")
+            read("silver_orders"), shortcuts.payments_of_clean_orders(read), read("silver_support_tickets")
         ),
     ),
 ]
@@ -327,7 +296,7 @@ _FACTS = [
             created_at=TIME,
         ),
         key=["order_item_id"],
-        build=lambda read: facts.sales(read("lines_to_join"), read("silver_orders")),
+        build=lambda read: facts.sales(shortcuts.lines_to_join(read), read("silver_orders")),
     ),
     TableSpec(
         name="fact_order_headers",
@@ -348,7 +317,7 @@ _FACTS = [
         ),
         key=["order_id"],
         build=lambda read: facts.order_headers(
-            read("silver_orders"), read("customer_versions"), read.heavy_keys("customer_id", CUSTOMERS, ORDERS)
+            read("silver_orders"), shortcuts.customer_versions(read), read.heavy_keys("customer_id", CUSTOMERS, ORDERS)
         ),
     ),
     TableSpec(
@@ -366,7 +335,7 @@ _FACTS = [
             created_at=TIME,
         ),
         key=["payment_id"],
-        build=lambda read: facts.payments(read("checked_payments")),
+        build=lambda read: facts.payments(shortcuts.payments_of_clean_orders(read)),
     ),
     TableSpec(
         name="fact_support_tickets",

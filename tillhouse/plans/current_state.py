@@ -45,7 +45,15 @@ class CurrentState:
 
     def winners(self, bronze: DataFrame) -> DataFrame:
         """The table's rows for some or all of Bronze. Rows without an id are dropped."""
-        rows = latest(bronze.where(F.col(self.entity.id).isNotNull()), [self.entity.id], self._precedence)
+        return self.as_stored(self.records(bronze))
+
+    def records(self, bronze: DataFrame) -> DataFrame:
+        """The uncleaned winner of each id, null included, with the number of its ``deliveries``."""
+        return latest(bronze, [self.entity.id], self._precedence, deliveries=F.count("*"))
+
+    def as_stored(self, records: DataFrame) -> DataFrame:
+        """The table's rows for those ``records`` that have an id."""
+        rows = records.where(F.col(self.entity.id).isNotNull())
         with_originals = rows.withColumns({f"raw_{name}": F.col(name) for name in CLEANERS[self.entity]})
         return clean(with_originals, self.entity).withColumnsRenamed(dict(self.renamed)).to(self.schema)
 

@@ -10,6 +10,8 @@ from tillhouse.functions.dates import date_key, elapsed_days, or_unknown
 from tillhouse.operators.skew import HeavyKeys, lookup_join
 from tillhouse.operators.temporal_joins import as_of_join
 
+SOLD_ORDER_COLUMNS = ["order_id", "order_date_sk", "channel", "order_total_amount"]
+
 
 def sales(lines: DataFrame, silver_orders: DataFrame) -> DataFrame:
     """One row per line of a clean order, priced as it was sold.
@@ -17,7 +19,13 @@ def sales(lines: DataFrame, silver_orders: DataFrame) -> DataFrame:
     ``order_total_amount`` is the order's stored total, repeated on each of its lines. Reduce to one row
     per order before adding it up.
     """
-    priced_lines = lines.select(
+    orders = _keyed_orders(silver_orders).withColumnRenamed("total_amount", "order_total_amount")
+    return lookup_join(priced_lines(lines), orders, "order_id")
+
+
+def priced_lines(lines: DataFrame) -> DataFrame:
+    """The columns of the sales fact that come from the line itself."""
+    return lines.select(
         "order_item_id",
         "order_id",
         "product_id",
@@ -25,8 +33,17 @@ def sales(lines: DataFrame, silver_orders: DataFrame) -> DataFrame:
         F.col("unit_price").alias("historical_unit_price"),
         (F.col("quantity") * F.col("unit_price")).cast(LINE_AMOUNT).alias("line_total_amount"),
     )
+
+
+def orders_in(fact_orders: DataFrame) -> DataFrame:
+    """The sales fact reduced to one row per order, so that each order's total counts once."""
+    return fact_orders.select(SOLD_ORDER_COLUMNS).distinct()
+
+
+def orders_with_lines(lines: DataFrame, silver_orders: DataFrame) -> DataFrame:
+    """What ``orders_in`` makes of the ``sales`` of these lines and orders, found without building the fact."""
     orders = _keyed_orders(silver_orders).withColumnRenamed("total_amount", "order_total_amount")
-    return lookup_join(priced_lines, orders, "order_id")
+    return orders.select(SOLD_ORDER_COLUMNS).join(lines.select("order_id").distinct(), "order_id", "left_semi")
 
 
 def order_headers(

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tillhouse.operators.running import max_before, min_before, with_running
 from tillhouse.operators.skew import HeavyKeys
 
+EVENT_COLUMNS = ["event_id", "event_type", "event_time"]
 STEP_EVENT_TYPES = ["product_view", "add_to_cart", "purchase"]
 VIEW, CART, PURCHASE = 1, 2, 3
 STEP_TIMES = ["viewed_at", "carted_at", "purchased_at"]
@@ -35,7 +36,8 @@ def funnel_steps(
         "first_view": min_before(F.when(step == VIEW, time)),
         "last_cart": max_before(F.when(step == CART, time)),
     }
-    timeline = with_running(usable, keys, ["event_time", "step", "tie_break"], so_far, heavy)
+    order = ["event_time", "step", "tie_break"]
+    timeline = with_running(usable.drop("event_id", "event_type"), keys, order, so_far, heavy)
     return timeline.groupBy(*keys).agg(
         *(value.alias(name) for name, value in aggregates.items()),
         F.min(F.when(step == VIEW, time)).alias("viewed_at"),
@@ -46,20 +48,17 @@ def funnel_steps(
 
 def sessions(silver_events: DataFrame, heavy_sessions: HeavyKeys | None = None) -> DataFrame:
     """How far each session got. Its steps may concern different products, and it has no time limit."""
+    events = silver_events.select(*EVENT_COLUMNS, "session_id", "customer_id")
     steps = funnel_steps(
-        silver_events, ["session_id"], heavy_sessions, customer_id=F.min("customer_id"), event_count=F.count("*")
+        events, ["session_id"], heavy_sessions, customer_id=F.min("customer_id"), event_count=F.count("*")
     )
     return steps.withColumn("steps_reached", sum(F.col(name).isNotNull().cast("int") for name in STEP_TIMES))
 
 
 def conversion_by(steps: DataFrame, group: Column | str) -> DataFrame:
     """Per ``group``, the funnels that reached each step, and the share of those with a view that bought."""
-    reached = (
-        steps.where(F.col("viewed_at").isNotNull())
-        .groupBy(group)
-        .agg(F.count("*").alias("viewed"), F.count("carted_at").alias("carted"), F.count("purchased_at").alias("purchased"))
-    )
-    return with_conversion(reached)
+    reached = [F.count(time).alias(time.removesuffix("_at")) for time in STEP_TIMES]
+    return with_conversion(steps.where(F.col("viewed_at").isNotNull()).groupBy(group).agg(*reached))
 
 
 def with_conversion(reached: DataFrame) -> DataFrame:

@@ -6,22 +6,12 @@ is a fact about the business and stays.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.entities import (
-    APP_EVENTS,
-    CUSTOMERS,
-    INGESTED_AT,
-    ORDER_ITEMS,
-    ORDERS,
-    PAYMENTS,
-    PRODUCTS,
-    SUPPORT_TICKETS,
-    Entity,
-)
+from tillhouse.entities import APP_EVENTS, CUSTOMERS, ORDER_ITEMS, ORDERS, PAYMENTS, PRODUCTS, SUPPORT_TICKETS, Entity
 from tillhouse.functions import vocabularies
 from tillhouse.functions.money import beyond_tolerance, void_if_negative
 from tillhouse.functions.text import clean_email, clean_phone, title_case
@@ -80,25 +70,35 @@ RULES: Mapping[Entity, tuple[Rule, ...]] = {
     SUPPORT_TICKETS: (Rule("valid_ticket_id", "ticket_id IS NOT NULL", "drop"),),
 }
 
+# What puts the payments of one order in sequence; ascending, with nulls first.
+ATTEMPT_ORDER = ("created_at", "payment_id")
+
 
 def clean(rows: DataFrame, entity: Entity) -> DataFrame:
-    """Apply the entity's column cleaners. Row by row, so it works on streams too."""
-    return rows.withColumns({name: cleaner(F.col(name)) for name, cleaner in CLEANERS[entity].items()})
+    """Apply the entity's cleaners to those of its columns that ``rows`` has. Works on streams too."""
+    cleaners = {name: cleaner for name, cleaner in CLEANERS[entity].items() if name in rows.columns}
+    return rows.withColumns({name: cleaner(F.col(name)) for name, cleaner in cleaners.items()})
+
+
+def known_ids(rows: DataFrame, entity: Entity) -> DataFrame:
+    """Each id in a log of the entity's versions, once."""
+    return rows.select(entity.id).distinct()
 
 
-def latest_records(bronze: DataFrame, entity: Entity, **aggregates: Column) -> DataFrame:
-    """The winning version of each record that has an id, uncleaned.
+def latest_records(
+    bronze: DataFrame, entity: Entity, needed: Sequence[str] | None = None, **aggregates: Column
+) -> DataFrame:
+    """The winning version of each record that has an id, uncleaned: whole, or at least its ``needed`` columns.
 
     The winner is chosen before any other filter: when it is rejected, an older version doesn't step in.
     """
-    identified = bronze.where(F.col(entity.id).isNotNull())
-    winners = latest(identified, [entity.id], entity.precedence, **aggregates)
-    return winners.select(*entity.columns, INGESTED_AT, *aggregates)
+    precedence = entity.precedence if needed is None else entity.precedence_for(needed)
+    return latest(bronze.where(F.col(entity.id).isNotNull()), [entity.id], precedence, **aggregates)
 
 
 def customers(bronze: DataFrame) -> DataFrame:
     """Every delivered version, cleaned. Repeats stay, because the customer history is built from them."""
-    return clean(bronze.select(*CUSTOMERS.columns, INGESTED_AT), CUSTOMERS)
+    return clean(bronze.to(CUSTOMERS.delivered_schema), CUSTOMERS)
 
 
 def products(bronze: DataFrame) -> DataFrame:
@@ -107,20 +107,21 @@ def products(bronze: DataFrame) -> DataFrame:
     return clean(latest_records(bronze, PRODUCTS).withColumn("had_invalid_price", had_invalid_price), PRODUCTS)
 
 
-def orders(bronze: DataFrame, silver_customers: DataFrame) -> DataFrame:
+def orders(bronze: DataFrame, customer_ids: DataFrame, needed: Sequence[str] = ORDERS.columns) -> DataFrame:
     """The latest version of each order, if it names a known customer."""
-    return require_parent(clean(latest_records(bronze, ORDERS), ORDERS), silver_customers, "customer_id")
+    records = latest_records(bronze, ORDERS, ["customer_id", *needed])
+    return require_parent(clean(records, ORDERS), customer_ids, "customer_id")
 
 
-def sellable_lines(bronze: DataFrame, silver_products: DataFrame) -> DataFrame:
+def sellable_lines(bronze: DataFrame, product_ids: DataFrame, needed: Sequence[str] = ORDER_ITEMS.columns) -> DataFrame:
     """The latest version of each order line, if it sells a positive quantity of a known product."""
-    lines = latest_records(bronze, ORDER_ITEMS).where(F.col("quantity") > 0)
-    return require_parent(lines, silver_products, "product_id")
+    lines = latest_records(bronze, ORDER_ITEMS, ["product_id", "quantity", *needed])
+    return require_parent(lines.where(F.col("quantity") > 0), product_ids, "product_id")
 
 
-def order_items(bronze: DataFrame, silver_orders: DataFrame, silver_products: DataFrame) -> DataFrame:
+def order_items(bronze: DataFrame, order_ids: DataFrame, product_ids: DataFrame) -> DataFrame:
     """The sellable lines of clean orders."""
-    return require_parent(sellable_lines(bronze, silver_products), silver_orders, "order_id")
+    return require_parent(sellable_lines(bronze, product_ids), order_ids, "order_id")
 
 
 def cleaned_payments(bronze: DataFrame) -> DataFrame:
@@ -132,18 +133,18 @@ def checked_payments(bronze: DataFrame, silver_orders: DataFrame) -> DataFrame:
     """The payments of clean orders, each flagged if its amount differs from the order's total."""
     attempts = lookup_join(cleaned_payments(bronze), silver_orders.select("order_id", "total_amount"), "order_id")
     is_off = beyond_tolerance(F.col("amount") - F.col("total_amount"))
-    return attempts.select(*PAYMENTS.columns, is_off.alias("amount_mismatch_flag"), INGESTED_AT)
+    return attempts.withColumn("amount_mismatch_flag", is_off).drop("total_amount")
 
 
 def payments(bronze: DataFrame, silver_orders: DataFrame, heavy_orders: HeavyKeys | None = None) -> DataFrame:
     """The checked payments, with each order's attempts numbered in the order they were made."""
     number = "payment_attempt_number"
     attempts = checked_payments(bronze, silver_orders)
-    counted = with_running(attempts, ["order_id"], ["created_at", "payment_id"], {number: count_before()}, heavy_orders)
+    counted = with_running(attempts, ["order_id"], ATTEMPT_ORDER, {number: count_before()}, heavy_orders)
     return counted.withColumn(number, (F.col(number) + 1).cast("int"))
 
 
-def support_tickets(bronze: DataFrame, silver_customers: DataFrame) -> DataFrame:
+def support_tickets(bronze: DataFrame, customer_ids: DataFrame) -> DataFrame:
     """The latest version of each ticket, if it names a known customer."""
     tickets = clean(latest_records(bronze, SUPPORT_TICKETS), SUPPORT_TICKETS)
-    return require_parent(tickets, silver_customers, "customer_id")
+    return require_parent(tickets, customer_ids, "customer_id")

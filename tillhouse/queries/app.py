@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.entities import APP_EVENTS, CUSTOMERS, INGESTED_AT, ORDERS
 from tillhouse.jobs.app_funnel import run_app_funnel
+from tillhouse.plans import shortcuts
 from tillhouse.plans.current_state import EVENT_STATE
 from tillhouse.reports import app, delays, estimates, ingestion
 from tillhouse.sources.topic import archive_topic, ingest_topic, stored_messages
@@ -42,7 +43,7 @@ def app_events_new_fields(spark: SparkSession, location: str) -> DataFrame:
 
 def app_events_archive(spark: SparkSession, location: str) -> DataFrame:
     """Append new messages to the permanent archive, and summarise it by day and partition."""
-    archive = Warehouse.open(spark, location).root / "archive" / "app_topic"
+    archive = Warehouse.open(spark, location).topic_archive
     return ingestion.archive_contents(archive_topic(_topic(spark, location), archive))
 
 
@@ -51,10 +52,12 @@ def silver_app_events(spark: SparkSession, location: str) -> DataFrame:
     return upsert_new_rows(Warehouse.open(spark, location), EVENT_STATE)
 
 
-def app_events_bounded_dedup(spark: SparkSession, location: str, delay_hours: float = 24.0) -> DataFrame:
+def app_events_bounded_dedup(
+    spark: SparkSession, location: str, delay_hours: float = 24.0, step: str = "quarter"
+) -> DataFrame:
     """Bronze events without their repeats, as a stream that remembers each for ``delay_hours`` leaves them."""
     read = Reader.open(spark, location)
-    return deduplicate_backlog(read("raw_app_events"), timedelta(hours=delay_hours))
+    return deduplicate_backlog(read("raw_app_events"), timedelta(hours=delay_hours), step)
 
 
 def app_event_delays(spark: SparkSession, location: str, delay_hours: Sequence[int] = (1, 6, 24, 72, 168)) -> DataFrame:
@@ -77,14 +80,15 @@ def session_funnel(spark: SparkSession, location: str) -> DataFrame:
 def product_funnel(spark: SparkSession, location: str) -> DataFrame:
     """Views, carts, purchases and abandoned carts of each product."""
     read = Reader.open(spark, location)
-    return app.product_funnel(read("silver_app_events"), read("dim_product"), read.heavy_keys("session_id", APP_EVENTS))
+    heavy = read.heavy_keys("session_id", APP_EVENTS)
+    return app.product_funnel(read("silver_app_events"), shortcuts.product_labels(read), heavy)
 
 
 def funnel_by_segment(spark: SparkSession, location: str) -> DataFrame:
     """The funnel of each customer segment, going by the segment at the time of the session."""
     read = Reader.open(spark, location)
     return app.funnel_by_segment(
-        read("app_sessions"), read("customer_versions"), read.heavy_keys("customer_id", CUSTOMERS, APP_EVENTS)
+        read("app_sessions"), shortcuts.customer_versions(read), read.heavy_keys("customer_id", CUSTOMERS, APP_EVENTS)
     )
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tillhouse.entities import CUSTOMERS
 from tillhouse.functions.dates import timestamp_literal
 from tillhouse.operators.history import versions_at
-from tillhouse.plans import dimensions
+from tillhouse.plans import dimensions, shortcuts
 from tillhouse.reports import customers
 from tillhouse.warehouse import Reader
 
@@ -37,7 +37,7 @@ def segment_changes_across_gaps(spark: SparkSession, location: str) -> DataFrame
     """Every move between segments, including those that a version without a segment would hide."""
     read = Reader.open(spark, location)
     heavy = read.heavy_keys("customer_id", CUSTOMERS)
-    return dimensions.segment_changes(read("customer_versions"), heavy, skip_unknown=True)
+    return dimensions.segment_changes(shortcuts.customer_versions(read), heavy, skip_unknown=True)
 
 
 def customer_change_audit(spark: SparkSession, location: str) -> DataFrame:
@@ -64,7 +64,7 @@ def customer_overview(spark: SparkSession, location: str) -> DataFrame:
     return customers.overview(
         read("dim_customer_current"),
         read("silver_orders"),
-        read("payments_to_join"),
+        shortcuts.payments_to_join(read),
         read("fact_support_tickets"),
         read("customer_segment_changes"),
     )

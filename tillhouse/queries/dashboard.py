@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions import vocabularies
 from tillhouse.jobs.dashboard import refresh_category_summaries, refresh_measures
+from tillhouse.plans import shortcuts
 from tillhouse.reports import dashboard, estimates, sales, support
 from tillhouse.warehouse import Reader, Warehouse
 
@@ -21,7 +22,7 @@ def dashboard_refresh(spark: SparkSession, location: str) -> DataFrame:
 def kpi_revenue_cards(spark: SparkSession, location: str) -> DataFrame:
     """Total revenue, the number of orders and the average order value."""
     read = Reader.open(spark, location)
-    return dashboard.revenue_cards(read("fact_orders"))
+    return dashboard.revenue_cards(shortcuts.sold_orders(read))
 
 
 def kpi_support_cards(spark: SparkSession, location: str) -> DataFrame:
@@ -33,19 +34,19 @@ def kpi_support_cards(spark: SparkSession, location: str) -> DataFrame:
 def revenue_by_channel(spark: SparkSession, location: str) -> DataFrame:
     """Revenue and orders of each sales channel."""
     read = Reader.open(spark, location)
-    return dashboard.revenue_by_channel(read("fact_orders"))
+    return dashboard.revenue_by_channel(shortcuts.sold_orders(read))
 
 
 def revenue_by_month(spark: SparkSession, location: str) -> DataFrame:
     """Revenue and orders of each month of the year, over all years, to show the seasons."""
     read = Reader.open(spark, location)
-    return dashboard.revenue_by_period(read("fact_orders"), read("dim_date"), ["month", "month_name"])
+    return dashboard.revenue_by_period(shortcuts.sold_orders(read), read("dim_date"), ["month", "month_name"])
 
 
 def revenue_by_year(spark: SparkSession, location: str) -> DataFrame:
     """Revenue and orders of each year."""
     read = Reader.open(spark, location)
-    return dashboard.revenue_by_period(read("fact_orders"), read("dim_date"), ["year"])
+    return dashboard.revenue_by_period(shortcuts.sold_orders(read), read("dim_date"), ["year"])
 
 
 def customers_by_country(spark: SparkSession, location: str) -> DataFrame:
@@ -70,19 +71,19 @@ def customers_by_segment(spark: SparkSession, location: str) -> DataFrame:
 def top_products(spark: SparkSession, location: str, places: int = 10) -> DataFrame:
     """The product names that sold the most units."""
     read = Reader.open(spark, location)
-    return dashboard.top_products(read("fact_orders"), read("dim_product"), places)
+    return dashboard.top_products(shortcuts.sold_lines(read), shortcuts.product_labels(read), places)
 
 
 def orders_by_category(spark: SparkSession, location: str) -> DataFrame:
     """How many orders contain each product category."""
     read = Reader.open(spark, location)
-    return dashboard.orders_by_category(read("fact_orders"), read("dim_product"))
+    return dashboard.orders_by_category(shortcuts.sold_lines(read), shortcuts.product_labels(read))
 
 
 def dashboard_slice_totals(spark: SparkSession, location: str) -> DataFrame:
     """Exact totals and distinct counts under every combination of the year, channel and category filters."""
     read = Reader.open(spark, location)
-    return sales.slice_totals(read("fact_orders"), read("dim_date"), read("dim_product"))
+    return sales.slice_totals(read("fact_orders"), read("dim_date"), shortcuts.product_labels(read))
 
 
 def approx_orders_by_category(spark: SparkSession, location: str) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillhouse.entities import BUSINESS_ENTITIES, CHILD_ENTITIES
 from tillhouse.frames import union_all
 from tillhouse.jobs.quality import check_rules, quarantine_orphans
+from tillhouse.plans import shortcuts
 from tillhouse.reports import duplicates, quality
 from tillhouse.streaming.customers import track_customer_loads
 from tillhouse.warehouse import Reader, Warehouse
@@ -47,7 +48,7 @@ def star_key_coverage(spark: SparkSession, location: str) -> DataFrame:
 def order_total_reconciliation(spark: SparkSession, location: str) -> DataFrame:
     """Whether each order's stored total agrees with its clean lines."""
     read = Reader.open(spark, location)
-    return quality.order_total_reconciliation(read("silver_orders"), read("lines_to_join"))
+    return quality.order_total_reconciliation(read("silver_orders"), shortcuts.lines_to_join(read))
 
 
 def unmapped_vocabulary_values(spark: SparkSession, location: str) -> DataFrame:

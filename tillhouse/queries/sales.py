@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.entities import CUSTOMERS, ORDERS, PAYMENTS
-from tillhouse.plans import facts
+from tillhouse.plans import facts, shortcuts
 from tillhouse.reports import payments, sales
 from tillhouse.streaming.totals import track_daily_revenue
 from tillhouse.warehouse import Reader, Warehouse
@@ -15,7 +15,7 @@ def category_monthly_revenue(spark: SparkSession, location: str) -> DataFrame:
     """Sales by month, product category and customer country."""
     read = Reader.open(spark, location)
     return sales.category_monthly_revenue(
-        read("fact_orders"), read("dim_date"), read("dim_product"), read("dim_customer_current")
+        read("fact_orders"), read("dim_date"), shortcuts.product_labels(read), read("dim_customer_current")
     )
 
 
@@ -28,21 +28,21 @@ def revenue_by_segment_then_and_now(spark: SparkSession, location: str) -> DataF
 def orders_before_history(spark: SparkSession, location: str) -> DataFrame:
     """The orders that precede their customer's first version, attributed to that version as the best guess."""
     read = Reader.open(spark, location)
-    heavy = read.heavy_keys("customer_id", CUSTOMERS, ORDERS)
-    orders = facts.order_headers(read("silver_orders"), read("customer_versions"), heavy, backdate_first_version=True)
+    versions, heavy = shortcuts.customer_versions(read), read.heavy_keys("customer_id", CUSTOMERS, ORDERS)
+    orders = facts.order_headers(read("silver_orders"), versions, heavy, backdate_first_version=True)
     return orders.where("order_date < version_start_at")
 
 
 def revenue_definitions(spark: SparkSession, location: str) -> DataFrame:
     """Revenue per channel by order totals, as on the dashboard, without cancellations, and by lines."""
     read = Reader.open(spark, location)
-    return sales.revenue_definitions(read("silver_orders"), read("lines_to_join"))
+    return sales.revenue_definitions(read("silver_orders"), shortcuts.lines_to_join(read))
 
 
 def price_drift(spark: SparkSession, location: str) -> DataFrame:
     """The prices at which each product sold, against its catalogue price today."""
     read = Reader.open(spark, location)
-    return sales.price_drift(read("fact_orders"), read("dim_product"))
+    return sales.price_drift(shortcuts.sold_lines(read), read("dim_product"))
 
 
 def daily_revenue_stream(spark: SparkSession, location: str) -> DataFrame:
@@ -53,19 +53,19 @@ def daily_revenue_stream(spark: SparkSession, location: str) -> DataFrame:
 def orders_without_payment(spark: SparkSession, location: str) -> DataFrame:
     """The clean orders that nobody has tried to pay yet."""
     read = Reader.open(spark, location)
-    return payments.orders_without_payment(read("silver_orders"), read("payments_to_join"))
+    return payments.orders_without_payment(read("silver_orders"), shortcuts.payments_to_join(read))
 
 
 def order_settlement(spark: SparkSession, location: str) -> DataFrame:
     """What has been paid on each order, and what is still owed."""
     read = Reader.open(spark, location)
-    return payments.order_settlement(read("silver_orders"), read("checked_payments"))
+    return payments.order_settlement(read("silver_orders"), shortcuts.checked_payments(read))
 
 
 def payment_retry_outcomes(spark: SparkSession, location: str) -> DataFrame:
     """Failed first attempts and successful retries per payment method."""
     read = Reader.open(spark, location)
-    return payments.retry_outcomes(read("silver_payments"))
+    return payments.retry_outcomes(shortcuts.payments_to_join(read), shortcuts.order_ids(read))
 
 
 def payment_status_transitions(spark: SparkSession, location: str) -> DataFrame:

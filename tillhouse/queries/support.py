@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.entities import CUSTOMERS, SUPPORT_TICKETS
 from tillhouse.jobs.ticket_priority import TRAIN_BEFORE, suggest_priorities
+from tillhouse.plans import shortcuts
 from tillhouse.reports import support
 from tillhouse.warehouse import Reader, Warehouse
 
@@ -17,7 +18,7 @@ def support_resolution_by_segment(spark: SparkSession, location: str) -> DataFra
     read = Reader.open(spark, location)
     return support.resolution_by_segment(
         read("fact_support_tickets"),
-        read("customer_versions"),
+        shortcuts.customer_versions(read),
         read.heavy_keys("customer_id", CUSTOMERS, SUPPORT_TICKETS),
     )
 

@@ -9,14 +9,18 @@ from pyspark.sql import functions as F
 
 from tillhouse.operators.skew import HeavyKeys
 from tillhouse.operators.temporal_joins import as_of_join, nearest_join
-from tillhouse.plans.funnels import conversion_by, funnel_steps
+from tillhouse.plans.funnels import EVENT_COLUMNS, conversion_by, funnel_steps
 
 MATCH_TOLERANCE = timedelta(minutes=10)
 
 
-def product_funnel(silver_events: DataFrame, dim_product: DataFrame, heavy_sessions: HeavyKeys | None = None) -> DataFrame:
+def product_funnel(
+    silver_events: DataFrame, dim_product: DataFrame, heavy_sessions: HeavyKeys | None = None
+) -> DataFrame:
     """For each viewed product, the sessions that went on to put it in the cart and to buy it."""
-    reached = conversion_by(funnel_steps(silver_events, ["session_id", "product_id"], heavy_sessions), "product_id")
+    keys = ["session_id", "product_id"]
+    steps = funnel_steps(silver_events.select(*EVENT_COLUMNS, *keys), keys, heavy_sessions)
+    reached = conversion_by(steps, "product_id")
     return reached.join(dim_product, "product_id", "left").select(
         "product_id",
         "product_name",

@@ -1,7 +1,7 @@
 """The dashboard's cards and charts.
 
 Sales measures cover the orders that have at least one clean line, of every status. An order's total counts
-once, however many lines repeat it.
+once, however many lines repeat it, so the revenue measures take one row per sold order.
 """
 
 from __future__ import annotations
@@ -13,28 +13,29 @@ from pyspark.sql import functions as F
 
 from tillhouse.frames import union_all
 from tillhouse.functions.money import total
+from tillhouse.plans.facts import orders_in
 from tillhouse.reports.sales import with_calendar, with_category
 from tillhouse.reports.support import support_cards
 
 MEASURE_INPUTS = ("fact_orders", "fact_support_tickets", "dim_customer_current", "dim_product", "dim_date")
 
 
-def revenue_cards(fact_orders: DataFrame) -> DataFrame:
+def revenue_cards(sold_orders: DataFrame) -> DataFrame:
     """One row with total revenue, the number of orders and the average order value."""
     average = F.try_divide(F.col("revenue").cast("double"), "order_count")
-    return _revenue_by(fact_orders, []).select(
+    return _revenue_by(sold_orders, []).select(
         F.col("revenue").alias("total_revenue"), "order_count", average.alias("average_order_value")
     )
 
 
-def revenue_by_channel(fact_orders: DataFrame) -> DataFrame:
+def revenue_by_channel(sold_orders: DataFrame) -> DataFrame:
     """Revenue and orders per sales channel; null stands for a missing or unknown one."""
-    return _revenue_by(fact_orders, ["channel"])
+    return _revenue_by(sold_orders, ["channel"])
 
 
-def revenue_by_period(fact_orders: DataFrame, dim_date: DataFrame, period: Sequence[str]) -> DataFrame:
+def revenue_by_period(sold_orders: DataFrame, dim_date: DataFrame, period: Sequence[str]) -> DataFrame:
     """Revenue and orders per ``period`` columns of the calendar, which are null for dates outside it."""
-    days = with_calendar(_revenue_by(fact_orders, ["order_date_sk"]), dim_date, *period)
+    days = with_calendar(_revenue_by(sold_orders, ["order_date_sk"]), dim_date, *period)
     return days.groupBy(*period).agg(total("revenue").alias("revenue"), F.sum("order_count").alias("order_count"))
 
 
@@ -65,7 +66,7 @@ def orders_by_category(fact_orders: DataFrame, dim_product: DataFrame) -> DataFr
 def all_measures(gold: Mapping[str, DataFrame]) -> DataFrame:
     """The five cards and seven charts as rows of ``measure``, ``label`` (null on cards) and ``measure_value``."""
     sales, customers = gold["fact_orders"], gold["dim_customer_current"]
-    products, days = gold["dim_product"], gold["dim_date"]
+    products, days, orders = gold["dim_product"], gold["dim_date"], orders_in(sales)
 
     def cards(row: DataFrame, *measures: str) -> DataFrame:
         values = row.select(*(F.col(name).cast("double") for name in measures))
@@ -80,21 +81,19 @@ def all_measures(gold: Mapping[str, DataFrame]) -> DataFrame:
 
     return union_all(
         [
-            chart("revenue_by_channel", revenue_by_channel(sales), "channel", "revenue"),
-            chart("revenue_by_month", revenue_by_period(sales, days, ["month"]), "month", "revenue"),
-            chart("revenue_by_year", revenue_by_period(sales, days, ["year"]), "year", "revenue"),
+            chart("revenue_by_channel", revenue_by_channel(orders), "channel", "revenue"),
+            chart("revenue_by_month", revenue_by_period(orders, days, ["month"]), "month", "revenue"),
+            chart("revenue_by_year", revenue_by_period(orders, days, ["year"]), "year", "revenue"),
             chart("customers_by_country", customers_by(customers, "country"), "country", "customer_count"),
             chart("customers_by_segment", customers_by(customers, "segment"), "segment", "customer_count"),
             chart("top_products", top_products(sales, products), "product_name", "units"),
             chart("orders_by_category", orders_by_category(sales, products), "category", "order_count"),
-            cards(revenue_cards(sales), "total_revenue", "order_count", "average_order_value"),
+            cards(revenue_cards(orders), "total_revenue", "order_count", "average_order_value"),
             cards(support_cards(gold["fact_support_tickets"]), "mean_resolution_days", "open_tickets"),
         ]
     )
 
 
-def _revenue_by(fact_orders: DataFrame, groups: Sequence[str]) -> DataFrame:
-    # Every revenue measure reduces lines to orders in this same way, so measures that are computed
-    # together share one shuffle.
-    orders = fact_orders.select("order_id", "order_date_sk", "channel", "order_total_amount").distinct()
-    return orders.groupBy(*groups).agg(total("order_total_amount").alias("revenue"), F.count("*").alias("order_count"))
+def _revenue_by(sold_orders: DataFrame, groups: Sequence[str]) -> DataFrame:
+    measures = [total("order_total_amount").alias("revenue"), F.count("*").alias("order_count")]
+    return sold_orders.groupBy(*groups).agg(*measures)

@@ -17,7 +17,8 @@ def duplicate_emails(current_customers: DataFrame) -> DataFrame:
 
 def duplicate_skus(silver_products: DataFrame) -> DataFrame:
     """The SKUs that two or more products hold, and how many of those are active."""
-    return _shared_values(silver_products, ["sku"], "product", F.count_if(F.col("status") == "Active").alias("active_count"))
+    active = F.count_if(F.col("status") == "Active").alias("active_count")
+    return _shared_values(silver_products, ["sku"], "product", active)
 
 
 def shared_contact_groups(current_customers: DataFrame) -> DataFrame:

@@ -9,8 +9,8 @@ from tillhouse.entities import PAYMENTS, TOTAL
 from tillhouse.functions.dates import SECONDS_PER_HOUR, seconds_between
 from tillhouse.functions.money import beyond_tolerance, or_zero, total
 from tillhouse.operators.history import START_AT, attribute_changes, distinct_versions
-from tillhouse.operators.skew import HeavyKeys
-from tillhouse.plans.silver import clean
+from tillhouse.operators.skew import HeavyKeys, forget_partitioning
+from tillhouse.plans.silver import ATTEMPT_ORDER, clean
 
 
 def orders_without_payment(silver_orders: DataFrame, silver_payments: DataFrame) -> DataFrame:
@@ -21,7 +21,7 @@ def orders_without_payment(silver_orders: DataFrame, silver_payments: DataFrame)
 
 def order_settlement(silver_orders: DataFrame, silver_payments: DataFrame) -> DataFrame:
     """Each order's total against its approved payments: settled, unpaid, underpaid, overpaid or unknown."""
-    paid = silver_payments.groupBy("order_id").agg(
+    paid = forget_partitioning(silver_payments).groupBy("order_id").agg(
         F.count("*").alias("attempt_count"),
         F.count_if("amount_mismatch_flag").alias("mismatch_count"),
         F.count_if(_has_status("Approved")).alias("approved_count"),
@@ -45,28 +45,30 @@ def order_settlement(silver_orders: DataFrame, silver_payments: DataFrame) -> Da
     return orders.withColumn("outcome", outcome).drop("approved_count")
 
 
-def retry_outcomes(silver_payments: DataFrame) -> DataFrame:
-    """Per method of an order's first attempt: how often it fails, and how often a later attempt is approved."""
-    is_first = F.col("payment_attempt_number") == 1
-    orders = silver_payments.groupBy("order_id").agg(
-        F.max(F.when(is_first, F.col("payment_method"))).alias("first_method"),
-        F.bool_or(is_first & _has_status("Failed")).alias("first_failed"),
-        F.bool_or(~is_first & _has_status("Approved")).alias("later_approved"),
-        F.max("payment_attempt_number").alias("attempts"),
+def retry_outcomes(payments: DataFrame, order_ids: DataFrame) -> DataFrame:
+    """Per method of a clean order's first attempt: how often it fails, and how often a later attempt is approved."""
+    per_order = payments.groupBy("order_id").agg(
+        F.min(F.struct(*ATTEMPT_ORDER, "payment_method", "status")).alias("first"),
+        F.bool_or(_has_status("Approved")).alias("is_approved"),
+        F.count("*").alias("attempts"),
     )
-    methods = orders.groupBy("first_method").agg(
+    orders, first_failed = per_order.join(order_ids, "order_id", "left_semi"), F.col("first.status") == "Failed"
+    methods = orders.groupBy(F.col("first.payment_method").alias("first_method")).agg(
         F.count("*").alias("order_count"),
         F.count_if(F.col("attempts") > 1).alias("retried_orders"),
-        F.count_if("first_failed").alias("first_failed"),
-        F.count_if(F.col("first_failed") & F.col("later_approved")).alias("recovered"),
-        F.max("attempts").alias("max_attempts"),
+        F.count_if(first_failed).alias("first_failed"),
+        F.count_if(first_failed & F.col("is_approved")).alias("recovered"),
+        F.max("attempts").cast("int").alias("max_attempts"),
     )
     return methods.withColumn("recovery_rate", F.try_divide("recovered", "first_failed"))
 
 
 def status_transitions(bronze_payments: DataFrame, heavy_payments: HeavyKeys | None = None) -> DataFrame:
     """How often payments moved from one status to another at the source, for what amount and how fast."""
-    versions = clean(distinct_versions(bronze_payments, "payment_id", "updated_at", PAYMENTS.precedence), PAYMENTS)
+    winners = distinct_versions(
+        bronze_payments, "payment_id", "updated_at", PAYMENTS.precedence_for(["amount", "status"])
+    )
+    versions = clean(winners.select("payment_id", START_AT, "amount", "status"), PAYMENTS)
     moves = attribute_changes(versions, "payment_id", "status", carry=["amount"], heavy=heavy_payments)
     seconds = F.sum(seconds_between(F.col(START_AT), F.col("successor")[START_AT])).cast("double")
     return moves.groupBy(F.col("status").alias("from_status"), F.col("successor.status").alias("to_status")).agg(

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.entities import CUSTOMERS, ID, INGESTED_AT, TEXT, TOTAL, Entity
@@ -15,21 +15,24 @@ from tillhouse.functions.sketches import distinct_sketch
 from tillhouse.functions.vocabularies import Vocabulary
 from tillhouse.operators.integrity import with_orphan_reason
 from tillhouse.operators.latest import latest
-from tillhouse.operators.rules import meets_dropping_rules
+from tillhouse.operators.rules import columns_that_drop, meets_dropping_rules
 from tillhouse.operators.skew import lookup_join
 from tillhouse.plans.catalog import STAR, TABLES
-from tillhouse.plans.silver import CLEANERS, RULES, latest_records
+from tillhouse.plans.silver import CLEANERS, RULES, known_ids, latest_records
 
-# Gives a Bronze or Silver table by name, as a warehouse's ``Reader`` does.
+# Gives a table by name, as a warehouse's ``Reader`` does.
 ReadTable = Callable[[str], DataFrame]
 
 
 def with_missing_parents(records: DataFrame, entity: Entity, read: ReadTable) -> DataFrame:
-    """Add ``missing_parents``: the entity, id and reason for each parent of a record that isn't in Silver."""
+    """Add ``missing_parents``: the entity, id and reason for each parent of a record that doesn't reach Silver.
+
+    Parents are judged by what Bronze holds now, like the records, however long ago Silver was refreshed.
+    """
     checked, findings = records, []
     for parent in entity.parents:
         reason = f"why_no_{parent.name}"
-        checked = with_orphan_reason(checked, read(parent.bronze_table), read(parent.silver_table), parent.id, reason)
+        checked = with_orphan_reason(checked, _delivered_ids(parent, read), parent.id, reason)
         finding = F.struct(
             F.lit(parent.name).alias("parent_entity"),
             F.col(parent.id).alias("parent_id"),
@@ -39,6 +42,11 @@ def with_missing_parents(records: DataFrame, entity: Entity, read: ReadTable) ->
     return checked.select(*records.columns, F.array_compact(F.array(*findings)).alias("missing_parents"))
 
 
+def has_all_parents() -> Column:
+    """Whether ``with_missing_parents`` found nothing wrong with a record."""
+    return F.size("missing_parents") == 0
+
+
 def row_accounting(entity: Entity, read: ReadTable) -> DataFrame:
     """One row that splits the entity's Bronze rows by the first reason that keeps them out of Silver."""
     bronze = read(entity.bronze_table)
@@ -46,9 +54,10 @@ def row_accounting(entity: Entity, read: ReadTable) -> DataFrame:
         # Silver keeps every version of a customer, so each row is a record of its own.
         records = bronze.withColumn("deliveries", F.lit(1))
     else:
-        records = latest(bronze, [entity.id], entity.precedence, deliveries=F.count("*"))
+        deciding = [*entity.parent_ids, *columns_that_drop(RULES[entity], entity.columns)]
+        records = latest(bronze, [entity.id], entity.precedence_for(deciding), deliveries=F.count("*"))
     has_id, deliveries = F.col(entity.id).isNotNull(), F.col("deliveries")
-    has_parents, is_valid = F.size("missing_parents") == 0, meets_dropping_rules(RULES[entity])
+    has_parents, is_valid = has_all_parents(), meets_dropping_rules(RULES[entity])
     counts = with_missing_parents(records, entity, read).agg(
         F.lit(entity.name).alias("entity"),
         F.sum(deliveries).alias("bronze_rows"),
@@ -64,7 +73,7 @@ def row_accounting(entity: Entity, read: ReadTable) -> DataFrame:
 def parent_arrivals(entity: Entity, read: ReadTable) -> DataFrame:
     """For each of the entity's parents, the records whose parent came first, came later or never came."""
     first_arrival = F.min(INGESTED_AT)
-    records = latest_records(read(entity.bronze_table), entity, arrived_at=first_arrival)
+    records = latest_records(read(entity.bronze_table), entity, entity.parent_ids, arrived_at=first_arrival)
     own, parents = F.col("arrived_at"), F.col("parent_arrived_at")
 
     def against(parent: Entity) -> DataFrame:
@@ -186,4 +195,14 @@ def column_profile(bronze: DataFrame, entity: Entity) -> DataFrame:
                 F.hll_sketch_estimate(distinct_sketch(value)).alias("approx_distinct"),
             )
         )
-    return bronze.agg(F.array(*profiles).alias("columns")).select(F.lit(entity.name).alias("entity"), F.inline("columns"))
+    profiled = bronze.agg(F.array(*profiles).alias("columns"))
+    return profiled.select(F.lit(entity.name).alias("entity"), F.inline("columns"))
+
+
+def _delivered_ids(entity: Entity, read: ReadTable) -> DataFrame:
+    """Each id in the entity's Bronze table, with ``is_kept``: whether its record has all its own parents."""
+    bronze = read(entity.bronze_table)
+    if not entity.parents:
+        return known_ids(bronze, entity).withColumn("is_kept", F.lit(True))
+    records = with_missing_parents(latest_records(bronze, entity, entity.parent_ids), entity, read)
+    return records.select(entity.id, has_all_parents().alias("is_kept"))

@@ -10,7 +10,6 @@ Lines are rows of ``file_name``, ``line_no`` (the lowest in a file is its header
 from __future__ import annotations
 
 import csv
-import json
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -19,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.entities import COUNT, RESCUED_DATA, TEXT, TIME, Entity, schema_of
-from tillhouse.frames import cached
+from tillhouse.frames import cached, constant
 from tillhouse.functions.parsing import parse_as
 from tillhouse.operators.skew import lookup_join
 
@@ -66,7 +65,7 @@ class CsvRecords:
 
     def header_fields(self) -> DataFrame:
         """``files``, with one row for each ``column_name`` and ``position`` of the file's header."""
-        layouts = F.from_json(F.lit(json.dumps(self.layouts)), "array<map<string,int>>")
+        layouts = constant(self.layouts, "array<map<string,int>>")
         return self.files.select("*", F.explode(F.get(layouts, "layout")).alias("column_name", "position"))
 
 
@@ -89,7 +88,7 @@ def split_records(lines: DataFrame) -> Iterator[CsvRecords]:
         width = max((position + 1 for layout in layouts for position in layout.values()), default=1)
         positions = ", ".join(f"at_{position} string" for position in range(width))
 
-        layout = F.array_position(F.lit(headers).cast("array<string>"), F.col("header")) - 1
+        layout = F.array_position(constant(headers, "array<string>"), F.col("header")) - 1
         files = files.withColumn("layout", layout.cast("int")).drop("header")
         rows = (
             lookup_join(lines.drop("landed_at").where(F.col("line_text") != ""), files, "file_name")

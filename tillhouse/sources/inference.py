@@ -6,7 +6,6 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from tillhouse.entities import COUNT, DATE, DOUBLE, INT, TEXT, TIME, Entity, schema_of
 from tillhouse.functions.parsing import parse_as

@@ -19,7 +19,7 @@ from tillhouse.sources.csv_records import apply_types, is_file_of, split_records
 from tillhouse.storage.file_streams import file_stream
 from tillhouse.storage.location import Location
 from tillhouse.storage.tables import AppendTable, Properties, Table
-from tillhouse.streaming.feeds import CATCH_UP, Pace, run_feed
+from tillhouse.streaming.feeds import CATCH_UP, Batch, Pace, run_feed
 
 # The column metadata that holds the exact header name of a column added by a file.
 HEADER_NAME = "header_name"
@@ -49,12 +49,12 @@ def append_lines(lines: DataFrame, entity: Entity, bronze: AppendTable, properti
     Values that don't fit their type are rescued. A header name that the table lacks adds a text column.
     """
     with split_records(lines) as records:
-        extra_columns = _extra_columns(records.names, entity, bronze.current_schema())
+        added = _extra_columns(records.names, entity, bronze.current_schema())
         texts = records.rows.select(
             *(records.field(name).alias(name) for name in entity.columns),
             F.col("landed_at").alias(INGESTED_AT),
             F.col("file_name").alias(SOURCE_FILE),
-            *(records.field(name).alias(column, metadata={HEADER_NAME: name}) for name, column in extra_columns.items()),
+            *(records.field(name).alias(column, metadata={HEADER_NAME: name}) for name, column in added.items()),
         )
         bronze.append(apply_types(texts, entity), properties)
 

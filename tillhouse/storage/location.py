@@ -6,7 +6,7 @@ import json
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from functools import cached_property
 from typing import Any
 
@@ -17,13 +17,14 @@ STAGING_PREFIX = "staging-"
 
 @dataclass(frozen=True)
 class Location:
-    """A file or folder, reached through Hadoop with the session's own settings and credentials."""
+    """A file or folder, reached through Hadoop with the application's own settings and credentials."""
 
     spark: SparkSession
     path: str
+    parent: Location | None = field(default=None, compare=False, repr=False)
 
     def __truediv__(self, name: str) -> Location:
-        return Location(self.spark, f"{self.path.rstrip('/')}/{name}")
+        return Location(self.spark, f"{self.path.rstrip('/')}/{name}", self)
 
     def exists(self) -> bool:
         return self._file_system.exists(self._hadoop_path)
@@ -42,13 +43,18 @@ class Location:
     def last_name(self, pattern: str) -> str | None:
         """The greatest name in this folder that matches a glob ``pattern``."""
         matches = self._matches(pattern)
-        return matches[len(matches) - 1].getPath().getName() if len(matches) else None
+        return matches[-1].getPath().getName() if matches else None
 
     def next_name(self, prefix: str) -> str:
         """The name that follows the last one in this folder's numbered series ``<prefix><number>``."""
         last = self.last_name(f"{prefix}*")
         return f"{prefix}{int(last.removeprefix(prefix)) + 1 if last else 1:09d}"
 
+    def superseded_names(self) -> list[str]:
+        """The names in this folder's numbered series but the last, and those that were never published."""
+        unpublished = self.names(f"{STAGING_PREFIX}*")
+        return [name for name in self.names() if name not in unpublished][:-1] + unpublished
+
     def read_json(self) -> Any:
         stream = self._file_system.open(self._hadoop_path)
         try:
@@ -87,4 +93,6 @@ class Location:
 
     @cached_property
     def _file_system(self) -> Any:
+        if self.parent:
+            return self.parent._file_system
         return self._hadoop_path.getFileSystem(self.spark._jsc.hadoopConfiguration())

@@ -22,6 +22,7 @@ from pyspark.sql import types as T
 from tillhouse.entities import COUNT, TEXT, extended
 from tillhouse.frames import empty_frame, union_all
 from tillhouse.operators.changes import CHANGE_TYPE, DELETE, SUPERSEDED
+from tillhouse.operators.integrity import require_parent
 from tillhouse.operators.latest import latest
 from tillhouse.storage.file_streams import file_stream, parquet_table_stream
 from tillhouse.storage.location import STAGING_PREFIX, Location
@@ -183,8 +184,23 @@ class KeyedTable(Table):
             return None
         return self.spark.read.schema(_patch_schema(version)).parquet(*self._folders(version, number + 1))
 
-    def _read_version(self, version: Version) -> DataFrame:
-        base = self.spark.read.schema(version.schema).parquet(self._folders(version, version.base)[0])
+    def rows_with(self, values: DataFrame, version: Version | None = None) -> DataFrame:
+        """The rows that hold one of the distinct ``values``, whose only column is named as in the table.
+
+        Rows are picked before base and patches are merged, so the others are never shuffled while the
+        values are few enough to broadcast. The values' range goes into the scan, to skip what lies outside.
+        """
+        (column,) = values.columns
+        lowest, highest = values.select(F.min(column), F.max(column)).first()
+
+        def pick(rows: DataFrame) -> DataFrame:
+            return require_parent(rows.where(F.col(column).between(lowest, highest)), values, column)
+
+        version = version or self.version()
+        return self._read_version(version, pick) if version else self._read_unwritten()
+
+    def _read_version(self, version: Version, pick: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
+        base = pick(self.spark.read.schema(version.schema).parquet(self._folders(version, version.base)[0]))
         changes = self.changes_after(version.base, version)
         if changes is None:
             return base
@@ -192,7 +208,7 @@ class KeyedTable(Table):
         values = [name for name in base.columns if name not in self.key]
         patched = latest(outcomes, self.key, ["_patch", CHANGE_TYPE, *values]).where(F.col(CHANGE_TYPE) != DELETE)
         untouched = base.join(outcomes.select(self.key), self.key, "left_anti")
-        return untouched.select(base.columns).union(patched.select(base.columns))
+        return untouched.to(version.schema).union(pick(patched).to(version.schema))
 
 
 def _folder_name(base: int, number: int) -> str:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.entities import COUNT, CUSTOMERS, INGESTED_AT, PROCESSED_AT, TEXT, TIME, extended, schema_of
-from tillhouse.frames import cached
+from tillhouse.frames import cached, empty_frame, materialize, union_all
 from tillhouse.functions.dates import utc_now
 from tillhouse.operators.changes import changes_between
 from tillhouse.operators.history import END_AT, START_AT, close_intervals, open_versions
@@ -84,7 +84,8 @@ def _merge_changes(batch: Batch, log: DataFrame, history: KeyedTable, heavy: Hea
         arriving = dimensions.customer_versions(lookup_join(log, touched, touched.columns, "left_semi"))
         earliest = touched.groupBy("customer_id").agg(F.min("updated_at").alias("changed_from"))
         still_valid_then = F.col(END_AT).isNull() | (F.col(END_AT) > F.col("changed_from"))
-        in_reach = lookup_join(history.read(), earliest, "customer_id").where(still_valid_then).drop("changed_from")
+        stored = history.rows_with(earliest.select("customer_id"))
+        in_reach = lookup_join(stored, earliest, "customer_id").where(still_valid_then).drop("changed_from")
         with cached(in_reach) as affected:
             candidates = affected.withColumn("is_new", F.lit(False)).drop(END_AT)
             candidates = candidates.unionByName(arriving.withColumn("is_new", F.lit(True)))
@@ -99,8 +100,12 @@ def immutable_history(warehouse: Warehouse) -> KeyedTable:
 
 
 def rejected_changes(warehouse: Warehouse) -> AppendTable:
-    """The customer rows that ``close_and_insert`` didn't apply, with a ``reason``: stale or unsequenced."""
-    return AppendTable(warehouse.root / "quarantine" / "rejected_customers", extended(SILVER.schema, reason=TEXT))
+    """The customer rows that ``close_and_insert`` didn't apply, with a ``reason``: stale or unsequenced.
+
+    Equal rows of one run are stored once, with the number of their ``copies``.
+    """
+    schema = extended(SILVER.schema, copies=COUNT, reason=TEXT)
+    return AppendTable(warehouse.root / "quarantine" / "rejected_customers", schema)
 
 
 def close_and_insert(warehouse: Warehouse) -> DataFrame:
@@ -113,7 +118,10 @@ def close_and_insert(warehouse: Warehouse) -> DataFrame:
 
     def apply(batch: Batch) -> None:
         heavy = warehouse.heavy_keys("customer_id", CUSTOMERS)
-        open_now = open_versions(history.read().limit(0) if batch.is_first else history.read())
+        if batch.is_first:
+            open_now = empty_frame(warehouse.spark, HISTORY.schema)
+        else:
+            open_now = open_versions(history.rows_with(materialize(silver.known_ids(batch.rows, CUSTOMERS), "ids")))
         with cached(_advancing_changes(batch.rows, open_now, heavy)) as applied:
             batch.set_aside(_not_applied(batch.rows, applied), rejected_changes(warehouse))
             closing = open_now.join(applied.select("customer_id").distinct(), "customer_id", "left_semi")
@@ -140,8 +148,9 @@ def _advancing_changes(changes: DataFrame, open_now: DataFrame, heavy: HeavyKeys
 
 
 def _not_applied(changes: DataFrame, applied: DataFrame) -> DataFrame:
-    whole_row = F.struct(*changes.columns).alias("row")
-    rejected = lookup_join(changes.select(whole_row), applied.select(whole_row), "row", "left_anti").select("row.*")
+    """Every change but the one copy of each that was applied."""
+    counted = union_all([changes.withColumn("copies", F.lit(1)), applied.withColumn("copies", F.lit(-1))])
+    rejected = counted.groupBy(changes.columns).agg(F.sum("copies").alias("copies")).where(F.col("copies") > 0)
     return rejected.withColumn("reason", F.when(F.col("updated_at").isNull(), "unsequenced").otherwise("stale"))
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from tillhouse.entities import APP_EVENTS, INGESTED_AT, TIME, extended
+from tillhouse.entities import APP_EVENTS, INGESTED_AT
 from tillhouse.frames import empty_frame, scratch_path
 from tillhouse.functions.dates import as_instant
 from tillhouse.operators.latest import latest
@@ -18,7 +18,8 @@ from tillhouse.storage.location import Location
 from tillhouse.streaming.feeds import CATCH_UP, Pace
 
 DEFAULT_DELAY = timedelta(hours=24)
-EVENT_SCHEMA = extended(APP_EVENTS.schema, ingested_at=TIME)
+BACKLOG_STEPS = ("week", "month", "quarter", "year")
+EVENT_SCHEMA = APP_EVENTS.delivered_schema
 
 
 def drop_repeats(events: DataFrame, delay: timedelta = DEFAULT_DELAY) -> DataFrame:
@@ -43,26 +44,26 @@ def deduplicate_feed(
     return _kept_events(target)
 
 
-def deduplicate_backlog(events: DataFrame, delay: timedelta = DEFAULT_DELAY) -> DataFrame:
-    """Play stored events through ``deduplicate_feed`` in order of arrival, a quarter at a time.
+def deduplicate_backlog(events: DataFrame, delay: timedelta = DEFAULT_DELAY, step: str = "quarter") -> DataFrame:
+    """Play stored events through the deduplicating stream in order of arrival, one ``step`` at a time.
 
-    Taken in one batch, a backlog would have to be remembered whole, because the clock only moves between
-    batches. Copies within a quarter are merged before they reach the stream, where one task would get
-    every copy of an event.
+    A step is a week, month, quarter or year. Taken in one batch, a backlog would have to be remembered
+    whole, because the clock only moves between batches. Copies within a step are merged before they reach
+    the stream, where one task would get every copy of an event.
     """
+    if step not in BACKLOG_STEPS:
+        raise ValueError(f"The step must be one of {', '.join(BACKLOG_STEPS)}.")
     spark = events.sparkSession
     work = Location(spark, scratch_path(spark, "backlog"))
     waiting, arrived, target = work / "waiting", work / "arrived", work / "kept"
 
-    arrival_quarter = _identified(events).withColumn("quarter", F.trunc(INGESTED_AT, "quarter"))
-    latest(arrival_quarter, ["quarter", "event_id"], APP_EVENTS.precedence).write.parquet(
-        waiting.path, partitionBy="quarter"
-    )
+    in_steps = _identified(events).withColumn("step", F.trunc(F.col(INGESTED_AT).cast("date"), step))
+    latest(in_steps, ["event_id", "step"], APP_EVENTS.precedence).write.parquet(waiting.path, partitionBy="step")
     arrived.make_folder()
-    feed = file_stream(spark).schema(EVENT_SCHEMA).parquet((arrived / "*").path)
-    for number, quarter in enumerate(waiting.names("quarter=*")):
-        (waiting / quarter).rename_to(arrived / str(number))
-        deduplicate_feed(feed, target, delay)
+    writer = _writer(file_stream(spark).schema(EVENT_SCHEMA).parquet((arrived / "*").path), target, delay)
+    for number, name in enumerate(waiting.names("step=*")):
+        (waiting / name).rename_to(arrived / str(number))
+        CATCH_UP.run(writer)
     return _kept_events(target)
 
 

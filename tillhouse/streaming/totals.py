@@ -17,6 +17,7 @@ from tillhouse.functions.dates import date_key, hour_start
 from tillhouse.operators.changes import change_sign
 from tillhouse.operators.integrity import require_parent
 from tillhouse.plans.current_state import EVENT_STATE, ORDER_STATE
+from tillhouse.plans.silver import known_ids
 from tillhouse.storage.tables import KeyedTable, Table
 from tillhouse.streaming.feeds import CATCH_UP, Pace
 from tillhouse.streaming.upserts import upsert_new_rows
@@ -28,9 +29,7 @@ ROW_COUNT = "row_count"
 HOURLY_EVENTS_SCHEMA = schema_of(
     hour_start=TIME, row_count=COUNT, view_count=COUNT, cart_count=COUNT, purchase_count=COUNT, other_count=COUNT
 )
-DAILY_REVENUE_SCHEMA = schema_of(
-    order_date_sk=INT, channel=TEXT, row_count=COUNT, priced_orders=COUNT, revenue=TOTAL
-)
+DAILY_REVENUE_SCHEMA = schema_of(order_date_sk=INT, channel=TEXT, row_count=COUNT, priced_orders=COUNT, revenue=TOTAL)
 
 
 def count_where(condition: Column) -> Column:
@@ -101,7 +100,7 @@ def track_daily_revenue(warehouse: Warehouse, pace: Pace = CATCH_UP) -> DataFram
         known = customers.version()
 
         def contributions(orders: DataFrame) -> DataFrame:
-            return require_parent(orders, customers.read(known), "customer_id").select(
+            return require_parent(orders, known_ids(customers.read(known), CUSTOMERS), "customer_id").select(
                 date_key(F.col("order_date")).alias("order_date_sk"),
                 "channel",
                 F.col(SIGN).alias(ROW_COUNT),
@@ -115,5 +114,5 @@ def track_daily_revenue(warehouse: Warehouse, pace: Pace = CATCH_UP) -> DataFram
     update()
     upsert_new_rows(warehouse, ORDER_STATE, pace, after_batch=update)
     # Amounts that were added and taken back leave zero, where a group without amounts must show null.
-    revenue = F.when(F.col("priced_orders") > 0, F.col("revenue"))
-    return days.read().select("order_date_sk", "channel", F.col(ROW_COUNT).alias("order_count"), revenue.alias("revenue"))
+    revenue = F.when(F.col("priced_orders") > 0, F.col("revenue")).alias("revenue")
+    return days.read().select("order_date_sk", "channel", F.col(ROW_COUNT).alias("order_count"), revenue)

@@ -3,11 +3,11 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from tillhouse.entities import INGESTED_AT
 from tillhouse.frames import cached
 from tillhouse.operators.changes import upsert_changes
 from tillhouse.plans.catalog import TABLES
@@ -30,19 +30,23 @@ def upsert_new_rows(
     entity, table = state.entity, warehouse.table(state.table)
 
     def upsert(batch: Batch) -> None:
-        winners = state.winners(batch.rows)
-        dropped = batch.rows.where(F.col(entity.id).isNull()).count()
+        seen = Observation()
+        without_id = F.sum(F.when(F.col(entity.id).isNull(), F.col("deliveries"))).alias(ROWS_WITHOUT_ID)
+        winners = state.as_stored(state.records(batch.rows).observe(seen, without_id))
+        dropped_before = 0 if batch.is_first else table.properties()[ROWS_WITHOUT_ID]
+
+        def properties() -> dict[str, Any]:
+            dropped = dropped_before + (seen.get[ROWS_WITHOUT_ID] or 0)
+            return {**batch.progress, "description": TABLES[state.table].description, ROWS_WITHOUT_ID: dropped}
+
         if batch.is_first:
-            description = TABLES[state.table].description
-            table.replace(winners, {**batch.progress, "description": description, ROWS_WITHOUT_ID: dropped})
+            table.replace(winners, properties)
         else:
-            dropped += table.properties()[ROWS_WITHOUT_ID]
             with cached(winners) as arrivals:
-                challenged = table.read().join(arrivals.select(entity.id), entity.id, "left_semi")
-                changes = upsert_changes(challenged, arrivals, table.key, state.stored_precedence)
-                table.patch(changes, {**batch.progress, ROWS_WITHOUT_ID: dropped})
+                challenged = table.rows_with(arrivals.select(entity.id))
+                table.patch(upsert_changes(challenged, arrivals, table.key, state.stored_precedence), properties)
         after_batch()
 
-    stream = warehouse.bronze(entity).stream(pace.files_per_batch).select(*entity.columns, INGESTED_AT)
+    stream = warehouse.bronze(entity).stream(pace.files_per_batch).to(entity.delivered_schema)
     run_feed(stream, table, "bronze", upsert, pace)
     return table.read().select(state.public_columns)

@@ -3,22 +3,25 @@
 from __future__ import annotations
 
 from collections.abc import Hashable, Mapping
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillhouse.entities import ALL_ENTITIES, APP_EVENTS, PROCESSED_AT, SOURCE_FILE, TEXT, TIME, Entity, extended
 from tillhouse.frames import scratch_path
 from tillhouse.functions.dates import utc_now
 from tillhouse.operators.rules import CheckedRows, enforce
 from tillhouse.operators.skew import find_heavy_keys, has_room_for_heavy_key
-from tillhouse.plans.catalog import SHORTCUTS, TABLES
+from tillhouse.plans.catalog import TABLES
 from tillhouse.session import map_concurrently
 from tillhouse.sources.topic import BRONZE_EVENT_SCHEMA
 from tillhouse.storage.location import Location
-from tillhouse.storage.tables import AppendTable, KeyedTable
+from tillhouse.storage.tables import AppendTable, KeyedTable, Table
 
 SETTINGS_FILE = "_warehouse.json"
 FOLDERS = ("landing", "bronze", "silver", "gold")
+TABLE_AREAS = ("bronze", "silver", "gold", "quarantine", "metrics", "reports")
 BRONZE_TABLES = {entity.bronze_table: entity for entity in ALL_ENTITIES}
 
 
@@ -71,6 +74,10 @@ class Warehouse:
     def landing(self) -> Location:
         return self.root / "landing"
 
+    @property
+    def topic_archive(self) -> Location:
+        return self.root / "archive" / "app_topic"
+
     def bronze(self, entity: Entity) -> AppendTable:
         """The append-only log of everything that was delivered for ``entity``."""
         if entity is APP_EVENTS:
@@ -111,10 +118,24 @@ class Warehouse:
         """Store those of the tables that are still views, so that several readers don't each derive them."""
         map_concurrently(self.spark, self.refresh, [name for name in names if not self.is_stored(name)])
 
+    def obsolete_folders(self) -> list[str]:
+        """Replaced versions, older exports and models, and failed writes, for a retention job to expire.
+
+        Nothing is ever deleted here. A running job may still read or write such a folder, so expire only
+        those that have been listed for longer than any job takes.
+        """
+        areas = [self.root / name for name in TABLE_AREAS]
+        tables = [Table(area / name) for area in areas for name in area.names()]
+        models = self.root / "models"
+        series = [self.root / "exports", *(models / name for name in models.names())]
+        superseded = [(folder / name).path for folder in series for name in folder.superseded_names()]
+        return [path for table in tables for path in table.obsolete_folders()] + superseded
+
     def heavy_keys(self, column: str, *entities: Entity) -> frozenset[Hashable]:
         """The values of ``column`` that are heavy in the Bronze table of any of ``entities``.
 
         No later layer has more rows for a key than Bronze does, and Bronze is the cheapest to sample.
+        Null isn't reported, as every plan drops or scatters the rows without a key.
         """
         for entity in entities:
             if (entity.name, column) not in self._heavy_keys:
@@ -127,7 +148,7 @@ class Reader:
 
     def __init__(self, warehouse: Warehouse):
         self.spark = warehouse.spark
-        self.is_stored = warehouse.is_stored
+        self.is_stored = cache(warehouse.is_stored)
         self.heavy_keys = warehouse.heavy_keys
         self._warehouse = warehouse
         self._resolved: dict[str, DataFrame] = {}
@@ -145,9 +166,6 @@ class Reader:
     def _resolve(self, name: str) -> DataFrame:
         if name in BRONZE_TABLES:
             return self._warehouse.bronze(BRONZE_TABLES[name]).read()
-        if name in SHORTCUTS:
-            shortcut = SHORTCUTS[name]
-            return self(shortcut.table) if self.is_stored(shortcut.table) else shortcut.build(self)
         spec = TABLES[name]
         rows = self._warehouse.table(name).read() if self.is_stored(name) else enforce(spec.build(self), spec.rules)
         return rows.to(spec.schema)
@@ -155,7 +173,7 @@ class Reader:
 
 def _find_heavy_keys(table: AppendTable, column: str) -> frozenset[Hashable]:
     if has_room_for_heavy_key(table.spark, table.size_in_bytes()):
-        return find_heavy_keys(table.read(), column)
+        return find_heavy_keys(table.read().where(F.col(column).isNotNull()), column)
     return frozenset()
 
 
