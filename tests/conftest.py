@@ -26,7 +26,13 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
         "spark.ui.showConsoleProgress": "false",
         "spark.driver.memory": "6g",
         # Thousands of tiny queries end before the JVM's optimizing compiler would pay off.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+        # They would spend much of their time on describing plans and on renaming local checkpoint files.
+        "spark.sql.ui.explainMode": "simple",
+        "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
+        "spark.sql.streaming.checkpointFileManagerClass": (
+            "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+        ),
     }
     session = build_session("tests", settings)
     session.sparkContext.setLogLevel("OFF")

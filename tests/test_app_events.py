@@ -6,6 +6,8 @@ import json
 from datetime import datetime, timedelta
 from pathlib import Path
 
+import pytest
+
 from tests.comparing import assert_matches_definition, assert_same_rows, bag, exact_rows
 from tests.made_up import SCHEMAS, at, deliver, frame, in_parts, odd_tables, write_parquet
 from tillhouse.entities import APP_EVENTS
@@ -95,6 +97,14 @@ def test_copies_on_both_sides_of_a_backlog_step_are_merged(spark):
     assert_same_rows(kept.select("event_id", "ingested_at"), [("a", at(31, 23))])
 
 
+def test_a_backlog_forgets_old_events_as_it_goes(spark):
+    copies = [{**event(name, at(day)), "ingested_at": at(day)} for name, day in zip("abca", (1, 8, 15, 22))]
+    events = frame(spark, SCHEMAS["raw_app_events"], copies)
+    assert_same_rows(deduplicate_backlog(events, step="week").select("event_id"), [(name,) for name in "abca"])
+    with pytest.raises(ValueError, match="step"):
+        deduplicate_backlog(events, step="fortnight")
+
+
 def test_a_backlog_keeps_one_real_copy_of_every_punctual_event(spark, sample_data, empty_data):
     data = sample_data / "sf0.01"
     kept = app_events_bounded_dedup(spark, str(data))

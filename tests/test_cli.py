@@ -6,9 +6,9 @@ import pytest
 
 from tests.comparing import assert_same_rows, exact_rows
 from tests.embedded_database import embedded_database
-from tests.made_up import at, frame, land, write_parquet
+from tests.made_up import at, deliver, frame, land, write_parquet
 from tillhouse.cli import main
-from tillhouse.entities import ORDERS, PRODUCTS
+from tillhouse.entities import APP_EVENTS, ORDERS, PRODUCTS
 from tillhouse.queries.registry import entry_points
 from tillhouse.warehouse import Warehouse
 
@@ -31,6 +31,16 @@ def test_an_unknown_parameter_is_refused(spark, odd_data):
         main(["run", str(odd_data), "top_products", "rows=3"])
 
 
+def test_the_funnel_follows_bronze_and_leaves_its_old_totals_for_retention(warehouse, capsys):
+    for number, kind in enumerate(["product_view", "add_to_cart"]):
+        event = {"event_id": kind, "event_type": kind, "session_id": "s", "event_time": at(1, number)}
+        deliver(warehouse, APP_EVENTS, [{**event, "ingested_at": at(2)}])
+        main(["funnel", warehouse.root.path])
+        assert f"|2026-03-01|1|{number}|0|" in capsys.readouterr().out.replace(" ", "")
+    main(["obsolete", warehouse.root.path])
+    assert capsys.readouterr().out.split() == [f"{warehouse.root.path}/gold/daily_funnel/000000001-000000001"]
+
+
 def test_three_kinds_of_source_end_in_one_published_star(spark, tmp_path, capsys):
     root = str(tmp_path / "shop")
     main(["init", root])

@@ -11,7 +11,7 @@ from tests.made_up import LOADS, at, csv_line, deliver, land, odd_tables, write_
 from tillhouse.entities import BUSINESS_ENTITIES, CUSTOMERS, ORDERS, PRODUCTS
 from tillhouse.jobs.export import current_snapshot, export_gold
 from tillhouse.jobs.quality import orphans, quarantine_orphans, rule_log
-from tillhouse.jobs.refresh import REFRESHED_TABLES, rebuild_from_bronze, run_daily_refresh
+from tillhouse.jobs.refresh import REFRESHED_TABLES, control_totals, rebuild_from_bronze, run_daily_refresh
 from tillhouse.jobs.sales_update import SOURCES, store_sales_as_of, update_sales
 from tillhouse.jobs.sql_access import publish_in_catalog
 from tillhouse.plans.catalog import DASHBOARD_TABLES, TABLES
@@ -33,9 +33,10 @@ QUERIES_WITH_SHORTCUTS = [
 
 @pytest.fixture(scope="module")
 def rebuilt(spark, odd_data, tmp_path_factory):
-    """A warehouse over the odd tables, rebuilt over a stale product dimension."""
+    """A warehouse over the odd tables, rebuilt over a stale product dimension and a stale optional table."""
     warehouse = Warehouse.create(spark, str(tmp_path_factory.mktemp("rebuilt")), adopt=str(odd_data))
-    warehouse.table("dim_product").replace(warehouse.read("dim_product").limit(1))
+    for stale in ("dim_product", "dim_customer_tracked"):
+        warehouse.table(stale).replace(warehouse.read(stale).limit(1))
     rebuild_from_bronze(warehouse)
     return warehouse
 
@@ -78,6 +79,17 @@ def test_a_rebuild_stores_each_table_with_its_declared_columns_and_a_description
     assert table.properties()["description"] == spec.description
 
 
+def test_an_optional_table_is_refreshed_only_once_someone_has_stored_it(rebuilt, odd_data):
+    assert_matches_definition(rebuilt.read("dim_customer_tracked"), "dim_customer_tracked", odd_data)
+    assert not rebuilt.is_stored("dim_date_from_data")
+
+
+def test_each_file_of_a_fact_is_in_date_order(spark, rebuilt):
+    for path in rebuilt.read("fact_orders").inputFiles():
+        days = spark.read.parquet(path).select("order_date_sk").collect()
+        assert days == sorted(days)
+
+
 def test_a_rebuild_records_the_rule_counts(rebuilt, odd_data):
     assert_matches_definition(rule_log(rebuilt).read().drop("run_id", "run_at"), "quality_rule_report", odd_data)
 
@@ -103,6 +115,15 @@ def test_the_customer_streams_start_over_after_their_tables_were_rebuilt(spark,
     assert warehouse.read("silver_customers").count() == 3
 
 
+def test_control_totals_tell_apart_ids_of_any_size_and_sign(warehouse):
+    ids = [0, 1, 1, 31, 32, 63, 63, 64, -1, -64, -65, 2**63 - 1, -(2**63), None]
+    deliver(warehouse, ORDERS, [{"order_id": order_id, "ingested_at": at(1)} for order_id in ids])
+    assert_same_rows(
+        control_totals(warehouse, ["raw_orders", "raw_payments"]),
+        [("raw_orders", "bronze", 14, 11, None), ("raw_payments", "bronze", 0, 0, None)],
+    )
+
+
 def test_the_calendar_knows_leap_days(warehouse):
     days = warehouse.read("dim_date")
     leap_day = (20200229, date(2020, 2, 29), 2020, 1, 2, "February", 29, 7, "Saturday", True)

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import gzip
 import json
+import time
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime
 from decimal import Decimal
 from pathlib import Path
@@ -14,6 +16,7 @@ from tests.comparing import assert_same_rows
 from tests.made_up import at, frame, land, write_parquet
 from tillhouse.entities import ORDER_ITEMS, ORDERS, Entity, schema_of
 from tillhouse.jobs.refresh import ingest_landing
+from tillhouse.queries import ingestion
 from tillhouse.reports.ingestion import column_fill, landed_extracts, rescued_values
 from tillhouse.sources.csv_records import LINE_SCHEMA
 from tillhouse.sources.deltas import ingest_deltas
@@ -39,6 +42,20 @@ def test_files_go_to_the_entity_that_their_name_starts_with(warehouse):
     assert warehouse.read("raw_payments").isEmpty()
 
 
+def test_each_landing_report_first_ingests_what_is_new(spark, warehouse):
+    land(warehouse, "orders_1.csv", "order_id", "1")
+    files = ingestion.bronze_landing_ingest(spark, warehouse.root.path)
+    assert_same_rows(files, [("orders_1.csv", "orders", 1, 0, 7, 0)])
+
+    land(warehouse, "payments_1.csv", "payment_id,amount", "2,n/d")
+    misfits = ingestion.bronze_rescued_values(spark, warehouse.root.path)
+    assert_same_rows(misfits, [("payments", "payments_1.csv", 2, "amount", "n/d")])
+
+    land(warehouse, "orders_2.csv", "order_id,fee", "3,1.50")
+    columns = ingestion.bronze_schema_evolution(spark, warehouse.root.path)
+    assert_same_rows(columns.where("is_new"), [("orders", "fee", True, 1, 1)])
+
+
 def test_fields_are_matched_by_name_and_left_as_they_are(warehouse):
     records = ['" a, ""b"" ",1,back\\', "", '"",2', ",3,web,surplus", "#,4,", "channel,order_id,status"]
     land(warehouse, "orders.csv", '﻿channel,"order_id",status', *records, line_end="\r\n")
@@ -132,6 +149,25 @@ def test_deltas_of_both_formats_reach_one_table_once(warehouse, crash):
     )
 
 
+def test_a_feed_with_an_interval_takes_files_that_arrive_while_it_runs(spark, warehouse):
+    bronze = warehouse.bronze(ORDERS)
+    with ThreadPoolExecutor() as pool:
+        feed = pool.submit(ingest_deltas, warehouse.landing, ORDERS, bronze, Pace(interval="200 milliseconds"))
+        try:
+            for order_id in (1, 2):
+                upload = Path(warehouse.landing.path, "upload")
+                write_parquet(upload, ORDERS.schema, [{"order_id": order_id}])
+                upload.rename(upload.with_name(f"orders_{order_id}.parquet"))
+                deadline = time.monotonic() + 120
+                while bronze.read().count() < order_id and not feed.done() and time.monotonic() < deadline:
+                    time.sleep(0.2)
+        finally:
+            for query in spark.streams.active:
+                query.stop()
+    feed.result()
+    assert_same_rows(bronze.read().select("order_id"), [(1,), (2,)])
+
+
 def test_a_delta_with_other_columns_stops_the_run_instead_of_shifting_values(warehouse):
     land(warehouse, "order_items_1.csv", ",".join(reversed(ORDER_ITEMS.columns)), ",,1,2,3,4")
     with pytest.raises(Exception, match="order_items_1.csv"):

@@ -10,12 +10,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.comparing import physical_plan, strained_session
-from tillhouse.entities import ORDERS
-from tillhouse.frames import materialize, scratch_path
+from tillhouse.entities import ID, ORDERS, schema_of
+from tillhouse.frames import materialize, on_all_cores, scratch_path
 from tillhouse.operators.integrity import require_parent
 from tillhouse.operators.running import count_before, with_running
-from tillhouse.operators.skew import HEAVY_KEY_ROWS_SETTING, find_heavy_keys
-from tillhouse.queries import customers, sales
+from tillhouse.operators.skew import HEAVY_KEY_ROWS_SETTING, find_heavy_keys, forget_partitioning
+from tillhouse.operators.temporal_joins import as_of_join
+from tillhouse.queries import customers, dashboard, quality, sales
+from tillhouse.storage.tables import KeyedTable
 from tillhouse.warehouse import Warehouse
 
 ROWS = 90_000
@@ -51,6 +53,11 @@ def test_heavy_keys_are_found_including_null(skewed):
     assert find_heavy_keys(skewed, "id") == set()
 
 
+def test_a_key_is_not_heavy_while_it_fits_an_average_partition(skewed):
+    skewed.sparkSession.conf.set("spark.sql.shuffle.partitions", "2")
+    assert find_heavy_keys(skewed, "key") == set()
+
+
 def test_a_heavy_key_is_numbered_in_many_tasks(skewed):
     def numbered(heavy):
         return with_running(skewed, ["key"], ["id"], {"number": count_before()}, heavy)
@@ -65,6 +72,48 @@ def test_a_heavy_parent_is_joined_in_many_tasks(skewed):
     assert largest_task_share(require_parent(skewed, parents, "key")) < 0.1
 
 
+def test_a_skewed_join_is_split_in_any_session_though_its_key_is_aggregated_next(skewed):
+    def is_split(prepare):
+        totals = prepare(require_parent(skewed, parents, "key")).groupBy("key").agg(F.sum("id"))
+        totals.collect()
+        return "skew=true" in physical_plan(totals)
+
+    skewed.sparkSession.conf.set("spark.sql.adaptive.forceOptimizeSkewedJoin", "false")
+    parents = skewed.sparkSession.range(3000).toDF("key")
+    assert is_split(forget_partitioning) and not is_split(lambda rows: rows)
+
+
+def test_facts_without_a_key_are_scattered_over_many_tasks(skewed):
+    facts = skewed.selectExpr("id", "nullif(key, 0) AS key", "id AS time")
+    versions = skewed.sparkSession.range(3000).selectExpr("id AS key", "0L AS start_at")
+    joined = as_of_join(facts, versions, key="key", fact_time="time", fact_id="id", attributes=[], heavy=())
+    assert largest_task_share(joined) < 0.1
+
+
+def test_a_few_rows_are_picked_from_a_patched_table_before_anything_is_shuffled(spark, folder):
+    table = KeyedTable(folder, schema_of(id=ID, value=ID), ["id"])
+    table.replace(spark.range(1000).selectExpr("id", "id AS value"))
+    table.patch(spark.range(10).selectExpr("id", "-id AS value", "'update' AS change_type"))
+    plan = physical_plan(table.rows_with(spark.range(5, 20)))
+    assert re.search(r"LeftAnti.*\n.*BroadcastHashJoin .*LeftSemi.*\n.*Filter.*\n.*FileScan", plan)
+    assert "GreaterThanOrEqual(id,5), LessThanOrEqual(id,19)" in plan
+
+
+def test_only_a_source_with_too_few_splits_is_shuffled_for_parsing(spark):
+    def is_shuffled(splits):
+        return "Exchange" in physical_plan(on_all_cores(spark.range(1000, numPartitions=splits)))
+
+    cores = spark.sparkContext.defaultParallelism
+    assert not is_shuffled(cores)
+    assert is_shuffled(1) == (cores > 1)
+
+
+def test_reports_do_not_read_long_texts_that_cannot_change_their_answer(spark, odd_data):
+    assert "description#" not in physical_plan(dashboard.orders_by_category(spark, str(odd_data)))
+    assert "body#" not in physical_plan(quality.late_parent_report(spark, str(odd_data)))
+    assert "body#" in physical_plan(dashboard.kpi_support_cards(spark, str(odd_data)))
+
+
 def test_bronze_is_searched_for_heavy_keys_only_when_it_is_large_enough(spark, odd_data):
     def heavy_customers(session):
         return Warehouse.open(session, str(odd_data)).heavy_keys("customer_id", ORDERS)
@@ -76,6 +125,7 @@ def test_bronze_is_searched_for_heavy_keys_only_when_it_is_large_enough(spark, o
 def test_versions_are_reduced_before_the_shuffle_and_parents_are_read_for_their_ids_only(spark, odd_data):
     plan = physical_plan(Warehouse.open(spark, str(odd_data)).read("silver_orders"))
     assert "partial_max" in plan
+    assert "from_json" not in plan and "JsonToStructs" not in plan, "vocabularies must be folded to constants"
     assert "ReadSchema: struct<customer_id:bigint>" in plan
 
 

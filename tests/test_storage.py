@@ -63,6 +63,33 @@ def test_patches_give_each_state_before_and_after_they_are_folded_in(spark, fold
     assert table.properties().keys() == {"had 0", "had 1", "had 2"}
 
 
+def test_rows_are_picked_by_their_current_value_in_any_column(spark, folder):
+    def rows_with(column, *values):
+        return table.rows_with(frame(spark, column, [(value,) for value in values]))
+
+    table = KeyedTable(folder, SCHEMA, ["id"])
+    assert rows_with("id int", 1).isEmpty()
+    table.replace(frame(spark, SCHEMA, [(1, "a"), (2, "b"), (3, "a"), (4, "a"), (5, None)]))
+    later = frame(spark, SCHEMA, [(1, "b"), (2, "a"), (4, "a"), (5, None), (6, "a")])
+    table.patch(changes_between(table.read(), later, ["id"]))
+    assert_same_rows(rows_with("value string", "a", None), [(2, "a"), (4, "a"), (6, "a")])
+    assert_same_rows(rows_with("id int", 1, 3, 5), [(1, "b"), (5, None)])
+    assert rows_with("id int").isEmpty()
+
+
+def test_only_folders_that_nothing_uses_are_listed_as_obsolete(warehouse):
+    for day in (1, 2):
+        deliver(warehouse, PRODUCTS, [{"product_id": day, "ingested_at": at(day)}])
+        warehouse.refresh("dim_product")
+    for name in ("exports/snapshot-1", "exports/snapshot-2", "exports/staging-3", "models/priority/model-1"):
+        (warehouse.root / name).make_folder()
+    assert [str(Path(path).relative_to(warehouse.root.path)) for path in warehouse.obsolete_folders()] == [
+        "gold/dim_product/000000001-000000001",
+        "exports/snapshot-1",
+        "exports/staging-3",
+    ]
+
+
 def test_a_warehouse_remembers_the_tables_it_adopted(spark, odd_data, empty_data, tmp_path):
     Warehouse.create(spark, str(tmp_path), adopt=str(odd_data))
     assert Warehouse.open(spark, str(tmp_path)).read("raw_products").count() == 33
@@ -72,6 +99,11 @@ def test_a_warehouse_remembers_the_tables_it_adopted(spark, odd_data, empty_data
         Warehouse.create(spark, str(tmp_path / "other"), adopt=str(tmp_path / "nowhere"))
 
 
+def test_a_mistyped_location_is_refused(spark, tmp_path):
+    with pytest.raises(FileNotFoundError, match="nowhere"):
+        Warehouse.open(spark, str(tmp_path / "nowhere"))
+
+
 def test_a_plain_folder_of_bronze_tables_is_never_written_to(spark, odd_data):
     before = sorted(odd_data.rglob("*"))
     Warehouse.open(spark, str(odd_data)).refresh("dim_product")

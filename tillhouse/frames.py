@@ -40,6 +40,12 @@ def empty_frame(spark: SparkSession, schema: T.StructType) -> DataFrame:
     return literal_frame(spark, [], schema).limit(0)
 
 
+def on_all_cores(source: DataFrame) -> DataFrame:
+    """Spread a source that has fewer splits than there are cores, ahead of costly parsing; leave any other as it is."""
+    has_few_splits = source.rdd.getNumPartitions() < source.sparkSession.sparkContext.defaultParallelism
+    return source.hint("rebalance") if has_few_splits else source
+
+
 def scratch_path(spark: SparkSession, label: str) -> str:
     """An unused path in the shared folder that ``spark.checkpoint.dir`` names.
 

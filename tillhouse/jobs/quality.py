@@ -14,7 +14,7 @@ from tillhouse.functions.dates import utc_now
 from tillhouse.operators.rules import NO_OUTCOMES, RuleCounts, count_outcomes
 from tillhouse.plans.catalog import TABLES
 from tillhouse.plans.silver import RULES, latest_records
-from tillhouse.reports.quality import has_all_parents, with_missing_parents
+from tillhouse.reports.quality import with_missing_parents
 from tillhouse.session import map_concurrently
 from tillhouse.storage.tables import AppendTable, Table
 from tillhouse.warehouse import Reader, Warehouse
@@ -56,7 +56,7 @@ def quarantine_orphans(warehouse: Warehouse) -> DataFrame:
     def quarantine(entity: Entity) -> DataFrame:
         records = latest_records(read(entity.bronze_table), entity).to(entity.delivered_schema)
         table = orphans(warehouse, entity)
-        table.replace(with_missing_parents(records, entity, read).where(~has_all_parents()))
+        table.replace(with_missing_parents(records, entity, read).where("NOT has_parents").drop("has_parents"))
         return table.read().select(
             F.lit(entity.name).alias("entity"), F.col(entity.id).alias("record_id"), F.inline("missing_parents")
         )

@@ -28,6 +28,9 @@ STAGES = (
 )
 REFRESHED_TABLES = [name for stage in STAGES for name in stage]
 
+# These are views until someone stores them. From then on they are refreshed last, so they don't fall behind.
+OPTIONAL_TABLES = ("dim_customer_tracked", "dim_date_from_data", "fact_order_headers")
+
 # The column that serves as a table's control total.
 CONTROL_AMOUNTS = {
     "silver_orders": "total_amount",
@@ -104,6 +107,6 @@ def _refresh_in_stages(warehouse: Warehouse, own_steps: Mapping[str, Callable[[]
         else:
             warehouse.refresh(name)
 
-    for stage in STAGES:
+    for stage in (*STAGES, filter(warehouse.is_stored, OPTIONAL_TABLES)):
         map_concurrently(warehouse.spark, refresh, stage)
     log_stored_rule_counts(warehouse)

@@ -12,8 +12,7 @@ from tillhouse.entities import CUSTOMERS, INGESTED_AT, ORDER_ITEMS, ORDERS, PROD
 from tillhouse.frames import cached, union_all
 from tillhouse.functions.dates import timestamp_literal
 from tillhouse.operators.changes import CHANGE_TYPE, SUPERSEDED, changes_between
-from tillhouse.operators.integrity import require_parent
-from tillhouse.operators.skew import lookup_join
+from tillhouse.operators.integrity import deliveries_of, require_parent
 from tillhouse.plans import facts, silver
 from tillhouse.plans.catalog import TABLES
 from tillhouse.warehouse import Warehouse
@@ -38,9 +37,9 @@ def update_sales(warehouse: Warehouse, since: datetime) -> DataFrame:
     """
     bronze, table = _bronze(warehouse), warehouse.table(FACT.name)
     with cached(_affected_lines(bronze, _arrived_since(since))) as line_ids:
-        lines = lookup_join(bronze[ORDER_ITEMS], line_ids, ORDER_ITEMS.id, "left_semi")
+        lines = deliveries_of(bronze[ORDER_ITEMS], line_ids)
         with cached(lines.select(ORDERS.id).distinct()) as order_ids:
-            orders = lookup_join(bronze[ORDERS], order_ids, ORDERS.id, "left_semi")
+            orders = deliveries_of(bronze[ORDERS], order_ids)
             recomputed = _sales({**bronze, ORDER_ITEMS: lines, ORDERS: orders})
             table.patch(changes_between(table.rows_with(line_ids), recomputed, table.key))
     version = table.version()

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.operators.skew import lookup_join
+from tillhouse.operators.skew import forget_partitioning, lookup_join
 
 NULL_KEY = "null_key"
 UNKNOWN_PARENT = "unknown_parent"
@@ -20,6 +20,14 @@ def require_parent(children: DataFrame, parents: DataFrame, key: str) -> DataFra
     return lookup_join(children, parents.select(key), key, "left_semi").to(children.schema)
 
 
+def deliveries_of(log: DataFrame, records: DataFrame) -> DataFrame:
+    """The rows of a change ``log`` that agree with one of the distinct ``records`` in all their columns.
+
+    The join can be split though the result is deduplicated next, as one record may have most of the rows.
+    """
+    return forget_partitioning(lookup_join(log, records, records.columns, "left_semi"))
+
+
 def with_orphan_reason(children: DataFrame, parents: DataFrame, key: str, reason: str) -> DataFrame:
     """Add the column ``reason``: why a child has no usable parent, or null if it has one.
 

@@ -64,10 +64,13 @@ def nearest_join(
     """Give each event the id and time of the candidate with equal ``keys`` that is nearest in time.
 
     Candidates further away than ``tolerance`` don't count, ties go to the smallest id, and nulls match
-    nothing. Both added columns are null without a match.
+    nothing. Both added columns are null without a match. Candidates from outside the period that the
+    events span are left out before any shuffle.
     """
     reach = F.make_dt_interval(secs=F.lit(tolerance.total_seconds()))
-    moments = candidates.groupBy(*keys, F.col(candidate_time).alias("_time"))
+    span = events.select(F.array(F.min(event_time) - reach, F.max(event_time) + reach)).scalar()
+    in_reach = candidates.where(F.col(candidate_time).between(span[0], span[1]))
+    moments = in_reach.groupBy(*keys, F.col(candidate_time).alias("_time"))
     first_per_moment = moments.agg(F.min(candidate_id).alias("_id"))
     marks = first_per_moment.select(*keys, F.struct("_time", "_id").alias("_mark"))
     placed = _between_marks(events, marks, keys, event_time, event_id, heavy, look_ahead=True)

@@ -47,6 +47,7 @@ class TableSpec:
     """The declaration of a table. Only the columns and types of ``schema`` are kept from what ``build`` returns.
 
     A table without a ``key`` is an append-only log. A ``stamped`` one also stores when each row was processed.
+    A refresh orders each file by ``sorted_by``, so that a filter on that column skips most of its pages.
     """
 
     name: str
@@ -57,6 +58,7 @@ class TableSpec:
     build: Callable[[Reader], DataFrame]
     rules: Sequence[Rule] = ()
     stamped: bool = False
+    sorted_by: str | None = None
 
     @property
     def stored_schema(self) -> T.StructType:
@@ -297,6 +299,7 @@ _FACTS = [
         ),
         key=["order_item_id"],
         build=lambda read: facts.sales(shortcuts.lines_to_join(read), read("silver_orders")),
+        sorted_by="order_date_sk",
     ),
     TableSpec(
         name="fact_order_headers",
@@ -319,6 +322,7 @@ _FACTS = [
         build=lambda read: facts.order_headers(
             read("silver_orders"), shortcuts.customer_versions(read), read.heavy_keys("customer_id", CUSTOMERS, ORDERS)
         ),
+        sorted_by="order_date_sk",
     ),
     TableSpec(
         name="fact_payments",
@@ -336,6 +340,7 @@ _FACTS = [
         ),
         key=["payment_id"],
         build=lambda read: facts.payments(shortcuts.payments_of_clean_orders(read)),
+        sorted_by="payment_date_sk",
     ),
     TableSpec(
         name="fact_support_tickets",
@@ -354,6 +359,7 @@ _FACTS = [
         ),
         key=["ticket_id"],
         build=lambda read: facts.support_tickets(read("silver_support_tickets")),
+        sorted_by="created_date_sk",
     ),
     TableSpec(
         name="app_sessions",

@@ -1,17 +1,19 @@
-"""Entry points that examine the inputs.
+"""Entry points that ingest and examine the inputs.
 
-Those about landed files read ``landing_lines.parquet`` in the given location: an archive of the landing
-folder with one row per line of each file.
+The first three ingest the warehouse's landing folder. The others that concern landed files read
+``landing_lines.parquet`` in the given location: an archive of that folder with one row per line of each file.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.entities import BUSINESS_ENTITIES, ORDERS
-from tillhouse.frames import union_all
+from tillhouse.entities import BUSINESS_ENTITIES, ORDERS, Entity
+from tillhouse.frames import on_all_cores, union_all
+from tillhouse.jobs.refresh import ingest_landing
 from tillhouse.jobs.watermark_backtest import backtest_watermarks
 from tillhouse.reports import delays, ingestion
 from tillhouse.sources.csv_records import LINE_SCHEMA
@@ -20,10 +22,25 @@ from tillhouse.sources.landing import write_declared_columns
 from tillhouse.warehouse import Reader, Warehouse
 
 
+def bronze_landing_ingest(spark: SparkSession, location: str) -> DataFrame:
+    """Ingest the new landing files, and return control totals for every file that Bronze has records of."""
+    return _ingest_and_report(Warehouse.open(spark, location), ingestion.landed_extracts)
+
+
+def bronze_rescued_values(spark: SparkSession, location: str) -> DataFrame:
+    """Ingest the new landing files, and list every landed value that didn't fit its column's type."""
+    return _ingest_and_report(Warehouse.open(spark, location), ingestion.rescued_values)
+
+
+def bronze_schema_evolution(spark: SparkSession, location: str) -> DataFrame:
+    """Ingest the new landing files, and show how full each Bronze column is and which ones files have added."""
+    return _ingest_and_report(Warehouse.open(spark, location), ingestion.column_fill)
+
+
 def landing_type_inference(spark: SparkSession, location: str) -> DataFrame:
     """Infer each entity's column types from all its landed values, store them and return them."""
     target = Warehouse.open(spark, location).root / "metrics" / "inferred_types"
-    return infer_types(_landing_lines(spark, location), BUSINESS_ENTITIES, target).drop("position")
+    return infer_types(on_all_cores(_landing_lines(spark, location)), BUSINESS_ENTITIES, target).drop("position")
 
 
 def orders_schema_enforcement(spark: SparkSession, location: str) -> DataFrame:
@@ -48,5 +65,10 @@ def watermark_extract(spark: SparkSession, location: str, first_run: datetime =
     return backtest_watermarks(Warehouse.open(spark, location), [first_run, None, None])
 
 
+def _ingest_and_report(warehouse: Warehouse, report: Callable[[DataFrame, Entity], DataFrame]) -> DataFrame:
+    ingest_landing(warehouse)
+    return union_all(report(warehouse.read(entity.bronze_table), entity) for entity in BUSINESS_ENTITIES)
+
+
 def _landing_lines(spark: SparkSession, location: str) -> DataFrame:
     return spark.read.schema(LINE_SCHEMA).parquet(f"{location}/landing_lines.parquet")

@@ -16,7 +16,7 @@ pairs AS (
 )
 SELECT
     from_status, to_status, count(*) AS transition_count, sum(amount) AS amount_total,
-    avg(micros) / 3600e6 AS mean_hours
+    sum(micros) / 1e6 / count(*) / 3600 AS mean_hours
 FROM pairs
 WHERE from_status <> to_status
 GROUP BY ALL

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.entities import CUSTOMERS, ID, INGESTED_AT, TEXT, TOTAL, Entity
@@ -25,11 +25,11 @@ ReadTable = Callable[[str], DataFrame]
 
 
 def with_missing_parents(records: DataFrame, entity: Entity, read: ReadTable) -> DataFrame:
-    """Add ``missing_parents``: the entity, id and reason for each parent of a record that doesn't reach Silver.
+    """Add ``has_parents``, and ``missing_parents``: the entity, id and reason of each that doesn't reach Silver.
 
     Parents are judged by what Bronze holds now, like the records, however long ago Silver was refreshed.
     """
-    checked, findings = records, []
+    checked, has_parents, findings = records, F.lit(True), []
     for parent in entity.parents:
         reason = f"why_no_{parent.name}"
         checked = with_orphan_reason(checked, _delivered_ids(parent, read), parent.id, reason)
@@ -39,12 +39,9 @@ def with_missing_parents(records: DataFrame, entity: Entity, read: ReadTable) ->
             F.col(reason).alias("reason"),
         )
         findings.append(F.when(F.col(reason).isNotNull(), finding))
-    return checked.select(*records.columns, F.array_compact(F.array(*findings)).alias("missing_parents"))
-
-
-def has_all_parents() -> Column:
-    """Whether ``with_missing_parents`` found nothing wrong with a record."""
-    return F.size("missing_parents") == 0
+        has_parents &= F.col(reason).isNull()
+    missing = F.array_compact(F.array(*findings))
+    return checked.select(*records.columns, has_parents.alias("has_parents"), missing.alias("missing_parents"))
 
 
 def row_accounting(entity: Entity, read: ReadTable) -> DataFrame:
@@ -57,7 +54,7 @@ def row_accounting(entity: Entity, read: ReadTable) -> DataFrame:
         deciding = [*entity.parent_ids, *columns_that_drop(RULES[entity], entity.columns)]
         records = latest(bronze, [entity.id], entity.precedence_for(deciding), deliveries=F.count("*"))
     has_id, deliveries = F.col(entity.id).isNotNull(), F.col("deliveries")
-    has_parents, is_valid = has_all_parents(), meets_dropping_rules(RULES[entity])
+    has_parents, is_valid = F.col("has_parents"), meets_dropping_rules(RULES[entity])
     counts = with_missing_parents(records, entity, read).agg(
         F.lit(entity.name).alias("entity"),
         F.sum(deliveries).alias("bronze_rows"),
@@ -205,4 +202,4 @@ def _delivered_ids(entity: Entity, read: ReadTable) -> DataFrame:
     if not entity.parents:
         return known_ids(bronze, entity).withColumn("is_kept", F.lit(True))
     records = with_missing_parents(latest_records(bronze, entity, entity.parent_ids), entity, read)
-    return records.select(entity.id, has_all_parents().alias("is_kept"))
+    return records.select(entity.id, F.col("has_parents").alias("is_kept"))

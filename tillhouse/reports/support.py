@@ -79,6 +79,6 @@ def _resolved_tickets() -> Column:
 
 
 def _mean_resolution_days() -> Column:
-    # The values have two decimals. Adding them as such keeps the mean independent of the order of rows.
-    days = F.sum(F.col("resolution_time_days").cast("decimal(12,2)")).cast("double")
-    return F.try_divide(days, F.count("resolution_time_days")).alias("mean_resolution_days")
+    # The values have two decimals. Adding whole hundredths keeps the mean independent of the order of rows.
+    hundredths = F.sum(F.rint(F.col("resolution_time_days") * 100).cast("long"))
+    return F.try_divide(hundredths, F.count("resolution_time_days") * 100).alias("mean_resolution_days")

@@ -69,18 +69,23 @@ class CsvRecords:
         return self.files.select("*", F.explode(F.get(layouts, "layout")).alias("column_name", "position"))
 
 
+def file_headers(lines: DataFrame) -> DataFrame:
+    """One row per file, with its ``header``, that line's number (``header_line``) and when the file had arrived."""
+    files = lines.groupBy("file_name").agg(
+        F.min("line_no").alias("header_line"),
+        F.min_by("line_text", "line_no").alias("header"),
+        F.max("landed_at").alias("landed_at"),
+    )
+    return files.coalesce(lines.sparkSession.sparkContext.defaultParallelism)
+
+
 @contextmanager
 def split_records(lines: DataFrame) -> Iterator[CsvRecords]:
     """Split every non-empty line after a file's header. Use the result within the ``with`` block.
 
     A large file stays spread over many tasks: its header is joined to its lines, which aren't gathered.
     """
-    first_lines = lines.groupBy("file_name").agg(
-        F.min("line_no").alias("header_line"),
-        F.min_by("line_text", "line_no").alias("header"),
-        F.max("landed_at").alias("landed_at"),
-    )
-    with cached(first_lines) as files:
+    with cached(file_headers(lines)) as files:
         headers = sorted(row.header for row in files.select("header").distinct().limit(MAX_LAYOUTS + 1).collect())
         if len(headers) > MAX_LAYOUTS:
             raise ValueError(f"The files start in more than {MAX_LAYOUTS} ways; each must start with a header.")

@@ -9,12 +9,13 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tillhouse.entities import APP_EVENTS, DATE, FLAG, ID, INGESTED_AT, TEXT, TIME, extended, schema_of
+from tillhouse.frames import on_all_cores
 from tillhouse.functions.dates import from_instant
 from tillhouse.functions.parsing import STRICT_JSON, json_members, parse_utc_instant
 from tillhouse.storage.file_streams import parquet_table_stream
 from tillhouse.storage.location import Location
 from tillhouse.storage.tables import AppendTable
-from tillhouse.streaming.feeds import CATCH_UP, Pace, run_feed
+from tillhouse.streaming.feeds import CATCH_UP, Batch, Pace, run_feed
 
 MESSAGE_SCHEMA = schema_of(topic_partition=ID, topic_offset=ID, received_at=TIME, message_key=TEXT, payload=TEXT)
 
@@ -40,7 +41,13 @@ def kafka_messages(
     spark: SparkSession, servers: str, topic: str, options: Mapping[str, str] | None = None
 ) -> DataFrame:
     """A Kafka topic as a stream of messages. Needs Spark's Kafka connector on the class path."""
-    settings = {"kafka.bootstrap.servers": servers, "subscribe": topic, "startingOffsets": "earliest"}
+    settings = {
+        "kafka.bootstrap.servers": servers,
+        "subscribe": topic,
+        "startingOffsets": "earliest",
+        # Messages are keyed by session, so one partition can be far busier. This splits it by offset.
+        "minPartitions": str(spark.sparkContext.defaultParallelism),
+    }
     return from_kafka_records(spark.readStream.format("kafka").options(**{**settings, **(options or {})}).load())
 
 
@@ -88,7 +95,11 @@ def decode_events(messages: DataFrame) -> DataFrame:
 
 def ingest_topic(messages: DataFrame, bronze: AppendTable, pace: Pace = CATCH_UP) -> None:
     """Append each message of the stream to the Bronze event table exactly once, malformed ones too."""
-    run_feed(decode_events(messages), bronze, "topic", lambda batch: bronze.append(batch.rows, batch.progress), pace)
+
+    def append(batch: Batch) -> None:
+        bronze.append(decode_events(on_all_cores(batch.rows)), batch.progress)
+
+    run_feed(messages, bronze, "topic", append, pace)
 
 
 def with_new_fields(bronze_events: DataFrame, names: Sequence[str]) -> DataFrame:

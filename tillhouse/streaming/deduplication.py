@@ -63,7 +63,8 @@ def deduplicate_backlog(events: DataFrame, delay: timedelta = DEFAULT_DELAY, ste
     writer = _writer(file_stream(spark).schema(EVENT_SCHEMA).parquet((arrived / "*").path), target, delay)
     for number, name in enumerate(waiting.names("step=*")):
         (waiting / name).rename_to(arrived / str(number))
-        CATCH_UP.run(writer)
+        # Exactly one batch, with no empty one after it: the next step's batch expires what this one remembered.
+        writer.trigger(once=True).start().awaitTermination()
     return _kept_events(target)
 
 

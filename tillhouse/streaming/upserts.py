@@ -3,15 +3,15 @@
 from __future__ import annotations
 
 from collections.abc import Callable
-from typing import Any
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tillhouse.frames import cached
 from tillhouse.operators.changes import upsert_changes
 from tillhouse.plans.catalog import TABLES
 from tillhouse.plans.current_state import CurrentState
+from tillhouse.storage.tables import KeyedTable
 from tillhouse.streaming.feeds import CATCH_UP, Batch, Pace, run_feed
 from tillhouse.warehouse import Warehouse
 
@@ -30,23 +30,32 @@ def upsert_new_rows(
     entity, table = state.entity, warehouse.table(state.table)
 
     def upsert(batch: Batch) -> None:
-        seen = Observation()
-        without_id = F.sum(F.when(F.col(entity.id).isNull(), F.col("deliveries"))).alias(ROWS_WITHOUT_ID)
-        winners = state.as_stored(state.records(batch.rows).observe(seen, without_id))
-        dropped_before = 0 if batch.is_first else table.properties()[ROWS_WITHOUT_ID]
-
-        def properties() -> dict[str, Any]:
-            dropped = dropped_before + (seen.get[ROWS_WITHOUT_ID] or 0)
-            return {**batch.progress, "description": TABLES[state.table].description, ROWS_WITHOUT_ID: dropped}
-
-        if batch.is_first:
-            table.replace(winners, properties)
-        else:
-            with cached(winners) as arrivals:
-                challenged = table.rows_with(arrivals.select(entity.id))
-                table.patch(upsert_changes(challenged, arrivals, table.key, state.stored_precedence), properties)
+        store = _store_first if batch.is_first else _merge
+        store(batch, state, table)
         after_batch()
 
     stream = warehouse.bronze(entity).stream(pace.files_per_batch).to(entity.delivered_schema)
     run_feed(stream, table, "bronze", upsert, pace)
     return table.read().select(state.public_columns)
+
+
+def _store_first(batch: Batch, state: CurrentState, table: KeyedTable) -> None:
+    """The first batch may be all of Bronze, so it is written and counted in one pass."""
+    counted = Observation()
+    records = state.records(batch.rows).observe(counted, _rows_without_id(state))
+    described = {**batch.progress, "description": TABLES[state.table].description}
+    table.replace(state.as_stored(records), lambda: {**described, **counted.get})
+
+
+def _merge(batch: Batch, state: CurrentState, table: KeyedTable) -> None:
+    with cached(state.records(batch.rows)) as records:
+        without_id = table.properties()[ROWS_WITHOUT_ID] + records.agg(_rows_without_id(state)).first()[0]
+        arrivals = state.as_stored(records)
+        challenged = table.rows_with(arrivals.select(table.key))
+        changes = upsert_changes(challenged, arrivals, table.key, state.stored_precedence)
+        table.patch(changes, {**batch.progress, ROWS_WITHOUT_ID: without_id})
+
+
+def _rows_without_id(state: CurrentState) -> Column:
+    deliveries = F.when(F.col(state.entity.id).isNull(), F.col("deliveries"))
+    return F.zeroifnull(F.sum(deliveries)).alias(ROWS_WITHOUT_ID)

@@ -65,9 +65,11 @@ class Warehouse:
         A plain folder of Bronze tables is accepted too. It is only read: whatever is stored goes to a
         new warehouse in the session's shared scratch folder.
         """
-        settings = Location(spark, location) / SETTINGS_FILE
-        if settings.exists():
-            return cls(Location(spark, location), settings.read_json()["adopted"])
+        folder = Location(spark, location)
+        if (folder / SETTINGS_FILE).exists():
+            return cls(folder, (folder / SETTINGS_FILE).read_json()["adopted"])
+        if not folder.exists():
+            raise FileNotFoundError(f"There is no warehouse or folder of Bronze tables at {location}.")
         return cls(Location(spark, scratch_path(spark, "warehouse")), _bronze_paths(location))
 
     @property
@@ -108,8 +110,9 @@ class Warehouse:
         """
         spec = TABLES[name]
         checked = CheckedRows(spec.build(Reader(self)), spec.rules)
+        rows = checked.kept.withColumn(PROCESSED_AT, utc_now()) if spec.stamped else checked.kept
         self.table(name).replace(
-            checked.kept.withColumn(PROCESSED_AT, utc_now()) if spec.stamped else checked.kept,
+            rows.sortWithinPartitions(spec.sorted_by) if spec.sorted_by else rows,
             lambda: {"description": spec.description, "rule_counts": checked.counts()},
         )
         return self.read(name)
