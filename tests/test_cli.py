@@ -10,6 +10,7 @@ from tests.made_up import at, deliver, frame, land, write_parquet
 from tillhouse.cli import main
 from tillhouse.entities import APP_EVENTS, ORDERS, PRODUCTS
 from tillhouse.queries.registry import entry_points
+from tillhouse.sources.topic import stored_messages
 from tillhouse.warehouse import Warehouse
 
 
@@ -41,6 +42,25 @@ def test_the_funnel_follows_bronze_and_leaves_its_old_totals_for_retention(wareh
     assert capsys.readouterr().out.split() == [f"{warehouse.root.path}/gold/daily_funnel/000000001-000000001"]
 
 
+def test_repeated_events_are_appended_once(spark, warehouse):
+    deliver(warehouse, APP_EVENTS, [{"event_id": name, "event_time": at(1), "ingested_at": at(1)} for name in "aab"])
+    main(["dedup", warehouse.root.path, "--delay-hours", "0.5"])
+    kept = spark.read.parquet(f"{warehouse.root.path}/silver/first_app_events/events")
+    assert_same_rows(kept.select("event_id"), [("a",), ("b",)])
+
+
+def test_a_topic_is_consumed_and_archived_independently(spark, warehouse, odd_data, monkeypatch):
+    def stand_in_broker(session, servers, topic, options):
+        return stored_messages(session, str(odd_data / f"{topic}.parquet"))
+
+    monkeypatch.setattr("tillhouse.cli.kafka_messages", stand_in_broker)
+    for command in ("consume", "archive"):
+        main([command, warehouse.root.path, "broker.example:9092", "app_topic"])
+    sent = exact_rows("SELECT topic_offset FROM app_topic", odd_data)
+    assert_same_rows(warehouse.read("raw_app_events").select("topic_offset"), sent)
+    assert_same_rows(spark.read.parquet((warehouse.topic_archive / "messages").path).select("topic_offset"), sent)
+
+
 def test_three_kinds_of_source_end_in_one_published_star(spark, tmp_path, capsys):
     root = str(tmp_path / "shop")
     main(["init", root])

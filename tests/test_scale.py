@@ -13,11 +13,13 @@ from tests.comparing import physical_plan, strained_session
 from tillhouse.entities import ID, ORDERS, schema_of
 from tillhouse.frames import materialize, on_all_cores, scratch_path
 from tillhouse.operators.integrity import require_parent
+from tillhouse.operators.latest import latest, only_for
 from tillhouse.operators.running import count_before, with_running
 from tillhouse.operators.skew import HEAVY_KEY_ROWS_SETTING, find_heavy_keys, forget_partitioning
 from tillhouse.operators.temporal_joins import as_of_join
 from tillhouse.queries import customers, dashboard, quality, sales
-from tillhouse.storage.tables import KeyedTable
+from tillhouse.storage.tables import KeyedTable, Table
+from tillhouse.streaming.feeds import run_feed
 from tillhouse.warehouse import Warehouse
 
 ROWS = 90_000
@@ -99,6 +101,23 @@ def test_a_few_rows_are_picked_from_a_patched_table_before_anything_is_shuffled(
     assert "GreaterThanOrEqual(id,5), LessThanOrEqual(id,19)" in plan
 
 
+def test_few_keys_are_applied_before_versions_are_ranked_and_many_after(spark):
+    def is_ranked_first(session):
+        winners = latest(session.range(1000).selectExpr("id % 100 AS key", "id"), ["key"], ["id"])
+        plan = physical_plan(only_for(winners, session.range(5).toDF("key")))
+        return plan.index("LeftSemi") < plan.index("partial_max")
+
+    assert not is_ranked_first(spark)
+    assert is_ranked_first(strained_session(spark))
+
+
+def test_the_batches_of_a_feed_are_planned_adaptively(spark, odd_data, folder):
+    plans = []
+    orders = Warehouse.open(spark, str(odd_data)).bronze(ORDERS).stream()
+    run_feed(orders, Table(folder), "orders", lambda batch: plans.append(physical_plan(batch.rows.distinct())))
+    assert [plan.split()[0] for plan in plans] == ["AdaptiveSparkPlan"]
+
+
 def test_only_a_source_with_too_few_splits_is_shuffled_for_parsing(spark):
     def is_shuffled(splits):
         return "Exchange" in physical_plan(on_all_cores(spark.range(1000, numPartitions=splits)))

@@ -5,7 +5,7 @@ from __future__ import annotations
 import argparse
 import inspect
 from collections.abc import Callable, Mapping, Sequence
-from datetime import datetime
+from datetime import datetime, timedelta
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,6 +22,7 @@ from tillhouse.sources.database import DatabaseTable, extract_table
 from tillhouse.sources.deltas import ingest_deltas
 from tillhouse.sources.topic import archive_topic, ingest_topic, kafka_messages
 from tillhouse.storage.location import Location
+from tillhouse.streaming.deduplication import deduplicate_feed
 from tillhouse.streaming.feeds import Pace
 from tillhouse.warehouse import BRONZE_TABLES, Warehouse
 
@@ -84,6 +85,13 @@ def _archive(spark: SparkSession, args: argparse.Namespace) -> None:
     archive_topic(messages, Warehouse.create(spark, args.location).topic_archive, Pace(interval=args.every))
 
 
+def _dedup(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Append the first copy of each event that is new in Bronze to silver/first_app_events."""
+    warehouse, pace = Warehouse.open(spark, args.location), Pace(args.files_per_batch, args.every)
+    events = warehouse.bronze(APP_EVENTS).stream(pace.files_per_batch)
+    deduplicate_feed(events, warehouse.root / "silver" / "first_app_events", timedelta(hours=args.delay_hours), pace)
+
+
 def _funnel(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Take the events that are new in Bronze through Silver and the sessions to the daily funnel."""
     return update_funnel(Warehouse.open(spark, args.location), args.files_per_batch)
@@ -151,6 +159,11 @@ def _parser() -> argparse.ArgumentParser:
         subscriber.add_argument("--option", help="an option of the Kafka reader", **settings)
         subscriber.add_argument("--every", **interval)
 
+    dedup = command("dedup", _dedup)
+    dedup.add_argument("--delay-hours", type=float, default=24, metavar="H", help="how long to remember an event")
+    dedup.add_argument("--files-per-batch", **batch_size)
+    dedup.add_argument("--every", **interval)
+
     command("funnel", _funnel).add_argument("--files-per-batch", **batch_size)
 
     named = command("run", _run)

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import ExitStack, contextmanager
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
@@ -12,12 +13,14 @@ from tillhouse.entities import CUSTOMERS, INGESTED_AT, ORDER_ITEMS, ORDERS, PROD
 from tillhouse.frames import cached, union_all
 from tillhouse.functions.dates import timestamp_literal
 from tillhouse.operators.changes import CHANGE_TYPE, SUPERSEDED, changes_between
-from tillhouse.operators.integrity import deliveries_of, require_parent
+from tillhouse.operators.integrity import require_parent
+from tillhouse.operators.latest import only_for
 from tillhouse.plans import facts, silver
 from tillhouse.plans.catalog import TABLES
 from tillhouse.warehouse import Warehouse
 
 FACT = TABLES["fact_orders"]
+# What the fact is derived from, parents first.
 SOURCES = (CUSTOMERS, PRODUCTS, ORDERS, ORDER_ITEMS)
 
 Bronze = Mapping[Entity, DataFrame]
@@ -36,10 +39,9 @@ def update_sales(warehouse: Warehouse, since: datetime) -> DataFrame:
     values, or its old ones if it was deleted. Loads that were applied before change nothing.
     """
     bronze, table = _bronze(warehouse), warehouse.table(FACT.name)
-    with cached(_affected_lines(bronze, _arrived_since(since))) as line_ids:
-        lines = deliveries_of(bronze[ORDER_ITEMS], line_ids)
-        with cached(lines.select(ORDERS.id).distinct()) as order_ids:
-            orders = deliveries_of(bronze[ORDERS], order_ids)
+    with _affected_lines(bronze, _arrived_since(since)) as line_ids:
+        with cached(only_for(silver.latest_records(bronze[ORDER_ITEMS], ORDER_ITEMS), line_ids)) as lines:
+            orders = only_for(silver.latest_records(bronze[ORDERS], ORDERS), silver.known_ids(lines, ORDERS))
             recomputed = _sales({**bronze, ORDER_ITEMS: lines, ORDERS: orders})
             table.patch(changes_between(table.rows_with(line_ids), recomputed, table.key))
     version = table.version()
@@ -47,28 +49,27 @@ def update_sales(warehouse: Warehouse, since: datetime) -> DataFrame:
     return changes.select(*FACT.schema.fieldNames(), CHANGE_TYPE)
 
 
-def _affected_lines(bronze: Bronze, is_new: Column) -> DataFrame:
+@contextmanager
+def _affected_lines(bronze: Bronze, is_new: Column) -> Iterator[DataFrame]:
     """The ids of lines with a new version, of an affected order, or of a product that was unknown before.
 
-    An order is affected if it has a new version, or if its customer was unknown before.
+    An order is affected if it has a new version, or if its customer was unknown before. Each set of ids is
+    cached, so that a small one filters its children as they are scanned.
     """
-
-    def with_new_version(entity: Entity) -> DataFrame:
-        return bronze[entity].where(is_new).select(entity.id)
-
-    def newly_known(entity: Entity) -> DataFrame:
-        return bronze[entity].groupBy(entity.id).agg(F.bool_and(is_new).alias("is_new")).where("is_new")
-
-    def children(entity: Entity, parent: Entity, parents: DataFrame) -> DataFrame:
-        return require_parent(bronze[entity], parents, parent.id).select(entity.id)
-
-    orders = with_new_version(ORDERS).union(children(ORDERS, CUSTOMERS, newly_known(CUSTOMERS))).distinct()
-    lines = [
-        with_new_version(ORDER_ITEMS),
-        children(ORDER_ITEMS, ORDERS, orders),
-        children(ORDER_ITEMS, PRODUCTS, newly_known(PRODUCTS)),
-    ]
-    return union_all(lines).distinct()
+    affected: dict[Entity, DataFrame] = {}
+    with ExitStack() as caches:
+        for entity in SOURCES:
+            log = bronze[entity]
+            if entity.parents:
+                through_parents = [
+                    require_parent(log.select(entity.id, parent.id).distinct(), affected[parent], parent.id)
+                    for parent in entity.parents
+                ]
+                ids = union_all(rows.select(entity.id) for rows in (log.where(is_new), *through_parents)).distinct()
+            else:
+                ids = log.groupBy(entity.id).agg(F.bool_and(is_new).alias("is_new")).where("is_new").drop("is_new")
+            affected[entity] = caches.enter_context(cached(ids))
+        yield affected[ORDER_ITEMS]
 
 
 def _sales(bronze: Bronze) -> DataFrame:

@@ -22,3 +22,12 @@ def latest(rows: DataFrame, key: Sequence[str], precedence: Sequence[str], /, **
     winner = F.expr(f"max(struct({', '.join(map(quoted, precedence))})) AS _winner")
     grouped = rows.groupBy(*key).agg(winner, *(value.alias(name) for name, value in aggregates.items()))
     return grouped.select(*key, "_winner.*", *aggregates)
+
+
+def only_for(winners: DataFrame, keys: DataFrame) -> DataFrame:
+    """Narrow the result of ``latest`` to some of its ``keys``, which should be cached so that their size is known.
+
+    While the keys can be broadcast, the optimizer applies them before the ranking, and no other row is
+    shuffled. Beyond that the ranking comes first, so a record's many copies never meet in the join.
+    """
+    return winners.join(keys, keys.columns, "left_semi")

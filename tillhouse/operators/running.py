@@ -72,8 +72,8 @@ def with_running(
         heavy = find_heavy_keys(rows, keys[0])
     if not heavy:
         return _in_windows(rows, keys, order, columns)
-    sorted_out = materialize(rows.withColumn("is_heavy", is_heavy(keys[0], heavy)), "keys", partition_by="is_heavy")
-    ordinary_rows, heavy_rows = (sorted_out.where(part).drop("is_heavy") for part in ("NOT is_heavy", "is_heavy"))
+    sorted_out = materialize(rows.withColumn("_heavy", is_heavy(keys[0], heavy)), "keys", partition_by="_heavy")
+    ordinary_rows, heavy_rows = (sorted_out.where(part).drop("_heavy") for part in ("NOT _heavy", "_heavy"))
     return _in_windows(ordinary_rows, keys, order, columns).unionByName(_in_slices(heavy_rows, keys, order, columns))
 
 

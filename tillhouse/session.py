@@ -19,6 +19,8 @@ SESSION_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Partitions are measured compressed, and one key's rows compress so well that they look less skewed than they are.
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
     # A small cached batch isn't spread over as many partitions as the largest table needs.
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     # What a stream remembers is kept on disk, not on the executors' heaps.
