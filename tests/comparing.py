@@ -10,6 +10,7 @@ from pathlib import Path
 import duckdb
 from pyspark.sql import DataFrame, SparkSession
 
+from tillhouse.operators.latest import BROADCAST_KEYS_SETTING
 from tillhouse.operators.skew import HEAVY_KEY_ROWS_SETTING
 from tillhouse.queries.definitions import compose, load_definitions
 
@@ -78,6 +79,7 @@ def strained_session(spark: SparkSession) -> SparkSession:
     """
     session = spark.newSession()
     session.conf.set(HEAVY_KEY_ROWS_SETTING, "10")
+    session.conf.set(BROADCAST_KEYS_SETTING, "0")
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     session.conf.set("spark.sql.session.timeZone", "America/Santiago")
     return session

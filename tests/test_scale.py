@@ -9,14 +9,15 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from tests.comparing import physical_plan, strained_session
+from tests.comparing import assert_same_rows, physical_plan, strained_session
 from tillhouse.entities import ID, ORDERS, schema_of
 from tillhouse.frames import materialize, on_all_cores, scratch_path
 from tillhouse.operators.integrity import require_parent
-from tillhouse.operators.latest import latest, only_for
+from tillhouse.operators.latest import latest_for
 from tillhouse.operators.running import count_before, with_running
 from tillhouse.operators.skew import HEAVY_KEY_ROWS_SETTING, find_heavy_keys, forget_partitioning
 from tillhouse.operators.temporal_joins import as_of_join
+from tillhouse.plans.silver import latest_records
 from tillhouse.queries import customers, dashboard, quality, sales
 from tillhouse.storage.tables import KeyedTable, Table
 from tillhouse.streaming.feeds import run_feed
@@ -101,14 +102,17 @@ def test_a_few_rows_are_picked_from_a_patched_table_before_anything_is_shuffled(
     assert "GreaterThanOrEqual(id,5), LessThanOrEqual(id,19)" in plan
 
 
-def test_few_keys_are_applied_before_versions_are_ranked_and_many_after(spark):
-    def is_ranked_first(session):
-        winners = latest(session.range(1000).selectExpr("id % 100 AS key", "id"), ["key"], ["id"])
-        plan = physical_plan(only_for(winners, session.range(5).toDF("key")))
-        return plan.index("LeftSemi") < plan.index("partial_max")
+def test_few_keys_are_broadcast_before_versions_are_ranked_and_many_are_joined_after(spark, odd_data):
+    def latest_orders(session):
+        log = Warehouse.open(session, str(odd_data)).read("raw_orders")
+        return latest_for(session.range(20).toDF("order_id"), log, lambda rows: latest_records(rows, ORDERS))
 
-    assert not is_ranked_first(spark)
-    assert is_ranked_first(strained_session(spark))
+    few, many = latest_orders(spark), latest_orders(strained_session(spark))
+    assert re.search("partial_max.*BroadcastHashJoin", physical_plan(few), re.DOTALL)
+    assert re.search("SortMergeJoin.*partial_max", physical_plan(many), re.DOTALL)
+    assert "Broadcast" not in physical_plan(many)
+    assert_same_rows(few, many)
+    assert not few.isEmpty()
 
 
 def test_the_batches_of_a_feed_are_planned_adaptively(spark, odd_data, folder):

@@ -33,13 +33,13 @@ class Snapshot:
 
 def current_snapshot(warehouse: Warehouse) -> Snapshot | None:
     """The last complete export, which is the one to import."""
-    name = _exports(warehouse).last_name(f"{SNAPSHOT_PREFIX}*")
-    return Snapshot(_exports(warehouse) / name) if name else None
+    name = warehouse.exports.last_name(f"{SNAPSHOT_PREFIX}*")
+    return Snapshot(warehouse.exports / name) if name else None
 
 
 def export_gold(warehouse: Warehouse) -> Snapshot:
     """Export the dashboard's tables. The snapshot appears, and supersedes the last, only when all are written."""
-    exports, read = _exports(warehouse), Reader(warehouse)
+    exports, read = warehouse.exports, Reader(warehouse)
     name = exports.next_name(SNAPSHOT_PREFIX)
     tables = {table: read(table) for table in DASHBOARD_TABLES}
 
@@ -50,10 +50,6 @@ def export_gold(warehouse: Warehouse) -> Snapshot:
     return Snapshot(exports / name)
 
 
-def _exports(warehouse: Warehouse) -> Location:
-    return warehouse.root / "exports"
-
-
 def _null_counts(table: str, rows: DataFrame) -> DataFrame:
     nulls = ", ".join(f"'{name}', count(*) - count({name})" for name in rows.columns)
     counts = rows.selectExpr(f"'{table}' AS table_name", "count(*) AS row_count", f"map({nulls}) AS nulls")

@@ -71,6 +71,7 @@ def _log_run(warehouse: Warehouse, counts_per_entity: Sequence[RuleCounts]) -> D
         for entity, counts in zip(BUSINESS_ENTITIES, counts_per_entity, strict=True)
         for rule in RULES[entity]
     ]
+    log, run_id = rule_log(warehouse), uuid.uuid4().hex
     report = literal_frame(warehouse.spark, records, RULE_COUNTS_SCHEMA)
-    rule_log(warehouse).append(report.withColumns({"run_id": F.lit(uuid.uuid4().hex), "run_at": utc_now()}))
-    return report
+    log.append(report.withColumns({"run_id": F.lit(run_id), "run_at": utc_now()}))
+    return log.read().where(F.col("run_id") == run_id).to(RULE_COUNTS_SCHEMA)

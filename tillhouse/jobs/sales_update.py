@@ -14,7 +14,7 @@ from tillhouse.frames import cached, union_all
 from tillhouse.functions.dates import timestamp_literal
 from tillhouse.operators.changes import CHANGE_TYPE, SUPERSEDED, changes_between
 from tillhouse.operators.integrity import require_parent
-from tillhouse.operators.latest import only_for
+from tillhouse.operators.latest import latest_for
 from tillhouse.plans import facts, silver
 from tillhouse.plans.catalog import TABLES
 from tillhouse.warehouse import Warehouse
@@ -39,11 +39,17 @@ def update_sales(warehouse: Warehouse, since: datetime) -> DataFrame:
     values, or its old ones if it was deleted. Loads that were applied before change nothing.
     """
     bronze, table = _bronze(warehouse), warehouse.table(FACT.name)
-    with _affected_lines(bronze, _arrived_since(since)) as line_ids:
-        with cached(only_for(silver.latest_records(bronze[ORDER_ITEMS], ORDER_ITEMS), line_ids)) as lines:
-            orders = only_for(silver.latest_records(bronze[ORDERS], ORDERS), silver.known_ids(lines, ORDERS))
-            recomputed = _sales({**bronze, ORDER_ITEMS: lines, ORDERS: orders})
-            table.patch(changes_between(table.rows_with(line_ids), recomputed, table.key))
+
+    def latest_versions(entity: Entity, ids: DataFrame) -> DataFrame:
+        return latest_for(ids, bronze[entity], lambda log: silver.latest_records(log, entity))
+
+    with (
+        _affected_lines(bronze, _arrived_since(since)) as line_ids,
+        cached(latest_versions(ORDER_ITEMS, line_ids)) as lines,
+    ):
+        orders = latest_versions(ORDERS, silver.known_ids(lines, ORDERS))
+        recomputed = _sales({**bronze, ORDER_ITEMS: lines, ORDERS: orders})
+        table.patch(changes_between(table.rows_with(line_ids), recomputed, table.key))
     version = table.version()
     changes = table.changes_after(version.number - 1, version).where(F.col(CHANGE_TYPE) != SUPERSEDED)
     return changes.select(*FACT.schema.fieldNames(), CHANGE_TYPE)

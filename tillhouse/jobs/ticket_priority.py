@@ -95,4 +95,4 @@ def _with_words(tickets: DataFrame) -> DataFrame:
 
 
 def _models(warehouse: Warehouse) -> Location:
-    return warehouse.root / "models" / "ticket_priority"
+    return warehouse.models / "ticket_priority"

@@ -14,7 +14,7 @@ from tillhouse.functions.dates import timestamp_literal
 from tillhouse.session import map_concurrently
 from tillhouse.sources.watermark import extract_changes
 from tillhouse.storage.location import Location
-from tillhouse.storage.tables import AppendTable
+from tillhouse.storage.tables import AppendTable, Table
 from tillhouse.warehouse import Warehouse
 
 BACKTEST_SCHEMA = schema_of(entity=TEXT, run_no=INT, rows_taken=COUNT, high_mark=TIME, rows_missed=COUNT)
@@ -25,6 +25,7 @@ def backtest_watermarks(warehouse: Warehouse, run_times: list[datetime | None])
 
     A run sees the rows that had arrived before its time, or all rows if that is None. ``rows_missed``
     counts those among them that no run has taken: late rows, and changes without a newer audit value.
+    The report, one row per entity and run, is stored and returned.
     """
     outputs = Location(warehouse.spark, scratch_path(warehouse.spark, "extracts"))
 
@@ -48,4 +49,6 @@ def backtest_watermarks(warehouse: Warehouse, run_times: list[datetime | None])
         return runs
 
     per_entity = map_concurrently(warehouse.spark, replay, BUSINESS_ENTITIES)
-    return literal_frame(warehouse.spark, (run for runs in per_entity for run in runs), BACKTEST_SCHEMA)
+    report = Table(warehouse.root / "metrics" / "watermark_backtest", BACKTEST_SCHEMA)
+    report.replace(literal_frame(warehouse.spark, (run for runs in per_entity for run in runs), BACKTEST_SCHEMA))
+    return report.read()

@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.frames import quoted
 
+BROADCAST_KEYS_SETTING = "spark.tillhouse.broadcastKeys"
+DEFAULT_BROADCAST_KEYS = 2_000_000
+
 
 def latest(rows: DataFrame, key: Sequence[str], precedence: Sequence[str], /, **aggregates: Column) -> DataFrame:
     """The greatest row of each ``key`` by the ``precedence`` columns (nulls lowest, text by code point).
@@ -24,10 +27,13 @@ def latest(rows: DataFrame, key: Sequence[str], precedence: Sequence[str], /, **
     return grouped.select(*key, "_winner.*", *aggregates)
 
 
-def only_for(winners: DataFrame, keys: DataFrame) -> DataFrame:
-    """Narrow the result of ``latest`` to some of its ``keys``, which should be cached so that their size is known.
+def latest_for(keys: DataFrame, log: DataFrame, rank: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """``rank(log)`` for some distinct ``keys`` only: ids and times that ``rank`` groups by, cached as they are counted.
 
-    While the keys can be broadcast, the optimizer applies them before the ranking, and no other row is
-    shuffled. Beyond that the ranking comes first, so a record's many copies never meet in the join.
+    While the keys are few enough to broadcast, they filter the log as it is scanned and no other row is
+    shuffled. Beyond that the log is ranked first, so that a record's many copies never meet in the join.
     """
-    return winners.join(keys, keys.columns, "left_semi")
+    limit = int(keys.sparkSession.conf.get(BROADCAST_KEYS_SETTING, str(DEFAULT_BROADCAST_KEYS)))
+    if keys.count() <= limit:
+        return rank(log.join(F.broadcast(keys), keys.columns, "left_semi"))
+    return rank(log).join(keys, keys.columns, "left_semi")

@@ -65,7 +65,7 @@ def nearest_join(
 
     Candidates further away than ``tolerance`` don't count, ties go to the smallest id, and nulls match
     nothing. Both added columns are null without a match. Candidates from outside the period that the
-    events span are left out before any shuffle.
+    events span never reach the timeline.
     """
     reach = F.make_dt_interval(secs=F.lit(tolerance.total_seconds()))
     span = events.select(F.array(F.min(event_time) - reach, F.max(event_time) + reach)).scalar()

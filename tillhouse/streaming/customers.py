@@ -10,7 +10,7 @@ from tillhouse.frames import cached, empty_frame, materialize, union_all
 from tillhouse.functions.dates import utc_now
 from tillhouse.operators.changes import changes_between
 from tillhouse.operators.history import END_AT, START_AT, close_intervals, open_versions
-from tillhouse.operators.latest import latest, only_for
+from tillhouse.operators.latest import latest, latest_for
 from tillhouse.operators.rules import CheckedRows, enforce
 from tillhouse.operators.running import max_before, with_running
 from tillhouse.operators.skew import HeavyKeys, lookup_join
@@ -81,7 +81,7 @@ def _merge_changes(batch: Batch, log: DataFrame, history: KeyedTable, heavy: Hea
     again is settled among all its deliveries in the ``log``, as the history doesn't keep arrival times.
     """
     with cached(batch.rows.select("customer_id", "updated_at").dropna().distinct()) as touched:
-        arriving = only_for(dimensions.customer_versions(log), touched)
+        arriving = latest_for(touched, log, dimensions.customer_versions)
         earliest = touched.groupBy("customer_id").agg(F.min("updated_at").alias("changed_from"))
         still_valid_then = F.col(END_AT).isNull() | (F.col(END_AT) > F.col("changed_from"))
         stored = history.rows_with(earliest.select("customer_id"))

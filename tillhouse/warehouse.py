@@ -76,6 +76,14 @@ class Warehouse:
     def landing(self) -> Location:
         return self.root / "landing"
 
+    @property
+    def exports(self) -> Location:
+        return self.root / "exports"
+
+    @property
+    def models(self) -> Location:
+        return self.root / "models"
+
     @property
     def topic_archive(self) -> Location:
         return self.root / "archive" / "app_topic"
@@ -129,8 +137,7 @@ class Warehouse:
         """
         areas = [self.root / name for name in TABLE_AREAS]
         tables = [Table(area / name) for area in areas for name in area.names()]
-        models = self.root / "models"
-        series = [self.root / "exports", *(models / name for name in models.names())]
+        series = [self.exports, *(self.models / name for name in self.models.names())]
         superseded = [(folder / name).path for folder in series for name in folder.superseded_names()]
         return [path for table in tables for path in table.obsolete_folders()] + superseded
 
