@@ -2,7 +2,8 @@
 
 In each pass every node merges into whichever of itself and its neighbours has the smallest hash. That
 shrinks each component by a constant factor in expectation, so even a long chain takes a logarithmic
-number of passes, and finished components drop out of the work. See Bögeholz, Brand and Todor,
+number of passes, and finished components drop out of the work. Each hash serves two passes in a row, which
+finishes a star of any size: its hub takes the smallest hash, then the rest follow. See Bögeholz, Brand and Todor,
 "In-database connected component analysis", ICDE 2020.
 """
 
@@ -20,7 +21,7 @@ def connected_components(links: DataFrame, one_end: str, other_end: str) -> Data
     edges = materialize(_undirected(links, one_end, other_end), "edges")
     merges = []
     while not edges.isEmpty():
-        merges.append(materialize(_merge_targets(edges, seed=len(merges)), "merges"))
+        merges.append(materialize(_merge_targets(edges, seed=len(merges) // 2), "merges"))
         contracted = _follow(_follow(edges, "low", merges[-1]), "high", merges[-1])
         edges = materialize(_undirected(contracted, "low", "high"), "edges")
 
