@@ -13,6 +13,7 @@ from tests.comparing import assert_same_rows
 from tests.llm.corpus import edited, frame, prose, with_clashing_columns
 from tillhouse.llm import jaccard_links
 from tillhouse.llm.jaccard_join import drop_near_duplicates, similarity_groups
+from tillhouse.llm.segment_index import SegmentIndex
 from tillhouse.llm.segments import Pigeonholes
 
 
@@ -42,11 +43,11 @@ def families(rng):
     return texts
 
 
-@pytest.mark.parametrize(("shingle_words", "threshold", "deletion_cost"), [(5, 0.8, 32), (4, 0.85, 1), (1, 0.6, 4)])
-def test_groups_are_those_of_all_pairs(spark, monkeypatch, shingle_words, threshold, deletion_cost):
-    monkeypatch.setattr(jaccard_links, "TILE_BYTES", 3000)
+@pytest.mark.parametrize(("shingle_words", "threshold", "tile_shingles"), [(5, 0.8, 9999), (4, 0.85, 500), (1, 0.6, 9999)])
+def test_groups_are_those_of_all_pairs(spark, monkeypatch, shingle_words, threshold, tile_shingles):
+    monkeypatch.setattr(jaccard_links, "TILE_SHINGLES", tile_shingles)
     texts = families(random.Random(shingle_words))
-    groups = similarity_groups(frame(spark, enumerate(map(" ".join, texts))), shingle_words, threshold, deletion_cost)
+    groups = similarity_groups(frame(spark, enumerate(map(" ".join, texts))), shingle_words, threshold)
     assert_same_rows(groups, brute_force(texts, shingle_words, threshold))
 
 
@@ -69,6 +70,16 @@ def test_partners_share_a_band_and_spoil_fewer_chances_than_either_takes(thresho
     assert checked > 20
 
 
+@pytest.mark.parametrize(("shingle_words", "threshold"), [(5, 0.8), (4, 0.85), (1, 0.6), (2, 1.0)])
+def test_the_index_finds_every_partner_and_nothing_else(shingle_words, threshold):
+    scheme = Pigeonholes.of(shingle_words, threshold)
+    arrays = [scheme.shingles(" ".join(text).encode()) for text in families(random.Random(9)) if text]
+    index, sets = SegmentIndex(scheme, arrays), [set(shingles.tolist()) for shingles in arrays]
+    for shingles, own in zip(arrays, sets):
+        is_partner = [Fraction(len(own & other), len(own | other)) >= Fraction(str(threshold)) for other in sets]
+        assert index.partners(shingles).tolist() == np.flatnonzero(is_partner).tolist()
+
+
 def test_a_short_text_is_not_taken_for_a_longer_shingle():
     scheme = Pigeonholes.of(4, 0.85)
     assert scheme.shingles(b"a b c") != scheme.shingles(b"a b b c")

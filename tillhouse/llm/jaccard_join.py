@@ -2,18 +2,16 @@
 
 1. Documents with the same shingle set are joined as one.
 2. Each set's segment subsets are counted over the corpus. A signature costs as much as there are sets with it.
-3. Each set takes its cheapest chances. Where subsets alone would lead it into crowded buckets, its one-deletion
-   neighbourhoods are indexed and priced too.
-4. The sets that meet in a bucket are verified exactly (see ``jaccard_links``), and links are closed transitively.
-
-All sets rank signatures in the same order, and each posts every signature up to the dearest that it needs. Of two
-partners, the one that stops earlier has a successful chance, and the other has posted that signature as well.
+3. Each set enters the buckets of its cheapest subsets, one for each chance that it needs. All sets rank signatures in
+   the same order, so of two partners the one that stops earlier has a successful chance that the other took too.
+4. The sets that meet in a bucket are verified exactly, and links are closed transitively. Where a bucket is crowded,
+   chances are allocated anew among subsets and one-deletion neighbourhoods (``jaccard_links``, ``segment_index``).
 """
 
 from __future__ import annotations
 
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.llm.documents import KEY, KEY_SCHEMA, attach, keyed_texts, text_bytes, without
@@ -23,35 +21,30 @@ from tillhouse.llm.scratch import Scratch, keep
 from tillhouse.llm.segments import Pigeonholes
 from tillhouse.llm.tasks import Rows, map_rows
 from tillhouse.operators.components import connected_components
-from tillhouse.operators.skew import forget_partitioning, lookup_join
+from tillhouse.operators.skew import lookup_join
 
 
-def similarity_groups(
-    documents: DataFrame, shingle_words: int = 5, threshold: float = 0.8, deletion_cost: int = 32
-) -> DataFrame:
+def similarity_groups(documents: DataFrame, shingle_words: int = 5, threshold: float = 0.8) -> DataFrame:
     """For each row: ``doc_id``, ``n_shingles``, ``component_id`` and ``component_size``.
 
     Two documents link when the Jaccard similarity of their sets of lower-cased shingles reaches ``threshold``;
     shingles are compared by 64-bit hashes. ``component_id`` is the smallest id reachable by links, the row's own
-    included, and ``component_size`` the number of rows reachable. ``deletion_cost`` is what indexing one segment's
-    deletion neighbourhood is worth in candidates; it changes the work, never the result.
+    included, and ``component_size`` the number of rows reachable.
 
     A text shorter than a shingle is one shingle. A null or blank text has none and links with nothing. Texts of any
     length are taken whole. Every row is a document of its own, even if it repeats another or its id; a null id
     links like any other but never names a component. An empty table gives no rows; other columns are ignored.
     """
-    groups = _groups(documents, Pigeonholes.of(shingle_words, threshold), deletion_cost)
+    groups = _groups(documents, Pigeonholes.of(shingle_words, threshold))
     return groups.select("doc_id", "n_shingles", F.col("leader.doc_id").alias("component_id"), "component_size")
 
 
-def drop_near_duplicates(
-    documents: DataFrame, shingle_words: int = 5, threshold: float = 0.8, deletion_cost: int = 32
-) -> DataFrame:
+def drop_near_duplicates(documents: DataFrame, shingle_words: int = 5, threshold: float = 0.8) -> DataFrame:
     """One row of each of the ``similarity_groups``, with all its columns: that with the smallest id.
 
     Null ids come last. Among rows with the same id the choice is arbitrary but the same in every run.
     """
-    groups = _groups(documents, Pigeonholes.of(shingle_words, threshold), deletion_cost)
+    groups = _groups(documents, Pigeonholes.of(shingle_words, threshold))
     surplus = groups.where(F.col("row") != F.col("leader.row"))
     repeats_leader = F.struct(*KEY) == F.struct("leader.doc_id", "leader.text_hash")
     repeated_leaders = surplus.where(repeats_leader).select(*KEY, "leader.row").distinct()
@@ -60,7 +53,7 @@ def drop_near_duplicates(
     return without(documents, surplus).union(chosen.select("document.*"))
 
 
-def _groups(documents: DataFrame, scheme: Pigeonholes, deletion_cost: int) -> DataFrame:
+def _groups(documents: DataFrame, scheme: Pigeonholes) -> DataFrame:
     """Each ``row`` with its key, ``n_shingles``, ``component_size`` and the ``leader`` of its component."""
     with Scratch(documents.sparkSession, "jaccard") as scratch:
         # Row numbers are only used as they were stored, so a repeated task can't change them.
@@ -72,7 +65,7 @@ def _groups(documents: DataFrame, scheme: Pigeonholes, deletion_cost: int) -> Da
         texts = attach(documents.select("doc_id", "text"), suspect_keys, "inner").select("row", "document.text")
         texts = scratch.step(texts.select("row", text_bytes().alias("text")).distinct())
 
-        postings = scratch.step(_allocate(suspects, texts, scheme, deletion_cost, scratch))
+        postings = suspects.select("row", "centrality", F.explode("buckets").alias("signature"))
         links = verified_links(postings, texts, scheme, scratch).union(copies)
         components = connected_components(links, *links.columns).withColumnRenamed("node", "row")
         members = signed.select("row", *KEY, "n_shingles").join(components, "row", "left")
@@ -102,7 +95,7 @@ def _copies(signed: DataFrame) -> DataFrame:
 
 
 def _suspects(sets: DataFrame, scratch: Scratch) -> DataFrame:
-    """The sets that can have a partner in a ``band``, with the ``shared`` subsets from which they need ``missing``.
+    """For each set and band in which it can have a partner: its ``row``, ``centrality`` and the ``buckets`` it enters.
 
     A subset that no other set has is a chance taken for free. Most sets have enough of these and end here.
     """
@@ -117,47 +110,8 @@ def _suspects(sets: DataFrame, scratch: Scratch) -> DataFrame:
         (F.col("needed") - F.col("segments") + F.count("*")).cast("int").alias("missing"),
         (F.sum(F.log("cost").cast("decimal(12,6)")) / F.col("segments")).cast("double").alias("centrality"),
     )
-    return priced.where(F.col("missing") > 0).drop("needed", "segments")
-
-
-def _allocate(
-    suspects: DataFrame, texts: DataFrame, scheme: Pigeonholes, deletion_cost: int, scratch: Scratch
-) -> DataFrame:
-    """The ``signature`` of each bucket that a ``row`` enters: all up to the price of its last needed chance."""
-    crowded = suspects.where(F.element_at("shared", F.col("missing"))["cost"] > deletion_cost)
-    deletions = _priced_deletions(crowded.select("row", "band").join(texts, "row"), scheme, deletion_cost, scratch)
-
-    def with_subsets(name: str) -> Column:
-        return F.coalesce(F.concat("shared", name), "shared")
-
-    offers = suspects.join(deletions, ["row", "band"], "left").select(
-        "row",
-        "centrality",
-        F.inline(F.slice(F.sort_array(with_subsets("neighbourhoods")), "missing", 1)).alias("last_cost", "last"),
-        with_subsets("shared_deletions").alias("offers"),
-    )
-    price_limit = F.struct(F.col("last_cost").alias("cost"), F.col("last").alias("signature"))
-    taken = offers.select("*", F.inline("offers")).where(F.struct("cost", "signature") <= price_limit)
-    return taken.select("signature", "row", "centrality")
-
-
-def _priced_deletions(sets: DataFrame, scheme: Pigeonholes, deletion_cost: int, scratch: Scratch) -> DataFrame:
-    """Per set and band: the dearest signature of each of its ``neighbourhoods``, and its ``shared_deletions``."""
-
-    def sign(rows: Rows) -> Rows:
-        for row, band, text in rows:
-            yield row, band, *scheme.deletion_signatures(scheme.shingles(text), band)
-
-    signed = scratch.step(map_rows(sets, sign, "row long, band long, segment array<long>, signature array<long>"))
-    index = signed.select("row", "band", F.inline(F.arrays_zip("segment", "signature")))
-    counted = forget_partitioning(lookup_join(index, index.groupBy("signature").count(), "signature"))
-    price = F.struct((F.col("count") + deletion_cost).alias("cost"), "signature")
-    segments = counted.groupBy("row", "band", "segment").agg(
-        F.max(price).alias("dearest"), F.collect_list(F.when(F.col("count") > 1, price)).alias("shared")
-    )
-    return segments.groupBy("row", "band").agg(
-        F.collect_list("dearest").alias("neighbourhoods"), F.flatten(F.collect_list("shared")).alias("shared_deletions")
-    )
+    buckets = F.slice("shared.signature", 1, "missing").alias("buckets")
+    return priced.where(F.col("missing") > 0).select("row", "centrality", buckets)
 
 
 def _with_leaders(members: DataFrame) -> DataFrame:

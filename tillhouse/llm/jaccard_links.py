@@ -2,29 +2,37 @@
 
 Each bucket elects its most central set as pivot. Buckets with the same pivot form one circle, so a family of near
 copies is verified once and not once per signature. Every member is compared with its pivot, and those that link to
-it are thereby connected with each other. Only the others, the outsiders, still have to meet the rest of the circle.
-They do so in tiles of bounded size, carrying just their difference from the pivot.
+it are thereby connected with each other. Only the others, the outsiders, still have to search the rest of the
+circle. They do so in tiles of bounded size, through an index that also has the one-deletion neighbourhoods.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 from itertools import groupby
+from typing import NamedTuple
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.llm.scratch import Scratch
+from tillhouse.llm.segment_index import SegmentIndex
 from tillhouse.llm.segments import Pigeonholes
 from tillhouse.llm.tasks import Rows, map_rows
-from tillhouse.operators.skew import forget_partitioning, lookup_join
+from tillhouse.operators.skew import lookup_join
 
-# How much one side of a tile holds, and what a member counts besides its difference.
-TILE_BYTES, _MEMBER_BYTES = 2 << 20, 256
+# How many shingles one side of a tile holds, and how many a member counts besides its own.
+TILE_SHINGLES, _MEMBER_SHINGLES = 150_000, 32
 _TILE = ["pivot", "probe_block", "target_block"]
 
 
+class _Member(NamedTuple):
+    row: int
+    is_insider: bool
+    shingles: np.ndarray
+
+
 def verified_links(postings: DataFrame, texts: DataFrame, scheme: Pigeonholes, scratch: Scratch) -> DataFrame:
     """Pairs of rows that connect exactly what the links within the buckets of ``postings`` connect."""
     members = scratch.step(_compare_with_pivots(_circles(postings), texts, scheme))
@@ -33,12 +41,12 @@ def verified_links(postings: DataFrame, texts: DataFrame, scheme: Pigeonholes, s
     def verify(rows: Rows) -> Rows:
         for (pivot, _, _), tile in groupby(rows, key=lambda row: row[:3]):
             sides = {True: [], False: []}
-            for _, _, _, is_probe, *member in tile:
-                sides[is_probe].append(member)
+            for *_, is_probe, row, is_insider, text in tile:
+                sides[is_probe].append(_Member(row, is_insider, scheme.shingles(text)))
             if all(sides.values()):
                 yield from _tile_links(pivot, sides[True], sides[False], scheme)
 
-    tiles = _tiles(members).repartition(*_TILE).sortWithinPartitions(*_TILE)
+    tiles = _tiles(members, texts).repartition(*_TILE).sortWithinPartitions(*_TILE)
     return insiders.union(map_rows(tiles, verify, "row long, other long"))
 
 
@@ -54,53 +62,37 @@ def _compare_with_pivots(circles: DataFrame, texts: DataFrame, scheme: Pigeonhol
             centre = scheme.shingles(pivot_text)
             for _, _, row, text in members:
                 shingles = scheme.shingles(text)
-                difference = np.setxor1d(shingles, centre, assume_unique=True)
-                is_insider = len(difference) <= scheme.most_differences(len(shingles), len(centre))
-                yield pivot, row, len(shingles), is_insider, difference.tobytes()
+                differences = len(np.setxor1d(shingles, centre, assume_unique=True))
+                yield pivot, row, len(shingles), differences <= scheme.most_differences(len(shingles), len(centre))
 
     pairs = lookup_join(lookup_join(circles, texts, "row"), texts.toDF("pivot", "pivot_text"), "pivot")
-    schema = "pivot long, row long, size long, is_insider boolean, difference binary"
+    schema = "pivot long, row long, size long, is_insider boolean"
     return map_rows(pairs.select("pivot", "pivot_text", "row", "text"), compare, schema)
 
 
-def _tiles(members: DataFrame) -> DataFrame:
+def _tiles(members: DataFrame, texts: DataFrame) -> DataFrame:
     """Deal each circle's outsiders, as probes, and all its members, as targets, over a grid of tiles."""
-    weight, is_outsider = F.octet_length("difference") + _MEMBER_BYTES, ~F.col("is_insider")
+    weight, is_outsider = F.col("size") + _MEMBER_SHINGLES, ~F.col("is_insider")
     grids = members.groupBy("pivot").agg(
-        F.ceil(F.sum(F.when(is_outsider, weight)) / TILE_BYTES).alias("probe_blocks"),
-        F.ceil(F.sum(weight) / TILE_BYTES).alias("target_blocks"),
+        F.ceil(F.sum(F.when(is_outsider, weight)) / TILE_SHINGLES).alias("probe_blocks"),
+        F.ceil(F.sum(weight) / TILE_SHINGLES).alias("target_blocks"),
         F.count("*").alias("members"),
     )
     unsettled = lookup_join(members, grids.where((F.col("probe_blocks") > 0) & (F.col("members") > 1)), "pivot")
-
-    def dealt(rows: DataFrame, own: str, opposite: str, is_probe: Column) -> DataFrame:
-        rows = rows.withColumn(own, F.pmod(F.xxhash64("row"), f"{own}s"))
-        rows = rows.withColumn(opposite, F.explode(F.sequence(F.lit(0), F.col(f"{opposite}s") - 1)))
-        return rows.select(*_TILE, is_probe.alias("is_probe"), "row", "size", "is_insider", "difference")
-
-    probes = dealt(unsettled.where(is_outsider), "probe_block", "target_block", F.lit(True))
-    return probes.union(dealt(unsettled, "target_block", "probe_block", F.lit(False)))
-
-
-def _tile_links(pivot: int, probes: Sequence[list], targets: Sequence[list], scheme: Pigeonholes) -> Rows:
-    """Connect each probe with the targets that it links to, by one pair for all that are connected already.
-
-    Two sets differ exactly where their differences from the pivot do.
-    """
-    rows, sizes, is_insider, differences = zip(*targets)
-    sizes, lengths = np.array(sizes), np.array([len(difference) // 8 for difference in differences])
-    connected_to = np.where(is_insider, pivot, rows)
-    shingles = np.frombuffer(b"".join(differences), np.uint64)
-    order = np.argsort(shingles)
-    shingles, holders = shingles[order], np.repeat(np.arange(len(rows)), lengths)[order]
-
-    for row, size, _, difference in probes:
-        own = np.frombuffer(difference, np.uint64)
-        starts = np.searchsorted(shingles, own)
-        counts = np.searchsorted(shingles, own, "right") - starts
-        found = np.repeat(starts - np.cumsum(counts) + counts, counts) + np.arange(counts.sum())
-        in_both = np.bincount(holders[found], minlength=len(rows))
-        reached = np.unique(connected_to[len(own) + lengths - 2 * in_both <= scheme.most_differences(size, sizes)])
-        yield from ((row, other) for other in reached.tolist() if other != row)
+    sides = F.when(is_outsider, F.lit([False, True])).otherwise(F.lit([False]))
+    dealt = lookup_join(unsettled, texts, "row").withColumn("is_probe", F.explode(sides))
+    for block, is_own in (("probe_block", F.col("is_probe")), ("target_block", ~F.col("is_probe"))):
+        one, every = F.array(F.pmod(F.xxhash64("row"), f"{block}s")), F.sequence(F.lit(0), F.col(f"{block}s") - 1)
+        dealt = dealt.withColumn(block, F.explode(F.when(is_own, one).otherwise(every)))
+    return dealt.select(*_TILE, "is_probe", "row", "is_insider", "text")
+
+
+def _tile_links(pivot: int, probes: Sequence[_Member], targets: Sequence[_Member], scheme: Pigeonholes) -> Rows:
+    """Connect each probe with the targets that it links to, by one pair for all that are connected already."""
+    index = SegmentIndex(scheme, [target.shingles for target in targets])
+    connected_to = np.array([pivot if target.is_insider else target.row for target in targets])
+    for probe in probes:
+        reached = np.unique(connected_to[index.partners(probe.shingles)])
+        yield from ((probe.row, other) for other in reached.tolist() if other != probe.row)
         if len(reached) > 1:
             connected_to[np.isin(connected_to, reached)] = pivot if pivot in reached else reached[0]
