@@ -5,7 +5,7 @@ from __future__ import annotations
 import base64
 import os
 import re
-from functools import lru_cache
+from collections.abc import Callable
 from pathlib import Path
 
 import tiktoken
@@ -13,7 +13,7 @@ import tiktoken
 # How GPT-2's tokenizer cuts a text before merging bytes.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-_CACHED_WORDS = 1 << 18
+_CACHED_WORDS, _LONGEST_CACHED_WORD = 600_000, 64
 _LONGEST_MERGED_RUN = 50_000
 
 
@@ -27,30 +27,50 @@ def tokenizer_file(path: str | None, default_name: str) -> bytes:
 class Tokenizer:
     """Encodes documents. Control strings in a text are ordinary text; the id after the last rank ends a document.
 
-    No token reaches back over the space that begins a word, so words are encoded one by one and common ones only
+    No token reaches back over the space that begins a word, so words are counted one by one and common ones only
     once. A word of over 50,000 characters is encoded in runs of that length, as merging is quadratic.
     """
 
     def __init__(self, rank_file: bytes) -> None:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, rank_file.splitlines())}
         self._encoding = tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
-        self._encode_after_space = lru_cache(_CACHED_WORDS)(lambda word: self._encode(" " + word))
+        self._length_after_space = _Memo(lambda word: len(self._encode(" " + word)))
         self.end_of_text = max(ranks.values()) + 1
 
     def encode(self, text: str) -> list[int]:
         """The ids of ``text`` and the end of text."""
-        return [token for word in self._encode_words(text) for token in word] + [self.end_of_text]
+        first, *others = words = _split_before_words(text)
+        if max(map(len, words)) < _LONGEST_MERGED_RUN:
+            return [*self._encoding.encode_ordinary(text), self.end_of_text]
+        return [*self._encode(first), *(i for word in others for i in self._encode(" " + word)), self.end_of_text]
 
     def count(self, text: str) -> int:
         """The length of ``encode(text)``."""
-        return sum(map(len, self._encode_words(text))) + 1
+        words = iter(_split_before_words(text))
+        return len(self._encode(next(words))) + sum(map(self._length_after_space.__getitem__, words)) + 1
 
-    def _encode_words(self, text: str) -> list[tuple[int, ...]]:
-        first, *others = re.split(r" (?=\S)", text)
-        return [self._encode(first), *map(self._encode_after_space, others)]
-
-    def _encode(self, word: str) -> tuple[int, ...]:
+    def _encode(self, word: str) -> list[int]:
         if len(word) <= _LONGEST_MERGED_RUN:
-            return tuple(self._encoding.encode_ordinary(word))
+            return self._encoding.encode_ordinary(word)
         runs = (word[start : start + _LONGEST_MERGED_RUN] for start in range(0, len(word), _LONGEST_MERGED_RUN))
-        return tuple(token for run in runs for token in self._encode(run))
+        return [token for run in runs for token in self._encode(run)]
+
+
+class _Memo(dict):
+    """The results of ``compute`` for a bounded number of short words. A hit costs no more than a dict lookup."""
+
+    def __init__(self, compute: Callable[[str], int]) -> None:
+        self._compute = compute
+
+    def __missing__(self, word: str) -> int:
+        value = self._compute(word)
+        if len(self) >= _CACHED_WORDS:
+            self.clear()
+        if len(word) <= _LONGEST_CACHED_WORD:
+            self[word] = value
+        return value
+
+
+def _split_before_words(text: str) -> list[str]:
+    """``text`` cut at each space that no white space follows. In most texts that is every space."""
+    return re.split(r" (?=\S)", text) if re.search(r" (?!\S)", text) else text.split(" ")
