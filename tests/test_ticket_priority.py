@@ -8,7 +8,7 @@ from datetime import datetime
 from tests.comparing import assert_same_rows
 from tests.made_up import at, deliver, frame
 from tillhouse.entities import CUSTOMERS, SUPPORT_TICKETS
-from tillhouse.jobs.ticket_priority import TRAIN_BEFORE, load_model, score, suggest_priorities
+from tillhouse.jobs.ticket_priority import TRAIN_BEFORE, load_model, score, suggest_priorities, train
 from tillhouse.queries.support import ticket_priority_model
 
 EARLY = datetime(2024, 1, 1)
@@ -48,3 +48,10 @@ def test_there_is_no_suggestion_without_training_tickets_and_one_blank_ticket_is
     assert suggestions(warehouse, [("fire", None, "high", None)]) == [("test", None, None)]
     assert load_model(warehouse) is None
     assert suggestions(warehouse, [(None, None, "low", EARLY)], load=2) == [("train", "Low", 1.0)]
+
+
+def test_rare_words_count_too(spark):
+    priority = "element_at(array('Low', 'Medium', 'High'), int(id % 3) + 1) AS priority"
+    tickets = spark.range(6000).selectExpr("'it failed' AS subject", "concat('error E', id % 300) AS body", priority)
+    missed_codes = score(train(tickets), tickets).where("predicted_priority != priority").select("body").distinct()
+    assert missed_codes.count() <= 2, "only codes that share a hash slot may be confused"

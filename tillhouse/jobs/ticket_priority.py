@@ -1,12 +1,12 @@
-"""Suggesting a support ticket's priority from its wording, with multinomial naive Bayes over word counts."""
+"""Suggesting a support ticket's priority from its wording, by logistic regression over its hashed words."""
 
 from __future__ import annotations
 
 from datetime import datetime
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizer, StringIndexer
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import HashingTF, Normalizer, StringIndexer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -20,11 +20,9 @@ TRAIN_BEFORE = datetime(2025, 7, 1)
 MODEL_PREFIX = "model-"
 WORD = r"[\p{L}\p{M}\p{N}]+"
 
-# The evidence of a rare word is mostly noise, and a long ticket holds thousands of them. A word counts
-# if it occurs in this share of the training tickets, or in this many of them.
-MIN_TICKET_SHARE = 0.01
-ENOUGH_TICKETS = 1_000
-MAX_VOCABULARY = 100_000
+# Every word gets a weight, however rare it is. A normal prior of this variance keeps those of chance words small.
+HASH_SLOTS = 2**18
+WEIGHT_VARIANCE = 2.0
 
 
 def with_data_split(tickets: DataFrame, train_before: datetime = TRAIN_BEFORE) -> DataFrame:
@@ -43,13 +41,17 @@ def train(labelled_tickets: DataFrame) -> PipelineModel | None:
         example_count = examples.count()
         if example_count == 0:
             return None
-        min_tickets = max(1.0, min(MIN_TICKET_SHARE * example_count, ENOUGH_TICKETS))
+        penalty = 1 / (WEIGHT_VARIANCE * example_count)
         stages = [
             StringIndexer(inputCol="priority", outputCol="label", stringOrderType="alphabetAsc"),
-            CountVectorizer(inputCol="words", outputCol="features", minDF=min_tickets, vocabSize=MAX_VOCABULARY),
-            NaiveBayes(),
+            HashingTF(inputCol="words", outputCol="present", numFeatures=HASH_SLOTS, binary=True),
+            Normalizer(inputCol="present", outputCol="features"),
+            LogisticRegression(family="multinomial", regParam=penalty, standardization=False, maxIter=50, tol=1e-4),
         ]
-        return Pipeline(stages=stages).fit(examples)
+        model = Pipeline(stages=stages).fit(examples)
+    # The training summary holds the session, which can't be sent to tasks along with the model.
+    model.stages[-1]._java_obj.setSummary(labelled_tickets.sparkSession._jvm.scala.Option.empty())
+    return model
 
 
 def score(model: PipelineModel | None, tickets: DataFrame) -> DataFrame:
@@ -58,8 +60,8 @@ def score(model: PipelineModel | None, tickets: DataFrame) -> DataFrame:
         return tickets.withColumns(
             {"predicted_priority": F.lit(None).cast("string"), "confidence": F.lit(None).cast("double")}
         )
-    priorities, vectorizer, classifier = model.stages
-    return classifier.transform(vectorizer.transform(_with_words(tickets))).select(
+    priorities, *steps = model.stages
+    return PipelineModel(steps).transform(_with_words(tickets)).select(
         *tickets.columns,
         F.get(F.lit(list(priorities.labels)), F.col("prediction").cast("int")).alias("predicted_priority"),
         F.array_max(vector_to_array(F.col("probability"))).alias("confidence"),
@@ -90,8 +92,7 @@ def suggest_priorities(warehouse: Warehouse, train_before: datetime = TRAIN_BEFO
 
 def _with_words(tickets: DataFrame) -> DataFrame:
     words = F.regexp_extract_all(F.lower(F.concat_ws(" ", "subject", "body")), F.lit(WORD), 0)
-    # One token that every ticket has keeps the vocabulary from being empty.
-    return tickets.withColumn("words", F.array_append(words, "<ticket>"))
+    return tickets.withColumn("words", words)
 
 
 def _models(warehouse: Warehouse) -> Location:
