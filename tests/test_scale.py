@@ -10,16 +10,17 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.comparing import assert_same_rows, physical_plan, strained_session
-from tillhouse.entities import ID, ORDERS, schema_of
+from tillhouse.entities import ID, ORDERS, TEXT, schema_of
 from tillhouse.frames import materialize, on_all_cores, scratch_path
 from tillhouse.operators.integrity import require_parent
 from tillhouse.operators.latest import latest_for
+from tillhouse.operators.pruning import near_values
 from tillhouse.operators.running import count_before, with_running
 from tillhouse.operators.skew import HEAVY_KEY_ROWS_SETTING, find_heavy_keys, forget_partitioning
 from tillhouse.operators.temporal_joins import as_of_join
 from tillhouse.plans.silver import latest_records
 from tillhouse.queries import customers, dashboard, quality, sales
-from tillhouse.storage.tables import KeyedTable, Table
+from tillhouse.storage.tables import ROWS_PER_PAGE, KeyedTable, Table
 from tillhouse.streaming.feeds import run_feed
 from tillhouse.warehouse import Warehouse
 
@@ -97,9 +98,19 @@ def test_a_few_rows_are_picked_from_a_patched_table_before_anything_is_shuffled(
     table = KeyedTable(folder, schema_of(id=ID, value=ID), ["id"])
     table.replace(spark.range(1000).selectExpr("id", "id AS value"))
     table.patch(spark.range(10).selectExpr("id", "-id AS value", "'update' AS change_type"))
-    plan = physical_plan(table.rows_with(spark.range(5, 20)))
+    plan = physical_plan(table.rows_with(spark.range(5, 600)))
     assert re.search(r"LeftAnti.*\n.*BroadcastHashJoin .*LeftSemi.*\n.*Filter.*\n.*FileScan", plan)
-    assert "GreaterThanOrEqual(id,5), LessThanOrEqual(id,19)" in plan
+    assert "GreaterThanOrEqual(id,5), LessThanOrEqual(id,599)" in plan
+
+
+def test_a_few_keys_that_lie_far_apart_are_read_from_a_few_pages(spark, folder):
+    table = KeyedTable(folder, schema_of(id=TEXT), ["id"])
+    ids = spark.range(200_000, numPartitions=2).selectExpr("id AS number", "md5(string(id)) AS id")
+    table.replace(ids)
+    found = table.read().where(near_values(ids.where("number < 12").select("id")))
+    assert len(found.collect()) == 12
+    scan = found._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert scan.metrics().apply("numOutputRows").value() <= 2 * 12 * ROWS_PER_PAGE
 
 
 def test_few_keys_are_broadcast_before_versions_are_ranked_and_many_are_joined_after(spark, odd_data):

@@ -63,6 +63,26 @@ def test_patches_give_each_state_before_and_after_they_are_folded_in(spark, fold
     assert table.properties().keys() == {"had 0", "had 1", "had 2"}
 
 
+def test_changes_can_be_followed_across_a_fold(spark, folder):
+    table = KeyedTable(folder, SCHEMA, ["id"], max_patches=1)
+    for number in (1, 2):
+        seen = table.version()
+        table.patch(frame(spark, SCHEMA, [(number, "a")]).withColumn("change_type", F.lit("insert")))
+    assert table.version().base > seen.number
+    assert_same_rows(table.changes_after(seen.number, table.version()).select("id"), [(2,)])
+
+
+def test_many_small_loads_are_read_from_few_folders(spark, folder, monkeypatch):
+    monkeypatch.setattr("tillhouse.storage.tables.MERGED_LOADS", 3)
+    table, versions = AppendTable(folder, SCHEMA), []
+    for number in range(13):
+        table.append(frame(spark, SCHEMA, [(number, "a")]))
+        versions.append(table.version())
+    assert len({Path(path).parent for path in table.read().inputFiles()}) == 3
+    for loads in (8, 13):
+        assert_same_rows(table.read(versions[loads - 1]).select("id"), [(number,) for number in range(loads)])
+
+
 def test_rows_are_picked_by_their_current_value_in_any_column(spark, folder):
     def rows_with(column, *values):
         return table.rows_with(frame(spark, column, [(value,) for value in values]))

@@ -15,6 +15,7 @@ from tillhouse.functions.dates import timestamp_literal
 from tillhouse.operators.changes import CHANGE_TYPE, SUPERSEDED, changes_between
 from tillhouse.operators.integrity import require_parent
 from tillhouse.operators.latest import latest_for
+from tillhouse.operators.pruning import near_values
 from tillhouse.plans import facts, silver
 from tillhouse.plans.catalog import TABLES
 from tillhouse.warehouse import Warehouse
@@ -46,9 +47,11 @@ def update_sales(warehouse: Warehouse, since: datetime) -> DataFrame:
     with (
         _affected_lines(bronze, _arrived_since(since)) as line_ids,
         cached(latest_versions(ORDER_ITEMS, line_ids)) as lines,
+        cached(latest_versions(ORDERS, silver.known_ids(lines, ORDERS))) as orders,
     ):
-        orders = latest_versions(ORDERS, silver.known_ids(lines, ORDERS))
-        recomputed = _sales({**bronze, ORDER_ITEMS: lines, ORDERS: orders})
+        customers = bronze[CUSTOMERS].where(near_values(orders.select(CUSTOMERS.id)))
+        products = bronze[PRODUCTS].where(near_values(lines.select(PRODUCTS.id)))
+        recomputed = _sales({CUSTOMERS: customers, PRODUCTS: products, ORDER_ITEMS: lines, ORDERS: orders})
         table.patch(changes_between(table.rows_with(line_ids), recomputed, table.key))
     version = table.version()
     changes = table.changes_after(version.number - 1, version).where(F.col(CHANGE_TYPE) != SUPERSEDED)
@@ -67,17 +70,21 @@ def _affected_lines(bronze: Bronze, is_new: Column) -> Iterator[DataFrame]:
         for entity in SOURCES:
             log = bronze[entity]
             if entity.parents:
-                through_parents = [
-                    require_parent(log.select(entity.id, parent.id).distinct(), affected[parent], parent.id)
-                    for parent in entity.parents
-                ]
+                through_parents = [_children(log, entity, affected[parent]) for parent in entity.parents]
                 ids = union_all(rows.select(entity.id) for rows in (log.where(is_new), *through_parents)).distinct()
             else:
+                log = log.where(near_values(log.where(is_new).select(entity.id)))
                 ids = log.groupBy(entity.id).agg(F.bool_and(is_new).alias("is_new")).where("is_new").drop("is_new")
             affected[entity] = caches.enter_context(cached(ids))
         yield affected[ORDER_ITEMS]
 
 
+def _children(log: DataFrame, entity: Entity, parent_ids: DataFrame) -> DataFrame:
+    (parent_id,) = parent_ids.columns
+    links = log.where(near_values(parent_ids)).select(entity.id, parent_id).distinct()
+    return require_parent(links, parent_ids, parent_id)
+
+
 def _sales(bronze: Bronze) -> DataFrame:
     product_ids, customer_ids = (silver.known_ids(bronze[entity], entity) for entity in (PRODUCTS, CUSTOMERS))
     lines = silver.sellable_lines(bronze[ORDER_ITEMS], product_ids, ["order_id", "unit_price"])

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.frames import quoted
+from tillhouse.operators.pruning import near_values
 
 BROADCAST_KEYS_SETTING = "spark.tillhouse.broadcastKeys"
 DEFAULT_BROADCAST_KEYS = 2_000_000
@@ -35,5 +36,6 @@ def latest_for(keys: DataFrame, log: DataFrame, rank: Callable[[DataFrame], Data
     """
     limit = int(keys.sparkSession.conf.get(BROADCAST_KEYS_SETTING, str(DEFAULT_BROADCAST_KEYS)))
     if keys.count() <= limit:
-        return rank(log.join(F.broadcast(keys), keys.columns, "left_semi"))
+        near = log.where(near_values(keys.select(keys.columns[0])))
+        return rank(near.join(F.broadcast(keys), keys.columns, "left_semi"))
     return rank(log).join(keys, keys.columns, "left_semi")

@@ -11,8 +11,8 @@ base, up to the highest number.
 
 from __future__ import annotations
 
+import dataclasses
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass
 from typing import Any
 
 from pyspark.sql import DataFrame
@@ -24,6 +24,7 @@ from tillhouse.frames import empty_frame, union_all
 from tillhouse.operators.changes import CHANGE_TYPE, DELETE, SUPERSEDED
 from tillhouse.operators.integrity import require_parent
 from tillhouse.operators.latest import latest
+from tillhouse.operators.pruning import near_values
 from tillhouse.storage.file_streams import file_stream, parquet_table_stream
 from tillhouse.storage.location import STAGING_PREFIX, Location
 
@@ -34,15 +35,25 @@ VERSION_FILE = "_version.json"
 VERSION_FOLDERS = "[0-9]*-[0-9]*"
 FIRST_VERSION = 1
 
+# Parquet skips whole pages, so with short ones a lookup in a sorted file reads little besides its own rows.
+ROWS_PER_PAGE = 1024
+# Every so many loads of a log are copied into one file if they are small, and so again every so many of these copies.
+MERGED_LOADS, MERGED_PREFIX, LARGEST_MERGE_BYTES = 10, "merged-", 256 << 20
 
-@dataclass(frozen=True)
+
+@dataclasses.dataclass(frozen=True)
 class Version:
-    """One published state of a table."""
+    """One published state of a table. If ``is_folded``, its base has the same rows as the version before that."""
 
     base: int
     number: int
     schema: T.StructType
     properties: Mapping[str, Any]
+    is_folded: bool = False
+
+    @property
+    def name(self) -> str:
+        return _folder_name(self.base, self.number)
 
 
 class Table:
@@ -53,14 +64,15 @@ class Table:
         self.location = location
         self.schema = schema
 
-    def version(self) -> Version | None:
-        """The current version, or None if nothing was published yet."""
-        folder = self.location.last_name(VERSION_FOLDERS)
+    def version(self, name: str | None = None) -> Version | None:
+        """The version with this ``name``. By default the current one, or None if nothing was published yet."""
+        folder = name or self.location.last_name(VERSION_FOLDERS)
         if folder is None:
             return None
         stored = (self.location / folder / VERSION_FILE).read_json()
         base, number = map(int, folder.split("-"))
-        return Version(base, number, T.StructType.fromJson(stored["schema"]), stored["properties"])
+        schema = T.StructType.fromJson(stored["schema"])
+        return Version(base, number, schema, stored["properties"], stored.get("is_folded", False))
 
     def exists(self) -> bool:
         return self.location.last_name(VERSION_FOLDERS) is not None
@@ -81,19 +93,19 @@ class Table:
         rows = rows.to(self.schema) if self.schema else rows
         self._publish(rows, Version(number, number, self.schema or rows.schema, {}), properties)
 
-    def obsolete_folders(self) -> list[str]:
-        """Folders of replaced versions and of failed writes, for a retention job to expire."""
-        version = self.version()
-        live = set(self._folders(version, version.base)) if version else set()
+    def obsolete_folders(self, pinned: Version | None = None) -> list[str]:
+        """Folders of failed writes and of replaced versions other than ``pinned``, for a retention job to expire."""
+        in_use = [version for version in (self.version(), pinned) if version]
+        live = {folder for version in in_use for folder in self._folders(version, version.base)}
         names = self.location.names(VERSION_FOLDERS) + self.location.names(f"{STAGING_PREFIX}*")
         return [path for path in ((self.location / name).path for name in names) if path not in live]
 
     def _publish(self, rows: DataFrame, version: Version, properties: Properties) -> None:
-        with self.location.publishing(_folder_name(version.base, version.number)) as staging:
-            rows.write.parquet(staging.path)
+        with self.location.publishing(version.name) as staging:
+            _write(rows, staging)
             added = properties() if callable(properties) else properties or {}
             stored = {"schema": version.schema.jsonValue(), "properties": {**version.properties, **added}}
-            (staging / VERSION_FILE).write_json(stored)
+            (staging / VERSION_FILE).write_json({**stored, "is_folded": version.is_folded})
 
     def _folders(self, version: Version, first: int) -> list[str]:
         numbers = range(first, version.number + 1)
@@ -113,6 +125,9 @@ class AppendTable(Table):
 
     ``adopted`` names an existing Parquet table that counts as the log's oldest rows. It is read where
     it lies and never copied or changed.
+
+    Streams follow the loads' own folders. Other readers take merged copies of small loads in their place, so
+    the folders that they open grow with the logarithm of the number of batches.
     """
 
     def __init__(self, location: Location, schema: T.StructType, adopted: str | None = None):
@@ -123,7 +138,9 @@ class AppendTable(Table):
         """Add ``rows``. Older rows read null in any new column, and are not rewritten."""
         current = self.version() or Version(FIRST_VERSION, FIRST_VERSION - 1, self.schema, {})
         schema = _widened(current.schema, rows.schema)
-        self._publish(rows, Version(current.base, current.number + 1, schema, current.properties), properties)
+        version = Version(current.base, current.number + 1, schema, current.properties)
+        self._publish(rows, version, properties)
+        self._merge_small_loads(version)
 
     def current_schema(self) -> T.StructType:
         """The declared columns, followed by those that loads have added."""
@@ -148,7 +165,30 @@ class AppendTable(Table):
         return union_all([*adopted, appended])
 
     def _read_version(self, version: Version) -> DataFrame:
-        return self.spark.read.schema(version.schema).parquet(*self._adopted, *self._folders(version, version.base))
+        return self.spark.read.schema(version.schema).parquet(*self._adopted, *self._covering(version, version.base))
+
+    def _covering(self, version: Version, first: int) -> list[str]:
+        """As few folders as hold the loads from ``first`` up to ``version``."""
+        merges = [map(int, name.split("-")[1:]) for name in self.location.names(f"{MERGED_PREFIX}*")]
+        merged_until = {start: end for start, end in merges if end <= version.number}
+        names = []
+        while first <= version.number:
+            last = merged_until.get(first, first)
+            is_merged = last > first
+            names.append(MERGED_PREFIX + _folder_name(first, last) if is_merged else _folder_name(version.base, first))
+            first = last + 1
+        return [(self.location / name).path for name in names]
+
+    def _merge_small_loads(self, version: Version) -> None:
+        loads = MERGED_LOADS
+        while (version.number - version.base + 1) % loads == 0:
+            first = version.number - loads + 1
+            folders = self._covering(version, first)
+            if sum(Location(self.spark, path).size_in_bytes() for path in folders) > LARGEST_MERGE_BYTES:
+                return
+            with self.location.publishing(MERGED_PREFIX + _folder_name(first, version.number)) as staging:
+                _write(self.spark.read.schema(version.schema).parquet(*folders).coalesce(1), staging)
+            loads *= MERGED_LOADS
 
     def _read_unwritten(self) -> DataFrame:
         if not self._adopted:
@@ -160,26 +200,44 @@ class KeyedTable(Table):
     """A table with one row per non-null ``key`` that can be changed without being rewritten.
 
     A patch stores only its change set, and reading lays the patches over the base. Once there are
-    ``max_patches`` of them, they are folded into a new base.
+    ``max_patches`` of them, they are folded into a new base. Its files are ordered by ``sorted_by``, if given,
+    and by the key, so that looking up a few keys reads a few pages of each.
     """
 
-    def __init__(self, location: Location, schema: T.StructType, key: Sequence[str], max_patches: int = 32):
+    def __init__(
+        self,
+        location: Location,
+        schema: T.StructType,
+        key: Sequence[str],
+        max_patches: int = 32,
+        sorted_by: str | None = None,
+    ):
         super().__init__(location, schema)
         self.key = list(key)
         self.max_patches = max_patches
+        self._order = [sorted_by, *key] if sorted_by else self.key
+
+    def replace(self, rows: DataFrame, properties: Properties = None) -> None:
+        super().replace(rows.to(self.schema).sortWithinPartitions(self._order), properties)
 
     def patch(self, changes: DataFrame, properties: Properties = None) -> None:
         """Apply a change set (see ``operators.changes``) as one step."""
         current = self.version()
-        if current is None or current.number - current.base >= self.max_patches:
-            self.replace(self.read(current), self.properties())
+        if current is None:
+            self.replace(self.read())
             current = self.version()
+        elif current.number - current.base >= self.max_patches:
+            rows = self.read(current).sortWithinPartitions(self._order)
+            current = dataclasses.replace(current, base=current.number + 1, number=current.number + 1, is_folded=True)
+            self._publish(rows, current, None)
         number = current.number + 1
         rows = changes.withColumn("_patch", F.lit(number)).to(_patch_schema(current))
-        self._publish(rows, Version(current.base, number, current.schema, current.properties), properties)
+        self._publish(rows, dataclasses.replace(current, number=number), properties)
 
     def changes_after(self, number: int, version: Version) -> DataFrame | None:
-        """The change sets from version ``number`` to a later ``version``; None if a full write lies between."""
+        """The change sets from version ``number`` to a later ``version``; None if they are no longer known."""
+        if version.is_folded and number == version.base - 1:
+            number = version.base
         if not version.base <= number < version.number:
             return None
         return self.spark.read.schema(_patch_schema(version)).parquet(*self._folders(version, number + 1))
@@ -188,13 +246,13 @@ class KeyedTable(Table):
         """The rows that hold one of the distinct ``values``, whose only column is named as in the table.
 
         Rows are picked before base and patches are merged, so the others are never shuffled while the
-        values are few enough to broadcast. The values' range goes into the scan, to skip what lies outside.
+        values are few enough to broadcast. They also go into the scan, to skip the pages without them.
         """
         (column,) = values.columns
-        lowest, highest = values.select(F.min(column), F.max(column)).first()
+        is_near = near_values(values)
 
         def pick(rows: DataFrame) -> DataFrame:
-            return require_parent(rows.where(F.col(column).between(lowest, highest)), values, column)
+            return require_parent(rows.where(is_near), values, column)
 
         version = version or self.version()
         return self._read_version(version, pick) if version else self._read_unwritten()
@@ -215,6 +273,10 @@ def _folder_name(base: int, number: int) -> str:
     return f"{base:09d}-{number:09d}"
 
 
+def _write(rows: DataFrame, folder: Location) -> None:
+    rows.write.option("parquet.page.row.count.limit", ROWS_PER_PAGE).parquet(folder.path)
+
+
 def _patch_schema(version: Version) -> T.StructType:
     return extended(version.schema, **{CHANGE_TYPE: TEXT, "_patch": COUNT})
 
