@@ -65,15 +65,15 @@ def with_running(
     """Add ``columns``, each computed along the rows that share ``keys``, in ascending ``order`` (nulls first).
 
     ``order`` should tell a key's rows apart. ``heavy`` holds the heavy values of the first key; when it
-    isn't given, finding them costs one more pass over ``rows``. If there are any, ``rows`` is computed
-    once into shared storage, with all its columns, so pass only those that are needed.
+    isn't given, finding them costs one more pass over ``rows``. If there are any, their rows are computed
+    into shared storage, with all their columns, so pass only those that are needed.
     """
     if heavy is None:
         heavy = find_heavy_keys(rows, keys[0])
     if not heavy:
         return _in_windows(rows, keys, order, columns)
-    sorted_out = materialize(rows.withColumn("_heavy", is_heavy(keys[0], heavy)), "keys", partition_by="_heavy")
-    ordinary_rows, heavy_rows = (sorted_out.where(part).drop("_heavy") for part in ("NOT _heavy", "_heavy"))
+    has_heavy_key = is_heavy(keys[0], heavy)
+    ordinary_rows, heavy_rows = rows.where(~has_heavy_key), materialize(rows.where(has_heavy_key), "keys")
     return _in_windows(ordinary_rows, keys, order, columns).unionByName(_in_slices(heavy_rows, keys, order, columns))
 
 
