@@ -71,7 +71,7 @@ def test_vocabulary_maps_spellings_and_leaves_its_own_terms_alone(spark, name):
 
 def test_vocabulary_can_ignore_composed_and_decomposed_accents(spark):
     folding = replace(vocabularies.COUNTRY, ignore_accents=True)
-    assert_maps(spark, folding, {"PERÚ": "Peru", "Perú": "Peru", "méxico": "Mexico", "panamá": "Panamá"})
+    assert_maps(spark, folding, {"PERÚ": "Peru", "Perú": "Peru", "méxico": "Mexico", "panamá": "Panama"})
 
 
 @pytest.mark.parametrize(
@@ -103,10 +103,21 @@ def test_instants_must_be_in_utc(spark):
     assert_maps(spark, parse_utc_instant, {"2026-07-04T18:32:36Z": datetime(2026, 7, 4, 18, 32, 36), **unfit})
 
 
+def member_texts(text):
+    return F.transform_values(json_members(text), lambda _, value: value["text"])
+
+
 def test_json_members_need_exactly_one_object(spark):
     valid = {' {"a": "\\u00f1", "b": [1], "c": null} ': {"a": "ñ", "b": "[1]", "c": None}, "{}": {}}
     malformed = ['{"a": 1', '{"a": 1} x', '{"a": 1},{"b": 2}', '{"a": 1}]', "[{}]", "{'a': 1}", "null", "7", "", None]
-    assert_maps(spark, json_members, {**valid, **dict.fromkeys(malformed)})
+    malformed += ['{"a": 01}', '{"a": 1.}', "{1: 2}", '{"a": -}']
+    assert_maps(spark, member_texts, {**valid, **dict.fromkeys(malformed)})
+
+
+def test_json_numbers_keep_their_own_digits_at_any_depth(spark):
+    given = r'{"a": 1.50, "b": "x\" 2, <#", "c": [1e3, {"d": -0.0}], "e": 12345678901234567890.123 }'
+    expected = {"a": "1.50", "b": 'x" 2, <#', "c": '[1e3,{"d":-0.0}]', "e": "12345678901234567890.123"}
+    assert_maps(spark, member_texts, {given: expected})
 
 
 def test_date_key_falls_back_to_the_unknown_member(spark):

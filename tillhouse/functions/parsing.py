@@ -19,6 +19,11 @@ TIMESTAMP_FORM = f"{DATE_FORM} {CLOCK_FORM}"
 UTC_INSTANT_FORM = f"{DATE_FORM}T{CLOCK_FORM}Z"
 
 STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+# Everything from the last match on that isn't a number, strings included, and then a number that is a whole value.
+_NEXT_JSON_NUMBER = (
+    r'\G((?:[^"\d-]++|"(?:[^"\\]++|\\.)*+")*+)'
+    r"(-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?)(?=\s*+[,\]}])"
+)
 
 
 def written_form(data_type: T.DataType) -> str:
@@ -51,17 +56,31 @@ def parse_utc_instant(text: Column) -> Column:
 def json_members(text: Column) -> Column:
     """The top-level members of a JSON object as a map; null unless ``text`` is exactly one valid object.
 
-    Strings come unescaped and other values as their JSON text.
+    Each value is a ``text``, a string unescaped or anything else as JSON, and whether it ``is_number``. Numbers keep
+    their own digits at any depth. Looking up a repeated name gives its first value.
     """
-    # ``from_json`` stops reading after the first value and so overlooks trailing garbage. Reading the
+    # No text can be expected to hold its own checksum, so that can mark what is added to it here.
+    mark = F.crc32(text).cast("string")
+    opening, closing = F.concat(F.lit("<#"), mark, F.lit("#")), F.concat(F.lit("#"), mark, F.lit("#>"))
+
+    # ``from_json`` would pass numbers through a double, so they travel as marked strings.
+    as_string = F.concat(F.lit('$1"'), opening, F.lit("$2"), closing, F.lit('"'))
+    marked = F.regexp_replace(text, F.lit(_NEXT_JSON_NUMBER), as_string)
+    # It also stops reading after the first value and so overlooks trailing garbage. Reading the
     # text as the first of two array elements makes it prove that the object is followed by nothing.
-    closing = F.crc32(text).cast("string")
-    framed = F.concat(F.lit("["), text, F.lit(',{"end":'), closing, F.lit("}]"))
+    framed = F.concat(F.lit("["), marked, F.lit(',{"end":'), mark, F.lit("}]"))
     parsed = F.from_json(framed, "array<map<string,string>>", STRICT_JSON)
 
+    def unmarked(_: Column, value: Column) -> Column:
+        plain = value
+        for added in (F.concat(F.lit('"'), opening), F.concat(closing, F.lit('"')), opening, closing):
+            plain = F.replace(plain, added)
+        restored = F.when(value.contains("<#"), plain).otherwise(value)
+        return F.struct(restored.alias("text"), (value.startswith("<#") & value.startswith(opening)).alias("is_number"))
+
     def first_of_two(objects: Column) -> Column:
-        is_framed = (F.size(objects) == 2) & (F.try_element_at(F.get(objects, 1), F.lit("end")) == closing)
-        return F.when(is_framed, F.get(objects, 0))
+        is_framed = (F.size(objects) == 2) & (F.try_element_at(F.get(objects, 1), F.lit("end")) == mark)
+        return F.when(is_framed, F.transform_values(F.get(objects, 0), unmarked))
 
     # Passing the result through a one-element array names it, so the text is parsed once.
     return F.transform(F.array(parsed), first_of_two)[0]

@@ -11,7 +11,7 @@ from pyspark.sql import types as T
 from tillhouse.entities import APP_EVENTS, DATE, FLAG, ID, INGESTED_AT, TEXT, TIME, extended, schema_of
 from tillhouse.frames import on_all_cores
 from tillhouse.functions.dates import from_instant
-from tillhouse.functions.parsing import STRICT_JSON, json_members, parse_utc_instant
+from tillhouse.functions.parsing import json_members, parse_as, parse_utc_instant
 from tillhouse.storage.file_streams import parquet_table_stream
 from tillhouse.storage.location import Location
 from tillhouse.storage.tables import AppendTable
@@ -71,25 +71,23 @@ def decode_events(messages: DataFrame) -> DataFrame:
     """One Bronze row per message, ingested when the topic received it.
 
     A payload that isn't one JSON object is flagged and kept as it came. In a valid one, a member that is
-    missing or of the wrong type gives null for its own column only.
+    missing or of the wrong type gives null for its own column only. Of a repeated member the first counts.
     """
     payload, members = F.col("payload"), F.col("members")
     is_malformed = members.isNull()
-    # The map shows 7 and "7" alike, so the members that must be numbers are read again with their type.
-    integers = F.from_json(payload, schema_of(**dict.fromkeys(INTEGER_MEMBERS, ID)), STRICT_JSON)
-    parsed = messages.withColumns({"members": json_members(payload), "integers": integers})
-    return parsed.select(
-        *(F.try_element_at(members, F.lit(name)).alias(name) for name in TEXT_MEMBERS),
-        *(F.when(~is_malformed, F.col("integers")[name]).alias(name) for name in INTEGER_MEMBERS),
-        parse_utc_instant(F.try_element_at(members, F.lit(TIME_MEMBER))).alias("event_time"),
+    member = {name: F.try_element_at(members, F.lit(name)) for name in (*TEXT_MEMBERS, *INTEGER_MEMBERS, TIME_MEMBER)}
+    numbers = {name: F.when(member[name]["is_number"], member[name]["text"]) for name in INTEGER_MEMBERS}
+    undeclared = F.map_filter(members, lambda name, _: ~name.isin(*member))
+    return messages.withColumn("members", json_members(payload)).select(
+        *(member[name]["text"].alias(name) for name in TEXT_MEMBERS),
+        *(parse_as(digits, ID).alias(name) for name, digits in numbers.items()),
+        parse_utc_instant(member[TIME_MEMBER]["text"]).alias("event_time"),
         F.col("received_at").alias(INGESTED_AT),
         "topic_partition",
         "topic_offset",
         is_malformed.alias("is_malformed"),
         F.when(is_malformed, payload).alias("malformed_payload"),
-        F.map_filter(members, lambda name, _: ~name.isin(*TEXT_MEMBERS, *INTEGER_MEMBERS, TIME_MEMBER)).alias(
-            "new_fields"
-        ),
+        F.transform_values(undeclared, lambda _, value: value["text"]).alias("new_fields"),
     ).select(BRONZE_EVENT_SCHEMA.fieldNames())
 
 
