@@ -103,6 +103,21 @@ def test_close_and_insert_never_rewrites_a_closed_version_and_accounts_for_every
     assert_same_rows(reasons, [(True, "unsequenced"), (False, "stale")])
 
 
+def test_rebuilding_silver_adds_nothing_to_either_quarantine(warehouse):
+    def run(*versions):
+        rows = [{"customer_id": 1, "updated_at": day and at(day), "ingested_at": at(load)} for day, load in versions]
+        deliver(warehouse, CUSTOMERS, rows)
+        warehouse.refresh("silver_customers")
+        customers.extend_customer_history(warehouse)
+        return customers.close_and_insert(warehouse).select("start_at", "end_at")
+
+    run((2, 2), (1, 3), (None, 3))
+    assert_same_rows(run((4, 4)), [(at(2), at(4)), (at(4), None)])
+    rejected = customers.rejected_changes(warehouse).read()
+    assert_same_rows(rejected.select("updated_at", "copies", "reason"), [(at(1), 1, "stale"), (None, 1, "unsequenced")])
+    assert customers.unsequenced_changes(warehouse).read().count() == 1
+
+
 def test_load_metrics_count_each_row_once(warehouse, odd_data, feed_with_crashes):
     loads = feed_with_crashes(warehouse, CUSTOMERS, "customer_loads", lambda: customers.track_customer_loads(warehouse))
     assert_matches_definition(loads, "customer_rule_metrics_stream", odd_data)

@@ -16,7 +16,7 @@ from tillhouse.operators.running import max_before, with_running
 from tillhouse.operators.skew import HeavyKeys, lookup_join
 from tillhouse.plans import dimensions, silver
 from tillhouse.plans.catalog import TABLES
-from tillhouse.storage.tables import AppendTable, KeyedTable, Table
+from tillhouse.storage.tables import FIRST_VERSION, AppendTable, KeyedTable, Table
 from tillhouse.streaming.feeds import CATCH_UP, Batch, Pace, run_feed
 from tillhouse.warehouse import Warehouse
 
@@ -36,7 +36,7 @@ def extend_silver_customers(warehouse: Warehouse, pace: Pace = CATCH_UP) -> None
         earlier = None if batch.is_first else table.properties()["rule_counts"]
         store = table.replace if batch.is_first else table.append
         store(
-            checked.kept.withColumn(PROCESSED_AT, utc_now()),
+            checked.kept.withColumn(PROCESSED_AT, utc_now()).sortWithinPartitions(CUSTOMERS.id),
             lambda: {**batch.progress, "description": SILVER.description, "rule_counts": checked.counts(earlier)},
         )
 
@@ -59,7 +59,10 @@ def unsequenced_changes(warehouse: Warehouse) -> AppendTable:
 
 
 def extend_customer_history(warehouse: Warehouse, pace: Pace = CATCH_UP) -> None:
-    """Merge the rows that are new in Silver customers into ``dim_customer``, whatever their order."""
+    """Merge the rows that are new in Silver customers into ``dim_customer``, whatever their order.
+
+    A rebuilt Silver table is a new source, from which the history and its quarantine start over.
+    """
     log, history = warehouse.table(SILVER.name), warehouse.table(HISTORY.name)
 
     def merge(batch: Batch) -> None:
@@ -71,7 +74,13 @@ def extend_customer_history(warehouse: Warehouse, pace: Pace = CATCH_UP) -> None
         else:
             _merge_changes(batch, log.read(), history, heavy)
 
-    run_feed(log.stream(pace.files_per_batch).drop(PROCESSED_AT), history, "silver", merge, pace)
+    run_feed(log.stream(pace.files_per_batch).drop(PROCESSED_AT), history, f"silver-{_base_of(log)}", merge, pace)
+
+
+def _base_of(log: AppendTable) -> int:
+    """A number that changes when the log is rebuilt."""
+    version = log.version()
+    return version.base if version else FIRST_VERSION
 
 
 def _merge_changes(batch: Batch, log: DataFrame, history: KeyedTable, heavy: HeavyKeys) -> None:
@@ -112,27 +121,36 @@ def close_and_insert(warehouse: Warehouse) -> DataFrame:
     """Keep a customer history whose closed versions never change, so that past reports stay reproducible.
 
     Each change that is newer than all before it closes the open version and opens the next, in one step.
-    Changes count in order of arrival, so a run takes all waiting loads together and never part of one.
+    Changes count in order of arrival, so a run takes all waiting loads together and never part of one. A rebuilt
+    Silver table offers all loads again; those up to the last one taken are then passed over.
     """
-    history = immutable_history(warehouse)
+    log, history = warehouse.table(SILVER.name), immutable_history(warehouse)
+    base = _base_of(log)
 
     def apply(batch: Batch) -> None:
+        taken, changes = {} if batch.is_first else history.properties(), batch.rows
+        last_load = F.lit(taken.get("last_load")).cast(TIME)
+        if taken.get("source_base", base) != base:
+            changes = changes.where(last_load.isNull() | (F.col(INGESTED_AT) > last_load))
+        newest_load = changes.select(F.greatest(F.max(INGESTED_AT), last_load).cast(TEXT)).first()[0]
+        progress = {**batch.progress, "source_base": base, "last_load": newest_load}
+
         heavy = warehouse.heavy_keys("customer_id", CUSTOMERS)
         if batch.is_first:
             open_now = empty_frame(warehouse.spark, HISTORY.schema)
         else:
-            open_now = open_versions(history.rows_with(materialize(silver.known_ids(batch.rows, CUSTOMERS), "ids")))
-        with cached(_advancing_changes(batch.rows, open_now, heavy)) as applied:
-            batch.set_aside(_not_applied(batch.rows, applied), rejected_changes(warehouse))
+            open_now = open_versions(history.rows_with(materialize(silver.known_ids(changes, CUSTOMERS), "ids")))
+        with cached(_advancing_changes(changes, open_now, heavy)) as applied:
+            batch.set_aside(_not_applied(changes, applied), rejected_changes(warehouse))
             closing = open_now.join(applied.select("customer_id").distinct(), "customer_id", "left_semi")
             opening = applied.withColumn(START_AT, F.col("updated_at")).drop(INGESTED_AT)
             reworked = close_intervals(closing.drop(END_AT).unionByName(opening), "customer_id", heavy)
             if batch.is_first:
-                history.replace(reworked, batch.progress)
+                history.replace(reworked, progress)
             else:
-                history.patch(changes_between(closing, reworked, history.key), batch.progress)
+                history.patch(changes_between(closing, reworked, history.key), progress)
 
-    run_feed(warehouse.table(SILVER.name).stream().drop(PROCESSED_AT), history, "silver", apply)
+    run_feed(log.stream().drop(PROCESSED_AT), history, "silver", apply)
     return history.read()
 
 
