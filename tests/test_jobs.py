@@ -9,6 +9,7 @@ import pytest
 from tests.comparing import assert_matches_definition, assert_same_rows, exact_rows, run_checks
 from tests.made_up import LOADS, at, csv_line, deliver, land, odd_tables, write_tables
 from tillhouse.entities import BUSINESS_ENTITIES, CUSTOMERS, ORDERS, PRODUCTS
+from tillhouse.jobs.dashboard import refresh_measures
 from tillhouse.jobs.export import current_snapshot, export_gold
 from tillhouse.jobs.quality import orphans, quarantine_orphans, rule_log
 from tillhouse.jobs.refresh import REFRESHED_TABLES, control_totals, rebuild_from_bronze, run_daily_refresh
@@ -144,6 +145,31 @@ def test_a_failed_export_leaves_the_previous_snapshot_and_the_next_one_replaces_
         assert spark.catalog.getTable(f"shop_gold.{name}").description == TABLES[name].description
 
 
+def test_export_and_dashboard_never_mix_tables_of_different_ages(warehouse):
+    def sell(number):
+        ids = dict.fromkeys(["customer_id", "product_id", "order_id", "order_item_id", "quantity"], number)
+        for entity in SOURCES:
+            deliver(warehouse, entity, [{**ids, "category": "hogar", "ingested_at": at(number)}])
+
+    def assert_whole_state_with_two_products():
+        snapshot = export_gold(warehouse)
+        assert [snapshot.read(name).count() for name in ("fact_orders", "dim_product")] == [2, 2]
+        by_category = refresh_measures(warehouse).where("measure = 'orders_by_category'")
+        assert_same_rows(by_category.select("label", "measure_value"), [("Hogar", 2.0)])
+
+    sell(1)
+    warehouse.refresh("dim_product")
+    sell(2)
+    assert_whole_state_with_two_products()
+
+    rebuild_from_bronze(warehouse)
+    sell(3)
+    for name in ("silver_products", "dim_product"):
+        warehouse.refresh(name)
+    assert_whole_state_with_two_products()
+    assert not any("silver_products" in path for path in warehouse.obsolete_folders())
+
+
 def test_updating_the_sales_fact_load_by_load_equals_a_full_refresh(warehouse, odd_data, tmp_path):
     def tables_of(loads):
         tables = {entity.bronze_table: odd_tables(seed=1)[entity.bronze_table] for entity in SOURCES}

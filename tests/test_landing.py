@@ -8,6 +8,7 @@ import time
 from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime
 from decimal import Decimal
+from itertools import islice, permutations
 from pathlib import Path
 
 import pytest
@@ -17,11 +18,11 @@ from tests.made_up import at, frame, land, write_parquet
 from tillhouse.entities import ORDER_ITEMS, ORDERS, Entity, schema_of
 from tillhouse.jobs.refresh import ingest_landing
 from tillhouse.queries import ingestion
-from tillhouse.reports.ingestion import column_fill, landed_extracts, rescued_values
+from tillhouse.reports.ingestion import column_fill, landed_extracts, rescued_values, resent_files
 from tillhouse.sources.csv_records import LINE_SCHEMA
 from tillhouse.sources.deltas import ingest_deltas
 from tillhouse.sources.inference import infer_types, inferred_entity
-from tillhouse.sources.landing import ingest_csv
+from tillhouse.sources.landing import append_lines, ingest_csv
 from tillhouse.streaming.feeds import Pace
 from tillhouse.warehouse import Warehouse
 
@@ -36,12 +37,42 @@ def test_files_go_to_the_entity_that_their_name_starts_with(warehouse):
     land(warehouse, "order_items_1.csv", "order_item_id", "2")
     for ignored in ("orders_2.csv.tmp", "Orders_3.csv", "stores_1.csv", "old_orders.csv"):
         land(warehouse, ignored, "order_id", "9")
-    ingest_landing(warehouse)
+    ingest_landing(warehouse, stamp_file_time=True)
     assert_same_rows(warehouse.read("raw_orders").select("order_id", "ingested_at"), [(1, at(5, 7))])
     assert_same_rows(warehouse.read("raw_order_items").select("order_item_id"), [(2,)])
     assert warehouse.read("raw_payments").isEmpty()
 
 
+def test_a_later_delivery_wins_though_its_file_time_is_older(warehouse):
+    for number, (status, file_time) in enumerate([("pending", at(9)), ("completed", at(1))]):
+        land(warehouse, f"orders_{number}.csv", "order_id,status", f"1,{status}", landed_at=file_time)
+        bronze = ingest_orders(warehouse)
+    assert_same_rows(bronze.selectExpr("max_by(status, ingested_at)"), [("completed",)])
+
+
+def test_a_source_may_use_its_own_column_names(warehouse):
+    land(warehouse, "products_1.csv", "ProductID,Category", "1,hogar")
+    ingest_landing(warehouse, aliases={"ProductID": "product_id", "Category": "category"})
+    assert_same_rows(warehouse.read("dim_product").select("product_id", "category"), [(1, "Hogar")])
+
+
+def test_any_number_of_different_headers_is_ingested(spark, warehouse):
+    lines = []
+    for number, header in enumerate(islice(permutations(ORDERS.columns), 10_500)):
+        record = (str(number) if name == "order_id" else "" for name in header)
+        lines += [(f"orders_{number}.csv", line, at(1), ",".join(row)) for line, row in enumerate([header, record])]
+    append_lines(spark.createDataFrame(lines, LINE_SCHEMA), ORDERS, warehouse.bronze(ORDERS))
+    assert_same_rows(warehouse.read("raw_orders").select("order_id"), [(number,) for number in range(10_500)])
+
+
+def test_only_files_that_reach_bronze_count_as_resent(spark):
+    records = ["order_id", "1"]
+    files = {"orders_1.csv.tmp": records, "payments_1.csv": records, "orders_1.csv": records, "orders_2.csv": records}
+    files |= {"orders_3.csv": records[:1], "orders_4.csv": records[:1]}
+    lines = [(name, n, at(day), text) for day, name in enumerate(files) for n, text in enumerate(files[name])]
+    assert_same_rows(resent_files(frame(spark, LINE_SCHEMA, lines)), [("orders_2.csv", at(3), 2, "orders_1.csv")])
+
+
 def test_each_landing_report_first_ingests_what_is_new(spark, warehouse):
     land(warehouse, "orders_1.csv", "order_id", "1")
     files = ingestion.bronze_landing_ingest(spark, warehouse.root.path)

@@ -11,7 +11,7 @@ from tillhouse.frames import union_all
 from tillhouse.plans.catalog import DASHBOARD_TABLES, TABLES
 from tillhouse.session import map_concurrently
 from tillhouse.storage.location import Location
-from tillhouse.warehouse import Reader, Warehouse
+from tillhouse.warehouse import Warehouse
 
 SNAPSHOT_PREFIX = "snapshot-"
 MANIFEST_SCHEMA = schema_of(table_name=TEXT, column_name=TEXT, row_count=COUNT, null_count=COUNT)
@@ -39,7 +39,7 @@ def current_snapshot(warehouse: Warehouse) -> Snapshot | None:
 
 def export_gold(warehouse: Warehouse) -> Snapshot:
     """Export the dashboard's tables. The snapshot appears, and supersedes the last, only when all are written."""
-    exports, read = warehouse.exports, Reader(warehouse)
+    exports, read = warehouse.exports, warehouse.consistent_reader()
     name = exports.next_name(SNAPSHOT_PREFIX)
     tables = {table: read(table) for table in DASHBOARD_TABLES}
 

@@ -7,13 +7,14 @@ from collections.abc import Callable, Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.entities import BUSINESS_ENTITIES, TEXT, schema_of
+from tillhouse.entities import BUSINESS_ENTITIES, TEXT, Entity, schema_of
 from tillhouse.frames import literal_frame, union_all
 from tillhouse.functions.money import total
 from tillhouse.jobs.export import export_gold
 from tillhouse.jobs.quality import log_stored_rule_counts
 from tillhouse.plans.catalog import TABLES
 from tillhouse.session import map_concurrently
+from tillhouse.sources.csv_records import Aliases
 from tillhouse.sources.landing import ingest_csv
 from tillhouse.streaming.customers import extend_customer_history, extend_silver_customers
 from tillhouse.streaming.feeds import Pace
@@ -29,7 +30,7 @@ STAGES = (
 REFRESHED_TABLES = [name for stage in STAGES for name in stage]
 
 # These are views until someone stores them. From then on they are refreshed last, so they don't fall behind.
-OPTIONAL_TABLES = ("dim_customer_tracked", "dim_date_from_data", "fact_order_headers")
+OPTIONAL_TABLES = ("dim_customer_tracked", "dim_date_from_data", "fact_order_headers", "fact_payment_attempts")
 
 # The column that serves as a table's control total.
 CONTROL_AMOUNTS = {
@@ -40,14 +41,17 @@ CONTROL_AMOUNTS = {
 }
 
 
-def run_daily_refresh(spark: SparkSession, root: str, files_per_batch: int | None = None) -> DataFrame:
+def run_daily_refresh(
+    spark: SparkSession, root: str, files_per_batch: int | None = None, aliases: Aliases = None
+) -> DataFrame:
     """Ingest the new landing files, refresh Silver and Gold, export Gold, and return each table's size.
 
     The warehouse under ``root`` is set up if it isn't there. Every step is safe to repeat, so after a
     failure the job is simply run again. The export only happens once the whole refresh has succeeded.
+    Rows are stamped with their file's time, so it doesn't matter how files are spread over runs.
     """
     warehouse, pace = Warehouse.create(spark, root), Pace(files_per_batch)
-    ingest_landing(warehouse, files_per_batch)
+    ingest_landing(warehouse, files_per_batch, aliases, stamp_file_time=True)
     from_new_rows_only = {
         "silver_customers": lambda: extend_silver_customers(warehouse, pace),
         "dim_customer": lambda: extend_customer_history(warehouse, pace),
@@ -67,13 +71,15 @@ def rebuild_from_bronze(warehouse: Warehouse) -> DataFrame:
     return control_totals(warehouse, REFRESHED_TABLES).drop("layer")
 
 
-def ingest_landing(warehouse: Warehouse, files_per_batch: int | None = None) -> None:
+def ingest_landing(
+    warehouse: Warehouse, files_per_batch: int | None = None, aliases: Aliases = None, stamp_file_time: bool = False
+) -> None:
     """Append the extracts that are new in the landing folder to the six Bronze tables, then stop."""
-    map_concurrently(
-        warehouse.spark,
-        lambda entity: ingest_csv(warehouse.landing, entity, warehouse.bronze(entity), Pace(files_per_batch)),
-        BUSINESS_ENTITIES,
-    )
+
+    def ingest(entity: Entity) -> None:
+        ingest_csv(warehouse.landing, entity, warehouse.bronze(entity), Pace(files_per_batch), aliases, stamp_file_time)
+
+    map_concurrently(warehouse.spark, ingest, BUSINESS_ENTITIES)
 
 
 def control_totals(warehouse: Warehouse, tables: list[str]) -> DataFrame:
@@ -110,3 +116,4 @@ def _refresh_in_stages(warehouse: Warehouse, own_steps: Mapping[str, Callable[[]
     for stage in (*STAGES, filter(warehouse.is_stored, OPTIONAL_TABLES)):
         map_concurrently(warehouse.spark, refresh, stage)
     log_stored_rule_counts(warehouse)
+    warehouse.record_refresh(REFRESHED_TABLES)

@@ -342,6 +342,14 @@ _FACTS = [
         build=lambda read: facts.payments(shortcuts.payments_of_clean_orders(read)),
         sorted_by="payment_date_sk",
     ),
+    TableSpec(
+        name="fact_payment_attempts",
+        layer="gold",
+        description="Which attempt on its order each row of fact_payments was, and whether its amount was off.",
+        schema=schema_of(payment_id=ID, order_id=ID, payment_attempt_number=INT, amount_mismatch_flag=FLAG),
+        key=["payment_id"],
+        build=lambda read: read("silver_payments"),
+    ),
     TableSpec(
         name="fact_support_tickets",
         layer="gold",

@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.entities import INGESTED_AT, RESCUED_DATA, SOURCE_FILE, TEXT, Entity
+from tillhouse.entities import BUSINESS_ENTITIES, INGESTED_AT, RESCUED_DATA, SOURCE_FILE, TEXT, Entity
 from tillhouse.operators.skew import lookup_join
+from tillhouse.sources.csv_records import is_file_of
 from tillhouse.sources.landing import HEADER_NAME, extract_name
 
 
@@ -27,18 +28,21 @@ def landed_extracts(bronze: DataFrame, entity: Entity) -> DataFrame:
 
 
 def resent_files(lines: DataFrame) -> DataFrame:
-    """Each landed file that holds the same lines as an earlier one, in any order, with that file's name.
+    """Each ingested file that holds the same lines as an earlier one, in any order, with that file's name.
 
-    Files are compared by the sums of two 64-bit hashes of their lines, so none is gathered in one place.
+    Empty lines, files of no entity and files without records add nothing to Bronze, and don't count. Files are
+    compared by the sums of two 64-bit hashes of their lines, so none is gathered in one place.
     """
+    entity = F.coalesce(*(F.when(is_file_of(kind), kind.name) for kind in BUSINESS_ENTITIES))
+    ingested = lines.withColumn("entity", entity).where(F.col("entity").isNotNull() & (F.col("line_text") != ""))
     hash_sums = [F.sum(F.xxhash64(F.lit(seed), "line_text").cast("decimal(20,0)")) for seed in range(2)]
-    files = lines.groupBy("file_name").agg(
+    files = ingested.groupBy("entity", "file_name").agg(
         F.max("landed_at").alias("landed_at"), F.count("*").alias("line_count"), F.array(*hash_sums).alias("content")
     )
-    first_name = F.min_by("file_name", F.struct("landed_at", "file_name"))
-    originals = files.groupBy("content").agg(first_name.alias("first_file_name"))
+    first_name = F.min_by("file_name", F.struct("landed_at", "file_name")).alias("first_file_name")
+    originals = files.where(F.col("line_count") > 1).groupBy("entity", "content").agg(first_name)
     return (
-        lookup_join(files, originals, "content")
+        lookup_join(files, originals, ["entity", "content"])
         .where(F.col("file_name") != F.col("first_file_name"))
         .select("file_name", "landed_at", "line_count", "first_file_name")
     )

@@ -9,7 +9,6 @@ Lines are rows of ``file_name``, ``line_no`` (the lowest in a file is its header
 
 from __future__ import annotations
 
-import csv
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -27,8 +26,8 @@ LINE_SCHEMA = schema_of(file_name=TEXT, line_no=COUNT, landed_at=TIME, line_text
 # Inner quotes are doubled, and a backslash is plain text.
 CSV_DIALECT = {"quote": '"', "escape": '"'}
 
-# More different first lines than this mean that the files have no headers.
-MAX_LAYOUTS = 10_000
+# The declared name for each name that a source uses in its place.
+Aliases = Mapping[str, str] | None
 
 
 def is_file_of(entity: Entity) -> Column:
@@ -38,35 +37,22 @@ def is_file_of(entity: Entity) -> Column:
 
 @dataclass(frozen=True)
 class CsvRecords:
-    """Records split into fields, with the distinct headers that name those fields.
+    """Records split into fields, with the ``names`` in any header, files without records included.
 
-    ``rows`` has ``file_name``, ``landed_at``, ``fields`` (a struct of texts, by position) and ``layout``,
-    an index into ``layouts``. ``files`` has each file's ``file_name`` and ``layout``. A layout maps names to
-    positions.
+    ``rows`` has ``file_name``, ``landed_at``, ``fields`` (an array of texts), ``positions`` (where each of ``names``
+    is among them) and ``layout``, which files with the same header share. ``header_fields`` has a row for each
+    ``column_name`` and ``position`` in the header of each ``file_name``, with its ``layout``.
     """
 
     rows: DataFrame
-    files: DataFrame
-    layouts: Sequence[Mapping[str, int]]
-
-    @property
-    def names(self) -> list[str]:
-        """The names in any header, files without records included."""
-        return list(dict.fromkeys(name for layout in self.layouts for name in layout))
+    header_fields: DataFrame
+    names: Sequence[str]
 
     def field(self, name: str) -> Column:
         """A record's text under the header ``name``; null if it is empty, cut off or not in the file."""
-        layouts_at: dict[int, list[str]] = {}
-        for number, layout in enumerate(self.layouts):
-            if name in layout:
-                layouts_at.setdefault(layout[name], []).append(str(number))
-        cases = [f"WHEN layout IN ({', '.join(numbers)}) THEN fields.at_{at}" for at, numbers in layouts_at.items()]
-        return F.expr(f"CASE {' '.join(cases)} END") if cases else F.lit(None).cast(TEXT)
-
-    def header_fields(self) -> DataFrame:
-        """``files``, with one row for each ``column_name`` and ``position`` of the file's header."""
-        layouts = constant(self.layouts, "array<map<string,int>>")
-        return self.files.select("*", F.explode(F.get(layouts, "layout")).alias("column_name", "position"))
+        if name not in self.names:
+            return F.lit(None).cast(TEXT)
+        return F.expr(f"get(fields, positions[{self.names.index(name)}])")
 
 
 def file_headers(lines: DataFrame) -> DataFrame:
@@ -80,27 +66,33 @@ def file_headers(lines: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def split_records(lines: DataFrame) -> Iterator[CsvRecords]:
+def split_records(lines: DataFrame, aliases: Aliases = None) -> Iterator[CsvRecords]:
     """Split every non-empty line after a file's header. Use the result within the ``with`` block.
 
-    A large file stays spread over many tasks: its header is joined to its lines, which aren't gathered.
+    A large file stays spread over many tasks: its header is joined to its lines, which aren't gathered. Headers are
+    parsed by tasks too, and only the distinct names are collected. Of a repeated name the first counts.
     """
-    with cached(file_headers(lines)) as files:
-        headers = sorted(row.header for row in files.select("header").distinct().limit(MAX_LAYOUTS + 1).collect())
-        if len(headers) > MAX_LAYOUTS:
-            raise ValueError(f"The files start in more than {MAX_LAYOUTS} ways; each must start with a header.")
-        layouts = [_layout(header) for header in headers]
-        width = max((position + 1 for layout in layouts for position in layout.values()), default=1)
-        positions = ", ".join(f"at_{position} string" for position in range(width))
-
-        layout = F.array_position(constant(headers, "array<string>"), F.col("header")) - 1
-        files = files.withColumn("layout", layout.cast("int")).drop("header")
-        rows = (
-            lookup_join(lines.drop("landed_at").where(F.col("line_text") != ""), files, "file_name")
-            .where(F.col("line_no") != F.col("header_line"))
-            .select("file_name", "landed_at", "layout", F.from_csv("line_text", positions, CSV_DIALECT).alias("fields"))
-        )
-        yield CsvRecords(rows, files.select("file_name", "layout"), layouts)
+    with cached(file_headers(lines)) as headers:
+        width = headers.select(F.max(F.size(F.split("header", ",")))).first()[0] or 1
+        files = _with_fields(headers, F.nullif("header", F.lit("")), width).withColumn("layout", F.xxhash64("header"))
+        if aliases:
+            declared = constant(dict(aliases), "map<string,string>")
+            renamed = F.transform("fields", lambda name: F.coalesce(F.try_element_at(declared, name), name))
+            files = files.withColumn("fields", renamed)
+
+        def position(name: Column) -> Column:
+            return (F.array_position("fields", name) - 1).cast("int")
+
+        named = files.withColumn("column_name", F.explode(F.array_distinct(F.array_compact("fields"))))
+        named = named.select("file_name", "layout", "column_name", position(F.col("column_name")).alias("position"))
+        leftmost = named.groupBy("column_name").min("position").collect()
+        names = [name for name, _ in sorted(leftmost, key=lambda row: (row[1], row[0]))]
+
+        positions = F.transform(constant(names, "array<string>"), position).alias("positions")
+        layouts = files.select("file_name", "landed_at", "header_line", "layout", positions)
+        records = lookup_join(lines.drop("landed_at").where(F.col("line_text") != ""), layouts, "file_name")
+        rows = _with_fields(records.where(F.col("line_no") != F.col("header_line")), F.col("line_text"), width)
+        yield CsvRecords(rows.select("file_name", "landed_at", "layout", "positions", "fields"), named, names)
 
 
 def apply_types(texts: DataFrame, entity: Entity) -> DataFrame:
@@ -119,10 +111,8 @@ def apply_types(texts: DataFrame, entity: Entity) -> DataFrame:
     )
 
 
-def _layout(header: str) -> dict[str, int]:
-    """The position of each name in a header line. Of a repeated name the first counts."""
-    layout: dict[str, int] = {}
-    for position, name in enumerate(next(csv.reader([header]), [])):
-        if name:
-            layout.setdefault(name, position)
-    return layout
+def _with_fields(rows: DataFrame, line: Column, width: int) -> DataFrame:
+    """Add ``fields``, the first ``width`` values of ``line``; null where they are empty or missing."""
+    places = [f"at_{position}" for position in range(width)]
+    parsed = F.from_csv(line, ", ".join(f"{place} string" for place in places), CSV_DIALECT)
+    return rows.withColumn("fields", parsed).withColumn("fields", F.array(*(f"fields.{place}" for place in places)))

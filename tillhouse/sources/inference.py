@@ -30,14 +30,13 @@ def infer_types(lines: DataFrame, entities: Sequence[Entity], target: Location)
     entity = F.coalesce(*(F.when(is_file_of(entity), entity.name) for entity in entities)).alias("entity")
     table = Table(target, INFERRED_SCHEMA)
     with split_records(lines.where(entity.isNotNull())) as records:
-        fields = F.array(*(F.col("fields")[name] for name in records.rows.schema["fields"].dataType.names))
-        values = records.rows.select(entity, "layout", F.posexplode(fields).alias("position", "value"))
+        values = records.rows.select(entity, "layout", F.posexplode("fields").alias("position", "value"))
         found = (
             values.where(F.col("value").isNotNull())
             .groupBy("entity", "layout", "position")
             .agg(F.count("*").alias("value_count"), F.bit_or(_narrowest_type_bit(F.col("value"))).alias("types"))
         )
-        named = records.header_fields().select(entity, "layout", "position", "column_name").distinct()
+        named = records.header_fields.select(entity, "layout", "position", "column_name").distinct()
         table.replace(
             named.join(found, ["entity", "layout", "position"], "left")
             .groupBy("entity", "column_name")

@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tillhouse.entities import FLAG, INGESTED_AT, RESCUED_DATA, SOURCE_FILE, TEXT, Entity, extended, schema_of
-from tillhouse.functions.dates import from_instant
-from tillhouse.sources.csv_records import apply_types, is_file_of, split_records
+from tillhouse.functions.dates import from_instant, utc_now
+from tillhouse.sources.csv_records import Aliases, apply_types, is_file_of, split_records
 from tillhouse.storage.file_streams import file_stream
 from tillhouse.storage.location import Location
 from tillhouse.storage.tables import AppendTable, Properties, Table
@@ -25,8 +25,19 @@ from tillhouse.streaming.feeds import CATCH_UP, Batch, Pace, run_feed
 HEADER_NAME = "header_name"
 
 
-def ingest_csv(landing: Location, entity: Entity, bronze: AppendTable, pace: Pace = CATCH_UP) -> None:
-    """Append the records of the entity's extracts that aren't in ``bronze`` yet, each file exactly once."""
+def ingest_csv(
+    landing: Location,
+    entity: Entity,
+    bronze: AppendTable,
+    pace: Pace = CATCH_UP,
+    aliases: Aliases = None,
+    stamp_file_time: bool = False,
+) -> None:
+    """Append the records of the entity's extracts that aren't in ``bronze`` yet, each file exactly once.
+
+    ``ingested_at`` is the time of ingestion, so a later delivery wins; with ``stamp_file_time`` it is the file's
+    modification time instead. ``aliases`` maps a source's own header names to the declared ones.
+    """
     texts = file_stream(landing.spark, pace.files_per_batch).text((landing / f"{entity.name}*.csv").path)
     lines = texts.select(
         F.col("_metadata.file_path").alias("file_name"),
@@ -38,17 +49,21 @@ def ingest_csv(landing: Location, entity: Entity, bronze: AppendTable, pace: Pac
     def append(batch: Batch) -> None:
         # A batch's blocks are fixed, and the id rises along each, so this orders a file's lines on every read.
         line_no = F.struct("block_start", F.monotonically_increasing_id())
-        append_lines(batch.rows.withColumn("line_no", line_no), entity, bronze, batch.progress)
+        stamp = F.col("landed_at") if stamp_file_time else utc_now()
+        numbered = batch.rows.withColumns({"line_no": line_no, "landed_at": stamp})
+        append_lines(numbered, entity, bronze, batch.progress, aliases)
 
     run_feed(lines, bronze, "landing", append, pace)
 
 
-def append_lines(lines: DataFrame, entity: Entity, bronze: AppendTable, properties: Properties = None) -> None:
+def append_lines(
+    lines: DataFrame, entity: Entity, bronze: AppendTable, properties: Properties = None, aliases: Aliases = None
+) -> None:
     """Append the records of whole files to ``bronze``, uncleaned and stamped with their file's arrival.
 
     Values that don't fit their type are rescued. A header name that the table lacks adds a text column.
     """
-    with split_records(lines) as records:
+    with split_records(lines, aliases) as records:
         added = _extra_columns(records.names, entity, bronze.current_schema())
         texts = records.rows.select(
             *(records.field(name).alias(name) for name in entity.columns),

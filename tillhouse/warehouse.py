@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Hashable, Mapping
+import time
+from collections.abc import Hashable, Iterable, Mapping
 from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,12 +15,13 @@ from tillhouse.functions.dates import utc_now
 from tillhouse.operators.rules import CheckedRows, enforce
 from tillhouse.operators.skew import find_heavy_keys, has_room_for_heavy_key
 from tillhouse.plans.catalog import TABLES
-from tillhouse.session import map_concurrently
 from tillhouse.sources.topic import BRONZE_EVENT_SCHEMA
 from tillhouse.storage.location import Location
-from tillhouse.storage.tables import AppendTable, KeyedTable, Table
+from tillhouse.storage.tables import AppendTable, KeyedTable, Table, Version
 
 SETTINGS_FILE = "_warehouse.json"
+REFRESH_PREFIX = "refresh-"
+HEAVY_KEYS_VALID_SECONDS = 600
 FOLDERS = ("landing", "bronze", "silver", "gold")
 TABLE_AREAS = ("bronze", "silver", "gold", "quarantine", "metrics", "reports")
 BRONZE_TABLES = {entity.bronze_table: entity for entity in ALL_ENTITIES}
@@ -37,6 +39,8 @@ class Warehouse:
         self.root = root
         self._adopted = dict(adopted or {})
         self._heavy_keys: dict[tuple[str, str], frozenset[Hashable]] = {}
+        self._heavy_keys_since = time.monotonic()
+        self._refreshes = root / "refreshes"
 
     @classmethod
     def create(cls, spark: SparkSession, root: str, adopt: str | None = None) -> Warehouse:
@@ -101,7 +105,7 @@ class Warehouse:
         spec = TABLES[name]
         location = self.root / spec.layer / name
         if spec.key:
-            return KeyedTable(location, spec.stored_schema, spec.key)
+            return KeyedTable(location, spec.stored_schema, spec.key, sorted_by=spec.sorted_by)
         return AppendTable(location, spec.stored_schema)
 
     def is_stored(self, name: str) -> bool:
@@ -120,14 +124,28 @@ class Warehouse:
         checked = CheckedRows(spec.build(Reader(self)), spec.rules)
         rows = checked.kept.withColumn(PROCESSED_AT, utc_now()) if spec.stamped else checked.kept
         self.table(name).replace(
-            rows.sortWithinPartitions(spec.sorted_by) if spec.sorted_by else rows,
+            rows if spec.key else rows.sortWithinPartitions(spec.schema.names[0]),
             lambda: {"description": spec.description, "rule_counts": checked.counts()},
         )
         return self.read(name)
 
-    def ensure_stored(self, *names: str) -> None:
-        """Store those of the tables that are still views, so that several readers don't each derive them."""
-        map_concurrently(self.spark, self.refresh, [name for name in names if not self.is_stored(name)])
+    def record_refresh(self, names: Iterable[str]) -> None:
+        """Note that the current versions of these tables make up one completed refresh."""
+        with self._refreshes.publishing(self._refreshes.next_name(REFRESH_PREFIX)) as staging:
+            (staging / "versions.json").write_json({name: self.table(name).version().name for name in names})
+
+    def last_refresh(self) -> dict[str, Version]:
+        """The table versions of the last completed refresh; none if there was none."""
+        record = self._refreshes.last_name(f"{REFRESH_PREFIX}*")
+        versions = (self._refreshes / record / "versions.json").read_json() if record else {}
+        return {name: self.table(name).version(version) for name, version in versions.items()}
+
+    def consistent_reader(self) -> Reader:
+        """A reader of tables that belong together, whatever was stored since for single tables or by a failed run.
+
+        They are those of the last completed refresh. Without one, all are derived from one state of Bronze.
+        """
+        return Reader(self, self.last_refresh())
 
     def obsolete_folders(self) -> list[str]:
         """Replaced versions, older exports and models, and failed writes, for a retention job to expire.
@@ -137,28 +155,37 @@ class Warehouse:
         """
         areas = [self.root / name for name in TABLE_AREAS]
         tables = [Table(area / name) for area in areas for name in area.names()]
-        series = [self.exports, *(self.models / name for name in self.models.names())]
+        series = [self.exports, self._refreshes, *(self.models / name for name in self.models.names())]
         superseded = [(folder / name).path for folder in series for name in folder.superseded_names()]
-        return [path for table in tables for path in table.obsolete_folders()] + superseded
+        pinned = {self.table(name).location: version for name, version in self.last_refresh().items()}
+        return [path for table in tables for path in table.obsolete_folders(pinned.get(table.location))] + superseded
 
     def heavy_keys(self, column: str, *entities: Entity) -> frozenset[Hashable]:
         """The values of ``column`` that are heavy in the Bronze table of any of ``entities``.
 
         No later layer has more rows for a key than Bronze does, and Bronze is the cheapest to sample.
-        Null isn't reported, as every plan drops or scatters the rows without a key.
+        Null isn't reported, as every plan drops or scatters the rows without a key. The answer is renewed
+        every few minutes, so a long-running feed notices a key that turns heavy later.
         """
+        if time.monotonic() - self._heavy_keys_since > HEAVY_KEYS_VALID_SECONDS:
+            self._heavy_keys, self._heavy_keys_since = {}, time.monotonic()
+        known = self._heavy_keys
         for entity in entities:
-            if (entity.name, column) not in self._heavy_keys:
-                self._heavy_keys[entity.name, column] = _find_heavy_keys(self.bronze(entity), column)
-        return frozenset().union(*(self._heavy_keys[entity.name, column] for entity in entities))
+            if (entity.name, column) not in known:
+                known[entity.name, column] = _find_heavy_keys(self.bronze(entity), column)
+        return frozenset().union(*(known[entity.name, column] for entity in entities))
 
 
 class Reader:
-    """Gives a warehouse's tables by name and resolves each once, so all parts of a query see one version of it."""
+    """Gives a warehouse's tables by name and resolves each once, so all parts of a query see one version of it.
+
+    With ``versions``, exactly those count as stored, and all other tables are derived.
+    """
 
-    def __init__(self, warehouse: Warehouse):
+    def __init__(self, warehouse: Warehouse, versions: Mapping[str, Version] | None = None):
         self.spark = warehouse.spark
-        self.is_stored = cache(warehouse.is_stored)
+        self.is_stored = cache(warehouse.is_stored) if versions is None else versions.__contains__
+        self._versions = versions or {}
         self.heavy_keys = warehouse.heavy_keys
         self._warehouse = warehouse
         self._resolved: dict[str, DataFrame] = {}
@@ -177,8 +204,9 @@ class Reader:
         if name in BRONZE_TABLES:
             return self._warehouse.bronze(BRONZE_TABLES[name]).read()
         spec = TABLES[name]
-        rows = self._warehouse.table(name).read() if self.is_stored(name) else enforce(spec.build(self), spec.rules)
-        return rows.to(spec.schema)
+        if self.is_stored(name):
+            return self._warehouse.table(name).read(self._versions.get(name)).to(spec.schema)
+        return enforce(spec.build(self), spec.rules).to(spec.schema)
 
 
 def _find_heavy_keys(table: AppendTable, column: str) -> frozenset[Hashable]:
