@@ -12,9 +12,9 @@ from tests.comparing import assert_matches_definition, assert_same_rows, bag, ex
 from tests.made_up import SCHEMAS, at, deliver, frame, in_parts, odd_tables, write_parquet
 from tillhouse.entities import APP_EVENTS
 from tillhouse.jobs.app_funnel import run_app_funnel
-from tillhouse.queries.app import app_events_bounded_dedup
+from tillhouse.queries.app import app_event_delays, app_events_bounded_dedup
 from tillhouse.sources import topic
-from tillhouse.streaming.deduplication import deduplicate_backlog, deduplicate_feed
+from tillhouse.streaming.deduplication import deduplicate_feed, remembered_events
 
 # Events of which exactly one copy must be kept: no copy is late, and all lie within a day.
 PUNCTUAL_EVENTS = """
@@ -91,18 +91,34 @@ def test_events_are_remembered_across_restarts_and_forgotten_after_the_delay(fol
     assert_same_rows(feed(event("a", at(9)), event("late", at(2))), [("a", at(1)), ("b", at(9)), ("a", at(9))])
 
 
-def test_copies_on_both_sides_of_a_backlog_step_are_merged(spark):
-    copies = [{**event("a", at(31, 23)), "ingested_at": arrival} for arrival in (at(31, 23), at(32, 1))]
-    kept = deduplicate_backlog(frame(spark, SCHEMAS["raw_app_events"], copies))
-    assert_same_rows(kept.select("event_id", "ingested_at"), [("a", at(31, 23))])
+@pytest.mark.parametrize("loads_per_run", [7, 3])
+def test_the_first_copy_is_kept_and_then_forgotten_however_loads_are_batched(spark, warehouse, crash, loads_per_run):
+    epoch = datetime(1970, 1, 1)
+    feed = [("first", epoch), ("a", at(1)), ("b", at(2, 22)), ("a", at(1, 23)), ("late", at(1)), ("a", at(22))]
+    feed += [("a", at(22, 1))]
+    loads = [{**event(*copy), "ingested_at": at(30, hour)} for hour, copy in enumerate(feed)]
+    for start in range(0, len(loads), loads_per_run):
+        deliver(warehouse, APP_EVENTS, loads[start : start + loads_per_run])
+        if start == 3:
+            with crash("before", "memory"):
+                app_events_bounded_dedup(spark, warehouse.root.path)
+        kept = app_events_bounded_dedup(spark, warehouse.root.path)
 
+    assert_same_rows(kept.select("event_id", "event_time"), [feed[0], feed[1], feed[2], feed[5]])
+    assert_same_rows(remembered_events(warehouse.root / "silver" / "first_app_events").read(), [("a", at(22, 1))])
 
-def test_a_backlog_forgets_old_events_as_it_goes(spark):
-    copies = [{**event(name, at(day)), "ingested_at": at(day)} for name, day in zip("abca", (1, 8, 15, 22))]
-    events = frame(spark, SCHEMAS["raw_app_events"], copies)
-    assert_same_rows(deduplicate_backlog(events, step="week").select("event_id"), [(name,) for name in "abca"])
-    with pytest.raises(ValueError, match="step"):
-        deduplicate_backlog(events, step="fortnight")
+
+def test_a_steady_lag_makes_no_event_late(spark, warehouse):
+    copies = [("a", 1, 3), ("a", 1, 3), ("b", 2, 4), ("c", 5, 7), ("straggler", 4, 8), ("b", 6, 8)]
+    deliver(warehouse, APP_EVENTS, [{**event(name, at(day)), "ingested_at": at(load)} for name, day, load in copies])
+    assert_same_rows(app_event_delays(spark, warehouse.root.path, (24, 72)), [(24, 4, 1, 1), (72, 4, 0, 1)])
+
+
+def test_numbers_keep_their_digits_and_the_first_of_a_repeated_member_counts(spark):
+    payload = '{"event_id": 1.50, "event_id": 2, "customer_id": 3, "customer_id": 4, "product_id": 5.0, "price": 1e3}'
+    events = topic.decode_events(frame(spark, topic.MESSAGE_SCHEMA, [{"payload": payload}]))
+    row = events.select("event_id", "customer_id", "product_id", "new_fields").first()
+    assert tuple(row) == ("1.50", 3, None, {"price": "1e3"})
 
 
 def test_a_backlog_keeps_one_real_copy_of_every_punctual_event(spark, sample_data, empty_data):

@@ -45,7 +45,7 @@ def test_the_funnel_follows_bronze_and_leaves_its_old_totals_for_retention(wareh
 def test_repeated_events_are_appended_once(spark, warehouse):
     deliver(warehouse, APP_EVENTS, [{"event_id": name, "event_time": at(1), "ingested_at": at(1)} for name in "aab"])
     main(["dedup", warehouse.root.path, "--delay-hours", "0.5"])
-    kept = spark.read.parquet(f"{warehouse.root.path}/silver/first_app_events/events")
+    kept = spark.read.parquet(f"{warehouse.root.path}/silver/first_app_events/[0-9]*")
     assert_same_rows(kept.select("event_id"), [("a",), ("b",)])
 
 

@@ -22,7 +22,7 @@ from tillhouse.sources.database import DatabaseTable, extract_table
 from tillhouse.sources.deltas import ingest_deltas
 from tillhouse.sources.topic import archive_topic, ingest_topic, kafka_messages
 from tillhouse.storage.location import Location
-from tillhouse.streaming.deduplication import deduplicate_feed
+from tillhouse.streaming.deduplication import deduplicate_events
 from tillhouse.streaming.feeds import Pace
 from tillhouse.warehouse import BRONZE_TABLES, Warehouse
 
@@ -54,7 +54,7 @@ def _init(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _daily(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Ingest new landing files, refresh Silver and Gold, and export Gold."""
-    sizes = run_daily_refresh(spark, args.location, args.files_per_batch)
+    sizes = run_daily_refresh(spark, args.location, args.files_per_batch, dict(args.alias))
     if args.publish:
         publish_in_catalog(current_snapshot(Warehouse.open(spark, args.location)), args.publish)
     return sizes
@@ -69,7 +69,9 @@ def _deltas(spark: SparkSession, args: argparse.Namespace) -> None:
 def _extract(spark: SparkSession, args: argparse.Namespace) -> None:
     """Load the rows of a database table that changed since the last extract."""
     entity = ENTITIES[args.entity]
-    source = DatabaseTable(args.url, args.table, entity.audit_column, args.connections, options=dict(args.option))
+    source = DatabaseTable(
+        args.url, args.table, entity.audit_column, args.connections, options=dict(args.option), aliases=dict(args.alias)
+    )
     print(extract_table(source, entity, Warehouse.create(spark, args.location).bronze(entity)))
 
 
@@ -88,8 +90,7 @@ def _archive(spark: SparkSession, args: argparse.Namespace) -> None:
 def _dedup(spark: SparkSession, args: argparse.Namespace) -> None:
     """Append the first copy of each event that is new in Bronze to silver/first_app_events."""
     warehouse, pace = Warehouse.open(spark, args.location), Pace(args.files_per_batch, args.every)
-    events = warehouse.bronze(APP_EVENTS).stream(pace.files_per_batch)
-    deduplicate_feed(events, warehouse.root / "silver" / "first_app_events", timedelta(hours=args.delay_hours), pace)
+    deduplicate_events(warehouse, timedelta(hours=args.delay_hours), pace)
 
 
 def _funnel(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -122,6 +123,7 @@ def _parser() -> argparse.ArgumentParser:
     commands.add_parser("list", help="List the named queries and jobs.")
     settings = {"type": _assignment, "action": "append", "default": [], "metavar": "KEY=VALUE"}
     batch_size = {"type": int, "metavar": "N", "help": "split a backlog into smaller batches"}
+    alias = {**settings, "metavar": "SOURCE=DECLARED", "help": "a column that the source names differently"}
     interval = {"metavar": "INTERVAL", "help": "keep running, with a batch every '10 seconds' for example"}
 
     def command(name: str, run: Command) -> argparse.ArgumentParser:
@@ -137,6 +139,7 @@ def _parser() -> argparse.ArgumentParser:
 
     daily = command("daily", _daily)
     daily.add_argument("--files-per-batch", **batch_size)
+    daily.add_argument("--alias", **alias)
     daily.add_argument("--publish", metavar="SCHEMA", help="point this catalog schema at the new export")
 
     deltas = command("deltas", _deltas)
@@ -150,6 +153,7 @@ def _parser() -> argparse.ArgumentParser:
     extract.add_argument("url", help="the JDBC URL")
     extract.add_argument("table")
     extract.add_argument("--connections", type=int, default=DatabaseTable.connections, metavar="N")
+    extract.add_argument("--alias", **alias)
     extract.add_argument("--option", help="an option of the JDBC reader", **settings)
 
     for name, run in (("consume", _consume), ("archive", _archive)):

@@ -18,7 +18,7 @@ from tillhouse.plans import shortcuts
 from tillhouse.plans.current_state import EVENT_STATE
 from tillhouse.reports import app, delays, estimates, ingestion
 from tillhouse.sources.topic import archive_topic, ingest_topic, stored_messages
-from tillhouse.streaming.deduplication import deduplicate_backlog
+from tillhouse.streaming.deduplication import deduplicate_events
 from tillhouse.streaming.totals import track_hourly_events
 from tillhouse.streaming.upserts import upsert_new_rows
 from tillhouse.warehouse import Reader, Warehouse
@@ -52,12 +52,9 @@ def silver_app_events(spark: SparkSession, location: str) -> DataFrame:
     return upsert_new_rows(Warehouse.open(spark, location), EVENT_STATE)
 
 
-def app_events_bounded_dedup(
-    spark: SparkSession, location: str, delay_hours: float = 24.0, step: str = "quarter"
-) -> DataFrame:
-    """Bronze events without their repeats, as a stream that remembers each for ``delay_hours`` leaves them."""
-    read = Reader.open(spark, location)
-    return deduplicate_backlog(read("raw_app_events"), timedelta(hours=delay_hours), step)
+def app_events_bounded_dedup(spark: SparkSession, location: str, delay_hours: float = 24.0) -> DataFrame:
+    """Stream new Bronze events into a table without repeats, allowing ``delay_hours`` of delay, and return it."""
+    return deduplicate_events(Warehouse.open(spark, location), timedelta(hours=delay_hours))
 
 
 def app_event_delays(spark: SparkSession, location: str, delay_hours: Sequence[int] = (1, 6, 24, 72, 168)) -> DataFrame:

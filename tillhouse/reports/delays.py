@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.entities import INGESTED_AT, Entity
 from tillhouse.functions.dates import SECONDS_PER_HOUR, seconds_between
+from tillhouse.operators.feed_clock import with_clock
 
 
 def delivery_delays(bronze: DataFrame, entity: Entity) -> DataFrame:
@@ -33,15 +34,15 @@ def delivery_delays(bronze: DataFrame, entity: Entity) -> DataFrame:
 def event_delays(bronze_events: DataFrame, delay_hours: Sequence[int]) -> DataFrame:
     """For each candidate delay, the events that deduplication with so short a memory could get wrong.
 
-    ``late_events`` first arrived at least that long after they happened, and might be dropped.
-    ``lingering_events`` came again at least that long after their first arrival, and might count twice.
+    ``late_events`` have a copy whose time lay at least that long behind the feed's clock when it arrived, and might
+    be dropped. ``lingering_events`` have copies whose times lie at least that long apart, and might count twice.
     """
     events = (
-        bronze_events.dropna(subset=["event_id", "event_time"])
+        with_clock(bronze_events.dropna(subset=["event_id", "event_time"]))
         .groupBy("event_id")
         .agg(
-            seconds_between(F.min("event_time"), F.min(INGESTED_AT)).alias("late_by"),
-            seconds_between(F.min(INGESTED_AT), F.max(INGESTED_AT)).alias("lingered_for"),
+            F.max(seconds_between(F.col("event_time"), F.col("clock"))).alias("late_by"),
+            seconds_between(F.min("event_time"), F.max("event_time")).alias("lingered_for"),
         )
     )
     outcomes = [

@@ -1,4 +1,9 @@
-"""Removing repeated app events from an endless feed, with a memory of limited length."""
+"""Removing repeated app events from an endless feed, with a memory of limited length.
+
+Spark's own watermark moves only between batches, so what it forgets depends on how a backlog is cut, and it sends
+all copies of an event to one task. Here the clock moves with every load, also inside a batch. The result is the same
+however loads are grouped into batches, and between batches only the recent events are remembered.
+"""
 
 from __future__ import annotations
 
@@ -6,31 +11,28 @@ from datetime import timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
-from tillhouse.entities import APP_EVENTS, INGESTED_AT
-from tillhouse.frames import empty_frame, scratch_path
-from tillhouse.functions.dates import as_instant
+from tillhouse.entities import APP_EVENTS, INGESTED_AT, TEXT, TIME, schema_of
+from tillhouse.frames import cached
+from tillhouse.operators.feed_clock import with_clock
 from tillhouse.operators.latest import latest
+from tillhouse.operators.running import max_before, with_running
+from tillhouse.operators.skew import lookup_join
 from tillhouse.plans.silver import clean
-from tillhouse.storage.file_streams import file_stream
 from tillhouse.storage.location import Location
-from tillhouse.streaming.feeds import CATCH_UP, Pace
+from tillhouse.storage.tables import AppendTable, Table
+from tillhouse.streaming.feeds import CATCH_UP, Batch, Pace, run_feed
+from tillhouse.warehouse import Warehouse
 
 DEFAULT_DELAY = timedelta(hours=24)
-BACKLOG_STEPS = ("week", "month", "quarter", "year")
 EVENT_SCHEMA = APP_EVENTS.delivered_schema
+MEMORY_SCHEMA = schema_of(event_id=TEXT, last_time=TIME)
 
 
-def drop_repeats(events: DataFrame, delay: timedelta = DEFAULT_DELAY) -> DataFrame:
-    """The stream with one copy of each event, as long as its copies lie less than ``delay`` apart.
-
-    An event is forgotten, and a new copy of it may be dropped as late, once the feed's clock has moved
-    ``delay`` past it. Events without an id or a time are dropped.
-    """
-    timed = _identified(events).withColumn("_instant", as_instant(F.col("event_time")))
-    watermarked = timed.withWatermark("_instant", f"{delay.total_seconds():f} seconds")
-    return clean(watermarked.dropDuplicatesWithinWatermark(["event_id"]).drop("_instant"), APP_EVENTS)
+def deduplicate_events(warehouse: Warehouse, delay: timedelta = DEFAULT_DELAY, pace: Pace = CATCH_UP) -> DataFrame:
+    """Stream the events that are new in Bronze into ``silver/first_app_events``, and return that table."""
+    events = warehouse.bronze(APP_EVENTS).stream(pace.files_per_batch)
+    return deduplicate_feed(events, warehouse.root / "silver" / "first_app_events", delay, pace)
 
 
 def deduplicate_feed(
@@ -38,49 +40,44 @@ def deduplicate_feed(
 ) -> DataFrame:
     """Append the first copy of each streamed event to the table at ``target``, and return that table.
 
-    The events seen so far are part of the checkpoint, so they are still known after a restart.
+    A row is dropped if it lacks an id or a time, if its time lies ``delay`` or more behind the feed's clock, or if it
+    lies less than ``delay`` after that of an earlier copy. What is remembered survives a restart.
     """
-    pace.run(_writer(events, target, delay))
-    return _kept_events(target)
+    kept, memory = AppendTable(target, EVENT_SCHEMA), remembered_events(target)
 
+    def take(batch: Batch) -> None:
+        remembered = memory.read()
+        with cached(_punctual_copies(batch.rows, remembered, delay)) as copies:
+            batch.set_aside(clean(_first_copies(copies, remembered, delay), APP_EVENTS), kept)
+            memory.replace(_still_needed(copies, remembered, delay), batch.progress)
 
-def deduplicate_backlog(events: DataFrame, delay: timedelta = DEFAULT_DELAY, step: str = "quarter") -> DataFrame:
-    """Play stored events through the deduplicating stream in order of arrival, one ``step`` at a time.
+    identified = events.select(EVENT_SCHEMA.fieldNames()).dropna(subset=["event_id", "event_time"])
+    run_feed(identified, memory, "events", take, pace)
+    return kept.read()
 
-    A step is a week, month, quarter or year. Taken in one batch, a backlog would have to be remembered
-    whole, because the clock only moves between batches. Copies within a step are merged before they reach
-    the stream, where one task would get every copy of an event.
-    """
-    if step not in BACKLOG_STEPS:
-        raise ValueError(f"The step must be one of {', '.join(BACKLOG_STEPS)}.")
-    spark = events.sparkSession
-    work = Location(spark, scratch_path(spark, "backlog"))
-    waiting, arrived, target = work / "waiting", work / "arrived", work / "kept"
-
-    in_steps = _identified(events).withColumn("step", F.trunc(F.col(INGESTED_AT).cast("date"), step))
-    latest(in_steps, ["event_id", "step"], APP_EVENTS.precedence).write.parquet(waiting.path, partitionBy="step")
-    arrived.make_folder()
-    writer = _writer(file_stream(spark).schema(EVENT_SCHEMA).parquet((arrived / "*").path), target, delay)
-    for number, name in enumerate(waiting.names("step=*")):
-        (waiting / name).rename_to(arrived / str(number))
-        # Exactly one batch, with no empty one after it: the next step's batch expires what this one remembered.
-        writer.trigger(once=True).start().awaitTermination()
-    return _kept_events(target)
-
-
-def _identified(events: DataFrame) -> DataFrame:
-    return events.select(EVENT_SCHEMA.fieldNames()).where("event_id IS NOT NULL AND event_time IS NOT NULL")
-
-
-def _writer(events: DataFrame, target: Location, delay: timedelta) -> DataStreamWriter:
-    return (
-        drop_repeats(events, delay)
-        .writeStream.format("parquet")
-        .options(path=(target / "events").path, checkpointLocation=(target / "checkpoint").path)
-    )
-
-
-def _kept_events(target: Location) -> DataFrame:
-    if not (target / "events").exists():
-        return empty_frame(target.spark, EVENT_SCHEMA)
-    return target.spark.read.schema(EVENT_SCHEMA).parquet((target / "events").path)
+
+def remembered_events(target: Location) -> Table:
+    """The recent events of the feed into ``target``, each with the greatest time among its copies."""
+    return Table(target / "memory", MEMORY_SCHEMA)
+
+
+def _punctual_copies(events: DataFrame, remembered: DataFrame, delay: timedelta) -> DataFrame:
+    """The rows that aren't late. Copies with the same load and time are merged before they are shuffled."""
+    clock = F.greatest("clock", remembered.select(F.max("last_time")).scalar())
+    key = ["event_id", INGESTED_AT, "event_time"]
+    punctual = with_clock(events).where(F.col("event_time") > clock - F.lit(delay))
+    return latest(punctual, key, [name for name in events.columns if name not in key])
+
+
+def _first_copies(copies: DataFrame, remembered: DataFrame, delay: timedelta) -> DataFrame:
+    in_order = with_running(copies, ["event_id"], [INGESTED_AT, "event_time"], {"earlier": max_before("event_time")})
+    last_seen = F.greatest("earlier", "last_time")
+    is_new = last_seen.isNull() | (F.col("event_time") >= last_seen + F.lit(delay))
+    return lookup_join(in_order, remembered, "event_id", "left").where(is_new).select(EVENT_SCHEMA.fieldNames())
+
+
+def _still_needed(copies: DataFrame, remembered: DataFrame, delay: timedelta) -> DataFrame:
+    """An event is forgotten as soon as any copy within ``delay`` of it would be late."""
+    seen = remembered.union(copies.select("event_id", "event_time"))
+    recent = seen.where(F.col("last_time") > seen.select(F.max("last_time")).scalar() - F.lit(2 * delay))
+    return recent.groupBy("event_id").agg(F.max("last_time").alias("last_time"))

@@ -65,7 +65,7 @@ class Batch:
         return taken is not None and taken["checkpoint"] == self.checkpoint and taken["batch"] >= self.number
 
     def set_aside(self, rows: DataFrame, table: AppendTable) -> None:
-        """Store rejected ``rows`` of this batch in a side table, once even if the batch is offered again."""
+        """Store ``rows`` of this batch in a table beside the fed one, once even if the batch is offered again."""
         if not self.is_in(table):
             store = table.replace if self.is_first else table.append
             store(rows, self.progress)
