@@ -145,6 +145,11 @@ def fact_payments(spark: SparkSession, location: str) -> DataFrame:
     return Warehouse.open(spark, location).refresh("fact_payments")
 
 
+def fact_payment_attempts(spark: SparkSession, location: str) -> DataFrame:
+    """Refresh the table that gives the dashboard each payment's attempt number."""
+    return Warehouse.open(spark, location).refresh("fact_payment_attempts")
+
+
 def fact_support_tickets(spark: SparkSession, location: str) -> DataFrame:
     """Refresh the support fact, which has one row per ticket with its resolution time."""
     return Warehouse.open(spark, location).refresh("fact_support_tickets")
