@@ -45,10 +45,15 @@ def write_table(rows: DataFrame, path: str) -> DataFrame:
 
 @contextmanager
 def _releasing_shuffles(spark: SparkSession) -> Iterator[None]:
-    """Have Spark drop a query's shuffle files when it ends; a written table no longer depends on them."""
-    before = spark.conf.get(_RELEASE_SHUFFLES)
+    """Have Spark drop a query's shuffle files when it ends; a written table no longer depends on them.
+
+    Only a caller that found the setting off switches it back, so writers in several threads never leave it on.
+    """
+    if spark.conf.get(_RELEASE_SHUFFLES).lower() == "true":
+        yield
+        return
     spark.conf.set(_RELEASE_SHUFFLES, "true")
     try:
         yield
     finally:
-        spark.conf.set(_RELEASE_SHUFFLES, before)
+        spark.conf.set(_RELEASE_SHUFFLES, "false")
