@@ -43,7 +43,9 @@ def families(rng):
     return texts
 
 
-@pytest.mark.parametrize(("shingle_words", "threshold", "tile_shingles"), [(5, 0.8, 9999), (4, 0.85, 500), (1, 0.6, 9999)])
+@pytest.mark.parametrize(
+    ("shingle_words", "threshold", "tile_shingles"), [(5, 0.8, 9999), (4, 0.85, 500), (1, 0.6, 9999)]
+)
 def test_groups_are_those_of_all_pairs(spark, monkeypatch, shingle_words, threshold, tile_shingles):
     monkeypatch.setattr(jaccard_links, "TILE_SHINGLES", tile_shingles)
     texts = families(random.Random(shingle_words))
