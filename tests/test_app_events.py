@@ -9,7 +9,7 @@ from pathlib import Path
 import pytest
 
 from tests.comparing import assert_matches_definition, assert_same_rows, bag, exact_rows
-from tests.made_up import SCHEMAS, at, deliver, frame, in_parts, odd_tables, write_parquet
+from tests.made_up import at, deliver, frame, in_parts, odd_tables, write_parquet
 from tillhouse.entities import APP_EVENTS
 from tillhouse.jobs.app_funnel import run_app_funnel
 from tillhouse.queries.app import app_event_delays, app_events_bounded_dedup
