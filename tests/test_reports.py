@@ -71,7 +71,11 @@ EXPECTED = {
     ],
     sales.payment_retry_outcomes: [("Cash", 2, 1, 1, 1, 2, 1.0), ("PayPal", 2, 0, 0, 0, 1, None)],
     tables.fact_payment_attempts: [
-        (2, 1, 1, False), (1, 1, 2, False), (3, 2, 1, True), (4, 3, 1, False), (5, 4, 1, True),
+        (2, 1, -1, "Cash", Decimal("10.01"), "Failed", 1, 2, False, False, None),
+        (1, 1, -1, "PayPal", 10, "Approved", 2, 2, True, True, "Failed"),
+        (3, 2, -1, "Cash", 4, "Approved", 1, 1, False, True, None),
+        (4, 3, -1, "PayPal", 10, "Refunded", 1, 1, False, True, None),
+        (5, 4, -1, "PayPal", 11, "Approved", 1, 1, False, True, None),
     ],
     customers.segment_month_end_counts: [
         (date(2026, 3, 1), "Regular", "Panamá", 1),
@@ -100,3 +104,48 @@ def shop(tmp_path_factory):
 @pytest.mark.parametrize("report", EXPECTED, ids=lambda report: report.__name__)
 def test_a_report_gives_the_rows_worked_out_by_hand(spark, shop, report):
     assert_same_rows(report(spark, shop), EXPECTED[report])
+
+
+def test_milestones_come_from_superseded_versions_and_follow_a_payment_to_its_last_order(spark, tmp_path):
+    history = {
+        "raw_customers": records("customer_id", (1,)),
+        "raw_orders": records(
+            "order_id customer_id order_date status updated_at",
+            (1, 1, at(2), "shipped", at(4)), (1, 1, at(2), "shipped", at(3)), (1, 1, at(2), "cancelled", at(5)),
+            (2, 1, at(2), "completed", None),
+        ),
+        "raw_payments": records(
+            "payment_id order_id status updated_at", (1, 1, "approved", at(1)), (1, 2, "refunded", at(6))
+        ),
+    }
+    assert_same_rows(
+        tables.fact_order_milestones(spark, str(write_tables(tmp_path, history))),
+        [
+            (1, 1, None, at(2), "Cancelled", None, at(3), None, at(5), None, None, 24.0, None),
+            (2, 1, None, at(2), "Completed", at(1), None, None, None, at(6), -24.0, None, None),
+        ],
+    )
+
+
+def test_every_cohort_has_its_first_month_and_counts_those_who_never_order(spark, tmp_path):
+    january, april = date(2026, 1, 1), date(2026, 4, 1)
+    history = {
+        "raw_customers": records(
+            "customer_id signup_date updated_at",
+            (1, january, at(1)), (1, date(2026, 4, 30), at(2)), (2, april, at(1)), (3, january, at(1)),
+            (4, None, at(1)),
+        ),
+        "raw_orders": records(
+            "order_id customer_id order_date total_amount",
+            (1, 1, at(62), "5"), (2, 1, at(63), "-1"), (3, 1, at(1), None), (4, 4, at(1), "9"), (5, 3, None, "9"),
+        ),
+    }
+    assert_same_rows(
+        customers.signup_cohort_retention(spark, str(write_tables(tmp_path, history))),
+        [
+            (january, 0, 1, 0, 0, 0, 0.0),
+            (april, -1, 2, 1, 1, 0, 0.5),
+            (april, 0, 2, 0, 0, 0, 0.0),
+            (april, 1, 2, 1, 2, 4, 0.5),
+        ],
+    )

@@ -32,6 +32,11 @@ def date_key(moment: Column) -> Column:
     return or_unknown(F.year(moment) * 10_000 + F.month(moment) * 100 + F.day(moment))
 
 
+def month_number(moment: Column) -> Column:
+    """A number that rises by one with each calendar month."""
+    return F.year(moment) * 12 + F.month(moment)
+
+
 def hour_start(moment: Column) -> Column:
     """The first moment of the clock hour."""
     return moment.cast("date").cast("timestamp_ntz") + F.make_dt_interval(hours=F.hour(moment))
@@ -58,6 +63,11 @@ def from_instant(instant: Column) -> Column:
     return timestamp_literal(datetime(1970, 1, 1)) + F.make_dt_interval(secs=seconds)
 
 
+def elapsed_hours(start: Column, end: Column) -> Column:
+    """The hours from ``start`` to ``end``, unrounded."""
+    return seconds_between(start, end).cast("double") / SECONDS_PER_HOUR
+
+
 def elapsed_days(start: Column, end: Column) -> Column:
     """Days between two times that are first cut to whole seconds, to two decimals (halves away from zero)."""
     seconds = F.floor(epoch_seconds(end)) - F.floor(epoch_seconds(start))

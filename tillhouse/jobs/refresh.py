@@ -30,7 +30,13 @@ STAGES = (
 REFRESHED_TABLES = [name for stage in STAGES for name in stage]
 
 # These are views until someone stores them. From then on they are refreshed last, so they don't fall behind.
-OPTIONAL_TABLES = ("dim_customer_tracked", "dim_date_from_data", "fact_order_headers", "fact_payment_attempts")
+OPTIONAL_TABLES = (
+    "dim_customer_tracked",
+    "dim_date_from_data",
+    "fact_order_headers",
+    "fact_order_milestones",
+    "fact_payment_attempts",
+)
 
 # The column that serves as a table's control total.
 CONTROL_AMOUNTS = {

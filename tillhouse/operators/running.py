@@ -9,7 +9,7 @@ per slice carries the result across the cuts.
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -40,6 +40,11 @@ def count_before() -> Running:
     return Running(F.count("*"), F.sum, lambda own, carried: own + F.coalesce(carried, F.lit(0)))
 
 
+def count_after() -> Running:
+    """The number of later rows."""
+    return replace(count_before(), looks_ahead=True)
+
+
 def min_before(value: Column | str) -> Running:
     """The smallest non-null ``value`` of the earlier rows."""
     return Running(F.min(value), F.min, F.least)

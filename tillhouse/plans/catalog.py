@@ -324,6 +324,29 @@ _FACTS = [
         ),
         sorted_by="order_date_sk",
     ),
+    TableSpec(
+        name="fact_order_milestones",
+        layer="gold",
+        description="One row per order, with when it was first paid, shipped, completed, cancelled and refunded.",
+        schema=schema_of(
+            order_id=ID,
+            customer_id=ID,
+            channel=TEXT,
+            order_date=TIME,
+            order_status=TEXT,
+            paid_at=TIME,
+            shipped_at=TIME,
+            completed_at=TIME,
+            cancelled_at=TIME,
+            refunded_at=TIME,
+            hours_to_pay=DOUBLE,
+            hours_to_ship=DOUBLE,
+            hours_to_complete=DOUBLE,
+        ),
+        key=["order_id"],
+        build=lambda read: facts.order_milestones(read("silver_orders"), read("raw_orders"), read("raw_payments")),
+        sorted_by="order_date",
+    ),
     TableSpec(
         name="fact_payments",
         layer="gold",
@@ -345,10 +368,25 @@ _FACTS = [
     TableSpec(
         name="fact_payment_attempts",
         layer="gold",
-        description="Which attempt on its order each row of fact_payments was, and whether its amount was off.",
-        schema=schema_of(payment_id=ID, order_id=ID, payment_attempt_number=INT, amount_mismatch_flag=FLAG),
+        description="The payments numbered within their order, to tell first attempts from retries.",
+        schema=schema_of(
+            payment_id=ID,
+            order_id=ID,
+            payment_date_sk=INT,
+            payment_method=TEXT,
+            amount=AMOUNT,
+            payment_status=TEXT,
+            payment_attempt_number=INT,
+            attempt_count=COUNT,
+            is_retry=FLAG,
+            is_last_attempt=FLAG,
+            previous_status=TEXT,
+        ),
         key=["payment_id"],
-        build=lambda read: read("silver_payments"),
+        build=lambda read: facts.payment_attempts(
+            shortcuts.payments_of_clean_orders(read), read.heavy_keys("order_id", PAYMENTS)
+        ),
+        sorted_by="payment_date_sk",
     ),
     TableSpec(
         name="fact_support_tickets",

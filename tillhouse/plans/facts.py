@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.entities import LINE_AMOUNT
-from tillhouse.functions.dates import date_key, elapsed_days, or_unknown
+from tillhouse.entities import LINE_AMOUNT, PAYMENTS
+from tillhouse.functions import vocabularies
+from tillhouse.functions.dates import date_key, elapsed_days, elapsed_hours, or_unknown
+from tillhouse.operators.running import count_after, count_before, max_before, with_running
 from tillhouse.operators.skew import HeavyKeys, lookup_join
 from tillhouse.operators.temporal_joins import as_of_join
+from tillhouse.plans.silver import ATTEMPT_ORDER, latest_records
 
 SOLD_ORDER_COLUMNS = ["order_id", "order_date_sk", "channel", "order_total_amount"]
 
@@ -69,6 +72,32 @@ def order_headers(
     )
 
 
+def order_milestones(silver_orders: DataFrame, bronze_orders: DataFrame, bronze_payments: DataFrame) -> DataFrame:
+    """One row per clean order, with the first time at which it was paid, shipped, completed, cancelled and refunded.
+
+    Every delivered version counts, superseded ones too, and all versions of a payment count for the order that its
+    latest one names. A milestone that no version shows is null; it is never inferred from another.
+    """
+
+    def first_seen(status: str) -> Column:
+        return F.min(F.when(F.col("state") == status, F.col("updated_at")))
+
+    fulfilment = (
+        bronze_orders.withColumn("state", vocabularies.ORDER_STATUS(F.col("status")))
+        .groupBy("order_id")
+        .agg(*(first_seen(status).alias(f"{status.lower()}_at") for status in ("Shipped", "Completed", "Cancelled")))
+    )
+    versions = bronze_payments.withColumn("state", vocabularies.PAYMENT_STATUS(F.col("status")))
+    settlement = (
+        latest_records(versions, PAYMENTS, ["order_id"], paid=first_seen("Approved"), refunded=first_seen("Refunded"))
+        .groupBy("order_id")
+        .agg(F.min("paid").alias("paid_at"), F.min("refunded").alias("refunded_at"))
+    )
+    orders = _keyed_orders(silver_orders).join(fulfilment, "order_id", "left").join(settlement, "order_id", "left")
+    waits = {"hours_to_pay": "paid_at", "hours_to_ship": "shipped_at", "hours_to_complete": "completed_at"}
+    return orders.withColumns({name: elapsed_hours(F.col("order_date"), F.col(end)) for name, end in waits.items()})
+
+
 def payments(silver_payments: DataFrame) -> DataFrame:
     """One row per payment attempt, keyed to the calendar."""
     return silver_payments.withColumnRenamed("status", "payment_status").withColumn(
@@ -76,6 +105,26 @@ def payments(silver_payments: DataFrame) -> DataFrame:
     )
 
 
+def payment_attempts(silver_payments: DataFrame, heavy_orders: HeavyKeys | None = None) -> DataFrame:
+    """Each payment with its place among the attempts on its order, and the status of the attempt before it."""
+    neighbours = {
+        "earlier": count_before(),
+        "previous": max_before(F.struct(*ATTEMPT_ORDER, "payment_status")),
+        "later": count_after(),
+    }
+    needed = ["order_id", *ATTEMPT_ORDER, "payment_date_sk", "payment_method", "amount", "payment_status"]
+    attempts = payments(silver_payments).select(needed)
+    return with_running(attempts, ["order_id"], ATTEMPT_ORDER, neighbours, heavy_orders).withColumns(
+        {
+            "payment_attempt_number": (F.col("earlier") + 1).cast("int"),
+            "attempt_count": F.col("earlier") + 1 + F.col("later"),
+            "is_retry": F.col("earlier") > 0,
+            "is_last_attempt": F.col("later") == 0,
+            "previous_status": F.col("previous.payment_status"),
+        }
+    )
+
+
 def support_tickets(silver_tickets: DataFrame) -> DataFrame:
     """One row per ticket. A closed ticket's last change is taken as the moment it was resolved."""
     opened, last_changed = F.col("created_at"), F.col("updated_at")

@@ -58,6 +58,12 @@ def segment_month_end_counts(spark: SparkSession, location: str) -> DataFrame:
     return customers.month_end_counts(read("dim_customer"))
 
 
+def signup_cohort_retention(spark: SparkSession, location: str) -> DataFrame:
+    """How many of each month's new customers order in each month after it, and what they spend."""
+    read = Reader.open(spark, location)
+    return customers.cohort_retention(read("dim_customer_current"), read("silver_orders"))
+
+
 def customer_overview(spark: SparkSession, location: str) -> DataFrame:
     """Each customer's orders, payments, tickets and segment moves in one row."""
     read = Reader.open(spark, location)

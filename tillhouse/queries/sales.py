@@ -45,6 +45,12 @@ def price_drift(spark: SparkSession, location: str) -> DataFrame:
     return sales.price_drift(shortcuts.sold_lines(read), read("dim_product"))
 
 
+def products_bought_together(spark: SparkSession, location: str, min_orders: int = 2) -> DataFrame:
+    """The pairs of products that share at least ``min_orders`` orders, with their lift, for cross-selling."""
+    read = Reader.open(spark, location)
+    return sales.bought_together(shortcuts.sold_lines(read), shortcuts.product_labels(read), min_orders)
+
+
 def daily_revenue_stream(spark: SparkSession, location: str) -> DataFrame:
     """Stream new order versions into the stored revenue per day and channel, and return it."""
     return track_daily_revenue(Warehouse.open(spark, location))

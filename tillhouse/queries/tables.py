@@ -140,6 +140,11 @@ def fact_order_headers(spark: SparkSession, location: str) -> DataFrame:
     return Warehouse.open(spark, location).refresh("fact_order_headers")
 
 
+def fact_order_milestones(spark: SparkSession, location: str) -> DataFrame:
+    """Refresh the table of when each order was paid, shipped, completed, cancelled and refunded."""
+    return Warehouse.open(spark, location).refresh("fact_order_milestones")
+
+
 def fact_payments(spark: SparkSession, location: str) -> DataFrame:
     """Refresh the payment fact, which has one row per attempt."""
     return Warehouse.open(spark, location).refresh("fact_payments")

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.entities import INGESTED_AT
 from tillhouse.frames import union_all
+from tillhouse.functions.dates import month_number
 from tillhouse.functions.money import or_zero, total
 from tillhouse.operators.history import END_AT, START_AT
 from tillhouse.operators.running import min_after, with_running
@@ -123,3 +124,27 @@ def overview(
         .fillna(0, ["order_count", "ticket_count", "open_tickets", "segment_changes"])
         .withColumns({name: or_zero(name) for name in ("revenue", "approved_amount")})
     )
+
+
+def cohort_retention(current_customers: DataFrame, silver_orders: DataFrame) -> DataFrame:
+    """For each month's new customers and each month since: how many of them ordered, and what they spent.
+
+    Every cohort has a row for month 0. Orders before the sign-up give negative months; customers and orders without
+    a date are left out. Orders are first reduced per customer and month, so a busy account can't skew the join.
+    """
+    members = current_customers.select("customer_id", F.trunc("signup_date", "month").alias("cohort_month")).dropna()
+    monthly = (
+        silver_orders.where(F.col("order_date").isNotNull())
+        .groupBy("customer_id", month_number(F.col("order_date")).alias("month"))
+        .agg(F.count("*").alias("orders"), F.sum("total_amount").alias("spent"))
+    )
+    age, signup_month = "months_since_signup", month_number(F.col("cohort_month"))
+    activity = monthly.join(members, "customer_id").withColumn(age, F.col("month") - signup_month)
+    signups = members.withColumns({age: F.lit(0), "signed_up": F.lit(True)})
+    cells = union_all([activity, signups]).groupBy("cohort_month", age).agg(
+        F.sum(F.count("signed_up")).over(Window.partitionBy("cohort_month")).alias("cohort_size"),
+        F.count("orders").alias("active_customers"),
+        F.coalesce(F.sum("orders"), F.lit(0)).alias("order_count"),
+        or_zero(total("spent")).alias("revenue"),
+    )
+    return cells.withColumn("retention", F.col("active_customers") / F.col("cohort_size"))

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.entities import TOTAL
 from tillhouse.functions.money import total
+from tillhouse.operators.baskets import frequent_pairs
 from tillhouse.operators.skew import lookup_join
 
 
@@ -141,3 +142,23 @@ def _category_baskets(fact_orders: DataFrame, dim_product: DataFrame) -> DataFra
             F.sum("line_total_amount").alias("line_revenue"),
         )
     )
+
+
+def bought_together(lines: DataFrame, dim_product: DataFrame, min_orders: int) -> DataFrame:
+    """The pairs of products on at least ``min_orders`` common orders, and how much more often that is than chance.
+
+    Every order counts, whatever its status or size; quantities and further lines of the same product don't.
+    """
+    pairs = frequent_pairs(lines, "order_id", "product_id", min_orders)
+    names = dim_product.select("product_id", "product_name")
+    pairs = lookup_join(pairs, names.toDF("item", "product_name"), "item", "left")
+    return lookup_join(pairs, names.toDF("other_item", "other_product_name"), "other_item", "left").select(
+        F.col("item").alias("product_id"),
+        F.col("other_item").alias("other_product_id"),
+        "product_name",
+        "other_product_name",
+        F.col("shared_baskets").alias("pair_orders"),
+        F.col("baskets").alias("product_orders"),
+        F.col("other_baskets").alias("other_product_orders"),
+        "lift",
+    )
