@@ -52,8 +52,10 @@ def test_a_later_delivery_wins_though_its_file_time_is_older(warehouse):
 
 def test_a_source_may_use_its_own_column_names(warehouse):
     land(warehouse, "products_1.csv", "ProductID,Category", "1,hogar")
-    ingest_landing(warehouse, aliases={"ProductID": "product_id", "Category": "category"})
+    land(warehouse, "order_items_1.csv", "order_item_id,ProductID", "2,1")
+    ingest_landing(warehouse, aliases={"products": {"ProductID": "product_id", "Category": "category"}})
     assert_same_rows(warehouse.read("dim_product").select("product_id", "category"), [(1, "Hogar")])
+    assert_same_rows(warehouse.read("raw_order_items").select("product_id", "ProductID"), [(None, "1")])
 
 
 def test_any_number_of_different_headers_is_ingested(spark, warehouse):

@@ -14,12 +14,14 @@ from tillhouse.entities import APP_EVENTS, BUSINESS_ENTITIES
 from tillhouse.jobs.app_funnel import update_funnel
 from tillhouse.jobs.export import current_snapshot
 from tillhouse.jobs.refresh import run_daily_refresh
+from tillhouse.jobs.source_exports import SOURCE_NAMES
 from tillhouse.jobs.sql_access import create_session_views, publish_in_catalog
 from tillhouse.plans.catalog import TABLES
 from tillhouse.queries.registry import entry_points
 from tillhouse.session import build_session
 from tillhouse.sources.database import DatabaseTable, extract_table
 from tillhouse.sources.deltas import ingest_deltas
+from tillhouse.sources.snapshots import list_changes
 from tillhouse.sources.topic import archive_topic, ingest_topic, kafka_messages
 from tillhouse.storage.location import Location
 from tillhouse.streaming.deduplication import deduplicate_events
@@ -54,7 +56,8 @@ def _init(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _daily(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Ingest new landing files, refresh Silver and Gold, and export Gold."""
-    sizes = run_daily_refresh(spark, args.location, args.files_per_batch, dict(args.alias))
+    aliases = {name: (SOURCE_NAMES[name] if args.source_names else {}) | dict(args.alias) for name in ENTITIES}
+    sizes = run_daily_refresh(spark, args.location, args.files_per_batch, aliases)
     if args.publish:
         publish_in_catalog(current_snapshot(Warehouse.open(spark, args.location)), args.publish)
     return sizes
@@ -66,6 +69,17 @@ def _deltas(spark: SparkSession, args: argparse.Namespace) -> None:
     ingest_deltas(Location(spark, args.folder), entity, Warehouse.create(spark, args.location).bronze(entity), pace)
 
 
+def _capture(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Compare a full export with the last one, and append its new and changed records to Bronze."""
+    entity, warehouse = ENTITIES[args.entity], Warehouse.create(spark, args.location)
+    captures, bronze = warehouse.change_capture(entity), warehouse.bronze(entity)
+    # A delta that a failed run left behind gets a load of its own, so that the newer one ranks above it.
+    ingest_deltas(captures.deltas, entity, bronze)
+    delta = captures.capture(spark.read.parquet(args.export))
+    ingest_deltas(captures.deltas, entity, bronze)
+    return list_changes(delta, entity)
+
+
 def _extract(spark: SparkSession, args: argparse.Namespace) -> None:
     """Load the rows of a database table that changed since the last extract."""
     entity = ENTITIES[args.entity]
@@ -140,6 +154,7 @@ def _parser() -> argparse.ArgumentParser:
     daily = command("daily", _daily)
     daily.add_argument("--files-per-batch", **batch_size)
     daily.add_argument("--alias", **alias)
+    daily.add_argument("--source-names", action="store_true", help="accept headers such as OrderID and FullName")
     daily.add_argument("--publish", metavar="SCHEMA", help="point this catalog schema at the new export")
 
     deltas = command("deltas", _deltas)
@@ -148,6 +163,10 @@ def _parser() -> argparse.ArgumentParser:
     deltas.add_argument("--files-per-batch", **batch_size)
     deltas.add_argument("--every", **interval)
 
+    capture = command("capture", _capture)
+    capture.add_argument("entity", choices=ENTITIES)
+    capture.add_argument("export", help="a Parquet table with one row for each record of the source")
+
     extract = command("extract", _extract)
     extract.add_argument("entity", choices=ENTITIES)
     extract.add_argument("url", help="the JDBC URL")

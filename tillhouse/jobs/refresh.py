@@ -46,9 +46,12 @@ CONTROL_AMOUNTS = {
     "fact_payments": "amount",
 }
 
+# By entity name: the declared name for each header name that the source uses in its place.
+EntityAliases = Mapping[str, Aliases] | None
+
 
 def run_daily_refresh(
-    spark: SparkSession, root: str, files_per_batch: int | None = None, aliases: Aliases = None
+    spark: SparkSession, root: str, files_per_batch: int | None = None, aliases: EntityAliases = None
 ) -> DataFrame:
     """Ingest the new landing files, refresh Silver and Gold, export Gold, and return each table's size.
 
@@ -78,12 +81,16 @@ def rebuild_from_bronze(warehouse: Warehouse) -> DataFrame:
 
 
 def ingest_landing(
-    warehouse: Warehouse, files_per_batch: int | None = None, aliases: Aliases = None, stamp_file_time: bool = False
+    warehouse: Warehouse,
+    files_per_batch: int | None = None,
+    aliases: EntityAliases = None,
+    stamp_file_time: bool = False,
 ) -> None:
     """Append the extracts that are new in the landing folder to the six Bronze tables, then stop."""
 
     def ingest(entity: Entity) -> None:
-        ingest_csv(warehouse.landing, entity, warehouse.bronze(entity), Pace(files_per_batch), aliases, stamp_file_time)
+        names = (aliases or {}).get(entity.name)
+        ingest_csv(warehouse.landing, entity, warehouse.bronze(entity), Pace(files_per_batch), names, stamp_file_time)
 
     map_concurrently(warehouse.spark, ingest, BUSINESS_ENTITIES)
 
@@ -116,7 +123,8 @@ def _refresh_in_stages(warehouse: Warehouse, own_steps: Mapping[str, Callable[[]
     def refresh(name: str) -> None:
         if name in own_steps:
             own_steps[name]()
-        else:
+        # A stream whose source has had no load yet stores nothing, but a refresh must record every table.
+        if name not in own_steps or not warehouse.is_stored(name):
             warehouse.refresh(name)
 
     for stage in (*STAGES, filter(warehouse.is_stored, OPTIONAL_TABLES)):

@@ -1,6 +1,6 @@
 """Entry points that ingest and examine the inputs.
 
-The first three ingest the warehouse's landing folder. The others that concern landed files read
+The first four ingest the warehouse's landing folder. The others that concern landed files read
 ``landing_lines.parquet`` in the given location: an archive of that folder with one row per line of each file.
 """
 
@@ -16,9 +16,11 @@ from tillhouse.frames import on_all_cores, union_all
 from tillhouse.jobs.refresh import ingest_landing
 from tillhouse.jobs.watermark_backtest import backtest_watermarks
 from tillhouse.reports import delays, ingestion
+from tillhouse.reports.inferred_columns import inferred_columns
 from tillhouse.sources.csv_records import LINE_SCHEMA
 from tillhouse.sources.inference import infer_types
 from tillhouse.sources.landing import write_declared_columns
+from tillhouse.sources.undeclared import ingest_undeclared
 from tillhouse.warehouse import Reader, Warehouse
 
 
@@ -37,6 +39,13 @@ def bronze_schema_evolution(spark: SparkSession, location: str) -> DataFrame:
     return _ingest_and_report(Warehouse.open(spark, location), ingestion.column_fill)
 
 
+def undeclared_entity_ingest(spark: SparkSession, location: str) -> DataFrame:
+    """Ingest the new landing files of any entity with inferred types, and describe every column stored so far."""
+    warehouse = Warehouse.open(spark, location)
+    ingest_undeclared(warehouse.landing, warehouse.root / "bronze")
+    return inferred_columns(warehouse.root / "bronze")
+
+
 def landing_type_inference(spark: SparkSession, location: str) -> DataFrame:
     """Infer each entity's column types from all its landed values, store them and return them."""
     target = Warehouse.open(spark, location).root / "metrics" / "inferred_types"

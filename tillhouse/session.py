@@ -12,6 +12,8 @@ from pyspark.sql import SparkSession
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
+MOST_CONCURRENT_STEPS = 16
+
 SESSION_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
@@ -42,12 +44,11 @@ def build_session(app_name: str = "tillhouse", settings: Mapping[str, str] | Non
 
 
 def map_concurrently(spark: SparkSession, step: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
-    """Run ``step`` for each of a handful of items at once, so that small tables don't wait for large ones.
+    """Run ``step`` for several items at once, so that small tables don't wait for large ones.
 
     Every step runs to its end before the first failure is raised. The steps' Spark jobs keep the
     caller's job group and tags.
     """
-    items = list(items)
-    with ThreadPoolExecutor(max_workers=max(len(items), 1)) as pool:
+    with ThreadPoolExecutor(max_workers=MOST_CONCURRENT_STEPS) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(step), item) for item in items]
     return [future.result() for future in futures]

@@ -104,13 +104,18 @@ def apply_types(texts: DataFrame, entity: Entity) -> DataFrame:
     typed = [field for field in entity.schema if field.dataType != TEXT]
     parsed = texts.withColumns({f"_typed_{field.name}": parse_as(F.col(field.name), field.dataType) for field in typed})
     misfits = {field.name: F.when(F.col(f"_typed_{field.name}").isNull(), F.col(field.name)) for field in typed}
-    has_misfit = F.coalesce(*misfits.values(), F.lit(None).cast(TEXT)).isNotNull()
-    rescued = F.when(has_misfit, F.to_json(F.struct(*(text.alias(name) for name, text in misfits.items()))))
+    rescued = rescued_json(misfits)
     return parsed.withColumns({RESCUED_DATA: rescued, **{name: F.col(f"_typed_{name}") for name in misfits}}).drop(
         *(f"_typed_{name}" for name in misfits)
     )
 
 
+def rescued_json(misfits: Mapping[str, Column]) -> Column:
+    """A JSON object of those texts in ``misfits`` that aren't null; null if there is none."""
+    has_misfit = F.coalesce(*misfits.values(), F.lit(None).cast(TEXT)).isNotNull()
+    return F.when(has_misfit, F.to_json(F.struct(*(text.alias(name) for name, text in misfits.items()))))
+
+
 def _with_fields(rows: DataFrame, line: Column, width: int) -> DataFrame:
     """Add ``fields``, the first ``width`` values of ``line``; null where they are empty or missing."""
     places = [f"at_{position}" for position in range(width)]

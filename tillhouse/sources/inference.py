@@ -8,8 +8,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.entities import COUNT, DATE, DOUBLE, INT, TEXT, TIME, Entity, schema_of
-from tillhouse.functions.parsing import parse_as
-from tillhouse.sources.csv_records import is_file_of, split_records
+from tillhouse.functions.parsing import CLOCK_FORM, DATE_FORM, parse_as
+from tillhouse.sources.csv_records import CsvRecords, is_file_of, split_records
 from tillhouse.storage.location import Location
 from tillhouse.storage.tables import Table
 
@@ -58,6 +58,20 @@ def inferred_entity(target: Location, name: str) -> Entity:
     return Entity(name, schema_of(**types))
 
 
+def infer_columns(records: CsvRecords, names: Sequence[str]) -> dict[str, str]:
+    """For each of the header ``names``, the narrowest of ``TYPES`` that all of its values in ``records`` fit."""
+    if not names:
+        return {}
+    values = records.rows.select(F.posexplode(F.array(*map(records.field, names))).alias("number", "value")).dropna()
+    found = dict(values.groupBy("number").agg(_common_type(F.bit_or(_narrowest_type_bit(F.col("value"))))).collect())
+    return {name: found.get(number, "string") for number, name in enumerate(names)}
+
+
+def parse_inferred(text: Column, type_name: str) -> Column:
+    """``text`` as a value of one of ``TYPES``, or null if it doesn't fit. A date alone is a timestamp too."""
+    return parse_as(text, TYPES[type_name], f"{DATE_FORM}( {CLOCK_FORM})?" if type_name == "timestamp" else None)
+
+
 def _narrowest_type_bit(value: Column) -> Column:
     return F.coalesce(*(F.when(parse_as(value, TYPES[name]).isNotNull(), bit) for name, bit in _BIT.items()))
 

@@ -7,7 +7,8 @@ header, as parallel exporters write them. Anything else in the landing folder is
 from __future__ import annotations
 
 import itertools
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
+from typing import Any
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -38,7 +39,22 @@ def ingest_csv(
     ``ingested_at`` is the time of ingestion, so a later delivery wins; with ``stamp_file_time`` it is the file's
     modification time instead. ``aliases`` maps a source's own header names to the declared ones.
     """
-    texts = file_stream(landing.spark, pace.files_per_batch).text((landing / f"{entity.name}*.csv").path)
+
+    def append(lines: DataFrame, progress: Mapping[str, Any]) -> None:
+        append_lines(lines, entity, bronze, progress, aliases)
+
+    feed_lines(landing / f"{entity.name}*.csv", bronze, append, pace, stamp_file_time)
+
+
+def feed_lines(
+    files: Location,
+    bronze: AppendTable,
+    append: Callable[[DataFrame, Mapping[str, Any]], None],
+    pace: Pace = CATCH_UP,
+    stamp_file_time: bool = False,
+) -> None:
+    """Hand ``append`` the lines of the new files that match a glob, and the progress to store with their rows."""
+    texts = file_stream(files.spark, pace.files_per_batch).text(files.path)
     lines = texts.select(
         F.col("_metadata.file_path").alias("file_name"),
         F.col("_metadata.file_block_start").alias("block_start"),
@@ -46,14 +62,13 @@ def ingest_csv(
         F.col("value").alias("line_text"),
     )
 
-    def append(batch: Batch) -> None:
+    def number_lines(batch: Batch) -> None:
         # A batch's blocks are fixed, and the id rises along each, so this orders a file's lines on every read.
         line_no = F.struct("block_start", F.monotonically_increasing_id())
         stamp = F.col("landed_at") if stamp_file_time else utc_now()
-        numbered = batch.rows.withColumns({"line_no": line_no, "landed_at": stamp})
-        append_lines(numbered, entity, bronze, batch.progress, aliases)
+        append(batch.rows.withColumns({"line_no": line_no, "landed_at": stamp}), batch.progress)
 
-    run_feed(lines, bronze, "landing", append, pace)
+    run_feed(lines, bronze, "landing", number_lines, pace)
 
 
 def append_lines(
@@ -64,7 +79,8 @@ def append_lines(
     Values that don't fit their type are rescued. A header name that the table lacks adds a text column.
     """
     with split_records(lines, aliases) as records:
-        added = _extra_columns(records.names, entity, bronze.current_schema())
+        undeclared = [name for name in records.names if name not in (*entity.columns, RESCUED_DATA, INGESTED_AT)]
+        added = columns_for(undeclared, bronze.current_schema())
         texts = records.rows.select(
             *(records.field(name).alias(name) for name in entity.columns),
             F.col("landed_at").alias(INGESTED_AT),
@@ -90,7 +106,7 @@ def extract_name(source_file: Column, entity: Entity) -> Column:
     return F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
 
 
-def _extra_columns(header_names: Sequence[str], entity: Entity, stored: T.StructType) -> dict[str, str]:
+def columns_for(undeclared: Sequence[str], stored: T.StructType) -> dict[str, str]:
     """The Bronze column for each undeclared header name.
 
     Header names are compared exactly, but Spark's column names ignore case. A name that would clash gets
@@ -98,7 +114,6 @@ def _extra_columns(header_names: Sequence[str], entity: Entity, stored: T.Struct
     """
     column_of = {field.metadata[HEADER_NAME]: field.name for field in stored if HEADER_NAME in field.metadata}
     taken = {name.lower() for name in stored.fieldNames()}
-    undeclared = [name for name in header_names if name not in (*entity.columns, RESCUED_DATA, INGESTED_AT)]
     for name in undeclared:
         if name not in column_of:
             options = itertools.chain([name], (f"{name}_{number}" for number in itertools.count(2)))

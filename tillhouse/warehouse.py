@@ -15,6 +15,7 @@ from tillhouse.functions.dates import utc_now
 from tillhouse.operators.rules import CheckedRows, enforce
 from tillhouse.operators.skew import find_heavy_keys, has_room_for_heavy_key
 from tillhouse.plans.catalog import TABLES
+from tillhouse.sources.snapshots import ChangeCapture
 from tillhouse.sources.topic import BRONZE_EVENT_SCHEMA
 from tillhouse.storage.location import Location
 from tillhouse.storage.tables import AppendTable, KeyedTable, Table, Version
@@ -100,6 +101,10 @@ class Warehouse:
             schema = extended(entity.schema, rescued_data=TEXT, ingested_at=TIME, **{SOURCE_FILE: TEXT})
         return AppendTable(self.root / "bronze" / entity.bronze_table, schema, self._adopted.get(entity.bronze_table))
 
+    def change_capture(self, entity: Entity) -> ChangeCapture:
+        """The full exports of ``entity`` that were compared so far, and their deltas."""
+        return ChangeCapture(self.root / "captures", entity)
+
     def table(self, name: str) -> KeyedTable | AppendTable:
         """The storage of a Silver or Gold table."""
         spec = TABLES[name]
@@ -157,6 +162,7 @@ class Warehouse:
         tables = [Table(area / name) for area in areas for name in area.names()]
         series = [self.exports, self._refreshes, *(self.models / name for name in self.models.names())]
         superseded = [(folder / name).path for folder in series for name in folder.superseded_names()]
+        superseded += [path for entity in ALL_ENTITIES for path in self.change_capture(entity).obsolete_folders()]
         pinned = {self.table(name).location: version for name, version in self.last_refresh().items()}
         return [path for table in tables for path in table.obsolete_folders(pinned.get(table.location))] + superseded
 
