@@ -10,10 +10,11 @@ from tests.comparing import assert_matches_definition, assert_same_rows, bag, ex
 from tests.made_up import LOADS, at, deliver, frame, in_parts, odd_tables
 from tillhouse.entities import APP_EVENTS, CUSTOMERS, ORDERS, PAYMENTS
 from tillhouse.jobs.customer_refresh import refresh_customers
-from tillhouse.plans.current_state import EVENT_STATE, PAYMENT_STATE, PRODUCT_STATE
+from tillhouse.plans.current_state import EVENT_STATE, ORDER_STATE, PAYMENT_STATE, PRODUCT_STATE
+from tillhouse.storage.tables import Table
 from tillhouse.streaming import customers
 from tillhouse.streaming.feeds import Pace
-from tillhouse.streaming.totals import track_daily_revenue, track_hourly_events
+from tillhouse.streaming.totals import Parents, track_daily_revenue, track_hourly_events, update_totals
 from tillhouse.streaming.upserts import ROWS_WITHOUT_ID, upsert_new_rows
 from tillhouse.warehouse import Warehouse
 
@@ -166,3 +167,26 @@ def test_daily_revenue_takes_back_old_versions_and_admits_orders_of_late_custome
     assert_same_rows(revenue_after(3, 2, "app", Decimal(7)), [])
     deliver(warehouse, CUSTOMERS, [{"customer_id": 2, "ingested_at": at(4)}])
     assert_same_rows(track_daily_revenue(warehouse), [(20260301, "App", 1, Decimal(7))])
+
+
+def test_a_customer_load_admits_only_the_orders_of_new_customers_and_never_adds_up_afresh(warehouse):
+    orders, totals = warehouse.table("orders_current"), Table(warehouse.root / "gold" / "orders_per_customer")
+    parents = Parents(warehouse.bronze(CUSTOMERS), "customer_id")
+
+    def followed(customer_ids, changes=None):
+        def contributions(rows):
+            taken.extend(rows.select("order_id", "sign").collect())
+            return rows.selectExpr("customer_id", "bigint(sign) AS row_count")
+
+        taken = []
+        deliver(warehouse, CUSTOMERS, [{"customer_id": number, "ingested_at": at(1)} for number in customer_ids])
+        if changes:
+            deliver(warehouse, ORDERS, [dict(zip(("order_id", "customer_id", "ingested_at"), row)) for row in changes])
+            upsert_new_rows(warehouse, ORDER_STATE)
+        update_totals(totals, orders, ["customer_id"], contributions, parents)
+        return taken
+
+    assert_same_rows(followed([1], [(number, number, at(1)) for number in (1, 2, 3)]), [(1, 1)])
+    assert_same_rows(followed([1, 2, 2, None]), [(2, 1)])
+    assert_same_rows(followed([3], [(1, 3, at(2))]), [(1, -1), (1, 1), (3, 1)])
+    assert_same_rows(totals.read(), [(2, 1), (3, 2)])

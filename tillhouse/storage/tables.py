@@ -142,6 +142,17 @@ class AppendTable(Table):
         self._publish(rows, version, properties)
         self._merge_small_loads(version)
 
+    def split_at(self, number: int | None, version: Version | None) -> tuple[DataFrame, DataFrame]:
+        """The rows of ``version`` that the log had at its version ``number``, and those appended since.
+
+        For either, None stands for the log before its first load.
+        """
+        earlier = self.read(dataclasses.replace(version, number=number)) if number else self._read_unwritten()
+        if version is None or version.number == number:
+            return earlier, empty_frame(self.spark, self.schema)
+        folders = self._covering(version, number + 1 if number else version.base)
+        return earlier, self.spark.read.schema(version.schema).parquet(*folders)
+
     def current_schema(self) -> T.StructType:
         """The declared columns, followed by those that loads have added."""
         version = self.version()

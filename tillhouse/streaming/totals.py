@@ -8,17 +8,19 @@ too late to count.
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.entities import COUNT, CUSTOMERS, INT, TEXT, TIME, TOTAL, schema_of
+from tillhouse.frames import empty_frame, materialize, union_all
 from tillhouse.functions.dates import date_key, hour_start
 from tillhouse.operators.changes import change_sign
 from tillhouse.operators.integrity import require_parent
+from tillhouse.operators.pruning import near_values
 from tillhouse.plans.current_state import EVENT_STATE, ORDER_STATE
-from tillhouse.plans.silver import known_ids
-from tillhouse.storage.tables import KeyedTable, Table
+from tillhouse.storage.tables import AppendTable, KeyedTable, Table, Version
 from tillhouse.streaming.feeds import CATCH_UP, Pace
 from tillhouse.streaming.upserts import upsert_new_rows
 from tillhouse.warehouse import Warehouse
@@ -37,31 +39,48 @@ def count_where(condition: Column) -> Column:
     return F.when(condition, F.col(SIGN)).otherwise(0)
 
 
+@dataclass(frozen=True)
+class Parents:
+    """A ``log`` that only ever grows, and the column by which other rows name a record in it."""
+
+    log: AppendTable
+    key: str
+
+
 def update_totals(
     totals: Table,
     source: KeyedTable,
     groups: Sequence[str],
     contributions: Callable[[DataFrame], DataFrame],
-    lookup_version: int | None = None,
+    parents: Parents | None = None,
 ) -> None:
     """Bring ``totals`` up to the current version of ``source``. Calling it again changes nothing.
 
     ``contributions`` gets source rows with a ``sign`` (+1 entering, -1 leaving) and returns their
-    ``groups`` and signed measures, ``row_count`` among them. A group with no rows left vanishes. The
-    totals are added up afresh when the source was rewritten or the ``lookup_version`` has moved.
+    ``groups`` and signed measures, ``row_count`` among them. A group with no rows left vanishes. With ``parents``,
+    a row counts only once its parent has arrived. The totals are added up afresh when the source was rewritten.
     """
-    version = source.version()
+    version, known = source.version(), parents and parents.log.version()
     if version is None:
         return
-    seen, now = totals.properties(), {"source_version": version.number, "lookup_version": lookup_version}
+    seen, now = totals.properties(), {"source_version": version.number, "lookup_version": known and known.number}
     if seen == now:
         return
-    can_follow = seen and seen["lookup_version"] == lookup_version
-    changes = source.changes_after(seen["source_version"], version) if can_follow else None
-    if changes is None:
-        parts = contributions(source.read(version).withColumn(SIGN, F.lit(1)))
+    signed = _signed_changes(source, seen["source_version"], version) if seen else None
+    if signed is None:
+        rows = source.read(version).withColumn(SIGN, F.lit(1))
+        if parents:
+            rows = require_parent(rows, parents.log.read(known).select(parents.key).distinct(), parents.key)
+        parts = contributions(rows)
     else:
-        parts = contributions(changes.withColumn(SIGN, change_sign())).unionByName(totals.read())
+        if parents:
+            earlier, arrived = parents.log.split_at(seen["lookup_version"], known)
+            signed = require_parent(signed, _keys_near(earlier, signed.select(parents.key)), parents.key)
+            if seen["lookup_version"] != now["lookup_version"]:
+                keys = arrived.select(parents.key).distinct()
+                newcomers = materialize(keys.join(_keys_near(earlier, keys), parents.key, "left_anti"), "parents")
+                signed = union_all([signed, source.rows_with(newcomers, version).withColumn(SIGN, F.lit(1))])
+        parts = contributions(signed).unionByName(totals.read())
     sums = parts.groupBy(*groups).agg(*(F.sum(name).alias(name) for name in parts.columns if name not in groups))
     totals.replace(sums.where(F.col(ROW_COUNT) > 0), now)
 
@@ -94,25 +113,35 @@ def track_hourly_events(warehouse: Warehouse, pace: Pace = CATCH_UP) -> DataFram
 def track_daily_revenue(warehouse: Warehouse, pace: Pace = CATCH_UP) -> DataFrame:
     """Keep the number and the revenue of clean orders per day and channel as order versions stream in."""
     days = Table(warehouse.root / "gold" / "daily_revenue", DAILY_REVENUE_SCHEMA)
-    customers = warehouse.bronze(CUSTOMERS)
+    customers = Parents(warehouse.bronze(CUSTOMERS), CUSTOMERS.id)
 
-    def update() -> None:
-        known = customers.version()
-
-        def contributions(orders: DataFrame) -> DataFrame:
-            return require_parent(orders, known_ids(customers.read(known), CUSTOMERS), "customer_id").select(
-                date_key(F.col("order_date")).alias("order_date_sk"),
-                "channel",
-                F.col(SIGN).alias(ROW_COUNT),
-                count_where(F.col("total_amount").isNotNull()).alias("priced_orders"),
-                (F.col("total_amount") * F.col(SIGN)).alias("revenue"),
-            )
+    def contributions(orders: DataFrame) -> DataFrame:
+        return orders.select(
+            date_key(F.col("order_date")).alias("order_date_sk"),
+            "channel",
+            F.col(SIGN).alias(ROW_COUNT),
+            count_where(F.col("total_amount").isNotNull()).alias("priced_orders"),
+            (F.col("total_amount") * F.col(SIGN)).alias("revenue"),
+        )
 
-        orders = warehouse.table(ORDER_STATE.table)
-        update_totals(days, orders, ["order_date_sk", "channel"], contributions, known.number if known else None)
+    def update() -> None:
+        update_totals(days, warehouse.table(ORDER_STATE.table), ["order_date_sk", "channel"], contributions, customers)
 
     update()
     upsert_new_rows(warehouse, ORDER_STATE, pace, after_batch=update)
     # Amounts that were added and taken back leave zero, where a group without amounts must show null.
     revenue = F.when(F.col("priced_orders") > 0, F.col("revenue")).alias("revenue")
     return days.read().select("order_date_sk", "channel", F.col(ROW_COUNT).alias("order_count"), revenue)
+
+
+def _signed_changes(source: KeyedTable, number: int, version: Version) -> DataFrame | None:
+    """The rows that entered and left ``source`` since its version ``number``; None if they are no longer known."""
+    if number == version.number:
+        return empty_frame(source.spark, version.schema).withColumn(SIGN, F.lit(1))
+    changes = source.changes_after(number, version)
+    return None if changes is None else changes.withColumn(SIGN, change_sign())
+
+
+def _keys_near(log: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Distinct keys of ``log`` that include all ``wanted`` ones in it, read from the pages that can hold these."""
+    return log.where(near_values(wanted)).select(wanted.columns).distinct()
