@@ -19,10 +19,11 @@ from tillhouse.entities import ORDER_ITEMS, ORDERS, Entity, schema_of
 from tillhouse.jobs.refresh import ingest_landing
 from tillhouse.queries import ingestion
 from tillhouse.reports.ingestion import column_fill, landed_extracts, rescued_values, resent_files
-from tillhouse.sources.csv_records import LINE_SCHEMA
+from tillhouse.sources.csv_files import read_records
+from tillhouse.sources.csv_records import LINE_SCHEMA, split_records
 from tillhouse.sources.deltas import ingest_deltas
 from tillhouse.sources.inference import infer_types, inferred_entity
-from tillhouse.sources.landing import append_lines, ingest_csv
+from tillhouse.sources.landing import append_records, ingest_csv
 from tillhouse.streaming.feeds import Pace
 from tillhouse.warehouse import Warehouse
 
@@ -63,7 +64,8 @@ def test_any_number_of_different_headers_is_ingested(spark, warehouse):
     for number, header in enumerate(islice(permutations(ORDERS.columns), 10_500)):
         record = (str(number) if name == "order_id" else "" for name in header)
         lines += [(f"orders_{number}.csv", line, at(1), ",".join(row)) for line, row in enumerate([header, record])]
-    append_lines(spark.createDataFrame(lines, LINE_SCHEMA), ORDERS, warehouse.bronze(ORDERS))
+    with split_records(spark.createDataFrame(lines, LINE_SCHEMA)) as records:
+        append_records(records, ORDERS, warehouse.bronze(ORDERS))
     assert_same_rows(warehouse.read("raw_orders").select("order_id"), [(number,) for number in range(10_500)])
 
 
@@ -159,6 +161,40 @@ def test_a_large_file_is_read_by_many_tasks_under_its_one_header(spark, tmp_path
     assert len(bronze.inputFiles()) > 4
 
 
+def test_files_of_many_blocks_are_read_about_once_each_under_its_own_header(spark, tmp_path):
+    def bytes_read():
+        counters = spark._jvm.org.apache.hadoop.fs.FileSystem.getAllStatistics()
+        return sum(counter.getBytesRead() for counter in counters)
+
+    session, records, padding = spark.newSession(), 20_000, "x" * 500
+    session.conf.set("spark.sql.files.maxPartitionBytes", "2m")
+    warehouse = Warehouse.create(session, str(tmp_path))
+    land(warehouse, "orders_1.csv", "order_id,channel", *[f"1,{padding}"] * records, landed_at=at(1))
+    land(warehouse, "orders [2]+%.csv", "status,order_id", *[f"{padding},2"] * records, landed_at=at(2, 5))
+    land(warehouse, "orders {3}.csv", "order_id", "3", landed_at=at(3))
+    before = bytes_read()
+    ingest_csv(warehouse.landing, ORDERS, warehouse.bronze(ORDERS), stamp_file_time=True)
+    assert 1 <= (bytes_read() - before) / warehouse.landing.size_in_bytes() < 1.2
+    counts = warehouse.read("raw_orders").groupBy("order_id", "ingested_at").count()
+    assert_same_rows(counts, [(1, at(1), records), (2, at(2, 5), records), (3, at(3), 1)])
+
+
+def test_headers_are_still_recognised_if_the_cluster_is_resized_after_they_were_found(spark, warehouse):
+    session = spark.newSession()
+    session.conf.set("spark.sql.leafNodeDefaultParallelism", "1")
+    for number in "123":
+        land(warehouse, f"orders_{number}.csv", "order_id", number)
+    sizes = {str(path): path.stat().st_size for path in Path(warehouse.landing.path).iterdir()}
+    with read_records(session, sizes) as records:
+        session.conf.set("spark.sql.leafNodeDefaultParallelism", "64")
+        assert_same_rows(records.rows.select(records.field("order_id")), [("1",), ("2",), ("3",)])
+
+
+def test_a_file_without_bytes_adds_no_rows(warehouse):
+    Path(warehouse.landing.path, "orders.csv").touch()
+    assert ingest_orders(warehouse).isEmpty()
+
+
 def test_an_extract_may_be_a_folder_of_parts(warehouse):
     land(warehouse, "orders_1.csv/part-0.csv", "order_id", "1")
     Path(warehouse.landing.path, "orders_1.csv/part-1.csv.gz").write_bytes(gzip.compress(b"order_id\n2\n3\n"))

@@ -39,7 +39,7 @@ def test_types_stay_while_columns_are_added_and_later_misfits_are_rescued(wareho
 
 def test_names_of_files_and_columns_are_taken_exactly(warehouse):
     assert ingest(warehouse).isEmpty()
-    entities = {"a_b_1_x.csv": "a_b", "a_2.csv": "a", "A.csv": "A", "a b+%.csv": "a b+%", "a,(b)_3.csv": "a,(b)"}
+    entities = {"a_b_1_x.csv": "a_b", "a_2.csv": "a", "A.csv": "A", "a b+%.csv": "a b+%", "a,[b]_3.csv": "a,[b]"}
     for name in (*entities, "a_4.csv.tmp"):
         land(warehouse, name, "x.y,X.Y,rescued_data,fields", "1,2,3,4")
     land(warehouse, "headless.csv", "", "1")

@@ -25,6 +25,8 @@ SESSION_SETTINGS = {
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
     # A small cached batch isn't spread over as many partitions as the largest table needs.
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+    # A day's few hundred files are listed directly, which is quicker than a job with a task for each.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "256",
     # What a stream remembers is kept on disk, not on the executors' heaps.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

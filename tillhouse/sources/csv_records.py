@@ -66,13 +66,15 @@ def file_headers(lines: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def split_records(lines: DataFrame, aliases: Aliases = None) -> Iterator[CsvRecords]:
+def split_records(lines: DataFrame, aliases: Aliases = None, headers: DataFrame | None = None) -> Iterator[CsvRecords]:
     """Split every non-empty line after a file's header. Use the result within the ``with`` block.
 
     A large file stays spread over many tasks: its header is joined to its lines, which aren't gathered. Headers are
-    parsed by tasks too, and only the distinct names are collected. Of a repeated name the first counts.
+    parsed by tasks too, and only the distinct names are collected. Of a repeated name the first counts. A caller that
+    already has the ``file_headers`` passes them as ``headers``.
     """
-    with cached(file_headers(lines)) as headers:
+    headers = file_headers(lines) if headers is None else headers
+    with cached(headers):
         width = headers.select(F.max(F.size(F.split("header", ",")))).first()[0] or 1
         files = _with_fields(headers, F.nullif("header", F.lit("")), width).withColumn("layout", F.xxhash64("header"))
         if aliases:

@@ -15,9 +15,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tillhouse.entities import FLAG, INGESTED_AT, RESCUED_DATA, SOURCE_FILE, TEXT, Entity, extended, schema_of
-from tillhouse.functions.dates import from_instant, utc_now
-from tillhouse.sources.csv_records import Aliases, apply_types, is_file_of, split_records
-from tillhouse.storage.file_streams import file_stream
+from tillhouse.sources.csv_files import read_records
+from tillhouse.sources.csv_records import Aliases, CsvRecords, apply_types, is_file_of, split_records
+from tillhouse.storage.file_streams import file_listing_stream
 from tillhouse.storage.location import Location
 from tillhouse.storage.tables import AppendTable, Properties, Table
 from tillhouse.streaming.feeds import CATCH_UP, Batch, Pace, run_feed
@@ -25,6 +25,9 @@ from tillhouse.streaming.feeds import CATCH_UP, Batch, Pace, run_feed
 # The column metadata that holds the exact header name of a column added by a file.
 HEADER_NAME = "header_name"
 
+# A backlog is taken in batches whose headers are few enough for Spark to broadcast, so that no line is shuffled.
+FILES_PER_BATCH = 20_000
+
 
 def ingest_csv(
     landing: Location,
@@ -40,54 +43,44 @@ def ingest_csv(
     modification time instead. ``aliases`` maps a source's own header names to the declared ones.
     """
 
-    def append(lines: DataFrame, progress: Mapping[str, Any]) -> None:
-        append_lines(lines, entity, bronze, progress, aliases)
+    def append(records: CsvRecords, progress: Mapping[str, Any]) -> None:
+        append_records(records, entity, bronze, progress)
 
-    feed_lines(landing / f"{entity.name}*.csv", bronze, append, pace, stamp_file_time)
+    pace = Pace(pace.files_per_batch or FILES_PER_BATCH, pace.interval)
+    feed_records(landing / f"{entity.name}*.csv", bronze, append, pace, aliases, stamp_file_time)
 
 
-def feed_lines(
+def feed_records(
     files: Location,
     bronze: AppendTable,
-    append: Callable[[DataFrame, Mapping[str, Any]], None],
+    append: Callable[[CsvRecords, Mapping[str, Any]], None],
     pace: Pace = CATCH_UP,
+    aliases: Aliases = None,
     stamp_file_time: bool = False,
 ) -> None:
-    """Hand ``append`` the lines of the new files that match a glob, and the progress to store with their rows."""
-    texts = file_stream(files.spark, pace.files_per_batch).text(files.path)
-    lines = texts.select(
-        F.col("_metadata.file_path").alias("file_name"),
-        F.col("_metadata.file_block_start").alias("block_start"),
-        from_instant(F.col("_metadata.file_modification_time")).alias("landed_at"),
-        F.col("value").alias("line_text"),
-    )
+    """Hand ``append`` the records of the new files that match a glob, and the progress to store with their rows."""
 
-    def number_lines(batch: Batch) -> None:
-        # A batch's blocks are fixed, and the id rises along each, so this orders a file's lines on every read.
-        line_no = F.struct("block_start", F.monotonically_increasing_id())
-        stamp = F.col("landed_at") if stamp_file_time else utc_now()
-        append(batch.rows.withColumns({"line_no": line_no, "landed_at": stamp}), batch.progress)
+    def read_files(batch: Batch) -> None:
+        with read_records(batch.rows.sparkSession, dict(batch.rows.collect()), aliases, stamp_file_time) as records:
+            append(records, batch.progress)
 
-    run_feed(lines, bronze, "landing", number_lines, pace)
+    run_feed(file_listing_stream(files, pace.files_per_batch), bronze, "landing", read_files, pace)
 
 
-def append_lines(
-    lines: DataFrame, entity: Entity, bronze: AppendTable, properties: Properties = None, aliases: Aliases = None
-) -> None:
+def append_records(records: CsvRecords, entity: Entity, bronze: AppendTable, properties: Properties = None) -> None:
     """Append the records of whole files to ``bronze``, uncleaned and stamped with their file's arrival.
 
     Values that don't fit their type are rescued. A header name that the table lacks adds a text column.
     """
-    with split_records(lines, aliases) as records:
-        undeclared = [name for name in records.names if name not in (*entity.columns, RESCUED_DATA, INGESTED_AT)]
-        added = columns_for(undeclared, bronze.current_schema())
-        texts = records.rows.select(
-            *(records.field(name).alias(name) for name in entity.columns),
-            F.col("landed_at").alias(INGESTED_AT),
-            F.col("file_name").alias(SOURCE_FILE),
-            *(records.field(name).alias(column, metadata={HEADER_NAME: name}) for name, column in added.items()),
-        )
-        bronze.append(apply_types(texts, entity), properties)
+    undeclared = [name for name in records.names if name not in (*entity.columns, RESCUED_DATA, INGESTED_AT)]
+    added = columns_for(undeclared, bronze.current_schema())
+    texts = records.rows.select(
+        *(records.field(name).alias(name) for name in entity.columns),
+        F.col("landed_at").alias(INGESTED_AT),
+        F.col("file_name").alias(SOURCE_FILE),
+        *(records.field(name).alias(column, metadata={HEADER_NAME: name}) for name, column in added.items()),
+    )
+    bronze.append(apply_types(texts, entity), properties)
 
 
 def write_declared_columns(lines: DataFrame, entity: Entity, target: Location) -> DataFrame:

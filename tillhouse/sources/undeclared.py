@@ -14,15 +14,14 @@ from collections.abc import Mapping
 from functools import partial
 from typing import Any
 
-from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.entities import INGESTED_AT, RESCUED_DATA, SOURCE_FILE, TEXT, TIME, schema_of
 from tillhouse.session import map_concurrently
-from tillhouse.sources.csv_records import rescued_json, split_records
+from tillhouse.sources.csv_records import CsvRecords, rescued_json
 from tillhouse.sources.inference import infer_columns, parse_inferred
-from tillhouse.sources.landing import HEADER_NAME, columns_for, feed_lines
-from tillhouse.storage.location import Location
+from tillhouse.sources.landing import HEADER_NAME, columns_for, feed_records
+from tillhouse.storage.location import Location, escape_glob
 from tillhouse.storage.tables import AppendTable
 
 TABLE_PREFIX = "inferred_"
@@ -43,9 +42,9 @@ def ingest_undeclared(landing: Location, bronze: Location) -> None:
     run_name = runs.next_name(_RUN_PREFIX)
 
     def ingest(entity: str) -> None:
-        table, stem = inferred_table(bronze, entity), re.sub(r"[\\*?\[\]{},]", r"\\\g<0>", entity)
+        table = inferred_table(bronze, entity)
         append = partial(_append, table, entity, int(run_name.removeprefix(_RUN_PREFIX)))
-        feed_lines(landing / f"{stem}{{.csv,_[0-9]*.csv}}", table, append)
+        feed_records(landing / f"{escape_glob(entity)}{{.csv,_[0-9]*.csv}}", table, append)
 
     map_concurrently(landing.spark, ingest, sorted(set(map(entity_of, landing.names("*.csv")))))
     (runs / run_name).make_folder()
@@ -68,19 +67,18 @@ def inferred_tables(bronze: Location) -> list[AppendTable]:
     return [table for table in tables if table.exists()]
 
 
-def _append(table: AppendTable, entity: str, run: int, lines: DataFrame, progress: Mapping[str, Any]) -> None:
+def _append(table: AppendTable, entity: str, run: int, records: CsvRecords, progress: Mapping[str, Any]) -> None:
     stored = table.current_schema()
     metadata = {field.metadata[HEADER_NAME]: field.metadata for field in stored if HEADER_NAME in field.metadata}
-    with split_records(lines) as records:
-        for name, kind in infer_columns(records, [name for name in records.names if name not in metadata]).items():
-            metadata[name] = {HEADER_NAME: name, COLUMN_TYPE: kind, ADDED_IN_RUN: run}
-        columns = columns_for(records.names, stored)
-        typed = {name: parse_inferred(records.field(name), metadata[name][COLUMN_TYPE]) for name in columns}
-        misfits = {name: F.when(value.isNull(), records.field(name)) for name, value in typed.items()}
-        rows = records.rows.select(
-            *(value.alias(columns[name], metadata=metadata[name]) for name, value in typed.items()),
-            rescued_json(misfits).alias(RESCUED_DATA),
-            F.col("landed_at").alias(INGESTED_AT),
-            F.col("file_name").alias(SOURCE_FILE),
-        )
-        table.append(rows, {**progress, ENTITY: entity})
+    for name, kind in infer_columns(records, [name for name in records.names if name not in metadata]).items():
+        metadata[name] = {HEADER_NAME: name, COLUMN_TYPE: kind, ADDED_IN_RUN: run}
+    columns = columns_for(records.names, stored)
+    typed = {name: parse_inferred(records.field(name), metadata[name][COLUMN_TYPE]) for name in columns}
+    misfits = {name: F.when(value.isNull(), records.field(name)) for name, value in typed.items()}
+    rows = records.rows.select(
+        *(value.alias(columns[name], metadata=metadata[name]) for name, value in typed.items()),
+        rescued_json(misfits).alias(RESCUED_DATA),
+        F.col("landed_at").alias(INGESTED_AT),
+        F.col("file_name").alias(SOURCE_FILE),
+    )
+    table.append(rows, {**progress, ENTITY: entity})

@@ -19,6 +19,13 @@ def file_stream(spark: SparkSession, files_per_batch: int | None = None) -> Data
     return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
 
 
+def file_listing_stream(files: Location, files_per_batch: int | None = None) -> DataFrame:
+    """The ``path`` and ``length`` of each new file that matches a glob and isn't empty. No file is opened."""
+    reader = file_stream(files.spark, files_per_batch).format("binaryFile")
+    schema = "path string, modificationTime timestamp, length long, content binary"
+    return reader.schema(schema).load(files.path).select("path", "length")
+
+
 def parquet_table_stream(table: Location, schema: T.StructType, files_per_batch: int | None = None) -> DataFrame:
     """A Parquet table as a stream, whether it is one file or a folder of files."""
     if not table.exists():

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import re
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -15,6 +16,11 @@ from pyspark.sql import SparkSession
 STAGING_PREFIX = "staging-"
 
 
+def escape_glob(text: str) -> str:
+    """A glob pattern that matches exactly ``text``."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", text)
+
+
 @dataclass(frozen=True)
 class Location:
     """A file or folder, reached through Hadoop with the application's own settings and credentials."""
