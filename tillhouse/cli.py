@@ -74,9 +74,9 @@ def _capture(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     entity, warehouse = ENTITIES[args.entity], Warehouse.create(spark, args.location)
     captures, bronze = warehouse.change_capture(entity), warehouse.bronze(entity)
     # A delta that a failed run left behind gets a load of its own, so that the newer one ranks above it.
-    ingest_deltas(captures.deltas, entity, bronze)
+    ingest_deltas(captures.deltas, entity, bronze, feed="captures")
     delta = captures.capture(spark.read.parquet(args.export))
-    ingest_deltas(captures.deltas, entity, bronze)
+    ingest_deltas(captures.deltas, entity, bronze, feed="captures")
     return list_changes(delta, entity)
 
 

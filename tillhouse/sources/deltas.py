@@ -14,12 +14,14 @@ from tillhouse.storage.tables import AppendTable
 from tillhouse.streaming.feeds import CATCH_UP, Batch, Pace, run_feed
 
 
-def ingest_deltas(folder: Location, entity: Entity, bronze: AppendTable, pace: Pace = CATCH_UP) -> None:
+def ingest_deltas(
+    folder: Location, entity: Entity, bronze: AppendTable, pace: Pace = CATCH_UP, feed: str = "deltas"
+) -> None:
     """Append every new ``<entity>*.csv`` and ``<entity>*.parquet`` in ``folder`` to ``bronze``, exactly once.
 
     A delta is a file or a folder of part files. Its layout is fixed by the exporting system, so it is
     read in a single pass: a CSV header that differs from the declared columns stops the run instead of
-    shifting values. CSV values that don't fit their type are rescued.
+    shifting values. CSV values that don't fit their type are rescued. Each folder needs a ``feed`` name of its own.
     """
     source_file = F.col("_metadata.file_path").alias(SOURCE_FILE)
     csv_texts = (
@@ -39,4 +41,4 @@ def ingest_deltas(folder: Location, entity: Entity, bronze: AppendTable, pace: P
     def append(batch: Batch) -> None:
         bronze.append(batch.rows.withColumn(INGESTED_AT, utc_now()), batch.progress)
 
-    run_feed(union_all([apply_types(csv_texts, entity), parquet_rows]), bronze, "deltas", append, pace)
+    run_feed(union_all([apply_types(csv_texts, entity), parquet_rows]), bronze, feed, append, pace)
