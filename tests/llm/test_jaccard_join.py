@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+from collections import Counter
 from fractions import Fraction
 from itertools import combinations
 
@@ -17,17 +18,19 @@ from tillhouse.llm.segment_index import SegmentIndex
 from tillhouse.llm.segments import Pigeonholes
 
 
-def brute_force(texts, shingle_words, threshold):
+def brute_force(texts, shingle_words, threshold, count_links=False):
     def shingles(text):
         return {tuple(text[i : i + shingle_words]) for i in range(max(len(text) - shingle_words + 1, 1))} - {()}
 
     sets = list(map(shingles, texts))
-    component = list(range(len(texts)))
+    component, links = list(range(len(texts))), Counter()
     for one, other in combinations(range(len(texts)), 2):
         if sets[one] and len(sets[one] & sets[other]) >= Fraction(str(threshold)) * len(sets[one] | sets[other]):
             low, high = sorted((component[one], component[other]))
             component = [low if label == high else label for label in component]
-    return [(number, len(sets[number]), label, component.count(label)) for number, label in enumerate(component)]
+            links.update((one, other))
+    rows = [(number, len(sets[number]), label, component.count(label)) for number, label in enumerate(component)]
+    return [(*row, links[row[0]]) for row in rows] if count_links else rows
 
 
 def families(rng):
@@ -53,6 +56,24 @@ def test_groups_are_those_of_all_pairs(spark, monkeypatch, shingle_words, thresh
     assert_same_rows(groups, brute_force(texts, shingle_words, threshold))
 
 
+@pytest.mark.parametrize(("shingle_words", "threshold", "tile_shingles"), [(5, 0.8, 500), (1, 0.6, 9999)])
+def test_link_counts_are_those_of_all_pairs(spark, monkeypatch, shingle_words, threshold, tile_shingles):
+    monkeypatch.setattr(jaccard_links, "TILE_SHINGLES", tile_shingles)
+    rng = random.Random(shingle_words)
+    texts = families(rng)
+    texts += rng.choices(texts, k=150)
+    documents = frame(spark, enumerate(map(" ".join, texts)))
+    groups = similarity_groups(documents, shingle_words, threshold, count_links=True)
+    assert_same_rows(groups, brute_force(texts, shingle_words, threshold, count_links=True))
+
+
+def test_repeated_rows_and_null_ids_count_as_links_and_blank_texts_have_none(spark):
+    rows = [(1, "a b"), (1, "a b"), (None, "A  b"), (2, None), (3, ""), (3, "")]
+    groups = similarity_groups(with_clashing_columns(frame(spark, rows)), count_links=True)
+    assert_same_rows(groups.select("doc_id", "n_links"), [(1, 2), (1, 2), (None, 2), (2, 0), (3, 0), (3, 0)])
+    assert similarity_groups(frame(spark, []), count_links=True).isEmpty()
+
+
 @pytest.mark.parametrize("threshold", [0.3, 0.8, 0.85, 1.0])
 def test_partners_share_a_band_and_spoil_fewer_chances_than_either_takes(threshold):
     rng, scheme, checked = random.Random(5), Pigeonholes.of(1, threshold), 0

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.llm.documents import KEY, KEY_SCHEMA, attach, keyed_texts, text_bytes, without
-from tillhouse.llm.jaccard_links import verified_links
+from tillhouse.llm.jaccard_links import link_counts, verified_links
 from tillhouse.llm.presence import sparse_join
 from tillhouse.llm.scratch import Scratch, keep
 from tillhouse.llm.segments import Pigeonholes
@@ -24,19 +24,25 @@ from tillhouse.operators.components import connected_components
 from tillhouse.operators.skew import lookup_join
 
 
-def similarity_groups(documents: DataFrame, shingle_words: int = 5, threshold: float = 0.8) -> DataFrame:
+def similarity_groups(
+    documents: DataFrame, shingle_words: int = 5, threshold: float = 0.8, count_links: bool = False
+) -> DataFrame:
     """For each row: ``doc_id``, ``n_shingles``, ``component_id`` and ``component_size``.
 
     Two documents link when the Jaccard similarity of their sets of lower-cased shingles reaches ``threshold``;
     shingles are compared by 64-bit hashes. ``component_id`` is the smallest id reachable by links, the row's own
     included, and ``component_size`` the number of rows reachable.
 
+    ``count_links`` adds ``n_links``, the exact number of other rows that a row links to. Copies and very near copies
+    are counted without comparing them; the work for a component's other texts grows with their number times its size.
+
     A text shorter than a shingle is one shingle. A null or blank text has none and links with nothing. Texts of any
     length are taken whole. Every row is a document of its own, even if it repeats another or its id; a null id
     links like any other but never names a component. An empty table gives no rows; other columns are ignored.
     """
-    groups = _groups(documents, Pigeonholes.of(shingle_words, threshold))
-    return groups.select("doc_id", "n_shingles", F.col("leader.doc_id").alias("component_id"), "component_size")
+    groups = _groups(documents, Pigeonholes.of(shingle_words, threshold), count_links)
+    counts = ["component_size", "n_links"] if count_links else ["component_size"]
+    return groups.select("doc_id", "n_shingles", F.col("leader.doc_id").alias("component_id"), *counts)
 
 
 def drop_near_duplicates(documents: DataFrame, shingle_words: int = 5, threshold: float = 0.8) -> DataFrame:
@@ -53,7 +59,7 @@ def drop_near_duplicates(documents: DataFrame, shingle_words: int = 5, threshold
     return without(documents, surplus).union(chosen.select("document.*"))
 
 
-def _groups(documents: DataFrame, scheme: Pigeonholes) -> DataFrame:
+def _groups(documents: DataFrame, scheme: Pigeonholes, count_links: bool = False) -> DataFrame:
     """Each ``row`` with its key, ``n_shingles``, ``component_size`` and the ``leader`` of its component."""
     with Scratch(documents.sparkSession, "jaccard") as scratch:
         # Row numbers are only used as they were stored, so a repeated task can't change them.
@@ -69,7 +75,14 @@ def _groups(documents: DataFrame, scheme: Pigeonholes) -> DataFrame:
         links = verified_links(postings, texts, scheme, scratch).union(copies)
         components = connected_components(links, *links.columns).withColumnRenamed("node", "row")
         members = signed.select("row", *KEY, "n_shingles").join(components, "row", "left")
-        return keep(_with_leaders(scratch.step(members)), "groups")
+        groups = _with_leaders(scratch.step(members))
+        if count_links:
+            original = F.coalesce("original", "row")
+            groups = scratch.step(groups.join(copies, "row", "left").withColumn("original", original))
+            counts = link_counts(scratch.step(_sets_to_count(groups, suspects)), texts, scheme, scratch)
+            groups = lookup_join(groups, counts.withColumnRenamed("row", "original"), "original", "left")
+            groups = groups.withColumn("n_links", F.coalesce("n_links", F.col("component_size") - 1))
+        return keep(groups, "groups")
 
 
 def _sign(texts: DataFrame, scheme: Pigeonholes) -> DataFrame:
@@ -120,3 +133,16 @@ def _with_leaders(members: DataFrame) -> DataFrame:
     leaders = linked.groupBy("component").agg(F.min(candidate).alias("leader"), F.count("*").alias("component_size"))
     alone = alone.withColumns({"leader": candidate, "component_size": F.lit(1)})
     return lookup_join(linked, leaders, "component").unionByName(alone).drop("component")
+
+
+def _sets_to_count(groups: DataFrame, suspects: DataFrame) -> DataFrame:
+    """Each distinct set's ``row`` and ``copies``, and the most central set of its component as ``pivot``.
+
+    Components of one or two distinct sets are left out, as all their rows link with each other.
+    """
+    by_set = groups.groupBy(F.col("leader.row").alias("component"), F.col("original").alias("row"))
+    centralities = suspects.groupBy("row").agg(F.max("centrality").alias("centrality"))
+    sets = by_set.agg(F.count("*").alias("copies")).join(centralities, "row")
+    pivot = F.max(F.struct("centrality", "row"))["row"].alias("pivot")
+    pivots = sets.groupBy("component").agg(pivot, F.count("*").alias("sets")).where(F.col("sets") > 2)
+    return lookup_join(sets, pivots, "component").select("pivot", "row", "copies")

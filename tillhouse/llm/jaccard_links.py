@@ -8,7 +8,7 @@ circle. They do so in tiles of bounded size, through an index that also has the
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from itertools import groupby
 from typing import NamedTuple
 
@@ -31,23 +31,31 @@ class _Member(NamedTuple):
     row: int
     is_insider: bool
     shingles: np.ndarray
+    copies: int = 1
+
+
+_TileSearch = Callable[[int, Sequence[_Member], Sequence[_Member], Pigeonholes], Rows]
 
 
 def verified_links(postings: DataFrame, texts: DataFrame, scheme: Pigeonholes, scratch: Scratch) -> DataFrame:
     """Pairs of rows that connect exactly what the links within the buckets of ``postings`` connect."""
     members = scratch.step(_compare_with_pivots(_circles(postings), texts, scheme))
     insiders = members.where("is_insider").select("row", F.col("pivot").alias("other"))
+    return insiders.union(_search_tiles(_tiles(members, texts), _tile_links, scheme, "row long, other long"))
 
-    def verify(rows: Rows) -> Rows:
-        for (pivot, _, _), tile in groupby(rows, key=lambda row: row[:3]):
-            sides = {True: [], False: []}
-            for *_, is_probe, row, is_insider, text in tile:
-                sides[is_probe].append(_Member(row, is_insider, scheme.shingles(text)))
-            if all(sides.values()):
-                yield from _tile_links(pivot, sides[True], sides[False], scheme)
 
-    tiles = _tiles(members, texts).repartition(*_TILE).sortWithinPartitions(*_TILE)
-    return insiders.union(map_rows(tiles, verify, "row long, other long"))
+def link_counts(sets: DataFrame, texts: DataFrame, scheme: Pigeonholes, scratch: Scratch) -> DataFrame:
+    """Each ``row`` of ``sets`` with ``n_links``: how many other documents one of its ``copies`` links to.
+
+    All sets of a component have one ``pivot``. Here the insiders are those within half the allowed distance of it.
+    They all link with each other and are only added up. Tiles count the other links, and return sums instead of pairs.
+    """
+    compared = _compare_with_pivots(sets.select("pivot", "row"), texts, scheme.halfway())
+    members = scratch.step(compared.join(sets.select("row", "copies"), "row"))
+    insiders = members.where("is_insider")
+    within = lookup_join(insiders, insiders.groupBy("pivot").agg(F.sum("copies").alias("reached")), "pivot")
+    beyond = _search_tiles(_tiles(members, texts, "copies"), _tile_counts, scheme, "row long, reached long")
+    return within.select(beyond.columns).union(beyond).groupBy("row").agg((F.sum("reached") - 1).alias("n_links"))
 
 
 def _circles(postings: DataFrame) -> DataFrame:
@@ -70,7 +78,7 @@ def _compare_with_pivots(circles: DataFrame, texts: DataFrame, scheme: Pigeonhol
     return map_rows(pairs.select("pivot", "pivot_text", "row", "text"), compare, schema)
 
 
-def _tiles(members: DataFrame, texts: DataFrame) -> DataFrame:
+def _tiles(members: DataFrame, texts: DataFrame, *carried: str) -> DataFrame:
     """Deal each circle's outsiders, as probes, and all its members, as targets, over a grid of tiles."""
     weight, is_outsider = F.col("size") + _MEMBER_SHINGLES, ~F.col("is_insider")
     grids = members.groupBy("pivot").agg(
@@ -84,7 +92,21 @@ def _tiles(members: DataFrame, texts: DataFrame) -> DataFrame:
     for block, is_own in (("probe_block", F.col("is_probe")), ("target_block", ~F.col("is_probe"))):
         one, every = F.array(F.pmod(F.xxhash64("row"), f"{block}s")), F.sequence(F.lit(0), F.col(f"{block}s") - 1)
         dealt = dealt.withColumn(block, F.explode(F.when(is_own, one).otherwise(every)))
-    return dealt.select(*_TILE, "is_probe", "row", "is_insider", "text")
+    return dealt.select(*_TILE, "is_probe", "row", "is_insider", "text", *carried)
+
+
+def _search_tiles(tiles: DataFrame, search: _TileSearch, scheme: Pigeonholes, schema: str) -> DataFrame:
+    """The rows that ``search`` finds in each tile that has both probes and targets."""
+
+    def verify(rows: Rows) -> Rows:
+        for (pivot, _, _), tile in groupby(rows, key=lambda row: row[:3]):
+            sides = {True: [], False: []}
+            for _, _, _, is_probe, row, is_insider, text, *carried in tile:
+                sides[is_probe].append(_Member(row, is_insider, scheme.shingles(text), *carried))
+            if all(sides.values()):
+                yield from search(pivot, sides[True], sides[False], scheme)
+
+    return map_rows(tiles.repartition(*_TILE).sortWithinPartitions(*_TILE), verify, schema)
 
 
 def _tile_links(pivot: int, probes: Sequence[_Member], targets: Sequence[_Member], scheme: Pigeonholes) -> Rows:
@@ -96,3 +118,15 @@ def _tile_links(pivot: int, probes: Sequence[_Member], targets: Sequence[_Member
         yield from ((probe.row, other) for other in reached.tolist() if other != probe.row)
         if len(reached) > 1:
             connected_to[np.isin(connected_to, reached)] = pivot if pivot in reached else reached[0]
+
+
+def _tile_counts(_: int, probes: Sequence[_Member], targets: Sequence[_Member], scheme: Pigeonholes) -> Rows:
+    """The documents that each probe reaches among the targets, and that each insider reaches among the probes."""
+    index = SegmentIndex(scheme, [target.shingles for target in targets])
+    copies, reached = np.array([target.copies for target in targets]), np.zeros(len(targets), np.int64)
+    for probe in probes:
+        partners = index.partners(probe.shingles)
+        reached[partners] += probe.copies
+        if len(partners):
+            yield probe.row, int(copies[partners].sum())
+    yield from ((target.row, count) for target, count in zip(targets, reached.tolist()) if target.is_insider and count)

@@ -37,6 +37,10 @@ class Pigeonholes:
             raise ValueError("A shingle needs at least one word, and the threshold must lie in (0, 1].")
         return cls(shingle_words, *Fraction(threshold).limit_denominator(1_000_000).as_integer_ratio())
 
+    def halfway(self) -> Pigeonholes:
+        """The scheme for half the Jaccard distance. That is a metric, so two sets this close to a third one link."""
+        return Pigeonholes(self.shingle_words, self.numerator + self.denominator, 2 * self.denominator)
+
     def shingles(self, text: bytes) -> np.ndarray:
         """The sorted hashes of a text's distinct shingles. A text shorter than a shingle is one, unless empty."""
         hashes = word_hashes(text.lower().split())
