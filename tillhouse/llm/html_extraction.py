@@ -12,6 +12,9 @@ import math
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
+from operator import mul
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -34,11 +37,28 @@ FURNITURE_NAMES = frozenset(
 
 _CAPACITY_PER_LOG_ODD = 1000
 _FARTHEST_KINSHIP = 6
+_WORDS_OF_A_LONG_BLOCK = 64
+
+
+class BlockFeatures(NamedTuple):
+    """What the classifier knows of a block. Each value is named after the weight that it is multiplied by."""
+
+    bias: float
+    per_doubling_of_words: float
+    ends_sentence: bool
+    is_heading: bool
+    link_share: float
+    in_main_container: bool
+    outside_main_container: bool
+    in_furniture: bool
 
 
 @dataclass(frozen=True)
 class BlockModel:
-    """The classifier's weights and the strength of the ties, all in log odds. The defaults were set by hand."""
+    """The classifier's weights and the strength of the ties, all in log odds.
+
+    The defaults were set by hand; ``html_training.fit_block_model`` learns the weights from pages with a known text.
+    """
 
     bias: float = -3.5
     per_doubling_of_words: float = 0.5
@@ -51,16 +71,12 @@ class BlockModel:
     adjacency: float = 0.3
     kinship: float = 2.0
 
-    def log_odds(self, block: Block, in_main: bool, in_furniture: bool) -> float:
-        return (
-            self.bias
-            + self.per_doubling_of_words * math.log2(min(block.text.count(" ") + 1, 64))
-            + self.ends_sentence * block.text.endswith((".", "!", "?", "。"))
-            + self.is_heading * (block.box.tag in ("h1", "h2", "h3", "h4", "h5", "h6"))
-            + self.link_share * block.link_share
-            + (self.in_main_container if in_main else self.outside_main_container)
-            + self.in_furniture * in_furniture
-        )
+    @cached_property
+    def weights(self) -> tuple[float, ...]:
+        return tuple(getattr(self, name) for name in BlockFeatures._fields)
+
+    def log_odds(self, features: BlockFeatures) -> float:
+        return sum(map(mul, self.weights, features))
 
 
 def extract_main_text(pages: DataFrame, model: BlockModel = BlockModel()) -> DataFrame:
@@ -82,14 +98,29 @@ def extract_main_text(pages: DataFrame, model: BlockModel = BlockModel()) -> Dat
 def main_text(html: str, model: BlockModel = BlockModel()) -> str:
     """The content blocks of one page in order, one per line. A block that could go either way is left out."""
     blocks, elements = parse_blocks(html)
-    furniture = _furniture(blocks, elements)
-    main = _main_container([block for block in blocks if block.element not in furniture], elements)
-    odds = (model.log_odds(block, block.element in main, block.element in furniture) for block in blocks)
+    odds = map(model.log_odds, block_features(blocks, elements))
     ties = ((one, other, round(_CAPACITY_PER_LOG_ODD * weight)) for one, other, weight in _ties(blocks, model))
     is_content = cheapest_labelling([round(_CAPACITY_PER_LOG_ODD * value) for value in odds], ties)
     return "\n".join(block.text for block, keep in zip(blocks, is_content) if keep)
 
 
+def block_features(blocks: list[Block], elements: list[Element]) -> Iterator[BlockFeatures]:
+    """The features of each block of one page."""
+    furniture = _furniture(blocks, elements)
+    main = _main_container([block for block in blocks if block.element not in furniture], elements)
+    for block in blocks:
+        yield BlockFeatures(
+            bias=1.0,
+            per_doubling_of_words=math.log2(min(block.text.count(" ") + 1, _WORDS_OF_A_LONG_BLOCK)),
+            ends_sentence=block.text.endswith((".", "!", "?", "。")),
+            is_heading=block.box.tag in ("h1", "h2", "h3", "h4", "h5", "h6"),
+            link_share=block.link_share,
+            in_main_container=block.element in main,
+            outside_main_container=block.element not in main,
+            in_furniture=block.element in furniture,
+        )
+
+
 def _prose_within(blocks: list[Block], elements: list[Element]) -> Counter:
     """For each element, the characters of ``blocks`` in it that aren't links."""
     prose = Counter()
