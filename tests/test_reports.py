@@ -149,3 +149,34 @@ def test_every_cohort_has_its_first_month_and_counts_those_who_never_order(spark
             (april, 1, 2, 1, 2, 4, 0.5),
         ],
     )
+
+
+@pytest.fixture(scope="module")
+def visits(tmp_path_factory):
+    events = [
+        ("early", "product_view", 1, at(2), 1), ("early", "add_to_cart", 1, at(2)), ("early", "purchase", 1, at(6)),
+        ("switch", "product_view", 1, at(5), 1), ("switch", "add_to_cart", 9, at(6)), ("switch", "purchase", 1, at(7)),
+        ("guest", "purchase", 9, at(1)), ("guest", "product_view", 9, at(2)), ("guest", "add_to_cart", 9, at(3)),
+        ("before signup", "product_view", None, at(1), 1), ("stranger", "product_view", 1, at(3), 7),
+        ("no view", "add_to_cart", 2, at(3), 1), (None, "product_view", 2, at(3), 1),
+    ]
+    numbered = ((str(number), *event) for number, event in enumerate(events))
+    history = {
+        "raw_customers": records("customer_id segment updated_at", (1, "regular", at(2)), (1, "vip", at(5))),
+        "raw_products": records("product_id product_name category", (1, "lamp", "hogar"), (2, "hat", "moda")),
+        "raw_app_events": records("event_id session_id event_type product_id event_time customer_id", *numbered),
+    }
+    return str(write_tables(tmp_path_factory.mktemp("visits"), history))
+
+
+def test_a_product_is_only_bought_through_its_own_view_and_cart(spark, visits):
+    assert_same_rows(
+        app.product_funnel(spark, visits), [(1, "Lamp", "Hogar", 3, 1, 1, 0, 1 / 3), (9, None, None, 1, 1, 0, 1, 0.0)]
+    )
+
+
+def test_a_session_counts_for_the_segment_at_its_first_view(spark, visits):
+    assert_same_rows(
+        app.funnel_by_segment(spark, visits),
+        [("Regular", 1, 1, 1, 1.0), ("VIP", 1, 1, 1, 1.0), ("anonymous", 1, 1, 0, 0.0), ("unknown", 2, 0, 0, 0.0)],
+    )
