@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import random
 import re
 from pathlib import Path
 from types import SimpleNamespace
@@ -10,19 +11,21 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.comparing import assert_same_rows, physical_plan, strained_session
-from tillhouse.entities import ID, ORDERS, TEXT, schema_of
+from tests.made_up import frame
+from tillhouse.entities import ID, INT, ORDERS, TEXT, schema_of
 from tillhouse.frames import materialize, on_all_cores, scratch_path
 from tillhouse.operators.integrity import require_parent
-from tillhouse.operators.latest import latest_for
+from tillhouse.operators.latest import latest, latest_for, latest_without
 from tillhouse.operators.pruning import near_values
 from tillhouse.operators.running import count_before, with_running
 from tillhouse.operators.skew import HEAVY_KEY_ROWS_SETTING, find_heavy_keys, forget_partitioning
 from tillhouse.operators.temporal_joins import as_of_join
 from tillhouse.plans.silver import latest_records
 from tillhouse.queries import customers, dashboard, quality, sales
+from tillhouse.storage.location import Location
 from tillhouse.storage.tables import ROWS_PER_PAGE, KeyedTable, Table
 from tillhouse.streaming.feeds import run_feed
-from tillhouse.warehouse import Warehouse
+from tillhouse.warehouse import Reader, Warehouse
 
 ROWS = 90_000
 
@@ -145,7 +148,70 @@ def test_only_a_source_with_too_few_splits_is_shuffled_for_parsing(spark):
 def test_reports_do_not_read_long_texts_that_cannot_change_their_answer(spark, odd_data):
     assert "description#" not in physical_plan(dashboard.orders_by_category(spark, str(odd_data)))
     assert "body#" not in physical_plan(quality.late_parent_report(spark, str(odd_data)))
-    assert "body#" in physical_plan(dashboard.kpi_support_cards(spark, str(odd_data)))
+
+
+def test_a_long_column_is_fetched_only_for_the_versions_that_it_decides_between(spark):
+    newer_wins = [(1, 1, "z", "open", None), (1, 2, "a", "closed", None)]
+    same_outcome = [(2, 1, "a", "open", None), (2, 1, "z", "open", None)]
+    body_decides = [(3, 1, "z", None, "low"), (3, 1, "a", "low", None)]
+    columns = "id long, load int, body string, status string, priority string"
+    log = materialize(frame(spark, columns, newer_wins + same_outcome + body_decides), "log")
+    winners = latest_without(log, "id", log.columns[1:], "body")
+    assert_same_rows(winners, [(1, 2, "closed", None), (2, 1, "open", None), (3, 1, None, "low")])
+    assert re.search(r"body#.*PushedFilters: \[[^]]*EqualTo\(id,3\)]", physical_plan(winners))
+    assert "body#" not in physical_plan(latest_without(log.where("id < 3"), "id", log.columns[1:], "body"))
+
+
+@pytest.mark.parametrize("long_column", ["a", "b", "d"])
+def test_leaving_a_long_column_out_never_changes_the_winner(spark, long_column):
+    rng = random.Random(1)
+    versions = [(rng.randrange(150), *rng.choices([None, "", "x"], k=4)) for _ in range(600)]
+    for session in (spark, strained_session(spark)):
+        log = frame(session, "id long, a string, b string, c string, d string", versions)
+        whole = latest(log, ["id"], log.columns[1:])
+        assert_same_rows(latest_without(log, "id", log.columns[1:], long_column), whole.drop(long_column))
+
+
+def test_tables_built_on_a_shared_parent_do_not_derive_it_again(spark, odd_data):
+    plain, sharing = Reader.open(spark, str(odd_data)), Reader.open(spark, str(odd_data))
+    sharing.share("silver_orders", "dim_customer")
+    for name in ("fact_orders", "fact_payments", "dim_customer_current", "customer_segment_changes"):
+        assert not any(re.search("raw_orders|raw_customers", path) for path in sharing(name).inputFiles())
+        assert_same_rows(sharing(name), plain(name))
+
+
+def test_one_month_is_read_from_its_own_file_also_after_a_row_moves_into_it(spark, folder):
+    def move(row_id, day):
+        table.patch(frame(spark, "id long, day int, change_type string", [(row_id, day, "update")]))
+
+    table = KeyedTable(folder, schema_of(id=ID, day=INT), ["id"], max_patches=1, dated_by="day")
+    table.replace(frame(spark, table.schema, [(1, 20240131), (2, 20240201), (3, 20240229), (4, 20240301), (5, None)]))
+    february = table.rows_in_months(202402, 202402)
+    assert sorted(row.id for row in february.collect()) == [2, 3]
+    assert february._jdf.queryExecution().executedPlan().collectLeaves().head().metrics().apply("numFiles").value() == 1
+    move(1, 20240202)
+    assert_same_rows(table.rows_in_months(202401, 202401), [])
+    move(3, 20240302)
+    assert table.version().is_folded
+    assert_same_rows(table.rows_in_months(202402, 202402), [(1, 20240202), (2, 20240201)])
+    assert_same_rows(table.read(), [(1, 20240202), (2, 20240201), (3, 20240302), (4, 20240301), (5, None)])
+
+
+def test_a_month_with_a_third_of_all_rows_is_written_by_many_tasks(skewed, tmp_path):
+    table = KeyedTable(Location(skewed.sparkSession, str(tmp_path)), schema_of(id=ID, day=INT), ["id"], dated_by="day")
+    table.replace(skewed.selectExpr("id", "int(20240101 + if(key = 0, 0, 1 + key % 11) * 100) AS day"))
+    assert table.rows_in_months(202401, 202401).count() == ROWS / 3
+    assert len(list(tmp_path.glob("*/year_month=202401/*.parquet"))) >= 8
+
+
+@pytest.mark.parametrize("fact", ["fact_orders", "fact_order_milestones"])
+def test_a_fact_has_the_same_months_whether_stored_or_derived(spark, odd_data, tmp_path, fact):
+    warehouse = Warehouse.create(spark, str(tmp_path), adopt=str(odd_data))
+    derived = warehouse.read_months(fact, 202402, 202503)
+    expected = warehouse.refresh(fact).where("date(order_date) BETWEEN '2024-02-01' AND '2025-03-31'")
+    assert_same_rows(derived, expected)
+    assert_same_rows(warehouse.read_months(fact, 202402, 202503), expected)
+    assert not expected.isEmpty()
 
 
 def test_bronze_is_searched_for_heavy_keys_only_when_it_is_large_enough(spark, odd_data):

@@ -32,6 +32,11 @@ def date_key(moment: Column) -> Column:
     return or_unknown(F.year(moment) * 10_000 + F.month(moment) * 100 + F.day(moment))
 
 
+def month_of_key(day: Column) -> Column:
+    """The month of a date key as the number yyyyMM; 0 for an unknown day."""
+    return F.zeroifnull((day / 100).cast("int"))
+
+
 def month_number(moment: Column) -> Column:
     """A number that rises by one with each calendar month."""
     return F.year(moment) * 12 + F.month(moment)

@@ -4,11 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from tillhouse.frames import materialize
 from tillhouse.plans import shortcuts
 from tillhouse.reports.dashboard import MEASURE_INPUTS, all_measures
 from tillhouse.reports.estimates import monthly_category_summaries
-from tillhouse.session import map_concurrently
 from tillhouse.storage.tables import Table
 from tillhouse.warehouse import Reader, Warehouse
 
@@ -16,11 +14,9 @@ from tillhouse.warehouse import Reader, Warehouse
 def refresh_measures(warehouse: Warehouse) -> DataFrame:
     """Replace the table of all twelve measures, computed in one query over one state of Gold."""
     read = warehouse.consistent_reader()
-    inputs = {name: read(name) for name in MEASURE_INPUTS}
-    views = [name for name in inputs if not read.is_stored(name)]
-    inputs |= zip(views, map_concurrently(warehouse.spark, lambda name: materialize(inputs[name], name), views))
+    read.share(*MEASURE_INPUTS)
     measures = Table(warehouse.root / "gold" / "dashboard_measures")
-    measures.replace(all_measures(inputs))
+    measures.replace(all_measures({name: read(name) for name in MEASURE_INPUTS}))
     return measures.read()
 
 

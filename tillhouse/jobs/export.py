@@ -14,6 +14,8 @@ from tillhouse.storage.location import Location
 from tillhouse.warehouse import Warehouse
 
 SNAPSHOT_PREFIX = "snapshot-"
+# Several of the exported tables are built on each of these.
+SHARED_PARENTS = ("silver_orders", "dim_customer")
 MANIFEST_SCHEMA = schema_of(table_name=TEXT, column_name=TEXT, row_count=COUNT, null_count=COUNT)
 
 
@@ -41,6 +43,7 @@ def export_gold(warehouse: Warehouse) -> Snapshot:
     """Export the dashboard's tables. The snapshot appears, and supersedes the last, only when all are written."""
     exports, read = warehouse.exports, warehouse.consistent_reader()
     name = exports.next_name(SNAPSHOT_PREFIX)
+    read.share(*SHARED_PARENTS)
     tables = {table: read(table) for table in DASHBOARD_TABLES}
 
     with exports.publishing(name) as staging:

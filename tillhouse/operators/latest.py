@@ -7,7 +7,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.frames import quoted
+from tillhouse.frames import materialize, quoted
 from tillhouse.operators.pruning import near_values
 
 BROADCAST_KEYS_SETTING = "spark.tillhouse.broadcastKeys"
@@ -39,3 +39,19 @@ def latest_for(keys: DataFrame, log: DataFrame, rank: Callable[[DataFrame], Data
         near = log.where(near_values(keys.select(keys.columns[0])))
         return rank(near.join(F.broadcast(keys), keys.columns, "left_semi"))
     return rank(log).join(keys, keys.columns, "left_semi")
+
+
+def latest_without(rows: DataFrame, key: str, precedence: Sequence[str], long_column: str) -> DataFrame:
+    """``latest`` for a non-null ``key``, less one ``long_column`` of the precedence that only has to break ties.
+
+    Versions are ranked by the short columns first. The long one is fetched only for the keys whose leading
+    versions agree in all that ranks before it and differ in what ranks after it, judged by a 64-bit hash.
+    """
+    place = precedence.index(long_column)
+    before, after = precedence[:place], precedence[place + 1 :]
+    # A hash skips nulls, so without the flags it couldn't tell which column is null.
+    rest = F.xxhash64(F.lit(0), *(part for name in after for part in (F.isnull(name), name)))
+    highest, lowest = (F.max(F.struct(*before, value.alias("_rest")))["_rest"] for value in (rest, F.bitwise_not(rest)))
+    ranked = materialize(latest(rows, [key], [*before, *after], _is_tied=highest != F.bitwise_not(lowest)), "latest")
+    settled = latest_for(ranked.where("_is_tied").select(key), rows, lambda tied: latest(tied, [key], precedence))
+    return ranked.where("NOT _is_tied").drop("_is_tied").unionByName(settled.drop(long_column))

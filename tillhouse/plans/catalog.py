@@ -47,7 +47,7 @@ class TableSpec:
     """The declaration of a table. Only the columns and types of ``schema`` are kept from what ``build`` returns.
 
     A table without a ``key`` is an append-only log. A ``stamped`` one also stores when each row was processed.
-    A refresh orders each file by ``sorted_by``, so that a filter on that column skips most of its pages.
+    One that is ``dated_by`` a date key or a time is stored in a folder per month.
     """
 
     name: str
@@ -58,7 +58,7 @@ class TableSpec:
     build: Callable[[Reader], DataFrame]
     rules: Sequence[Rule] = ()
     stamped: bool = False
-    sorted_by: str | None = None
+    dated_by: str | None = None
 
     @property
     def stored_schema(self) -> T.StructType:
@@ -272,7 +272,7 @@ _DIMENSIONS = [
         schema=_CALENDAR_SCHEMA,
         key=["date_sk"],
         build=lambda read: dimensions.business_calendar(
-            read("silver_orders"), shortcuts.payments_of_clean_orders(read), read("silver_support_tickets")
+            read("silver_orders"), shortcuts.payments_of_clean_orders(read), shortcuts.tickets_without_bodies(read)
         ),
     ),
 ]
@@ -299,7 +299,7 @@ _FACTS = [
         ),
         key=["order_item_id"],
         build=lambda read: facts.sales(shortcuts.lines_to_join(read), read("silver_orders")),
-        sorted_by="order_date_sk",
+        dated_by="order_date_sk",
     ),
     TableSpec(
         name="fact_order_headers",
@@ -322,7 +322,7 @@ _FACTS = [
         build=lambda read: facts.order_headers(
             read("silver_orders"), shortcuts.customer_versions(read), read.heavy_keys("customer_id", CUSTOMERS, ORDERS)
         ),
-        sorted_by="order_date_sk",
+        dated_by="order_date_sk",
     ),
     TableSpec(
         name="fact_order_milestones",
@@ -345,7 +345,7 @@ _FACTS = [
         ),
         key=["order_id"],
         build=lambda read: facts.order_milestones(read("silver_orders"), read("raw_orders"), read("raw_payments")),
-        sorted_by="order_date",
+        dated_by="order_date",
     ),
     TableSpec(
         name="fact_payments",
@@ -363,7 +363,7 @@ _FACTS = [
         ),
         key=["payment_id"],
         build=lambda read: facts.payments(shortcuts.payments_of_clean_orders(read)),
-        sorted_by="payment_date_sk",
+        dated_by="payment_date_sk",
     ),
     TableSpec(
         name="fact_payment_attempts",
@@ -386,7 +386,7 @@ _FACTS = [
         build=lambda read: facts.payment_attempts(
             shortcuts.payments_of_clean_orders(read), read.heavy_keys("order_id", PAYMENTS)
         ),
-        sorted_by="payment_date_sk",
+        dated_by="payment_date_sk",
     ),
     TableSpec(
         name="fact_support_tickets",
@@ -404,8 +404,8 @@ _FACTS = [
             resolution_time_days=DOUBLE,
         ),
         key=["ticket_id"],
-        build=lambda read: facts.support_tickets(read("silver_support_tickets")),
-        sorted_by="created_date_sk",
+        build=lambda read: facts.support_tickets(shortcuts.tickets_without_bodies(read)),
+        dated_by="created_date_sk",
     ),
     TableSpec(
         name="app_sessions",

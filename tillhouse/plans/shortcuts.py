@@ -102,3 +102,10 @@ def checked_payments(read: Reader) -> DataFrame:
     if read.is_stored("silver_payments"):
         return read("silver_payments")
     return silver.checked_payments(read("raw_payments"), read("silver_orders"))
+
+
+def tickets_without_bodies(read: Reader) -> DataFrame:
+    """``silver_support_tickets``, for a reader that doesn't need the long bodies."""
+    if read.is_stored("silver_support_tickets"):
+        return read("silver_support_tickets")
+    return silver.tickets_without_bodies(read("raw_support_tickets"), customer_ids(read))

@@ -16,7 +16,7 @@ from tillhouse.functions import vocabularies
 from tillhouse.functions.money import beyond_tolerance, void_if_negative
 from tillhouse.functions.text import clean_email, clean_phone, title_case
 from tillhouse.operators.integrity import require_parent
-from tillhouse.operators.latest import latest
+from tillhouse.operators.latest import latest, latest_without
 from tillhouse.operators.rules import Rule
 from tillhouse.operators.running import count_before, with_running
 from tillhouse.operators.skew import HeavyKeys, lookup_join
@@ -148,3 +148,10 @@ def support_tickets(bronze: DataFrame, customer_ids: DataFrame) -> DataFrame:
     """The latest version of each ticket, if it names a known customer."""
     tickets = clean(latest_records(bronze, SUPPORT_TICKETS), SUPPORT_TICKETS)
     return require_parent(tickets, customer_ids, "customer_id")
+
+
+def tickets_without_bodies(bronze: DataFrame, customer_ids: DataFrame) -> DataFrame:
+    """``support_tickets`` less their bodies, of which only those that decide between two versions are shuffled."""
+    versions = bronze.where(F.col(SUPPORT_TICKETS.id).isNotNull())
+    tickets = latest_without(versions, SUPPORT_TICKETS.id, SUPPORT_TICKETS.precedence, "body")
+    return require_parent(clean(tickets, SUPPORT_TICKETS), customer_ids, "customer_id")

@@ -19,8 +19,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tillhouse.entities import COUNT, TEXT, extended
+from tillhouse.entities import COUNT, INT, TEXT, extended
 from tillhouse.frames import empty_frame, union_all
+from tillhouse.functions.dates import date_key, month_of_key
 from tillhouse.operators.changes import CHANGE_TYPE, DELETE, SUPERSEDED
 from tillhouse.operators.integrity import require_parent
 from tillhouse.operators.latest import latest
@@ -34,6 +35,7 @@ Properties = Mapping[str, Any] | Callable[[], Mapping[str, Any]] | None
 VERSION_FILE = "_version.json"
 VERSION_FOLDERS = "[0-9]*-[0-9]*"
 FIRST_VERSION = 1
+YEAR_MONTH = "year_month"
 
 # Parquet skips whole pages, so with short ones a lookup in a sorted file reads little besides its own rows.
 ROWS_PER_PAGE = 1024
@@ -91,7 +93,7 @@ class Table:
         current = self.version()
         number = current.number + 1 if current else FIRST_VERSION
         rows = rows.to(self.schema) if self.schema else rows
-        self._publish(rows, Version(number, number, self.schema or rows.schema, {}), properties)
+        self._publish_base(rows, Version(number, number, self.schema or rows.schema, {}), properties)
 
     def obsolete_folders(self, pinned: Version | None = None) -> list[str]:
         """Folders of failed writes and of replaced versions other than ``pinned``, for a retention job to expire."""
@@ -100,9 +102,12 @@ class Table:
         names = self.location.names(VERSION_FOLDERS) + self.location.names(f"{STAGING_PREFIX}*")
         return [path for path in ((self.location / name).path for name in names) if path not in live]
 
-    def _publish(self, rows: DataFrame, version: Version, properties: Properties) -> None:
+    def _publish_base(self, rows: DataFrame, version: Version, properties: Properties) -> None:
+        self._publish(rows, version, properties)
+
+    def _publish(self, rows: DataFrame, version: Version, properties: Properties, split_by: str | None = None) -> None:
         with self.location.publishing(version.name) as staging:
-            _write(rows, staging)
+            _write(rows, staging, split_by)
             added = properties() if callable(properties) else properties or {}
             stored = {"schema": version.schema.jsonValue(), "properties": {**version.properties, **added}}
             (staging / VERSION_FILE).write_json({**stored, "is_folded": version.is_folded})
@@ -211,8 +216,8 @@ class KeyedTable(Table):
     """A table with one row per non-null ``key`` that can be changed without being rewritten.
 
     A patch stores only its change set, and reading lays the patches over the base. Once there are
-    ``max_patches`` of them, they are folded into a new base. Its files are ordered by ``sorted_by``, if given,
-    and by the key, so that looking up a few keys reads a few pages of each.
+    ``max_patches`` of them, they are folded into a new base. Its files are ordered by the key, so that looking
+    up a few keys reads a few pages of each. If it is ``dated_by`` a date key or time, each month has its own folder.
     """
 
     def __init__(
@@ -221,15 +226,12 @@ class KeyedTable(Table):
         schema: T.StructType,
         key: Sequence[str],
         max_patches: int = 32,
-        sorted_by: str | None = None,
+        dated_by: str | None = None,
     ):
         super().__init__(location, schema)
         self.key = list(key)
         self.max_patches = max_patches
-        self._order = [sorted_by, *key] if sorted_by else self.key
-
-    def replace(self, rows: DataFrame, properties: Properties = None) -> None:
-        super().replace(rows.to(self.schema).sortWithinPartitions(self._order), properties)
+        self.dated_by = dated_by
 
     def patch(self, changes: DataFrame, properties: Properties = None) -> None:
         """Apply a change set (see ``operators.changes``) as one step."""
@@ -238,9 +240,9 @@ class KeyedTable(Table):
             self.replace(self.read())
             current = self.version()
         elif current.number - current.base >= self.max_patches:
-            rows = self.read(current).sortWithinPartitions(self._order)
+            rows = self.read(current)
             current = dataclasses.replace(current, base=current.number + 1, number=current.number + 1, is_folded=True)
-            self._publish(rows, current, None)
+            self._publish_base(rows, current, None)
         number = current.number + 1
         rows = changes.withColumn("_patch", F.lit(number)).to(_patch_schema(current))
         self._publish(rows, dataclasses.replace(current, number=number), properties)
@@ -268,8 +270,32 @@ class KeyedTable(Table):
         version = version or self.version()
         return self._read_version(version, pick) if version else self._read_unwritten()
 
+    def month(self) -> Column:
+        """The month in which a row is dated, as yyyyMM; 0 if it has no date."""
+        dated = F.col(self.dated_by)
+        return month_of_key(dated if self.schema[self.dated_by].dataType == INT else date_key(dated))
+
+    def rows_in_months(self, first: int, last: int) -> DataFrame:
+        """The rows dated from month ``first`` to month ``last`` (yyyyMM). Other months' folders aren't opened."""
+
+        def pick(rows: DataFrame) -> DataFrame:
+            month = F.col(YEAR_MONTH) if YEAR_MONTH in rows.columns else self.month()
+            return rows.where(month.between(first, last))
+
+        version = self.version()
+        return self._read_version(version, pick) if version else self._read_unwritten()
+
+    def _publish_base(self, rows: DataFrame, version: Version, properties: Properties) -> None:
+        if self.dated_by is None:
+            self._publish(rows.sortWithinPartitions(self.key), version, properties)
+            return
+        # Rebalancing gives a small month one file, and spreads a large one over as many tasks as it needs.
+        by_month = rows.withColumn(YEAR_MONTH, self.month()).hint("rebalance", YEAR_MONTH)
+        self._publish(by_month.sortWithinPartitions(YEAR_MONTH, *self.key), version, properties, YEAR_MONTH)
+
     def _read_version(self, version: Version, pick: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
-        base = pick(self.spark.read.schema(version.schema).parquet(self._folders(version, version.base)[0]))
+        stored = self.spark.read.schema(version.schema).parquet(self._folders(version, version.base)[0])
+        base = pick(stored).select(version.schema.names)
         changes = self.changes_after(version.base, version)
         if changes is None:
             return base
@@ -284,8 +310,8 @@ def _folder_name(base: int, number: int) -> str:
     return f"{base:09d}-{number:09d}"
 
 
-def _write(rows: DataFrame, folder: Location) -> None:
-    rows.write.option("parquet.page.row.count.limit", ROWS_PER_PAGE).parquet(folder.path)
+def _write(rows: DataFrame, folder: Location, split_by: str | None = None) -> None:
+    rows.write.option("parquet.page.row.count.limit", ROWS_PER_PAGE).parquet(folder.path, partitionBy=split_by)
 
 
 def _patch_schema(version: Version) -> T.StructType:

@@ -10,11 +10,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.entities import ALL_ENTITIES, APP_EVENTS, PROCESSED_AT, SOURCE_FILE, TEXT, TIME, Entity, extended
-from tillhouse.frames import scratch_path
+from tillhouse.frames import materialize, scratch_path
 from tillhouse.functions.dates import utc_now
 from tillhouse.operators.rules import CheckedRows, enforce
 from tillhouse.operators.skew import find_heavy_keys, has_room_for_heavy_key
 from tillhouse.plans.catalog import TABLES
+from tillhouse.session import map_concurrently
 from tillhouse.sources.snapshots import ChangeCapture
 from tillhouse.sources.topic import BRONZE_EVENT_SCHEMA
 from tillhouse.storage.location import Location
@@ -110,7 +111,7 @@ class Warehouse:
         spec = TABLES[name]
         location = self.root / spec.layer / name
         if spec.key:
-            return KeyedTable(location, spec.stored_schema, spec.key, sorted_by=spec.sorted_by)
+            return KeyedTable(location, spec.stored_schema, spec.key, dated_by=spec.dated_by)
         return AppendTable(location, spec.stored_schema)
 
     def is_stored(self, name: str) -> bool:
@@ -120,6 +121,15 @@ class Warehouse:
         """A Bronze table, or the declared columns of a Silver or Gold table, as it is now."""
         return Reader(self)(name)
 
+    def read_months(self, name: str, first: int, last: int) -> DataFrame:
+        """The rows of a fact from month ``first`` to ``last``, such as 202401 to 202403, from their own files only."""
+        spec, table = TABLES[name], self.table(name)
+        if spec.dated_by is None:
+            raise ValueError(f"The table {name} isn't kept by month.")
+        if table.exists():
+            return table.rows_in_months(first, last).to(spec.schema)
+        return self.read(name).where(table.month().between(first, last))
+
     def refresh(self, name: str) -> DataFrame:
         """Rebuild a Silver or Gold table from its parents as they are, store it and return it.
 
@@ -190,11 +200,12 @@ class Reader:
 
     def __init__(self, warehouse: Warehouse, versions: Mapping[str, Version] | None = None):
         self.spark = warehouse.spark
-        self.is_stored = cache(warehouse.is_stored) if versions is None else versions.__contains__
+        self._is_published = cache(warehouse.is_stored) if versions is None else versions.__contains__
         self._versions = versions or {}
         self.heavy_keys = warehouse.heavy_keys
         self._warehouse = warehouse
         self._resolved: dict[str, DataFrame] = {}
+        self._shared: set[str] = set()
 
     @classmethod
     def open(cls, spark: SparkSession, location: str) -> Reader:
@@ -206,6 +217,16 @@ class Reader:
             self._resolved[name] = self._resolve(name)
         return self._resolved[name]
 
+    def is_stored(self, name: str) -> bool:
+        """Whether a Silver or Gold table is read from files of its own, and not derived."""
+        return name in self._shared or self._is_published(name)
+
+    def share(self, *names: str) -> None:
+        """Derive those of these tables that aren't stored once, into scratch, for all that will be built on them."""
+        views = {name: self(name) for name in names if not self.is_stored(name)}
+        self._resolved |= zip(views, map_concurrently(self.spark, lambda name: materialize(views[name], name), views))
+        self._shared.update(views)
+
     def _resolve(self, name: str) -> DataFrame:
         if name in BRONZE_TABLES:
             return self._warehouse.bronze(BRONZE_TABLES[name]).read()
