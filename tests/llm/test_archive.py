@@ -46,6 +46,23 @@ def test_records_survive_files_and_the_archive_byte_for_byte(spark, odd_folder,
     assert_same_rows(stored.select("payload"), records.select("payload").distinct())
 
 
+def test_a_later_crawl_stores_only_the_payloads_that_no_earlier_archive_has(spark, tmp_path):
+    def crawl(*payloads):
+        records = [(b"record %d" % number, payload) for number, payload in enumerate(payloads)]
+        return frame(spark, records, "header binary, payload binary")
+
+    *earlier, latest = (str(tmp_path / month) for month in ("may", "june", "july"))
+    write_archive(crawl(b"always", b"gone"), earlier[0])
+    write_archive(crawl(b"always", b"since june"), earlier[1])
+    july = crawl(b"always", b"always", b"since june", b"new", b"new", b"")
+    write_archive(july, latest, earlier)
+
+    assert_same_rows(spark.read.parquet(f"{latest}/payloads").select("payload"), [(b"new",), (b"",)])
+    assert_same_rows(read_archive(spark, latest, earlier), july)
+    with pytest.raises(Exception, match="Missing or damaged payload"):
+        read_archive(spark, latest).collect()
+
+
 def test_records_of_other_writers_are_kept_exactly(spark, tmp_path):
     (tmp_path / "crawl.warc.gz").write_bytes(b"".join(map(gzip.compress, FOREIGN_RECORDS)))
     write_archive(read_warc(spark, str(tmp_path / "crawl.warc.gz")), str(tmp_path / "archive"))

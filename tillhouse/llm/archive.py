@@ -2,23 +2,28 @@
 
 It is two Parquet tables. ``payloads`` holds each distinct payload once, under its SHA-256. ``headers`` holds each
 record's exact header bytes and the digest of its payload. A join gives the original records back, byte for byte.
+
+The archive of a later crawl can build on earlier ones, and then stores only the payloads that none of them has.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.llm.presence import split_by_presence
-from tillhouse.llm.scratch import write_table
+from tillhouse.llm.presence import sparse_join, split_by_presence
+from tillhouse.llm.scratch import keep, write_table
 from tillhouse.operators.skew import lookup_join
 
 
-def write_archive(records: DataFrame, path: str) -> None:
+def write_archive(records: DataFrame, path: str, earlier: Sequence[str] = ()) -> None:
     """Store ``records`` (``header``, ``payload``) in the new folder ``path``. They are read more than once.
 
     Only payloads whose digest occurs again are shuffled, after each task has merged its own copies. Copies are
-    compared byte for byte, and the job fails if two different payloads should have one digest.
+    compared byte for byte, and the job fails if two different payloads should have one digest. A payload whose digest
+    is in one of the ``earlier`` archives isn't stored again; only their digests are read, and they aren't changed.
 
     A null payload is empty. Repeated records keep a header row each. No records give two empty tables.
     """
@@ -28,20 +33,34 @@ def write_archive(records: DataFrame, path: str) -> None:
 
     repeated = headers.groupBy(F.xxhash64("digest").alias("hash")).count().where(F.col("count") > 1)
     payloads = addressed.select("digest", "payload", F.xxhash64("digest").alias("hash"))
+    if earlier:
+        stored = _payloads(records.sparkSession, earlier).select("digest", F.xxhash64("digest").alias("hash"))
+        known = stored.join(headers.select("digest").distinct(), "digest", "semi")
+        payloads = sparse_join(payloads, keep(known, "known"), ["hash", "digest"], "anti").select(payloads.columns)
     copies, singles = split_by_presence(payloads, repeated, "hash")
     versions = copies.drop("hash").distinct().groupBy("digest").agg(F.collect_list("payload").alias("all"))
     only = _verified(F.col("all")[0], F.size("all") == 1, "Different payloads have the digest ")
     write_table(singles.drop("hash").union(versions.select("digest", only)), f"{path}/payloads")
 
 
-def read_archive(spark: SparkSession, path: str) -> DataFrame:
-    """The records that were stored. Reading a payload that is missing or doesn't match its digest fails the job."""
+def read_archive(spark: SparkSession, path: str, earlier: Sequence[str] = ()) -> DataFrame:
+    """The records that were stored in ``path`` on top of the ``earlier`` archives.
+
+    Reading a payload that is missing or doesn't match its digest fails the job.
+    """
     headers = spark.read.schema("digest binary, header binary").parquet(f"{path}/headers")
-    payloads = spark.read.schema("digest binary, payload binary").parquet(f"{path}/payloads")
+    payloads = _payloads(spark, [path, *earlier])
+    if earlier:
+        # Archives that were written independently of each other may have a payload in common.
+        payloads = payloads.join(headers.select("digest").distinct(), "digest", "semi").dropDuplicates(["digest"])
     payload = _verified(F.col("payload"), _digest() == F.col("digest"), "Missing or damaged payload ")
     return lookup_join(headers, payloads, "digest", "left").select("header", payload.alias("payload"))
 
 
+def _payloads(spark: SparkSession, archives: Sequence[str]) -> DataFrame:
+    return spark.read.schema("digest binary, payload binary").parquet(*(f"{path}/payloads" for path in archives))
+
+
 def _digest() -> Column:
     return F.unhex(F.sha2("payload", 256))
 
