@@ -129,14 +129,18 @@ class AppendTable(Table):
     """A log that grows load by load, and widens when a load brings new columns.
 
     ``adopted`` names an existing Parquet table that counts as the log's oldest rows. It is read where
-    it lies and never copied or changed.
+    it lies and never copied or changed. Each file of a load is ordered by the column ``sorted_by``, if given, so
+    that looking up a few of its values reads a few pages.
 
     Streams follow the loads' own folders. Other readers take merged copies of small loads in their place, so
     the folders that they open grow with the logarithm of the number of batches.
     """
 
-    def __init__(self, location: Location, schema: T.StructType, adopted: str | None = None):
+    def __init__(
+        self, location: Location, schema: T.StructType, adopted: str | None = None, sorted_by: str | None = None
+    ):
         super().__init__(location, schema)
+        self._sorted_by = sorted_by
         self._adopted = [adopted] if adopted else []
 
     def append(self, rows: DataFrame, properties: Properties = None) -> None:
@@ -144,7 +148,7 @@ class AppendTable(Table):
         current = self.version() or Version(FIRST_VERSION, FIRST_VERSION - 1, self.schema, {})
         schema = _widened(current.schema, rows.schema)
         version = Version(current.base, current.number + 1, schema, current.properties)
-        self._publish(rows, version, properties)
+        self._publish(rows.sortWithinPartitions(self._sorted_by) if self._sorted_by else rows, version, properties)
         self._merge_small_loads(version)
 
     def split_at(self, number: int | None, version: Version | None) -> tuple[DataFrame, DataFrame]:
@@ -185,16 +189,23 @@ class AppendTable(Table):
 
     def _covering(self, version: Version, first: int) -> list[str]:
         """As few folders as hold the loads from ``first`` up to ``version``."""
-        merges = [map(int, name.split("-")[1:]) for name in self.location.names(f"{MERGED_PREFIX}*")]
-        merged_until = {start: end for start, end in merges if end <= version.number}
         names = []
         while first <= version.number:
-            last = merged_until.get(first, first)
+            last = self._merged_until(version, first)
             is_merged = last > first
             names.append(MERGED_PREFIX + _folder_name(first, last) if is_merged else _folder_name(version.base, first))
             first = last + 1
         return [(self.location / name).path for name in names]
 
+    def _merged_until(self, version: Version, first: int) -> int:
+        """The last load of the largest merged copy within ``version`` that starts with ``first``; else ``first``."""
+        ends, loads = [], MERGED_LOADS
+        while (first - version.base) % loads == 0 and first + loads - 1 <= version.number:
+            ends.insert(0, first + loads - 1)
+            loads *= MERGED_LOADS
+        merged = (end for end in ends if (self.location / (MERGED_PREFIX + _folder_name(first, end))).exists())
+        return next(merged, first)
+
     def _merge_small_loads(self, version: Version) -> None:
         loads = MERGED_LOADS
         while (version.number - version.base + 1) % loads == 0:

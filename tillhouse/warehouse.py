@@ -96,11 +96,11 @@ class Warehouse:
 
     def bronze(self, entity: Entity) -> AppendTable:
         """The append-only log of everything that was delivered for ``entity``."""
+        location, adopted = self.root / "bronze" / entity.bronze_table, self._adopted.get(entity.bronze_table)
         if entity is APP_EVENTS:
-            schema = BRONZE_EVENT_SCHEMA
-        else:
-            schema = extended(entity.schema, rescued_data=TEXT, ingested_at=TIME, **{SOURCE_FILE: TEXT})
-        return AppendTable(self.root / "bronze" / entity.bronze_table, schema, self._adopted.get(entity.bronze_table))
+            return AppendTable(location, BRONZE_EVENT_SCHEMA, adopted)
+        schema = extended(entity.schema, rescued_data=TEXT, ingested_at=TIME, **{SOURCE_FILE: TEXT})
+        return AppendTable(location, schema, adopted, sorted_by=entity.id)
 
     def change_capture(self, entity: Entity) -> ChangeCapture:
         """The full exports of ``entity`` that were compared so far, and their deltas."""
