@@ -23,8 +23,12 @@ from tillhouse.warehouse import Warehouse
 FACT = TABLES["fact_orders"]
 # What the fact is derived from, parents first.
 SOURCES = (CUSTOMERS, PRODUCTS, ORDERS, ORDER_ITEMS)
+# The fact's property with the version of each Bronze table that its last update took in.
+APPLIED_LOADS = "applied_loads"
 
 Bronze = Mapping[Entity, DataFrame]
+# Each Bronze table in two parts: the rows that the fact reflects already, and the new ones.
+SplitBronze = Mapping[Entity, tuple[DataFrame, DataFrame]]
 
 
 def store_sales_as_of(warehouse: Warehouse, cutoff: datetime) -> None:
@@ -38,28 +42,39 @@ def update_sales(warehouse: Warehouse, since: datetime) -> DataFrame:
 
     The fact ends equal to a full refresh. Each changed line comes with a ``change_type``, and has its new
     values, or its old ones if it was deleted. Loads that were applied before change nothing.
+
+    Only the first update of a rebuilt fact scans Bronze for ``since``. Later ones open just the loads that were
+    appended after the last update, whatever their stamp.
     """
-    bronze, table = _bronze(warehouse), warehouse.table(FACT.name)
+    table, logs = warehouse.table(FACT.name), {entity: warehouse.bronze(entity) for entity in SOURCES}
+    applied, versions = table.properties().get(APPLIED_LOADS), {entity: logs[entity].version() for entity in SOURCES}
+    bronze = {entity: logs[entity].read(versions[entity]) for entity in SOURCES}
+    progress = {APPLIED_LOADS: {entity.name: version and version.number for entity, version in versions.items()}}
+
+    def split(entity: Entity) -> tuple[DataFrame, DataFrame]:
+        if applied:
+            return logs[entity].split_at(applied[entity.name], versions[entity])
+        return bronze[entity].where(~_arrived_since(since)), bronze[entity].where(_arrived_since(since))
 
     def latest_versions(entity: Entity, ids: DataFrame) -> DataFrame:
         return latest_for(ids, bronze[entity], lambda log: silver.latest_records(log, entity))
 
     with (
-        _affected_lines(bronze, _arrived_since(since)) as line_ids,
+        _affected_lines(bronze, {entity: split(entity) for entity in SOURCES}) as line_ids,
         cached(latest_versions(ORDER_ITEMS, line_ids)) as lines,
         cached(latest_versions(ORDERS, silver.known_ids(lines, ORDERS))) as orders,
     ):
         customers = bronze[CUSTOMERS].where(near_values(orders.select(CUSTOMERS.id)))
         products = bronze[PRODUCTS].where(near_values(lines.select(PRODUCTS.id)))
         recomputed = _sales({CUSTOMERS: customers, PRODUCTS: products, ORDER_ITEMS: lines, ORDERS: orders})
-        table.patch(changes_between(table.rows_with(line_ids), recomputed, table.key))
+        table.patch(changes_between(table.rows_with(line_ids), recomputed, table.key), progress)
     version = table.version()
     changes = table.changes_after(version.number - 1, version).where(F.col(CHANGE_TYPE) != SUPERSEDED)
     return changes.select(*FACT.schema.fieldNames(), CHANGE_TYPE)
 
 
 @contextmanager
-def _affected_lines(bronze: Bronze, is_new: Column) -> Iterator[DataFrame]:
+def _affected_lines(bronze: Bronze, parts: SplitBronze) -> Iterator[DataFrame]:
     """The ids of lines with a new version, of an affected order, or of a product that was unknown before.
 
     An order is affected if it has a new version, or if its customer was unknown before. Each set of ids is
@@ -68,13 +83,13 @@ def _affected_lines(bronze: Bronze, is_new: Column) -> Iterator[DataFrame]:
     affected: dict[Entity, DataFrame] = {}
     with ExitStack() as caches:
         for entity in SOURCES:
-            log = bronze[entity]
+            earlier, new = parts[entity]
             if entity.parents:
-                through_parents = [_children(log, entity, affected[parent]) for parent in entity.parents]
-                ids = union_all(rows.select(entity.id) for rows in (log.where(is_new), *through_parents)).distinct()
+                through_parents = [_children(bronze[entity], entity, affected[parent]) for parent in entity.parents]
+                ids = union_all(rows.select(entity.id) for rows in (new, *through_parents)).distinct()
             else:
-                log = log.where(near_values(log.where(is_new).select(entity.id)))
-                ids = log.groupBy(entity.id).agg(F.bool_and(is_new).alias("is_new")).where("is_new").drop("is_new")
+                arrived = silver.known_ids(new, entity).dropna()
+                ids = arrived.join(silver.known_ids(earlier.where(near_values(arrived)), entity), entity.id, "anti")
             affected[entity] = caches.enter_context(cached(ids))
         yield affected[ORDER_ITEMS]
 
