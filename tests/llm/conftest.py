@@ -1,4 +1,4 @@
-"""Folders of corpus tables."""
+"""Folders of corpus tables, and a count of what operators store on their way."""
 
 from __future__ import annotations
 
@@ -6,8 +6,10 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrame
 
 from tests.llm.corpus import odd_corpus
+from tillhouse.llm.scratch import Scratch
 
 
 @pytest.fixture(scope="session")
@@ -29,3 +31,17 @@ def empty_folder(tmp_path_factory: pytest.TempPathFactory) -> Path:
 @pytest.fixture(scope="session")
 def sample_folder(sample_data: Path) -> Path:
     return sample_data / "sf0.01"
+
+
+@pytest.fixture
+def stored_rows(monkeypatch: pytest.MonkeyPatch) -> list[int]:
+    """The number of rows in each intermediate table that the test has caused so far."""
+    counts, step = [], Scratch.step
+
+    def counted_step(scratch: Scratch, rows: DataFrame) -> DataFrame:
+        stored = step(scratch, rows)
+        counts.append(stored.count())
+        return stored
+
+    monkeypatch.setattr(Scratch, "step", counted_step)
+    return counts

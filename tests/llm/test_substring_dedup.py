@@ -45,6 +45,17 @@ def test_spans_cover_exactly_the_windows_of_earlier_documents(spark, min_words,
     assert all(one.end < other.start for row in rows for one, other in zip(row.spans, row.spans[1:]))
 
 
+@pytest.mark.parametrize("openings", [[(0, 50), (1, 50)], [(0, 49), (0, 50), (1, 50)]])
+def test_a_chanted_phrase_does_not_travel_window_by_window(spark, stored_rows, openings):
+    chant = ["tick", "tock"] * 400
+    texts = [[f"a{n}", *chant[start : start + length], f"z{n}"] for n, (start, length) in enumerate(openings)]
+    texts += [[f"own{n}", *chant[n:]] for n in range(20)]
+    rows = find_repeated_spans(frame(spark, enumerate(map(" ".join, texts)))).collect()
+
+    assert {row.doc_id: {word for span in row.spans for word in range(*span)} for row in rows} == brute_force(texts, 50)
+    assert max(stored_rows) <= 5 * len(texts)
+
+
 def test_repeats_are_cut_out_and_everything_else_stays_as_it_is(spark):
     cases = [
         (1, "a b c  a b c", "a b c  a b c", 0),

@@ -12,6 +12,9 @@ Streaming every document through every shard would be quadratic, so passages are
 4. A window may share its anchor with the reference and still not be in it. Then this holds for all its copies, and
    they meet in a further pass, in which the whole window is the anchor.
 
+In a text that repeats a short phrase, neighbouring windows take turns among a few anchors. Windows that overlap and
+go the same way therefore travel as one stretch of text, even if windows that go elsewhere lie between them.
+
 Hashes only route. What is removed was compared word by word.
 """
 
@@ -69,9 +72,9 @@ def find_repeated_spans(
     with Scratch(documents.sparkSession, "substrings") as scratch:
         repeats = []
         for attempt in count():
-            anchors = _anchors(passages, min_words, min_words if attempt else (min_words + 1) // 2, seed=attempt)
+            anchors = _anchors(passages, settings, attempt)
             routed = scratch.step(_route(passages, scratch.step(anchors), settings, scratch))
-            outcomes = _stream(routed, settings, scratch)
+            outcomes = _stream(routed, settings, attempt, scratch)
             repeats.append(outcomes.where(F.col("end").isNotNull()))
             passages = outcomes.where(F.col("end").isNull()).select(*_PASSAGE, "text")
             if passages.isEmpty():
@@ -96,20 +99,39 @@ def remove_repeated_spans(documents: DataFrame, min_words: int = 50, **sharding:
     return marked.select(document.withField("n_removed", n_removed).alias("document")).select("document.*")
 
 
-def _anchors(passages: DataFrame, min_words: int, anchor_words: int, seed: int) -> DataFrame:
-    """Each ``anchor`` at its ``position`` in a passage, with the windows ``[first, stop)`` that have it."""
+def _window_anchors(words: list[bytes], min_words: int, attempt: int) -> tuple[np.ndarray, np.ndarray]:
+    """The anchor of each window and its position. After the first attempt, the anchor is the whole window."""
+    anchor_words = min_words if attempt else (min_words + 1) // 2
+    hashes = window_hashes(word_hashes(words) + attempt, anchor_words).view(np.int64)
+    ranked = hashes >> 32 << 32 | np.arange(len(hashes))
+    positions = fold_windows(ranked, min_words - anchor_words + 1, np.minimum) & 0xFFFFFFFF
+    return hashes[positions], positions
+
+
+def _stretches(anchors: np.ndarray, positions: np.ndarray, settings: _Settings) -> tuple[np.ndarray, np.ndarray]:
+    """The ``first`` and ``stop`` of each chain of overlapping windows with one anchor. No chain outgrows a shard."""
+    edges = np.concatenate(([0], np.flatnonzero(positions[1:] != positions[:-1]) + 1, [len(positions)]))
+    firsts, stops = edges[:-1], edges[1:]
+    if len(set(anchors[firsts].tolist())) == len(firsts):
+        return firsts, stops
+    by_anchor = np.argsort(anchors[firsts], kind="stable")
+    firsts, stops = firsts[by_anchor], stops[by_anchor]
+    is_apart = firsts[1:] - stops[:-1] >= settings.min_words
+    breaks = is_apart | (np.diff(anchors[firsts]) != 0) | (np.diff(positions[firsts] // settings.shard_words) != 0)
+    return firsts[np.append(True, breaks)], stops[np.append(breaks, True)]
+
+
+def _anchors(passages: DataFrame, settings: _Settings, attempt: int) -> DataFrame:
+    """Each ``anchor`` at its ``position`` in a passage, with a stretch ``[first, stop)`` of windows that have it."""
 
     def winnow(rows: Rows) -> Rows:
         for *passage, text in rows:
             words = text.split()
-            if len(words) < min_words:
+            if len(words) < settings.min_words:
                 continue
-            hashes = window_hashes(word_hashes(words) + seed, anchor_words).view(np.int64)
-            ranked = hashes >> 32 << 32 | np.arange(len(hashes))
-            chosen = fold_windows(ranked, min_words - anchor_words + 1, np.minimum) & 0xFFFFFFFF
-            edges = np.concatenate(([0], np.flatnonzero(chosen[1:] != chosen[:-1]) + 1, [len(chosen)]))
-            positions = chosen[edges[:-1]]
-            yield *passage, hashes[positions], positions, edges[:-1], edges[1:]
+            hashes, positions = _window_anchors(words, settings.min_words, attempt)
+            firsts, stops = _stretches(hashes, positions, settings)
+            yield *passage, hashes[firsts], positions[firsts], firsts, stops
 
     fields = ["anchor", "position", "first", "stop"]
     anchors = map_rows(passages, winnow, ", ".join([_PASSAGE_SCHEMA, *(f"{name} array<long>" for name in fields)]))
@@ -117,7 +139,7 @@ def _anchors(passages: DataFrame, min_words: int, anchor_words: int, seed: int)
 
 
 def _route(passages: DataFrame, anchors: DataFrame, settings: _Settings, scratch: Scratch) -> DataFrame:
-    """Per ``shard``: its reference, which has a ``demand``, and the passages to stream through it, which have none."""
+    """Per ``shard``: its reference, which has a ``demand``, and the passages that their ``anchors`` send through it."""
     occurrence = F.struct(*_PASSAGE, "position", "first", "stop")
     origins = anchors.groupBy("anchor").agg(
         F.min(occurrence).alias("origin"), F.max("doc_id").alias("last_id"), F.count("*").alias("demand")
@@ -130,34 +152,38 @@ def _route(passages: DataFrame, anchors: DataFrame, settings: _Settings, scratch
         F.sum("demand").alias("demand"), F.min("origin.first").alias("first"), F.max("origin.stop").alias("stop")
     )
     probes = sparse_join(anchors, origins.drop("demand"), ["anchor"]).where(occurrence != F.col("origin"))
-    requests = references.unionByName(probes.select(*_PASSAGE, "shard", F.lit(0).alias("demand"), "first", "stop"))
-    fields = ["demand", "shard", "first", "stop"]
+    probes = probes.select(*_PASSAGE, "shard", F.lit(0).alias("demand"), "first", "stop", "anchor")
+    requests = references.unionByName(probes, allowMissingColumns=True)
+    fields = ["demand", "shard", "first", "stop", "anchor"]
     requests = requests.groupBy(_PASSAGE).agg(F.sort_array(F.collect_list(F.struct(*fields))).alias("requests"))
 
     def excerpt(rows: Rows) -> Rows:
         for doc_id, text_hash, offset, text, *requested in rows:
             words = text.split()
-            for demand, shard_id, first, stop in _coalesce_requests(zip(*requested)):
-                covered = b" ".join(words[first : stop + settings.min_words - 1])
-                yield shard_id, demand, doc_id, text_hash, offset + first, covered
+            for demand, shard_id, first, stop, hashes in _coalesce_requests(zip(*requested), settings.min_words):
+                # Two passages that start at the same word share their requests; the longer one serves them all.
+                if (end := stop + settings.min_words - 1) <= len(words):
+                    covered = b" ".join(words[first:end])
+                    yield shard_id, demand, doc_id, text_hash, offset + first, covered, [] if demand else sorted(hashes)
 
     wanted = sparse_join(passages, scratch.step(requests), _PASSAGE)
     wanted = wanted.select(*_PASSAGE, "text", *(f"requests.{name}" for name in fields))
-    return map_rows(wanted, excerpt, f"shard long, demand long, {_PASSAGE_SCHEMA}, text binary")
+    return map_rows(wanted, excerpt, f"shard long, demand long, {_PASSAGE_SCHEMA}, text binary, anchors array<long>")
 
 
-def _coalesce_requests(requests: Iterable[tuple]) -> list[list[int]]:
-    """Consecutive windows that go to the same shard travel as one passage."""
-    merged: list[list[int]] = []
-    for demand, shard, first, stop in requests:
-        if merged and merged[-1][:2] == [demand, shard] and merged[-1][3] == first:
-            merged[-1][3] = stop
+def _coalesce_requests(requests: Iterable[tuple], min_words: int) -> list[list]:
+    """Windows that overlap and go to the same shard travel as one passage, with the set of their anchors."""
+    merged: list[list] = []
+    for demand, shard, first, stop, anchor in requests:
+        if merged and merged[-1][:2] == [demand, shard] and first - merged[-1][3] < min_words:
+            merged[-1][3] = max(merged[-1][3], stop)
+            merged[-1][4].add(anchor)
         else:
-            merged.append([demand, shard, first, stop])
+            merged.append([demand, shard, first, stop, {anchor}])
     return merged
 
 
-def _stream(routed: DataFrame, settings: _Settings, scratch: Scratch) -> DataFrame:
+def _stream(routed: DataFrame, settings: _Settings, attempt: int, scratch: Scratch) -> DataFrame:
     """Repeated spans from ``offset`` to ``end``, and without an ``end`` the ``text`` of what is still undecided."""
     references = routed.where(F.col("demand") > 0).select(
         "shard", F.col("doc_id").alias("reference_id"), F.col("text").alias("reference"), "demand"
@@ -172,27 +198,39 @@ def _stream(routed: DataFrame, settings: _Settings, scratch: Scratch) -> DataFra
         for (shard, joined_id, joined), probes_of_shard in groupby(rows, key=lambda row: row[:3]):
             reference_id, automaton = (joined_id, build_automaton(joined.split())) if joined else automata.value[shard]
             for probe in probes_of_shard:
-                yield from _match_passage(automaton, reference_id, probe[3:], settings.min_words)
+                yield from _match_passage(automaton, reference_id, probe[3:], settings.min_words, attempt)
 
     probes = routed.where(F.col("demand") == 0).drop("demand")
     is_broadcast = F.col("shard").isin([row.shard for row in popular])
     paired = lookup_join(probes.where(~is_broadcast), references, "shard")
     paired = paired.unionByName(probes.where(is_broadcast), allowMissingColumns=True)
-    paired = paired.select("shard", "reference_id", "reference", *_PASSAGE, "text")
+    paired = paired.select("shard", "reference_id", "reference", *_PASSAGE, "text", "anchors")
     outcomes = scratch.step(map_rows(paired, match, f"{_PASSAGE_SCHEMA}, end long, text binary"))
     automata.destroy()
     return outcomes
 
 
-def _match_passage(automaton: Automaton, reference_id: int, passage: tuple, min_words: int) -> Rows:
-    doc_id, text_hash, offset, text = passage
-    words, overhang = text.split(), min_words - 1
-    is_known = np.array(matching_statistics(automaton, words)[overhang:]) >= min_words
+def _match_passage(automaton: Automaton, reference_id: int, passage: tuple, min_words: int, attempt: int) -> Rows:
+    doc_id, text_hash, offset, text, anchors = passage
+    words = text.split()
+    is_known = np.array(matching_statistics(automaton, words)[min_words - 1 :]) >= min_words
     if reference_id < doc_id:
-        for first, stop in true_runs(is_known):
-            yield doc_id, text_hash, offset + first, offset + stop + overhang, None
-    for first, stop in true_runs(~is_known):
-        yield doc_id, text_hash, offset + first, None, b" ".join(words[first : stop + overhang])
+        for start, end in _covered_words(is_known, min_words):
+            yield doc_id, text_hash, offset + start, offset + end, None
+    if not is_known.all():
+        # A window with another anchor only came along; it is decided by that anchor's shard, if it has one.
+        is_routed_here = np.isin(_window_anchors(words, min_words, attempt)[0], anchors)
+        for start, end in _covered_words(is_routed_here & ~is_known, min_words):
+            yield doc_id, text_hash, offset + start, None, b" ".join(words[start:end])
+
+
+def _covered_words(is_chosen: np.ndarray, min_words: int) -> list[list[int]]:
+    """The maximal ``[start, end)`` runs of words that lie in a chosen window."""
+    covered: list[list[int]] = []
+    for first, stop in true_runs(is_chosen):
+        start = covered.pop()[0] if covered and first <= covered[-1][1] else first
+        covered.append([start, stop + min_words - 1])
+    return covered
 
 
 def _cut(text: bytes | None, starts: list[int], ends: list[int]) -> bytes | None:
