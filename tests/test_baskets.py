@@ -7,10 +7,12 @@ from collections import Counter
 from itertools import combinations
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.comparing import assert_same_rows
 from tests.made_up import frame
 from tillhouse.entities import ID, schema_of
+from tillhouse.operators import baskets as pairing
 from tillhouse.operators.baskets import frequent_pairs
 
 LINES = schema_of(order_id=ID, product_id=ID)
@@ -36,3 +38,24 @@ def test_one_basket_with_every_item_is_counted_without_being_paired(spark):
     everything = spark.range(500_000).selectExpr("0L AS order_id", "id AS product_id")
     rows = everything.union(frame(spark, LINES, [(1, 7), (1, 9), (2, 9)]))
     assert_same_rows(frequent_pairs(rows, "order_id", "product_id", 2), [(7, 9, 2, 2, 3, 1.0)])
+
+
+def test_no_task_pairs_more_as_baskets_of_few_bytes_add_up(spark, monkeypatch):
+    dealt, tiles = [], pairing._tiles
+    monkeypatch.setattr(pairing, "_tiles", lambda *arguments: dealt.append(tiles(*arguments)) or dealt[-1])
+    rows = spark.range(1000 * 200).selectExpr("id div 200 AS order_id", "id AS product_id")
+    frequent_pairs(rows, "order_id", "product_id", 2)
+
+    pairs = F.sum(F.size("items") * (F.size("other_items") - 1) / 2).alias("pairs")
+    loads = [task.pairs for task in dealt[0].groupBy(F.spark_partition_id()).agg(pairs).collect()]
+    assert sum(loads) == 1000 * 200 * 199 / 2
+    assert max(loads) < 1_000_000
+
+
+def test_pairs_that_the_largest_basket_cannot_complete_reach_no_join(spark, monkeypatch):
+    joined, join = [], pairing.lookup_join
+    monkeypatch.setattr(pairing, "lookup_join", lambda rows, *rest: joined.append(rows) or join(rows, *rest))
+    lines = [(0, item) for item in range(300)] + [(1, item) for item in range(298, 400)]
+    pairs = frequent_pairs(frame(spark, LINES, lines), "order_id", "product_id", 2)
+    assert_same_rows(pairs, [(298, 299, 2, 2, 2, 1.0)])
+    assert {rows.count() for rows in joined if "other_item" in rows.columns} == {1}

@@ -3,17 +3,23 @@
 Pairs grow with the square of a basket's size, so large baskets are treated in two ways. A pair that shares
 ``n`` baskets is in at least one besides the ``n - 1`` largest: those are never paired, only looked up for the pairs
 that other baskets propose. Any other large basket is cut into blocks, and each two of its blocks are paired apart.
+
+Baskets are few bytes and many pairs, so tasks are dealt by the number of pairs. Most pairs are too rare, and are
+dropped as soon as they are counted.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.frames import materialize
+from tillhouse.frames import materialize, union_all
 from tillhouse.operators.skew import lookup_join
 
 ITEMS_PER_BLOCK = 256
+PAIRS_PER_TASK = 500_000
 
 
 def frequent_pairs(
@@ -34,21 +40,28 @@ def frequent_pairs(
     largest = [row.basket for row in large.orderBy(F.desc("size"), "basket").take(min_baskets - 1)]
     is_unpaired = F.col("basket").isin(largest)
 
+    unpaired = entries.where(is_unpaired).groupBy("item").agg(F.count("*").alias("unpaired_count"))
+    to_pair = lookup_join(entries.where(~is_unpaired), materialize(unpaired, "unpaired-items"), "item", "left")
+    pairs_in_basket = F.when(~is_unpaired, F.col("size") * ((F.col("size") - 1) / 2))
+    all_baskets, all_pairs = sizes.agg(F.count("*"), F.sum(pairs_in_basket)).first()
+    tasks = max(rows.sparkSession.sparkContext.defaultParallelism, math.ceil((all_pairs or 0) / PAIRS_PER_TASK))
+
+    most_unpaired = F.max(F.least("one.unpaired_count", "other.unpaired_count"))
     proposed = (
-        _tiles(entries.where(~is_unpaired), large, items_per_block)
-        .select(F.explode("items").alias("item"), "other_items")
-        .select("item", F.explode("other_items").alias("other_item"))
-        .where(F.col("item") < F.col("other_item"))
-        .groupBy("item", "other_item")
-        .agg(F.count("*").alias("paired"))
-        .where(F.col("paired") + len(largest) >= min_baskets)
+        _tiles(to_pair.fillna(0, ["unpaired_count"]), large, items_per_block, tasks)
+        .select(F.explode("items").alias("one"), "other_items")
+        .select("one", F.explode("other_items").alias("other"))
+        .where(F.col("one.item") < F.col("other.item"))
+        .groupBy(F.col("one.item").alias("item"), F.col("other.item").alias("other_item"))
+        .agg(F.count("*").alias("paired"), most_unpaired.alias("most_unpaired"))
+        .where(F.col("paired") + F.col("most_unpaired") >= min_baskets)
     )
     items = entries.groupBy("item").agg(
         F.count("*").alias("baskets"), F.collect_list(F.when(is_unpaired, F.col("basket"))).alias("unpaired")
     )
     other_items = items.toDF(*(f"other_{name}" for name in items.columns))
     shared = F.col("paired") + F.size(F.array_intersect("unpaired", "other_unpaired"))
-    lift = shared.cast("double") * sizes.count() / (F.col("baskets").cast("double") * F.col("other_baskets"))
+    lift = shared.cast("double") * all_baskets / (F.col("baskets").cast("double") * F.col("other_baskets"))
     return (
         lookup_join(lookup_join(proposed, items, "item"), other_items, "other_item")
         .where(shared >= min_baskets)
@@ -56,20 +69,20 @@ def frequent_pairs(
     )
 
 
-def _tiles(entries: DataFrame, large: DataFrame, items_per_block: int) -> DataFrame:
+def _tiles(entries: DataFrame, large: DataFrame, items_per_block: int, tasks: int) -> DataFrame:
     """Short lists of ``items`` and ``other_items``, which between them hold each ordered pair of a basket once."""
     cuts = large.select("basket", F.ceil(F.col("size") / items_per_block).alias("blocks"))
     blocks = (
         lookup_join(entries, cuts, "basket", "left")
         .groupBy("basket", "blocks", F.pmod(F.xxhash64("item"), "blocks").alias("block"))
-        .agg(F.collect_list("item").alias("items"))
+        .agg(F.collect_list(F.struct("item", "unpaired_count")).alias("items"))
     )
-    whole = blocks.where(F.col("blocks").isNull()).select("items", F.col("items").alias("other_items"))
+    whole = blocks.where(F.col("blocks").isNull() & (F.size("items") > 1)).select("basket", "items")
 
     partner = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other_block")
     sides = blocks.where(F.col("blocks").isNotNull()).select("basket", "block", partner, "items")
     tile = ["basket", "block", "other_block"]
     tiles = sides.join(sides.toDF("basket", "other_block", "block", "other_items"), tile)
-    # Tiles are few bytes and much work, so their partitions are fixed in number lest they be merged by size.
-    partitions = int(entries.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return whole.union(tiles.repartition(partitions, *tile).select(whole.columns))
+    # Partitions are fixed in number lest they be merged by size.
+    dealt = union_all([whole, tiles]).repartition(tasks, *tile)
+    return dealt.select("items", F.coalesce("other_items", "items").alias("other_items"))
