@@ -35,5 +35,13 @@ def test_a_document_of_which_nothing_stays_is_dropped(spark):
     assert sorted(row.doc_id for row in corpus_pipeline.cut_repeated_passages(spark, documents, "").collect()) == [1, 3]
 
 
+def test_a_chant_that_many_documents_share_is_cut_in_few_pieces(spark, stored_rows):
+    texts = ["tick tock " * 25, "tock tick " * 25, *(f"own{n} " + "tick tock " * 400 for n in range(20))]
+    documents = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    kept = corpus_pipeline.cut_repeated_passages(spark, documents, "").orderBy("doc_id").collect()
+    assert [row.text for row in kept] == [*texts[:2], *(f"own{n}" for n in range(20))]
+    assert max(stored_rows) <= 5 * len(texts)
+
+
 def test_no_documents_give_no_sequences(spark, empty_folder):
     assert corpus_pipeline.run(spark, str(empty_folder)).isEmpty()
